@@ -21,6 +21,7 @@ from tablewright.plans import (
     suggestions,
     training,
 )
+from tablewright.recipes import joins, models, reading, rows, scalars, series, summaries, transforms
 from tablewright.streaming import housing, ratings
 
 Job = Callable[..., DataFrame]
@@ -39,6 +40,14 @@ JOB_MODULES = (
     suggestions,
     housing,
     ratings,
+    reading,
+    rows,
+    joins,
+    summaries,
+    series,
+    scalars,
+    transforms,
+    models,
 )
 
 

@@ -19,8 +19,7 @@ def parse_date(value: ColumnOrName, pattern: str | None = None) -> Column:
     text = col(value).cast("string")
     if pattern is not None:
         return F.try_to_date(text, pattern)
-    day = F.substring(text, 1, 10)
-    return F.when(day.rlike(_ISO_DAY), day.try_cast("date"))
+    return F.when(text.rlike(_ISO_DAY), F.substring(text, 1, 10)).try_cast("date")
 
 
 def month_start(moment: ColumnOrName) -> Column:

@@ -3,6 +3,7 @@
 Unlike ``rand``, they survive repartitioning, task retries and new rows.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -10,18 +11,35 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.names import ColumnOrName, col
 
+_N_DRAWS = 2**32
 
-def uniform_draw(keys: Sequence[ColumnOrName], seed: int) -> Column:
-    """A number in ``[0, 1)``: the first 8 MD5 hex digits of ``seed:key:key...``, over 2^32.
 
-    Every SQL engine has MD5, so a split made here can be reproduced elsewhere. A null key is
-    written as empty text.
+def key_digest(keys: Sequence[ColumnOrName], seed: int) -> Column:
+    """The MD5 hex digest of ``seed:key:key...``, with a null key written as empty text.
+
+    Its first 8 digits, over 2^32, are the row's *draw* from ``[0, 1)``. Every SQL engine has MD5,
+    so a split made here can be reproduced elsewhere.
     """
     parts = [F.coalesce(col(key).cast("string"), F.lit("")) for key in keys]
-    digest = F.md5(F.concat_ws(":", F.lit(str(seed)), *parts))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") / float(2**32)
+    return F.md5(F.concat_ws(":", F.lit(str(seed)), *parts))
+
+
+def draws_below(digest: Column, fraction: float) -> Column:
+    """Whether the draw is below a fraction. Hex digits sort like numbers, which saves parsing."""
+    limit = math.ceil(fraction * _N_DRAWS)
+    return F.lit(True) if limit >= _N_DRAWS else digest < f"{limit:08x}"
+
+
+def draw_of(digest: Column) -> Column:
+    """The draw as a number."""
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") / float(_N_DRAWS)
 
 
 def block_of(key: ColumnOrName, n_blocks: int) -> Column:
     """Spread integer keys of any width evenly over blocks numbered from 0."""
     return F.pmod(F.xxhash64(col(key).cast("long")), F.lit(n_blocks)).cast("int")
+
+
+def fingerprint(columns: Sequence[str]) -> Column:
+    """An aggregate that names a set of distinct rows, to tell whether saved work still applies."""
+    return F.concat_ws("-", F.count("*"), F.hex(F.bit_xor(F.xxhash64(*map(col, columns)))))

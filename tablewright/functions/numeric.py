@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.names import ColumnOrName, col
 
-_PLAIN_DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+# The cast that follows refuses the rest, such as a second point or no digit at all.
+_PLAIN_DECIMAL = r"\A *[+-]?[0-9.]+ *\z"
 
 
 def finite(value: ColumnOrName) -> Column:
     """The value as a double, with NaN and infinities as null."""
-    number = col(value).cast("double")
-    return F.when(F.abs(number) < math.inf, number)
+    # The remainder by infinity is the number itself, or NaN if that is infinite. Unlike a CASE,
+    # this names the value once, so nested calls do not multiply the work.
+    return F.nanvl(col(value).cast("double") % math.inf, F.lit(None))
 
 
 def is_positive(value: ColumnOrName) -> Column:
@@ -68,8 +70,7 @@ def to_double(text: ColumnOrName) -> Column:
 
     Anything else is null, including what a cast would let through: ``1e3``, ``NaN``, ``2d``.
     """
-    trimmed = F.trim(col(text))
-    return F.when(trimmed.rlike(_PLAIN_DECIMAL), finite(trimmed.try_cast("double")))
+    return finite(F.when(col(text).rlike(_PLAIN_DECIMAL), col(text)).try_cast("double"))
 
 
 def round_to(value: ColumnOrName, digits: int = 0) -> Column:

@@ -1,16 +1,27 @@
 """How columns move together. Rows are left out pair by pair, and only for lack of a value."""
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.names import col
 from tablewright.functions.numeric import finite
 from tablewright.functions.statistics import correlation, paired, varies, within_unit_range
 from tablewright.functions.text import distinct_tokens
-from tablewright.operators.reshaping import aggregate_cases
+from tablewright.operators.reshaping import aggregate_each
+from tablewright.sources.tables import small_table
+
+# Send this module along with the tasks, so that executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_PAIR = "column_a string, column_b string"
+_MOMENTS = f"{_PAIR}, n bigint, mean_a double, mean_b double, aa double, bb double, ab double"
 
 
 def correlate_with_target(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:
@@ -19,46 +30,56 @@ def correlate_with_target(df: DataFrame, features: Sequence[str], target: str) -
     ``corr_complete`` uses the ``n_pairs`` rows that have both. ``corr_zero_filled`` reads a
     missing value as 0, which is what ``DataFrame.corr`` does and can even flip the sign.
     """
-    y = finite(target)
-    y_or_0 = F.coalesce(y, F.lit(0.0))
-    cases = {
-        (name,): {"x": x, "y": y, "x_or_0": F.coalesce(x, F.lit(0.0)), "y_or_0": y_or_0}
-        for name, x in zip(features, map(finite, features))
-    }
+    values = {(name,): finite(name) for name in features}
+    y, zero = finite(target), F.lit(0.0)
     measures = {
         "n_pairs": F.regr_count("y", "x"),
         "corr_complete": correlation("x", "y"),
-        "corr_zero_filled": correlation("x_or_0", "y_or_0"),
+        "corr_zero_filled": correlation(F.coalesce("x", zero), "y_or_0"),
     }
-    return aggregate_cases(df, ["feature"], cases, measures)
+    return aggregate_each(df, ["feature"], values, measures, y=y, y_or_0=F.coalesce(y, zero))
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Correlate every two columns, with ``column_a`` before ``column_b`` alphabetically."""
-    return aggregate_cases(
-        df.select(*[finite(name).alias(name) for name in columns]),
-        ["column_a", "column_b"],
-        {(a, b): {"x": a, "y": b} for a, b in combinations(sorted(columns), 2)},
-        {"n_pairs": F.regr_count("y", "x"), "correlation": correlation("x", "y")},
+    """Correlate every two columns, with ``column_a`` before ``column_b`` alphabetically.
+
+    The pairs would need hundreds of aggregates, more than Spark compiles well. So NumPy reduces
+    each partition to a few centred sums per pair, and Spark pools those.
+    """
+    names = sorted(columns)
+    pair = ["column_a", "column_b"]
+    parts = df.select(*[finite(name).alias(name) for name in names]).mapInArrow(_moments, _MOMENTS)
+
+    # Offsets from one part's mean, unlike those from the pooled one, are exactly 0 for a constant.
+    anchors = {side: F.min(f"mean_{side}").over(Window.partitionBy(*pair)) for side in "ab"}
+    offsets = {side: F.col(f"mean_{side}") - anchor for side, anchor in anchors.items()}
+
+    def pooled(sides: str) -> Column:
+        n, x, y = F.col("n"), F.col(sides[0]), F.col(sides[1])
+        return F.sum(F.col(sides) + n * x * y) - F.sum(n * x) * F.sum(n * y) / F.sum(n)
+
+    coefficient = F.try_divide(pooled("ab"), F.sqrt(pooled("aa")) * F.sqrt(pooled("bb")))
+    measured = (
+        parts.withColumns(offsets)
+        .groupBy(*pair)
+        .agg(F.sum("n").alias("n_pairs"), within_unit_range(coefficient).alias("correlation"))
     )
+    every_pair = small_table(df.sparkSession, combinations(names, 2), _PAIR)
+    return every_pair.join(measured, pair, "left").fillna({"n_pairs": 0})
 
 
 def linear_fits(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:
     """Fit the target as a straight line of each feature: the numbers of a regression plot."""
+    values = {(name,): finite(name) for name in features}
     x, y = paired("x", "y")
-    slope = F.when(varies(x), F.try_divide(F.covar_pop(x, y), F.var_pop(x)))
-    slope = slope * varies(y).cast("int")
-    return aggregate_cases(
-        df,
-        ["feature"],
-        {(name,): {"x": finite(name), "y": finite(target)} for name in features},
-        {
-            "n_pairs": F.count(x),
-            "slope": slope,
-            "intercept": F.avg(y) - slope * F.avg(x),
-            "r2": F.pow(correlation("x", "y"), 2),
-        },
-    )
+    slope = F.when(varies(x), F.try_divide(F.covar_pop(x, y), F.var_pop(x))) * varies(y).cast("int")
+    measures = {
+        "n_pairs": F.count(x),
+        "slope": slope,
+        "intercept": F.avg(y) - slope * F.avg(x),
+        "r2": F.pow(correlation("x", "y"), 2),
+    }
+    return aggregate_each(df, ["feature"], values, measures, y=finite(target))
 
 
 def correlate_tokens(df: DataFrame, text: str, target: str, separator: str = ", ") -> DataFrame:
@@ -92,3 +113,28 @@ def correlate_tokens(df: DataFrame, text: str, target: str, separator: str = ",
             within_unit_range(coefficient).alias("correlation"),
         )
     )
+
+
+def _moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per pair of columns, a partition's count, means and centred sums over complete rows."""
+    totals = {}
+    for batch in batches:
+        values = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.schema.names}
+        present = {name: ~np.isnan(column) for name, column in values.items()}
+        for a, b in combinations(values, 2):
+            complete = np.flatnonzero(present[a] & present[b])
+            if complete.size:
+                rows = np.stack([values[a][complete], values[b][complete]])
+                totals[a, b] = _add_rows(*totals.get((a, b), (0, rows[:, 0], 0.0)), rows)
+    records = [
+        dict(column_a=a, column_b=b, n=n, mean_a=mean_a, mean_b=mean_b, aa=aa, bb=bb, ab=ab)
+        for (a, b), (n, (mean_a, mean_b), ((aa, ab), (_, bb))) in totals.items()
+    ]
+    if records:
+        yield pa.RecordBatch.from_pylist(records)
+
+
+def _add_rows(n: int, means: np.ndarray, products: np.ndarray, rows: np.ndarray) -> tuple:
+    offsets = rows - means[:, None]
+    n, drift = n + rows.shape[1], offsets.sum(axis=1)
+    return n, means + drift / n, products + offsets @ offsets.T - np.outer(drift, drift) / n

@@ -9,7 +9,7 @@ from tablewright.functions.names import ColumnOrName, col
 from tablewright.functions.numeric import finite
 from tablewright.functions.statistics import skewness, std_dev
 from tablewright.functions.text import shorten
-from tablewright.operators.reshaping import aggregate_cases
+from tablewright.operators.reshaping import aggregate_each, aggregate_rows
 
 # The share of nulls above which a column is too sparse to keep.
 SPARSE_ABOVE = 0.6
@@ -20,41 +20,31 @@ def null_profile(df: DataFrame, threshold: float = SPARSE_ABOVE) -> DataFrame:
 
     NaN and empty text are values, not nulls. ``column_no`` counts from 1 in table order.
     """
+    n_rows = F.count("*")
     counts = [
-        F.struct(F.lit(name).alias("name"), F.count(col(name)).alias("n_filled"))
-        for name in df.columns
+        {"column_no": number, "column_name": name, "n_rows": n_rows, "n_filled": F.count(col(name))}
+        for number, name in enumerate(df.columns, start=1)
     ]
-    n_null = F.col("n_rows") - F.col("col.n_filled")
+    n_null = F.col("n_rows") - F.col("n_filled")
     share = F.try_divide(n_null, F.col("n_rows"))
-    return (
-        df.agg(F.count("*").alias("n_rows"), F.array(*counts).alias("counts"))
-        .select("n_rows", F.posexplode("counts"))
-        .select(
-            (F.col("pos") + 1).alias("column_no"),
-            F.col("col.name").alias("column_name"),
-            "n_rows",
-            n_null.alias("n_null"),
-            share.alias("null_share"),
-            F.coalesce(share > threshold, F.lit(False)).alias("is_sparse"),
-        )
+    is_sparse = F.coalesce(share > threshold, F.lit(False))
+    return aggregate_rows(df, counts).withColumns(
+        {"n_null": n_null, "null_share": share, "is_sparse": is_sparse}
     )
 
 
 def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Summarise the finite values of each column, as numbers rather than ``describe``'s text."""
-    return aggregate_cases(
-        df,
-        ["column_name"],
-        {(name,): {"x": finite(name)} for name in columns},
-        {
-            "n_values": F.count("x"),
-            "mean_value": F.avg("x"),
-            "std_dev": std_dev("x"),
-            "min_value": F.min("x"),
-            "max_value": F.max("x"),
-            "skew": skewness("x"),
-        },
-    )
+    values = {(name,): finite(name) for name in columns}
+    measures = {
+        "n_values": F.count("x"),
+        "mean_value": F.avg("x"),
+        "std_dev": std_dev("x"),
+        "min_value": F.min("x"),
+        "max_value": F.max("x"),
+        "skew": skewness("x"),
+    }
+    return aggregate_each(df, ["column_name"], values, measures)
 
 
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:

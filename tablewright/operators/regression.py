@@ -2,7 +2,9 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations_with_replacement
+from operator import and_
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -34,7 +36,8 @@ def fit_least_squares(df: DataFrame, features: Sequence[str], target: str) -> Li
     not used because it answers collinear features with an arbitrary solution.
     """
     names = [*features, target]
-    rows = df.select(*[finite(name).alias(name) for name in names]).dropna()
+    rows = df.select(*[finite(name).alias(name) for name in names])
+    rows = rows.where(reduce(and_, [col(name).isNotNull() for name in names]))
     pairs = combinations_with_replacement(map(col, names), 2)
     n_rows, is_varying, means, upper_triangle = rows.agg(
         F.count("*"),

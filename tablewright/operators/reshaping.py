@@ -1,6 +1,6 @@
 """Moving values between rows and columns."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,7 @@ from tablewright.functions.names import ColumnOrName, col, require_new_names
 from tablewright.functions.numeric import finite
 from tablewright.functions.text import split_tokens
 from tablewright.functions.vectors import constant_array
-from tablewright.sources.tables import SchemaError
+from tablewright.sources.tables import SchemaError, small_table
 
 
 def wide_to_long(df: DataFrame, keys: Sequence[str], name_out: str, value_out: str) -> DataFrame:
@@ -62,34 +62,41 @@ def union_labelled(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, labelled)
 
 
-def aggregate_cases(
+def aggregate_rows(df: DataFrame, rows: Iterable[Mapping[str, Column | str | int]]) -> DataFrame:
+    """Compute several rows of labels and whole-table aggregates in one pass.
+
+    Every row is returned even for an empty table. Beyond a hundred or so running values Spark no
+    longer compiles the aggregate as a whole; ``aggregate_each`` does not have that limit.
+    """
+    results = [F.struct(*[F.lit(value).alias(name) for name, value in row.items()]) for row in rows]
+    return df.agg(F.array(*results).alias("_rows")).select(F.inline("_rows"))
+
+
+def aggregate_each(
     df: DataFrame,
     labels: Sequence[str],
-    cases: Mapping[tuple[str, ...], Mapping[str, ColumnOrName]],
+    values: Mapping[tuple[str, ...], Column],
     measures: Mapping[str, Column],
+    **shared: Column,
 ) -> DataFrame:
-    """Compute the same measures for many choices of input columns, in one pass.
+    """Compute the same measures for each of many values of one type, in one pass.
 
-    Each case is named by one text per label column, and binds the inputs that the measures refer
-    to. The result has one row per case, even for an empty table; for that, measures must ignore
-    rows of nulls. Stacking the cases keeps the generated code small however many there are.
+    A value is named by one text per label column. The measures refer to it as ``x``, and to the
+    ``shared`` expressions by their names. Every value gets its row even for an empty table; for
+    that, measures must ignore a row of nulls.
     """
-    inputs = list(next(iter(cases.values())))
-    entries = [
-        F.struct(F.lit(number).alias("_case"), *[col(case[name]).alias(name) for name in inputs])
-        for number, case in enumerate(cases.values())
-    ]
-    stacked = df.select(F.inline(F.array(*entries)))
-    every_case = df.sparkSession.range(0, len(cases), numPartitions=1).select(
-        F.col("id").cast("int").alias("_case")
+    stacked = df.select(
+        F.posexplode(F.array(*values.values())).alias("_value_no", "x"),
+        *[expression.alias(name) for name, expression in shared.items()],
     )
+    numbers = small_table(df.sparkSession, [(i,) for i in range(len(values))], "_value_no int")
     names = [
-        constant_array(texts, "string")[F.col("_case")].alias(label)
-        for label, texts in zip(labels, zip(*cases), strict=True)
+        F.get(constant_array(texts, "string"), "_value_no").alias(label)
+        for label, texts in zip(labels, zip(*values), strict=True)
     ]
     return (
-        stacked.unionByName(every_case, allowMissingColumns=True)
-        .groupBy("_case")
+        stacked.unionByName(numbers, allowMissingColumns=True)
+        .groupBy("_value_no")
         .agg(*[measure.alias(name) for name, measure in measures.items()])
         .select(*names, *measures)
     )

@@ -9,19 +9,19 @@ from itertools import accumulate, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.hashing import uniform_draw
+from tablewright.functions.hashing import draw_of, draws_below, key_digest
 
 
 def is_sampled(keys: Sequence[str], fraction: float, seed: int) -> Column:
     """True for about ``fraction`` of all keys, each chosen independently."""
     if not 0 <= fraction <= 1:
         raise ValueError(f"A fraction lies from 0 to 1, unlike {fraction}")
-    return uniform_draw(keys, seed) < fraction
+    return draws_below(key_digest(keys, seed), fraction)
 
 
 def fold_number(keys: Sequence[str], n_folds: int, seed: int) -> Column:
     """Deal the keys into folds numbered from 0."""
-    return F.floor(uniform_draw(keys, seed) * n_folds).cast("int")
+    return F.floor(draw_of(key_digest(keys, seed)) * n_folds).cast("int")
 
 
 def sample_rows(
@@ -40,7 +40,7 @@ def split_rows(
     """Split into disjoint tables that cover every row. Rows that share a key stay together."""
     if min(weights) < 0 or sum(weights) <= 0:
         raise ValueError("Weights must not be negative, and at least one must be positive")
-    draw = uniform_draw(keys or df.columns, seed)
+    digest = key_digest(keys or df.columns, seed)
     edges = list(accumulate(weights, initial=0.0))
-    shares = [edge / edges[-1] for edge in edges]
-    return [df.where((draw >= low) & (draw < high)) for low, high in pairwise(shares)]
+    below = [draws_below(digest, edge / edges[-1]) for edge in edges]
+    return [df.where(below_end & ~below_start) for below_start, below_end in pairwise(below)]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.names import ColumnOrName, col, quoted
 from tablewright.functions.numeric import finite
+from tablewright.operators.reshaping import aggregate_rows
 
 # A theta sketch of 2^14 entries is exact up to that count, with a standard error of 0.8% beyond.
 _THETA_LOG_ENTRIES = 14
@@ -55,17 +56,16 @@ def heavy_keys(df: DataFrame, columns: Sequence[str], share: float = 0.01) -> Da
     most = math.ceil(2 / share)
     counters = math.ceil(_COUNTERS_PER_HEAVY_KEY / share)
     summaries = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(col(name)).alias("n_total"),
+        {
+            "column_name": name,
+            "n_total": F.count(col(name)),
             # Null is tallied beside the sketch, and may take one of the places in its answer.
-            F.expr(f"approx_top_k({quoted(name)}, {most + 1}, {counters})").alias("frequent"),
-        )
+            "frequent": F.expr(f"approx_top_k({quoted(name)}, {most + 1}, {counters})"),
+        }
         for name in columns
     ]
     return (
-        df.agg(F.array(*summaries).alias("summaries"))
-        .select(F.inline("summaries"))
+        aggregate_rows(df, summaries)
         .select("column_name", "n_total", F.inline("frequent").alias("key", "approx_rows"))
         .where(F.col("key").isNotNull() & (F.col("approx_rows") >= 0.75 * share * F.col("n_total")))
     )

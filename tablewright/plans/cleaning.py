@@ -11,7 +11,7 @@ from tablewright.housing.rules import has_ordinary_mortgage, is_sold, log_price,
 from tablewright.operators import columns
 from tablewright.operators.outliers import clip_until_stable, fit_bounds, group_outliers
 from tablewright.operators.profiling import SPARSE_ABOVE, null_profile
-from tablewright.operators.reshaping import union_labelled
+from tablewright.operators.reshaping import aggregate_rows, union_labelled
 from tablewright.operators.scaling import fit_ranges
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.tables import load_table, small_table
@@ -67,17 +67,17 @@ def cleaning_row_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     stages, entering = [], F.lit(True)
     for stage, (name, passes, low, high) in enumerate(filters, start=1):
         stages.append(
-            F.struct(
-                F.lit(stage).alias("stage"),
-                F.lit(name).alias("filter_name"),
-                F.count_if(entering).alias("rows_before"),
-                F.count_if(entering & passes).alias("rows_after"),
-                F.lit(low).cast("double").alias("low_bound"),
-                F.lit(high).cast("double").alias("high_bound"),
-            )
+            {
+                "stage": stage,
+                "filter_name": name,
+                "rows_before": F.count_if(entering),
+                "rows_after": F.count_if(entering & passes),
+                "low_bound": F.lit(low).cast("double"),
+                "high_bound": F.lit(high).cast("double"),
+            }
         )
         entering &= passes
-    return listings.agg(F.array(*stages).alias("stages")).select(F.inline("stages"))
+    return aggregate_rows(listings, stages)
 
 
 def clip_outliers_until_stable(
@@ -123,9 +123,8 @@ def drop_sparse_columns(
             profiles[name] = null_profile(
                 draft.write(name, columns.drop_sparse_columns(table, threshold))
             )
-    n_filled = (F.col("n_rows") - F.col("n_null")).alias("n_filled")
     return union_labelled("table_name", profiles).select(
-        "table_name", "column_name", "column_no", "n_rows", n_filled
+        "table_name", "column_name", "column_no", "n_rows", "n_filled"
     )
 
 

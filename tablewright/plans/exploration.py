@@ -10,7 +10,7 @@ from tablewright.functions.statistics import skewness
 from tablewright.housing.features import MEASURES, with_calendar_features, with_size_features
 from tablewright.housing.rules import is_sold
 from tablewright.operators import distributions, profiling
-from tablewright.operators.reshaping import aggregate_cases, union_labelled
+from tablewright.operators.reshaping import aggregate_each, union_labelled
 from tablewright.operators.sampling import sample_rows
 from tablewright.operators.scaling import fit_ranges
 from tablewright.operators.sketches import approx_percentiles
@@ -51,7 +51,7 @@ def null_profile(
 ) -> DataFrame:
     """Count the nulls in every column of the source tables, and flag those over 60% null."""
     profiles = {name: profiling.null_profile(load_table(spark, input_dir, name)) for name in tables}
-    return union_labelled("table_name", profiles).drop("column_no")
+    return union_labelled("table_name", profiles).drop("column_no", "n_filled")
 
 
 def category_counts(
@@ -103,13 +103,13 @@ def skew_correction_report(
 ) -> DataFrame:
     """Measure each feature's skewness as it is, after a logarithm and after reflection."""
     listings = load_table(spark, input_dir, "listings")
-    cases = {}
+    treated = {}
     for name, extent in fit_ranges(listings, columns).items():
-        cases[name, "none"] = {"x": finite(name)}
-        cases[name, "log"] = {"x": natural_log(name)}
-        cases[name, "reflect_inverse_log"] = {"x": extent.reflect_inverse_log(name)}
+        treated[name, "none"] = finite(name)
+        treated[name, "log"] = natural_log(name)
+        treated[name, "reflect_inverse_log"] = extent.reflect_inverse_log(name)
     measures = {"n_values": F.count("x"), "skew": skewness("x")}
-    return aggregate_cases(listings, ["column_name", "treatment"], cases, measures)
+    return aggregate_each(listings, ["column_name", "treatment"], treated, measures)
 
 
 def approx_city_price_quantiles(

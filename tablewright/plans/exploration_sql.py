@@ -1,7 +1,7 @@
 """The results of the exploration jobs, in DuckDB's SQL."""
 
 from tablewright.housing.features import MEASURES
-from tablewright.plans.sql_terms import FEATURES, SKEWNESS, draw, log, stacked, std_dev
+from tablewright.plans.sql_terms import FEATURES, SKEW_OF_X, draw, log, stacked, std_dev
 
 _SHORTENED = "CASE WHEN length({0}) > 20 THEN substring({0}, 1, 17) || '...' ELSE {0} END AS {0}"
 
@@ -52,7 +52,7 @@ cells AS (
     FROM ({stacked("features", _DESCRIBED)})
 )
 SELECT column_name, count(x) AS n_values, avg(x) AS mean_value, {std_dev("x")} AS std_dev,
-    min(x) AS min_value, max(x) AS max_value, {SKEWNESS} AS skew
+    min(x) AS min_value, max(x) AS max_value, {SKEW_OF_X} AS skew
 FROM unnest({_DESCRIBED}) AS names(column_name) LEFT JOIN cells USING (column_name)
 GROUP BY 1
 """
@@ -122,7 +122,7 @@ treated AS (
     UNION ALL SELECT column_name, 'log', {log("x")} FROM cells
     UNION ALL SELECT column_name, 'reflect_inverse_log', 1 / ln(top + 1 - nullif(x, top)) FROM cells
 )
-SELECT column_name, treatment, count(x) AS n_values, {SKEWNESS} AS skew
+SELECT column_name, treatment, count(x) AS n_values, {SKEW_OF_X} AS skew
 FROM (SELECT *, x - avg(x) OVER (PARTITION BY column_name, treatment) AS d FROM treated)
 GROUP BY 1, 2
 """

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.dates import parse_date
-from tablewright.functions.numeric import finite
+from tablewright.housing.reports import lender_series, with_report_day
 from tablewright.operators.ordering import day_gaps, lag_columns
 from tablewright.operators.reshaping import pivot_first
 from tablewright.sources.outputs import OutputFolder
@@ -22,7 +21,7 @@ def mortgage_report_gaps(
     Writes ``report_series`` and reports the distinct gaps, which show how regular the series is.
     A report with an unreadable date stays, without a gap.
     """
-    reports = _load_reports(spark, input_dir)
+    reports = with_report_day(load_table(spark, input_dir, "mortgage_reports"))
     with scratch_scope(), OutputFolder(spark, output_dir).edition() as draft:
         series = day_gaps(reports, "report_day", "report_id", "days_between_report")
         written = draft.write("report_series", series)
@@ -36,7 +35,7 @@ def lender_rate_lags(
     spark: SparkSession, input_dir: str, offsets: Sequence[int] = (1, 4)
 ) -> DataFrame:
     """Give each report its lender's earlier rates and the days since that lender last reported."""
-    reports = _load_lender_reports(spark, input_dir)
+    reports = lender_series(load_table(spark, input_dir, "mortgage_reports"))
     lags = {f"rate_lag_{offset}": ("rate", offset) for offset in offsets}
     lags["previous_day"] = ("report_day", 1)
     return (
@@ -48,7 +47,7 @@ def lender_rate_lags(
 
 def pivot_lender_rates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show each lender's year in one row, with the first rate it reported in each quarter."""
-    reports = _load_lender_reports(spark, input_dir).dropna(subset="rate")
+    reports = lender_series(load_table(spark, input_dir, "mortgage_reports")).dropna(subset="rate")
     return pivot_first(
         reports.withColumn("report_year", F.year("report_day")),
         keys=["lender_id", "report_year"],
@@ -57,17 +56,3 @@ def pivot_lender_rates(spark: SparkSession, input_dir: str) -> DataFrame:
         order_by=["report_day", "report_id"],
         headings=["q1", "q2", "q3", "q4"],
     )
-
-
-def _load_reports(spark: SparkSession, input_dir: str) -> DataFrame:
-    reports = load_table(spark, input_dir, "mortgage_reports")
-    return reports.withColumn("report_day", parse_date("report_date"))
-
-
-def _load_lender_reports(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The reports that have a place in some lender's series."""
-    return (
-        _load_reports(spark, input_dir)
-        .where(F.col("lender_id").isNotNull() & F.col("report_day").isNotNull())
-        .select("report_id", "lender_id", "report_day", finite("rate").alias("rate"))
-    )

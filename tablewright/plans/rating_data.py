@@ -1,6 +1,6 @@
 """Profiling, numbering and splitting ratings before any model is trained."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.dates import month_start
@@ -29,8 +29,10 @@ def encode_rating_matrix(
 
     Writes ``user_dictionary`` and ``movie_dictionary``.
     """
+    matrix = encode_matrix(load_table(spark, input_dir, "ratings_wide"))
     with OutputFolder(spark, output_dir).edition() as draft:
-        return encode_matrix(load_table(spark, input_dir, "ratings_wide"), draft)
+        matrix.save_dictionaries(draft)
+    return matrix.ratings
 
 
 def encode_ratings(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -96,17 +98,20 @@ def user_genre_profiles(spark: SparkSession, input_dir: str) -> DataFrame:
     ``share`` is of all the user's ratings. A movie counts in each of its genres.
     """
     genres = load_table(spark, input_dir, "movies").select(
-        "movieid", F.explode(F.array_remove(distinct_tokens("genres", "|"), "")).alias("genre")
+        "movieid", F.array_remove(distinct_tokens("genres", "|"), "").alias("genres")
     )
-    ratings = materialize(load_current_ratings(spark, input_dir))
-    history_lengths = ratings.groupBy("userid").agg(F.count("*").alias("n_rated"))
+    # Every rating also counts under a null genre, which yields the user's total in the same pass.
+    genres_and_total = F.array_append(F.coalesce("genres", F.array()), F.lit(None).cast("string"))
+    n_rated = F.max("n_movies").over(Window.partitionBy("userid"))
     return (
-        ratings.join(genres, "movieid")
+        load_current_ratings(spark, input_dir)
+        .join(genres, "movieid", "left")
+        .withColumn("genre", F.explode(genres_and_total))
         .groupBy("userid", "genre")
         .agg(F.count("*").alias("n_movies"), F.avg("rating").alias("mean_rating"))
-        .join(history_lengths, "userid")
-        .withColumn("share", F.col("n_movies") / F.col("n_rated"))
-        .drop("n_rated")
+        # A user has one row per genre by now, so the window is small.
+        .withColumn("share", F.col("n_movies") / n_rated)
+        .dropna(subset="genre")
     )
 
 

@@ -64,7 +64,7 @@ def stacked(table: str, columns: Sequence[str]) -> str:
 
 
 # The population skewness of x, given each value's distance d from the mean.
-SKEWNESS = "CASE WHEN min(x) < max(x) THEN avg(d ** 3) / avg(d ** 2) ** 1.5 END"
+SKEW_OF_X = "CASE WHEN min(x) < max(x) THEN avg(d ** 3) / avg(d ** 2) ** 1.5 END"
 
 IS_ORDINARY_MORTGAGE = (
     "coalesce(assumablemortgage, '') NOT IN ('Yes w/ Qualifying', 'Yes w/No Qualifying')"
@@ -122,6 +122,10 @@ REPORTS = f"""reports AS (
     FROM mortgage_reports
 )"""
 
+BUSIEST_USER = """(
+    SELECT userid FROM ratings WHERE userid IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1
+)"""
+
 VALID_RATINGS = """valid_ratings AS (
     FROM ratings WHERE userid IS NOT NULL AND movieid IS NOT NULL AND rating BETWEEN 0.5 AND 5
 )"""

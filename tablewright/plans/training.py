@@ -19,7 +19,7 @@ from tablewright.recommender.ratings import (
     train_and_test,
     with_split,
 )
-from tablewright.recommender.stepwise import train_resumably
+from tablewright.recommender.stepwise import RatingBlocks, loss_history, train_resumably
 from tablewright.recommender.training import fit_als
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.scratch import materialize, scratch_scope
@@ -37,11 +37,11 @@ def train_recommender_from_matrix(
     Writes both dictionaries, the numbered ``ratings`` and the ``test_predictions``, and reports
     their error. Returns every rating, with a prediction where it was tested.
     """
-    matrix = load_table(spark, input_dir, "ratings_wide")
     is_train = is_sampled(["user_name", "movie"], TRAIN_SHARE, settings.seed)
     with scratch_scope(), OutputFolder(spark, output_dir).edition() as draft:
-        numbered = encode_matrix(matrix, draft)
-        cells = draft.write("ratings", numbered.withColumn("is_train", is_train))
+        matrix = encode_matrix(load_table(spark, input_dir, "ratings_wide"))
+        matrix.save_dictionaries(draft)
+        cells = draft.write("ratings", matrix.ratings.withColumn("is_train", is_train))
         scored = fit_als(cells.where("is_train"), settings).predict(cells.where("NOT is_train"))
         tested = draft.write("test_predictions", scored.select(*PAIR, "rating", "prediction"))
         error = tested.agg(rmse("rating", "prediction")).first()[0]
@@ -117,11 +117,12 @@ def resumable_factor_training(
     output = OutputFolder(spark, output_dir)
     with scratch_scope():
         ratings = materialize(load_current_ratings(spark, input_dir))
-        if output.notes.get("iteration", 0) < pause_after < settings.max_iter:
-            train_resumably(ratings, replace(settings, max_iter=pause_after), output)
-            output = OutputFolder(spark, output.root.path)
-        train_resumably(ratings, settings, output)
-    return output.read("losses")
+        with RatingBlocks(ratings, settings.rank) as blocks:
+            if output.notes.get("iteration", 0) < pause_after < settings.max_iter:
+                train_resumably(blocks, replace(settings, max_iter=pause_after), output)
+                output = OutputFolder(spark, output.root.path)
+            train_resumably(blocks, settings, output)
+    return loss_history(output)
 
 
 def rating_bias_model(spark: SparkSession, input_dir: str) -> DataFrame:

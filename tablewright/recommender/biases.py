@@ -1,40 +1,57 @@
 """A baseline that explains a rating by the user's generosity and the movie's quality."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.operators.reshaping import union_labelled
-from tablewright.sources.scratch import materialize
+from tablewright.recommender.evaluation import mean_rating
+from tablewright.sources.scratch import cached, materialize
 
+# Up to this many movies, their offsets take under 20 MB and no user has more ratings than this.
+SMALL_CATALOGUE = 1_000_000
 # Longer chains of joins take more time to plan than a write takes.
-_ITERATIONS_PER_PLAN = 3
+_ITERATIONS_PER_PLAN = 4
 
 
-def fit_biases(ratings: DataFrame, iterations: int = 15, reg_param: float = 0.1) -> DataFrame:
+def fit_biases(
+    ratings: DataFrame,
+    iterations: int = 15,
+    reg_param: float = 0.1,
+    small_catalogue: int = SMALL_CATALOGUE,
+) -> DataFrame:
     """Fit one ``offset`` from the ``global_mean`` per ``side`` and ``entity_id``.
 
     From offsets of 0, each iteration sets the movies' and then the users' to the mean of what the
     other side leaves unexplained, shrunk by ``reg_param`` per rating. Nothing is random.
+
+    If the movies are counted to be few, the ratings stay partitioned by user and only the movies'
+    offsets and sums travel. Otherwise each half of an iteration is a join and an aggregate.
     """
     if iterations < 1:
         raise ValueError("Offsets need at least one iteration")
-    global_mean = F.lit(ratings.agg(F.avg("rating")).first()[0]).cast("double")
+    global_mean = F.lit(mean_rating(ratings)).cast("double")
+    unexplained = (F.col("rating") - global_mean - F.col("offset")) / (1 + reg_param)
 
-    def offsets(key: str, others: DataFrame | None, other_key: str) -> DataFrame:
-        rows, unexplained = ratings, F.col("rating") - global_mean
-        if others is not None:
-            rows = rows.join(others.select(other_key, "offset"), other_key)
-            unexplained -= F.col("offset")
+    def offsets(key: str, rows: DataFrame) -> DataFrame:
         return rows.groupBy(key).agg(
-            F.count("*").alias("n_ratings"), (F.avg(unexplained) / (1 + reg_param)).alias("offset")
+            F.count("*").alias("n_ratings"), F.avg(unexplained).alias("offset")
         )
 
-    users = None
-    for remaining in reversed(range(iterations)):
-        movies = offsets("movieid", users, "userid")
-        if remaining % _ITERATIONS_PER_PLAN == 0:
-            movies = materialize(movies)
-        users = offsets("userid", movies, "movieid")
+    def by_joins(movies: DataFrame) -> DataFrame:
+        return ratings.join(offsets("userid", ratings.join(movies, "movieid")), "userid")
+
+    def in_place(movies: DataFrame) -> DataFrame:
+        user_offset = F.avg(unexplained).over(Window.partitionBy("userid"))
+        return by_user.join(F.broadcast(movies), "movieid").withColumn("offset", user_offset)
+
+    movies = materialize(offsets("movieid", ratings.withColumn("offset", F.lit(0.0))))
+    with_user_offsets = in_place if movies.count() <= small_catalogue else by_joins
+    with cached(ratings.repartition("userid").sortWithinPartitions("userid")) as by_user:
+        for remaining in reversed(range(iterations - 1)):
+            movies = offsets("movieid", with_user_offsets(movies))
+            if remaining % _ITERATIONS_PER_PLAN == 0:
+                movies = materialize(movies)
+    users = offsets("userid", ratings.join(movies, "movieid"))
     sides = {
         "user": users.withColumnRenamed("userid", "entity_id"),
         "movie": movies.withColumnRenamed("movieid", "entity_id"),

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.statistics import rmse, total
+from tablewright.operators.reshaping import aggregate_rows
 from tablewright.recommender.ratings import N_FOLDS, PAIR, by_side
+from tablewright.sources.scratch import materialize
 from tablewright.sources.tables import small_table
 
 # Whether the user and the movie of a test pair occur in training.
@@ -34,15 +36,15 @@ def mean_predictor_errors(train: DataFrame, test: DataFrame) -> DataFrame:
         "global_mean", F.lit(mean_rating(train)).cast("double")
     )
     errors = [
-        F.struct(
-            F.lit(predictor).alias("predictor"),
-            F.count(predictor).alias("n_scored"),
-            (F.count("*") - F.count(predictor)).alias("n_dropped"),
-            rmse(prediction=predictor).alias("rmse"),
-        )
+        {
+            "predictor": predictor,
+            "n_scored": F.count(predictor),
+            "n_dropped": F.count("*") - F.count(predictor),
+            "rmse": rmse(prediction=predictor),
+        }
         for predictor in ("global_mean", "user_mean", "movie_mean")
     ]
-    return predicted.agg(F.array(*errors).alias("errors")).select(F.inline("errors"))
+    return aggregate_rows(predicted, errors)
 
 
 def cold_start_counts(train: DataFrame, test: DataFrame) -> DataFrame:
@@ -75,7 +77,7 @@ def fold_sizes(train: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
     An id is missing from a fit exactly when all of its ratings lie in the held-out fold, so one
     aggregate answers for every fold and the ratings are not repeated per fold.
     """
-    ids = (
+    ids = materialize(
         by_side(train, "fold")
         .groupBy("side", "entity_id")
         .agg(F.when(F.min("fold") == F.max("fold"), F.min("fold")).alias("only_fold"))

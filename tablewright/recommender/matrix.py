@@ -1,5 +1,7 @@
 """Ratings that come as a matrix, with a row per user name and a column per movie."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from tablewright.operators.encoding import assign_dense_ids
@@ -7,14 +9,24 @@ from tablewright.operators.reshaping import wide_to_long
 from tablewright.sources.outputs import Draft
 
 
-def encode_matrix(matrix: DataFrame, draft: Draft) -> DataFrame:
+class EncodedMatrix(NamedTuple):
+    """A matrix's cells as numbered ratings, and the tables that lead back to the names."""
+
+    ratings: DataFrame
+    users: DataFrame
+    movies: DataFrame
+
+    def save_dictionaries(self, draft: Draft) -> None:
+        draft.write("user_dictionary", self.users)
+        draft.write("movie_dictionary", self.movies)
+
+
+def encode_matrix(matrix: DataFrame) -> EncodedMatrix:
     """One row per finite cell, with a ``userid`` and ``movieid`` that follow the names' order.
 
-    Names without any rating get no id. The two dictionaries are written into ``draft``.
+    Names without any rating get no id.
     """
     cells = wide_to_long(matrix, ["user_name"], "movie", "rating")
     users = assign_dense_ids(cells, "user_name", "userid")
     movies = assign_dense_ids(cells, "movie", "movieid")
-    draft.write("user_dictionary", users.table)
-    draft.write("movie_dictionary", movies.table)
-    return movies.encode(users.encode(cells))
+    return EncodedMatrix(movies.encode(users.encode(cells)), users.table, movies.table)

@@ -58,6 +58,12 @@ def train_and_test(split: DataFrame) -> tuple[DataFrame, DataFrame]:
     return split.where("is_train").drop("is_train"), split.where("NOT is_train").drop("is_train")
 
 
+def busiest_user(log: DataFrame) -> Column:
+    """The id of the user with the most rows, as a subquery; ties go to the lower id."""
+    counts = log.dropna(subset="userid").groupBy("userid").count()
+    return counts.orderBy(F.desc("count"), "userid").limit(1).select("userid").scalar()
+
+
 def top_rated(ratings: DataFrame, n: int) -> DataFrame:
     """Each user's ``n`` highest ratings with their ``place``, ties going to the lower movie id."""
     best = top_per_group(ratings, ["userid"], [F.desc("rating"), "movieid"], n)
@@ -73,9 +79,3 @@ def by_side(ratings: DataFrame, *kept: str) -> DataFrame:
 def rating_counts(ratings: DataFrame) -> DataFrame:
     """``n_ratings`` for every ``side`` and ``entity_id``."""
     return by_side(ratings).groupBy("side", "entity_id").agg(F.count("*").alias("n_ratings"))
-
-
-def fingerprint(ratings: DataFrame) -> list[int]:
-    """The count and a checksum of distinct rows, to tell whether saved progress still applies."""
-    checksum = F.coalesce(F.bit_xor(F.xxhash64(*ratings.columns)), F.lit(0))
-    return list(ratings.agg(F.count("*"), checksum).first())

@@ -63,14 +63,14 @@ def fold_in(model: FactorModel, histories: DataFrame) -> tuple[DataFrame, DataFr
     ``histories`` must hold all current ratings of those users. The known movies are held still,
     so the work follows the number of active users and everyone else's vector stays valid.
     """
-    known = model.movies
-    with RatingBlocks(histories, model.settings) as blocks:
-        new_movies = known.where(F.lit(False))
+    known, settings = model.movies, model.settings
+    new_movies = known.where(F.lit(False))
+    with RatingBlocks(histories, settings.rank) as blocks:
         if not histories.join(known, "movieid", "left_anti").isEmpty():
             for _ in range(NEW_MOVIE_ITERATIONS):
-                solved = movie_factors(blocks.next_movies(known.unionByName(new_movies)))
-                new_movies = materialize(solved.join(known, "movieid", "left_anti"))
-        return materialize(blocks.best_users(known.unionByName(new_movies))), new_movies
+                solved = blocks.next_movies(known.unionByName(new_movies), settings)
+                new_movies = materialize(movie_factors(solved).join(known, "movieid", "left_anti"))
+        return materialize(blocks.best_users(known.unionByName(new_movies), settings)), new_movies
 
 
 def _suggestions(model: FactorModel, ratings: DataFrame, catalogue: DataFrame, k: int) -> DataFrame:

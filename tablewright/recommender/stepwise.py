@@ -12,6 +12,7 @@ import logging
 import math
 import pickle
 import sys
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -20,11 +21,10 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.hashing import block_of
+from tablewright.functions.hashing import block_of, fingerprint
 from tablewright.functions.statistics import total
 from tablewright.recommender import solver
 from tablewright.recommender.model import FactorModel, Settings
-from tablewright.recommender.ratings import fingerprint
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.tables import small_table
 
@@ -39,61 +39,52 @@ MAX_SUMS_PER_BLOCK = 25_000_000
 # The most rows of one movie that a task adds up; more blocks than this are added in levels.
 FAN_IN = 256
 
+_LAYOUTS = "_block int, movie_ids array<bigint>, layout binary"
 _SUMS = "movieid bigint, _sender int, n_ratings bigint, sums array<double>"
 _USERS = "userid bigint, n_ratings bigint, factors array<float>"
 _MOVIES = "movieid bigint, n_ratings bigint, factors array<double>, error double, penalty double"
+_LOSS_PARTS = ("n_ratings", "error", "penalty")
 
 
 class RatingBlocks:
-    """Ratings laid out by user and cached for the length of a ``with`` block.
+    """Ratings laid out by user for fits up to ``rank``, and cached during a ``with`` block.
 
     The methods take a table of ``movieid`` and ``factors``. A movie that it lacks, or every movie
     if it is ``None``, stands at its seeded start.
     """
 
     def __init__(
-        self,
-        ratings: DataFrame,
-        settings: Settings,
-        n_blocks: int | None = None,
-        fan_in: int = FAN_IN,
+        self, ratings: DataFrame, rank: int, n_blocks: int | None = None, fan_in: int = FAN_IN
     ):
-        self._n_blocks = n_blocks or _count_blocks(ratings, settings.rank)
+        ratings = ratings.selectExpr("bigint(userid)", "bigint(movieid)", "double(rating)")
+        n_ratings, n_movies, self.fingerprint = ratings.agg(
+            F.count("*"), F.approx_count_distinct("movieid"), fingerprint(ratings.columns)
+        ).first()
+        cores = ratings.sparkSession.sparkContext.defaultParallelism
+        self._n_blocks = n_blocks or _count_blocks(n_ratings, n_movies, rank, cores)
         self._fan_in = fan_in
-        self._rank, self._reg, self._seed = settings.rank, settings.reg_param, settings.seed
-        placed = ratings.select(
-            block_of("userid", self._n_blocks).alias("_block"),
-            F.col("userid").cast("long"),
-            F.col("movieid").cast("long"),
-            F.col("rating").cast("double"),
-        )
         self._layouts = (
-            placed.groupBy("_block")
-            .applyInArrow(partial(_lay_out, self._rank), "_block int, layout binary")
+            ratings.withColumn("_block", block_of("userid", self._n_blocks))
+            .repartitionById(self._n_blocks, "_block")
+            .groupBy("_block")
+            .applyInArrow(partial(_lay_out, rank), _LAYOUTS)
             .repartitionById(self._n_blocks, "_block")
-        )
-        self._routes = (
-            placed.select("_block", "movieid").distinct().repartitionById(self._n_blocks, "_block")
         )
 
     def __enter__(self) -> "RatingBlocks":
         self._layouts.persist()
-        self._routes.persist()
         return self
 
     def __exit__(self, *error) -> None:
         self._layouts.unpersist()
-        self._routes.unpersist()
 
-    def best_users(self, movies: DataFrame | None) -> DataFrame:
+    def best_users(self, movies: DataFrame | None, settings: Settings) -> DataFrame:
         """The user vectors that minimise the loss for these movie vectors."""
-        task = partial(_report_users, self._rank, self._reg, self._seed)
-        return self._with_movies(movies).applyInArrow(task, _USERS)
+        return self._in_every_block(_report_users, movies, settings, _USERS)
 
-    def next_movies(self, movies: DataFrame | None) -> DataFrame:
+    def next_movies(self, movies: DataFrame | None, settings: Settings) -> DataFrame:
         """Run one iteration. Each new movie vector comes with its ratings' share of the loss."""
-        task = partial(_report_sums, self._rank, self._reg, self._seed)
-        sums = self._with_movies(movies).applyInArrow(task, _SUMS)
+        sums = self._in_every_block(_report_sums, movies, settings, _SUMS)
         n_senders = self._n_blocks
         while n_senders > self._fan_in:
             n_senders = math.ceil(n_senders / self._fan_in)
@@ -103,15 +94,23 @@ class RatingBlocks:
                 .applyInArrow(_add_up, _SUMS)
             )
         return sums.groupBy(block_of("movieid", self._n_blocks)).applyInArrow(
-            partial(_solve_movies, self._rank, self._reg), _MOVIES
+            partial(_solve_movies, settings.rank, settings.reg_param), _MOVIES
         )
 
-    def _with_movies(self, movies: DataFrame | None):
+    def _in_every_block(
+        self, task: Callable, movies: DataFrame | None, settings: Settings, schema: str
+    ) -> DataFrame:
         if movies is None:
-            movies = small_table(self._routes.sparkSession, [], _MOVIES)
-        vectors = movies.select("movieid", F.col("factors").cast("array<double>"))
-        delivered = self._routes.join(vectors, "movieid", "left")
-        return self._layouts.groupBy("_block").cogroup(delivered.groupBy("_block"))
+            movies = small_table(self._layouts.sparkSession, [], _MOVIES)
+        delivered = self._layouts.select(
+            F.col("_block").alias("_receiver"), F.explode("movie_ids").alias("movieid")
+        ).join(movies.select("movieid", "factors"), "movieid", "left")
+        return (
+            self._layouts.drop("movie_ids")
+            .groupBy("_block")
+            .cogroup(delivered.groupBy("_receiver"))
+            .applyInArrow(partial(task, settings.rank, settings.reg_param, settings.seed), schema)
+        )
 
 
 def movie_factors(movies: DataFrame) -> DataFrame:
@@ -119,64 +118,62 @@ def movie_factors(movies: DataFrame) -> DataFrame:
     return movies.select("movieid", "n_ratings", F.col("factors").cast("array<float>"))
 
 
-def train_resumably(ratings: DataFrame, settings: Settings, output: OutputFolder) -> FactorModel:
+def train_resumably(blocks: RatingBlocks, settings: Settings, output: OutputFolder) -> FactorModel:
     """Train up to ``settings.max_iter``, saving every iteration, and save the model at the end.
 
     Progress found in ``output`` is continued if it was made on the same ratings with the same
-    rank, regularisation and seed, and has not gone further than asked. The table ``losses`` gains
-    one row per iteration.
+    rank, regularisation and seed, and has not gone further than asked.
     """
-    ratings = ratings.select("userid", "movieid", "rating")
-    run = [*fingerprint(ratings), settings.rank, settings.reg_param, settings.seed]
-    reached = output.notes["iteration"] if output.notes.get("run") == run else 0
-    if reached > settings.max_iter:
-        reached = 0
-    if reached == settings.max_iter and output.notes["has_model"]:
+    run = [blocks.fingerprint, settings.rank, settings.reg_param, settings.seed]
+    losses = output.notes["losses"] if output.notes.get("run") == run else []
+    if len(losses) > settings.max_iter:
+        losses = []
+    if len(losses) == settings.max_iter and output.notes["has_model"]:
         return FactorModel.load(output)
 
-    log.info("Training %s from iteration %d", settings, reached)
-    with RatingBlocks(ratings, settings) as blocks:
-        for iteration in range(reached + 1, settings.max_iter + 1):
-            with output.edition() as draft:
-                if iteration == 1:
-                    draft.drop("losses", "earlier_movies")
-                else:
-                    draft.rename("latest_movies", "earlier_movies")
-                solved = blocks.next_movies(draft.get("earlier_movies"))
-                draft.append("losses", _loss(draft.write("latest_movies", solved), iteration))
-                draft.note(run=run, iteration=iteration, has_model=False)
+    log.info("Training %s from iteration %d", settings, len(losses))
+    while len(losses) < settings.max_iter:
         with output.edition() as draft:
-            users = blocks.best_users(draft.get("earlier_movies"))
-            movies = movie_factors(draft.read("latest_movies"))
-            draft.note(has_model=True)
-            return FactorModel(settings, users, movies).save(draft)
-
-
-def _loss(movies: DataFrame, iteration: int) -> DataFrame:
-    return movies.agg(
-        F.lit(iteration).alias("iteration_no"),
-        total("n_ratings").alias("n_ratings"),
-        (total("error") + total("penalty")).alias("loss"),
-        F.sqrt(F.sum("error") / F.sum("n_ratings")).alias("train_rmse"),
+            draft.drop("earlier_movies")
+            if losses:
+                draft.rename("latest_movies", "earlier_movies")
+            solved = blocks.next_movies(draft.get("earlier_movies"), settings)
+            sums = draft.write("latest_movies", solved).agg(*map(total, _LOSS_PARTS)).first()
+            losses = [*losses, dict(zip(_LOSS_PARTS, sums))]
+            draft.note(run=run, losses=losses, iteration=len(losses), has_model=False)
+    with output.edition() as draft:
+        users = blocks.best_users(draft.get("earlier_movies"), settings)
+        draft.note(has_model=True)
+        return FactorModel(settings, users, movie_factors(draft.read("latest_movies"))).save(draft)
+
+
+def loss_history(output: OutputFolder) -> DataFrame:
+    """The loss and the training error after each saved iteration."""
+    rows = [(number, *parts.values()) for number, parts in enumerate(output.notes["losses"], 1)]
+    schema = "iteration_no int, n_ratings bigint, error double, penalty double"
+    return small_table(output.spark, rows, schema).select(
+        "iteration_no",
+        "n_ratings",
+        (F.col("error") + F.col("penalty")).alias("loss"),
+        F.sqrt(F.try_divide("error", "n_ratings")).alias("train_rmse"),
     )
 
 
-def _count_blocks(ratings: DataFrame, rank: int) -> int:
-    """Enough blocks to bound a task's input and output, and to use the cores if that pays."""
-    n_ratings, n_movies = ratings.agg(F.count("*"), F.approx_count_distinct("movieid")).first()
+def _count_blocks(n_ratings: int, n_movies: int, rank: int, cores: int) -> int:
+    """Enough blocks to bound a task's input and output, in whole waves if the cores have work."""
     movies_per_block = MAX_SUMS_PER_BLOCK // math.comb(rank + 2, 2)
     block_size = MAX_RATINGS_PER_BLOCK
     if n_movies > movies_per_block:
         block_size = min(block_size, movies_per_block)
-    cores = ratings.sparkSession.sparkContext.defaultParallelism
-    return max(1, math.ceil(n_ratings / block_size), min(cores, n_ratings // MIN_RATINGS_PER_BLOCK))
+    wave = max(1, min(cores, n_ratings // MIN_RATINGS_PER_BLOCK))
+    return wave * max(1, math.ceil(n_ratings / block_size / wave))
 
 
 def _lay_out(rank, rows):
     user_ids, users = np.unique(rows["userid"].to_numpy(), return_inverse=True)
     movie_ids, movies = np.unique(rows["movieid"].to_numpy(), return_inverse=True)
     # Rows arrive in any order; a fixed one makes every sum, and so the whole run, repeatable.
-    order = np.lexsort((movies, users))
+    order = np.argsort(users * len(movie_ids) + movies)
     users, movies, ratings = users[order], movies[order], rows["rating"].to_numpy()[order]
     layout = {
         "user_ids": user_ids,
@@ -184,7 +181,9 @@ def _lay_out(rank, rows):
         "by_user": solver.batch_histories(users, movies, ratings, rank),
         "by_movie": solver.batch_histories(movies, users, ratings, rank),
     }
-    return pa.table({"_block": rows["_block"][:1], "layout": [pickle.dumps(layout)]})
+    return pa.table(
+        {"_block": rows["_block"][:1], "movie_ids": [movie_ids], "layout": [pickle.dumps(layout)]}
+    )
 
 
 def _solve_users(rank, reg, seed, block, delivered):

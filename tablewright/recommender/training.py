@@ -11,7 +11,7 @@ from tablewright.operators.encoding import MAX_INDEX
 from tablewright.operators.ordering import number_rows
 from tablewright.recommender.model import FactorModel, Settings
 from tablewright.recommender.ratings import rating_counts
-from tablewright.recommender.stepwise import train_resumably
+from tablewright.recommender.stepwise import RatingBlocks, train_resumably
 from tablewright.sources.outputs import OutputFolder
 
 # MLlib holds a block's ratings in one task's memory, and cannot split those of a single id.
@@ -31,7 +31,8 @@ def fit_als(ratings: DataFrame, settings: Settings = Settings()) -> FactorModel:
     ids, n_ids = number_rows(rating_counts(ratings), ["side", "entity_id"], "entity_index")
     n_mentions, heaviest = ids.agg(total("n_ratings"), F.max("n_ratings")).first()
     if not 0 < n_ids <= MAX_INDEX or heaviest > RATINGS_PER_BLOCK:
-        return train_resumably(ratings, settings, OutputFolder(ratings.sparkSession))
+        with RatingBlocks(ratings, settings.rank) as blocks:
+            return train_resumably(blocks, settings, OutputFolder(ratings.sparkSession))
 
     def numbered(side: str) -> DataFrame:
         return ids.where(F.col("side") == side).select(

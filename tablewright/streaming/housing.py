@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.dates import parse_date
 from tablewright.functions.numeric import finite
 from tablewright.housing.features import with_row_features
 from tablewright.housing.lookups import best_walk_scores, with_prior_median
+from tablewright.housing.reports import lender_series
 from tablewright.operators.joins import COORDINATES, join_on_coordinates
 from tablewright.operators.scaling import ValueRange, fit_ranges
 from tablewright.sources.outputs import OutputFolder
@@ -95,12 +95,12 @@ def stream_lender_gaps(
     The state holds a lender's report count and distinct days, which the calendar bounds however
     many reports there are. When a report arrives, even late, that lender's gaps are rewritten.
     """
+    reports = stream_table(spark, input_dir, "mortgage_reports", pace.files_per_batch)
+    days = F.sort_array(F.collect_set("report_day"))
     lenders = (
-        stream_table(spark, input_dir, "mortgage_reports", pace.files_per_batch)
-        .select("lender_id", parse_date("report_date").alias("day"))
-        .dropna()
+        lender_series(reports)
         .groupBy("lender_id")
-        .agg(F.count("*").alias("n_reports"), F.sort_array(F.collect_set("day")).alias("days"))
+        .agg(F.count("*").alias("n_reports"), days.alias("days"))
     )
     output = OutputFolder(spark, output_dir)
     return keep_table(lenders, output, "lender_gaps", ["lender_id"], pace, _count_gaps)

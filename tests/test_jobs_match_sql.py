@@ -15,5 +15,6 @@ def test_job_matches_its_sql(spark, request, name, tables):
     job, input_dir = STATED_JOBS[name], request.getfixturevalue(tables)
     expected = run_sql(input_dir, sql_for(job))
     actual = job(spark, input_dir)
-    assert actual.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
+    expected_schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
+    assert actual.schema.simpleString() == expected_schema.simpleString()
     assert_same_rows(actual, expected)
