@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.names import ColumnOrName, col, quoted
 from tablewright.functions.numeric import finite
+from tablewright.functions.statistics import total
 from tablewright.operators.reshaping import aggregate_rows
+from tablewright.sources.tables import small_table
 
 # A theta sketch of 2^14 entries is exact up to that count, with a standard error of 0.8% beyond.
 _THETA_LOG_ENTRIES = 14
@@ -38,12 +40,14 @@ def approx_distinct(
         F.theta_sketch_estimate(F.theta_union_agg(col(name), _THETA_LOG_ENTRIES)).alias(name)
         for name in keys
     ]
+    overall_row = small_table(df.sparkSession, [(overall,)], f"{quoted(group)} string")
     return (
         df.groupBy(col(group))
         .agg(F.count("*").alias("n_rows"), *sketches)
         .withColumn(group, F.explode(F.array(col(group), F.lit(overall))))
+        .unionByName(overall_row, allowMissingColumns=True)
         .groupBy(col(group))
-        .agg(F.sum("n_rows").alias("n_rows"), *estimates)
+        .agg(total("n_rows").alias("n_rows"), *estimates)
     )
 
 

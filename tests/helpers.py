@@ -1,16 +1,34 @@
 """Building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Container, Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from typing import Literal
+from unittest.mock import patch
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.sources.tables import SCHEMAS
+from tablewright.recommender.model import FactorModel
+from tablewright.sources.files import Location
+from tablewright.sources.tables import SCHEMAS, small_table
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+def table(spark: SparkSession, schema: str, *rows: tuple) -> DataFrame:
+    return small_table(spark, rows, schema)
+
+
+def values(spark: SparkSession, kind: str, *items) -> DataFrame:
+    """A table with the single column ``x``."""
+    return small_table(spark, [(item,) for item in items], f"x {kind}")
 
 
 def run_sql(input_dir: str, query: str) -> pa.Table:
@@ -69,3 +87,47 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+@contextmanager
+def stopping(moment: Literal["before", "after"], note: str = "") -> Iterator[None]:
+    """Stop a job just before or after it publishes an edition that mentions ``note``."""
+    create = Location.create
+
+    def create_and_stop(location: Location, text: str) -> None:
+        if moment == "after" or note not in text:
+            create(location, text)
+        if note in text:
+            raise Stop
+
+    with patch.object(Location, "create", create_and_stop):
+        yield
+
+
+def vectors_of(model: FactorModel) -> tuple[dict, dict]:
+    """The user and the movie vectors by id."""
+    sides = model.users, model.movies
+    return tuple({key: vector for key, _, vector in rows_of(side)} for side in sides)
+
+
+def loss_of(ratings: Iterable[tuple], users: dict, movies: dict, reg_param: float = 0.1) -> float:
+    """The loss that the trainers minimise, summed rating by rating."""
+    return sum(
+        (rating - np.dot(users[user], movies[movie])) ** 2
+        + reg_param * (np.square(users[user]).sum() + np.square(movies[movie]).sum())
+        for user, movie, rating in ratings
+    )
+
+
+def brute_force_lists(seekers: dict, candidates: dict, k: int, seen: Container = ()) -> list[tuple]:
+    """Rows of seeker, place, candidate and score, from sorting every allowed score."""
+    rows = []
+    for seeker, own in seekers.items():
+        scores = {
+            candidate: sum(a * b for a, b in zip(own, other))
+            for candidate, other in candidates.items()
+            if (seeker, candidate) not in seen
+        }
+        best = sorted(scores.items(), key=lambda entry: (-entry[1], entry[0]))[:k]
+        rows += [(seeker, place, *entry) for place, entry in enumerate(best, start=1)]
+    return rows

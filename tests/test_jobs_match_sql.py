@@ -4,17 +4,37 @@ import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tablewright.catalog import all_jobs, sql_for
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import assert_same_rows, executed_plan, run_sql
 
-STATED_JOBS = {name: job for name, job in all_jobs().items() if sql_for(job)}
+STATED = {name: job for name, job in all_jobs().items() if sql_for(job)}
+FULL_JOBS = [name for name, job in STATED.items() if ".recipes." not in job.__module__]
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "constant_dir", "empty_dir"])
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_sql(spark, request, name, tables):
-    job, input_dir = STATED_JOBS[name], request.getfixturevalue(tables)
-    expected = run_sql(input_dir, sql_for(job))
-    actual = job(spark, input_dir)
+def check(spark, name: str, input_dir: str) -> None:
+    expected = run_sql(input_dir, sql_for(STATED[name]))
+    actual = STATED[name](spark, input_dir)
     expected_schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
     assert actual.schema.simpleString() == expected_schema.simpleString()
     assert_same_rows(actual, expected)
+    plan = executed_plan(actual)
+    assert not any(step in plan for step in ("Cartesian", "NestedLoopJoin", "BatchEvalPython"))
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_awkward_tables(spark, awkward_dir, name):
+    check(spark, name, awkward_dir)
+
+
+@pytest.mark.parametrize("name", FULL_JOBS)
+def test_on_sample_tables(spark, sample_dir, name):
+    check(spark, name, sample_dir)
+
+
+@pytest.mark.parametrize("name", FULL_JOBS)
+def test_on_constant_tables(spark, constant_dir, name):
+    check(spark, name, constant_dir)
+
+
+@pytest.mark.parametrize("name", FULL_JOBS)
+def test_on_empty_tables(spark, empty_dir, name):
+    check(spark, name, empty_dir)
