@@ -25,6 +25,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     if arguments.command == "list":
         _list_jobs()
         return 0
+    if arguments.command == "show":
+        return _show(arguments)
 
     job = all_jobs().get(arguments.job)
     if job is None:
@@ -88,6 +90,16 @@ def _run(job: Job, arguments: argparse.Namespace, options: dict[str, Any]) -> No
     result.show(arguments.rows)
 
 
+def _show(arguments: argparse.Namespace) -> int:
+    output = OutputFolder(build_session(arguments.master), arguments.output)
+    if arguments.table in output:
+        output.read(arguments.table).show(arguments.rows)
+        return 0
+    contents = {"edition": output.number, "tables": list(output.tables), "notes": output.notes}
+    print(json.dumps(contents, indent=2))
+    return 1 if arguments.table or not output.number else 0
+
+
 def _option_defaults(job: Job) -> dict[str, Any]:
     return {
         name: parameter.default
@@ -121,6 +133,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--input", required=True, help="folder that holds the <table>.parquet inputs")
     run.add_argument("--output", help="folder to publish to; give the same one again to resume")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="job option")
-    run.add_argument("--master", help="Spark master, if spark-submit does not supply one")
-    run.add_argument("--rows", type=int, default=20, help="result rows to print")
+    show = commands.add_parser("show", help="print what an output folder holds, or one table")
+    show.add_argument("output")
+    show.add_argument("table", nargs="?")
+    for command in (run, show):
+        command.add_argument("--master", help="Spark master, if spark-submit does not supply one")
+        command.add_argument("--rows", type=int, default=20, help="rows to print")
     return parser

@@ -94,12 +94,14 @@ def index_strings(df: DataFrame, key: str, index: str) -> Dictionary:
 
 def token_counts(df: DataFrame, text: str, separator: str = ", ") -> DataFrame:
     """Count each ``token``'s mentions, and the rows that mention it at least once."""
-    is_first_mention = F.array_position("tokens", F.col("token")) == F.col("position") + 1
+    # Each row lists its tokens twice, once as they come and once without repeats.
+    is_mention = F.col("position") < F.col("length")
+    listed = F.posexplode(F.concat("tokens", F.array_distinct("tokens")))
     return (
         df.select(split_tokens(text, separator).alias("tokens"))
-        .select("tokens", F.posexplode("tokens").alias("position", "token"))
+        .select(F.size("tokens").alias("length"), listed.alias("position", "token"))
         .groupBy("token")
-        .agg(F.count("*").alias("n_mentions"), F.count_if(is_first_mention).alias("n_rows"))
+        .agg(F.count_if(is_mention).alias("n_mentions"), F.count_if(~is_mention).alias("n_rows"))
     )
 
 

@@ -25,7 +25,7 @@ _COUNTERS_PER_HEAVY_KEY = 30
 def approx_distinct(
     df: DataFrame, group: str, keys: Mapping[str, Sequence[str]], overall: str = "all"
 ) -> DataFrame:
-    """Estimate distinct keys per value of a text column, and ``overall``, in one pass.
+    """Estimate distinct keys per value of ``group``, given as text, and ``overall``, in one pass.
 
     ``keys`` maps each output name to the columns that form the key; a key with a null part is not
     counted. ``n_rows`` is exact. The overall row merges the groups' sketches. A theta sketch
@@ -44,7 +44,7 @@ def approx_distinct(
     return (
         df.groupBy(col(group))
         .agg(F.count("*").alias("n_rows"), *sketches)
-        .withColumn(group, F.explode(F.array(col(group), F.lit(overall))))
+        .withColumn(group, F.explode(F.array(col(group).cast("string"), F.lit(overall))))
         .unionByName(overall_row, allowMissingColumns=True)
         .groupBy(col(group))
         .agg(total("n_rows").alias("n_rows"), *estimates)

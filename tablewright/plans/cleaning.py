@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.numeric import first_present, is_missing
-from tablewright.functions.statistics import skewness
+from tablewright.functions.statistics import total
 from tablewright.housing.rules import has_ordinary_mortgage, is_sold, log_price, typical_sales
 from tablewright.operators import columns
 from tablewright.operators.outliers import clip_until_stable, fit_bounds, group_outliers
-from tablewright.operators.profiling import SPARSE_ABOVE, null_profile
+from tablewright.operators.profiling import SPARSE_ABOVE, describe_columns, null_profile
 from tablewright.operators.reshaping import aggregate_rows, union_labelled
-from tablewright.operators.scaling import fit_ranges
+from tablewright.operators.scaling import ValueRange
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.tables import load_table, small_table
 
@@ -24,12 +24,14 @@ def clean_listings(spark: SparkSession, input_dir: str, output_dir: str | None =
     """Keep typical sales, scale their days on the market and correct the skew of their age.
 
     Writes ``clean_listings``, with old and new columns except those over 60% null, and the count
-    of each mortgage value as ``mortgage_values``. Reports the row counts around the filters and
-    the skewness of ``yearbuilt``. Returns all new columns, even any too sparse to be written.
+    of each mortgage value as ``mortgage_values``. Reports the row counts around the mortgage filter
+    and the skewness of ``yearbuilt``. Returns all new columns, even any too sparse to be written.
     """
     listings = load_table(spark, input_dir, "listings")
     sales = typical_sales(listings)
-    days, years = fit_ranges(sales, ["daysonmarket", "yearbuilt"]).values()
+    day_stats, year_stats = sorted(describe_columns(sales, ["daysonmarket", "yearbuilt"]).collect())
+    days = ValueRange(day_stats.min_value, day_stats.max_value)
+    years = ValueRange(year_stats.min_value, year_stats.max_value)
     added = {
         "log_salescloseprice": log_price(),
         "scaled_daysonmarket": days.scale("daysonmarket"),
@@ -40,16 +42,15 @@ def clean_listings(spark: SparkSession, input_dir: str, output_dir: str | None =
     }
     cleaned = sales.withColumns(added)
     sparse = columns.sparse_columns(cleaned)
-    n_listings, n_ordinary = listings.agg(F.count("*"), F.count_if(has_ordinary_mortgage())).first()
-    n_kept, year_skew = sales.agg(F.count("*"), skewness("yearbuilt")).first()
     with OutputFolder(spark, output_dir).edition() as draft:
         draft.write("clean_listings", cleaned.drop(*sparse))
-        draft.write("mortgage_values", listings.groupBy("assumablemortgage").count())
+        terms = draft.write("mortgage_values", listings.groupBy("assumablemortgage").count())
+        if_ordinary = F.when(has_ordinary_mortgage(), F.col("count"))
+        n_listings, n_ordinary = terms.agg(total("count"), total(if_ordinary)).first()
         draft.report(
             rows_before_mortgage_filter=n_listings,
             rows_after_mortgage_filter=n_ordinary,
-            rows_kept=n_kept,
-            yearbuilt_skewness=year_skew,
+            yearbuilt_skewness=year_stats.skew,
             dropped_columns=sparse,
         )
     return cleaned.select("listing_no", *added)

@@ -54,7 +54,9 @@ SELECT *, coalesce(list_sum(flags), 0)::INT AS n_features FROM flagged
 ONE_HOT_SCHOOL_DISTRICTS = f"""
 WITH {DISTRICTS},
 sized AS (SELECT *, max(school_index) OVER () AS vector_size FROM districts),
-vectors AS (SELECT *, if(school_index < vector_size, [school_index], []) AS hot_positions FROM sized)
+vectors AS (
+    SELECT *, if(school_index < vector_size, [school_index], []) AS hot_positions FROM sized
+)
 SELECT listing_no, schooldistrictnumber, school_index, vector_size, hot_positions
 FROM listings LEFT JOIN vectors USING (schooldistrictnumber)
 """

@@ -39,8 +39,8 @@ SELECT '{{0}}' AS scope, '{{1}}' AS feature, count(*) AS n_pairs,
     CASE WHEN min(x) < max(x) THEN regr_slope(y, x) END AS slope,
     CASE WHEN min(x) < max(x) THEN regr_intercept(y, x) END AS intercept,
     {correlation("x", "y")} ** 2 AS r2
-FROM (SELECT {{1}}::DOUBLE AS x, y FROM priced WHERE '{{0}}' = 'all' OR {draw(0, "listing_no")} < .5)
-WHERE x + y IS NOT NULL
+FROM (SELECT listing_no, {{1}}::DOUBLE AS x, y FROM priced)
+WHERE x + y IS NOT NULL AND ('{{0}}' = 'all' OR {draw(0, "listing_no")} < 0.5)
 """
 
 PRICE_LINEAR_FITS = f"""

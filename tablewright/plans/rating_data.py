@@ -118,9 +118,9 @@ def user_genre_profiles(spark: SparkSession, input_dir: str) -> DataFrame:
 def approx_distinct_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate the distinct users, movies and pairs of each month and of the whole log."""
     log = load_table(spark, input_dir, "ratings")
-    period = F.substring_index(month_start("rated_at").cast("string"), "-", 2)
     keys = {"approx_users": ["userid"], "approx_movies": ["movieid"], "approx_pairs": PAIR}
-    return approx_distinct(log.withColumn("period", period), "period", keys)
+    counts = approx_distinct(log.withColumn("period", month_start("rated_at")), "period", keys)
+    return counts.withColumn("period", F.substring_index("period", "-", 2))
 
 
 def approx_heavy_rating_keys(spark: SparkSession, input_dir: str, share: float = 0.01) -> DataFrame:

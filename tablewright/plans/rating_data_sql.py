@@ -20,7 +20,8 @@ SPLIT_RATINGS = f"WITH {TRAIN_AND_TEST} FROM split"
 
 TOP_RATED_PER_USER = f"""
 WITH {CURRENT_RATINGS}
-SELECT userid, (row_number() OVER (PARTITION BY userid ORDER BY rating DESC, movieid))::INT AS place,
+SELECT userid,
+    (row_number() OVER (PARTITION BY userid ORDER BY rating DESC, movieid))::INT AS place,
     movieid, rating, title
 FROM current_ratings LEFT JOIN movies USING (movieid) QUALIFY place <= 20
 """

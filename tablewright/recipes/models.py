@@ -82,7 +82,7 @@ def best_parameters(
     output_dir: str | None = None,
     ranks: Sequence[int] = PANEL_RANKS,
 ) -> DataFrame:
-    """Name the winner of ``cross_validate_als``; given its ``output_dir``, without fitting again."""
+    """Name the winner of ``cross_validate_als``, reusing the scores in its ``output_dir``."""
     scores = _score_ranks(spark, input_dir, output_dir, ranks)
     best = tuning.best_settings(scores)
     winner = (best.rank, best.max_iter, best.reg_param, tuning.mean_errors(scores)[best])

@@ -60,8 +60,9 @@ def parse_date(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def day_of_week(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the rows of the rating log per weekday, from Sunday 1 to Saturday 7."""
+    log = load_table(spark, input_dir, "ratings")
     weekday = F.dayofweek("rated_at").alias("day_of_week")
-    return load_table(spark, input_dir, "ratings").groupBy(weekday).agg(F.count("*").alias("n_rows"))
+    return log.groupBy(weekday).agg(F.count("*").alias("n_rows"))
 
 
 def year_of(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -103,7 +103,8 @@ counted AS (
     FROM bins
 )
 SELECT 'rate' AS column_name, bin, low + bin * span / 30 AS bin_low,
-    low + (bin + 1) * span / 30 AS bin_high, n_values, n_values / n / nullif(span / 30, 0) AS density
+    low + (bin + 1) * span / 30 AS bin_high, n_values,
+    n_values / n / nullif(span / 30, 0) AS density
 FROM counted
 """
 

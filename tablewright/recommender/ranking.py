@@ -86,6 +86,12 @@ def best_matches(
     tiles_in_row = F.sequence(row_start, row_start + n_columns - 1)
     tiles_in_column = F.sequence(column, column + (n_rows - 1) * n_columns, F.lit(n_columns))
 
+    # A small side that is copied to many tiles must not have all its copies made by a few tasks.
+    if n_rows > cores:
+        candidates = candidates.repartition(cores, candidate_key)
+    if n_columns > cores:
+        seekers = seekers.repartition(cores, seeker_key)
+
     def sent_to(tiles: Column, side: DataFrame, key: str, is_seeker: bool) -> DataFrame:
         return side.select(
             F.explode(tiles).alias("_tile"),

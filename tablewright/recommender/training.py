@@ -6,33 +6,34 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.statistics import total
 from tablewright.operators.encoding import MAX_INDEX
 from tablewright.operators.ordering import number_rows
 from tablewright.recommender.model import FactorModel, Settings
 from tablewright.recommender.ratings import rating_counts
 from tablewright.recommender.stepwise import RatingBlocks, train_resumably
 from tablewright.sources.outputs import OutputFolder
+from tablewright.sources.scratch import scratch_folder
 
 # MLlib holds a block's ratings in one task's memory, and cannot split those of a single id.
 RATINGS_PER_BLOCK = 2_000_000
-# MLlib's seeded start depends on the block count, so that follows the data and not the cluster.
-MIN_BLOCKS = 8
+# Smaller inputs are still cut into up to this many blocks, if each gets enough to do.
+_SMALL_INPUT_BLOCKS, _SMALLEST_BLOCK = 8, 12_000
 
 
 def fit_als(ratings: DataFrame, settings: Settings = Settings()) -> FactorModel:
     """Fit non-negative factors to one rating per pair; ids may use all 64 bits.
 
-    MLlib does the work unless one movie or user alone would overfill a task, or there are more
-    ids than it can number. The stepwise trainer then fits the same model. ``ratings`` is read
-    several times, so pass a stored or materialized table.
+    MLlib does the work unless the ratings of one id alone would overfill a task, or there are more
+    ids than it can number. The stepwise trainer, which spreads a popular movie over all its tasks,
+    then fits the same model. ``ratings`` is read several times, so pass a written table.
     """
     ratings = ratings.select("userid", "movieid", "rating")
     ids, n_ids = number_rows(rating_counts(ratings), ["side", "entity_id"], "entity_index")
-    n_mentions, heaviest = ids.agg(total("n_ratings"), F.max("n_ratings")).first()
+    n_ratings, heaviest = ids.agg(F.sum("n_ratings") / 2, F.max("n_ratings")).first()
     if not 0 < n_ids <= MAX_INDEX or heaviest > RATINGS_PER_BLOCK:
+        progress = OutputFolder(ratings.sparkSession, scratch_folder(ratings.sparkSession))
         with RatingBlocks(ratings, settings.rank) as blocks:
-            return train_resumably(blocks, settings, OutputFolder(ratings.sparkSession))
+            return train_resumably(blocks, settings, progress)
 
     def numbered(side: str) -> DataFrame:
         return ids.where(F.col("side") == side).select(
@@ -46,7 +47,11 @@ def fit_als(ratings: DataFrame, settings: Settings = Settings()) -> FactorModel:
             .select(f"{side}id", "n_ratings", "factors")
         )
 
-    n_blocks = max(MIN_BLOCKS, math.ceil(n_mentions / 2 / RATINGS_PER_BLOCK))
+    # MLlib's seeded start depends on the block count, so that follows the data, not the cluster.
+    n_blocks = max(
+        math.ceil(n_ratings / RATINGS_PER_BLOCK),
+        min(_SMALL_INPUT_BLOCKS, math.ceil(n_ratings / _SMALLEST_BLOCK)),
+    )
     fitted = ALS(
         userCol="user",
         itemCol="movie",

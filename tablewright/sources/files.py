@@ -1,8 +1,15 @@
 """Small file operations on any file system that the Spark session can reach."""
 
+from collections.abc import Sequence
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def write_parquet(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Fill a new folder. Nobody learns its name until this returns, so it needs no marker file."""
+    writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.mode("append").partitionBy(*partition_by).parquet(folder)
 
 
 class Location:

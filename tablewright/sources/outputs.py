@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tablewright.operators.merging import latest_per_key, replace_keys
-from tablewright.sources.files import Location, OwnFolder
+from tablewright.sources.files import Location, OwnFolder, write_parquet
 from tablewright.sources.scratch import shared_folder
 
 log = logging.getLogger(__name__)
@@ -131,7 +131,7 @@ class Draft(Edition):
     def _write_part(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> dict:
         folder = (self.root / name).new_folder(f"edition-{self.number}")
         self._folders.append(folder)
-        df.write.mode("append").partitionBy(*partition_by).parquet(folder.path)
+        write_parquet(df, folder.path, partition_by)
         return {"folder": f"{name}/{folder.name}", "bytes": folder.size()}
 
     def _record(

@@ -8,7 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.sources.files import Location
+from tablewright.sources.files import Location, write_parquet
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
 
@@ -28,27 +28,31 @@ def shared_folder(spark: SparkSession) -> Location:
     return Location(spark, path)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write a table to the shared folder and return the written copy.
-
-    This cuts the lineage and pins the rows. Unlike a checkpoint, the copy is columnar and has a
-    known size, so later steps prune columns and Spark can tell whether it is safe to broadcast.
-    It lasts until the enclosing ``scratch_scope`` ends, or else as long as the application.
-    """
-    spark = df.sparkSession
+def scratch_folder(spark: SparkSession) -> str:
+    """A new shared folder that lasts for the enclosing ``scratch_scope``, or the application."""
     folder = shared_folder(spark).new_folder("scratch")
     scope = _cleanup.get()
     if scope is None:
         folder.remove_at_exit()
     else:
         scope.callback(folder.remove)
-    df.write.mode("append").parquet(folder.path)
-    return spark.read.schema(df.schema).parquet(folder.path)
+    return folder.path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a table to a scratch folder and return the written copy.
+
+    This cuts the lineage and pins the rows. Unlike a checkpoint, the copy is columnar and has a
+    known size, so later steps prune columns and Spark can tell whether it is safe to broadcast.
+    """
+    path = scratch_folder(df.sparkSession)
+    write_parquet(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the tables materialized inside the block as soon as it ends."""
+    """Remove the scratch folders made inside the block as soon as it ends."""
     with ExitStack() as scope:
         scope.callback(_cleanup.reset, _cleanup.set(scope))
         yield

@@ -14,7 +14,7 @@ from tablewright.operators.scaling import ValueRange, fit_ranges
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.scratch import materialize, scratch_scope
 from tablewright.sources.tables import load_table, stream_table
-from tablewright.streaming.runner import Pace, keep_table
+from tablewright.streaming.runner import Pace, drop_copies, keep_table
 
 STREAMED_FEATURES = ("total_sqft", "tax_to_list", "has_attached_garage")
 WATCHED_COLUMNS = ("listprice", "acres", "sqftaboveground", "daysonmarket")
@@ -29,11 +29,8 @@ def stream_listing_features(
     """
     kept = ["update_id", "listing_no", *STREAMED_FEATURES]
     updates = stream_table(spark, input_dir, "listing_updates", pace.files_per_batch)
-    first_deliveries = (
-        with_row_features(updates.where(~F.col("withdrawn")))
-        .select(*kept, "city", "listdate", *COORDINATES)
-        .dropDuplicates(["update_id"])
-    )
+    features = with_row_features(updates.where(~F.col("withdrawn")))
+    once = drop_copies(features.select(*kept, "city", "listdate", *COORDINATES), ["update_id"])
     median_prices = load_table(spark, input_dir, "median_prices")
     output = OutputFolder(spark, output_dir)
     with scratch_scope():
@@ -43,7 +40,7 @@ def stream_listing_features(
             enriched = join_on_coordinates(with_prior_median(changes, median_prices), scores)
             return enriched.select(*kept, "medianhomevalue", "walkscore")
 
-        return keep_table(first_deliveries, output, "listing_features", (), pace, enrich)
+        return keep_table(once, output, "listing_features", (), pace, enrich)
 
 
 def stream_feed_profile(
@@ -62,18 +59,18 @@ def stream_feed_profile(
     if "watched_ranges" not in output.notes:
         with output.edition() as draft:
             draft.note(watched_ranges=fit_ranges(load_table(spark, input_dir, "listings"), columns))
+    ranges = output.notes["watched_ranges"]
     readings = [
         F.struct(
             F.lit(name).alias("column_name"),
             finite(name).alias("value"),
             ValueRange(*ends).excludes(name).alias("is_outside"),
         )
-        for name, ends in output.notes["watched_ranges"].items()
+        for name, ends in ranges.items()
     ]
+    updates = stream_table(spark, input_dir, "listing_updates", pace.files_per_batch)
     days = (
-        stream_table(spark, input_dir, "listing_updates", pace.files_per_batch)
-        .select("update_id", "changed_at", *output.notes["watched_ranges"])
-        .dropDuplicates(["update_id"])
+        drop_copies(updates.select("update_id", "changed_at", *ranges), ["update_id"])
         .select(F.col("changed_at").cast("date").alias("change_day"), F.inline(F.array(*readings)))
         .groupBy("change_day", "column_name")
         .agg(

@@ -15,7 +15,7 @@ from tablewright.recommender.training import fit_als
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.scratch import materialize, scratch_scope
 from tablewright.sources.tables import load_table, stream_table
-from tablewright.streaming.runner import Pace, keep_table, run_stream
+from tablewright.streaming.runner import Pace, drop_copies, keep_table, run_stream
 
 
 def stream_current_ratings(
@@ -36,8 +36,7 @@ def stream_monthly_movie_ratings(
 ) -> DataFrame:
     """Keep ``monthly_ratings``: each movie's count, mean and spread; exact copies count once."""
     months = (
-        valid_ratings(stream_table(spark, input_dir, "ratings", pace.files_per_batch))
-        .dropDuplicates()
+        drop_copies(valid_ratings(stream_table(spark, input_dir, "ratings", pace.files_per_batch)))
         .groupBy("movieid", month_start("rated_at").alias("month_start"))
         .agg(
             F.count("*").alias("n_ratings"),

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.sources.outputs import Draft, OutputFolder
@@ -31,6 +32,21 @@ class Pace:
     interval: str | None = None
 
 
+def drop_copies(rows: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
+    """Keep the first arrival of every row, or of every ``key``, however late its copies come.
+
+    In a stream, ``dropDuplicates`` sends every copy to the task that holds its key. Thinning each
+    Arrow batch first keeps a row that is repeated without end from swamping that task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(key)
+
+
 def run_stream(
     rows: DataFrame,
     output: OutputFolder,

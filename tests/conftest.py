@@ -13,9 +13,12 @@ from tests import made_up
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
+        # The tables are too small for the JVM's optimising compiler to earn back its time.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.sql.shuffle.partitions": "3",
+        "spark.default.parallelism": "2",
+        "spark.sql.shuffle.partitions": "2",
         # Even tiny tables then stay in several partitions, as large ones would.
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         # A zone far from UTC and with daylight saving exposes any dependence on the zone.

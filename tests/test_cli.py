@@ -45,6 +45,8 @@ def test_result_of_a_report_can_be_published(spark, small_dir, output_dir):
     command = ["run", "preview_listings", "--input", small_dir, "--output", output_dir]
     assert cli.main([*command, "--set", "n=3"]) == 0
     assert OutputFolder(spark, output_dir).read("preview_listings").count() == 3
+    assert cli.main(["show", output_dir, "preview_listings"]) == 0
+    assert cli.main(["show", output_dir, "another_table"]) == 1
 
 
 def test_missing_input_fails_with_a_message(spark, tmp_path, caplog):

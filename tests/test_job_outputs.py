@@ -2,8 +2,6 @@
 
 from pathlib import Path
 
-import pytest
-
 from tablewright.plans import (
     cleaning,
     cleaning_sql,

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state must agree with DuckDB, in types and in values."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -7,10 +9,16 @@ from tablewright.catalog import all_jobs, sql_for
 from tests.helpers import assert_same_rows, executed_plan, run_sql
 
 STATED = {name: job for name, job in all_jobs().items() if sql_for(job)}
-FULL_JOBS = [name for name, job in STATED.items() if ".recipes." not in job.__module__]
+# A recipe uses one operation, which the full jobs already take through the other inputs.
+CASES = [
+    (name, tables)
+    for tables in ("awkward_dir", "sample_dir", "constant_dir", "empty_dir")
+    for name, job in STATED.items()
+    if tables == "awkward_dir" or ".recipes." not in job.__module__
+]
 
 
-def check(spark, name: str, input_dir: str) -> None:
+def compare(spark, name: str, input_dir: str) -> None:
     expected = run_sql(input_dir, sql_for(STATED[name]))
     actual = STATED[name](spark, input_dir)
     expected_schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
@@ -20,21 +28,19 @@ def check(spark, name: str, input_dir: str) -> None:
     assert not any(step in plan for step in ("Cartesian", "NestedLoopJoin", "BatchEvalPython"))
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
-
-
-@pytest.mark.parametrize("name", FULL_JOBS)
-def test_on_sample_tables(spark, sample_dir, name):
-    check(spark, name, sample_dir)
-
-
-@pytest.mark.parametrize("name", FULL_JOBS)
-def test_on_constant_tables(spark, constant_dir, name):
-    check(spark, name, constant_dir)
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Start the selected cases, a few at a time, since one small job leaves most cores idle."""
+    pool, started = ThreadPoolExecutor(6), {}
+    for item in request.session.items:
+        if item.module is request.module:
+            name, tables = item.callspec.params["name"], item.callspec.params["tables"]
+            input_dir = request.getfixturevalue(tables)
+            started[name, tables] = pool.submit(compare, spark.newSession(), name, input_dir)
+    yield started
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", FULL_JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_job_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()

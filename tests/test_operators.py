@@ -148,11 +148,9 @@ def test_correlations_survive_a_large_offset_and_many_batches(spark):
     b = a + generator.normal(size=500)
     rows = table(spark, "a double, b double, c double", *zip(a + 1e8, b, [0.1] * 500))
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        assert_same_rows(
-            correlation.correlation_matrix(rows.repartition(3), ["c", "b", "a"]),
-            [("a", "b", 500, np.corrcoef(a, b)[0, 1]), ("a", "c", 500, None), ("b", "c", 500, None)],
-            tolerance=1e-7,
-        )
+        matrix = rows_of(correlation.correlation_matrix(rows.repartition(3), ["c", "b", "a"]))
+    expected = {"ab": np.corrcoef(a, b)[0, 1], "ac": None, "bc": None}
+    assert_same_rows(matrix, [(*pair, 500, value) for pair, value in expected.items()], 1e-7)
 
 
 def test_zero_filled_correlation_is_that_of_dataframe_corr(spark):

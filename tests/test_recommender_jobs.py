@@ -36,6 +36,11 @@ def ratings_in(input_dir: str, part: str = "split") -> dict[tuple[int, int], flo
     return {(user, movie): rating for user, movie, rating in rows_of(run_sql(input_dir, query))}
 
 
+def valid_rows(input_dir: str) -> list[tuple]:
+    query = f"WITH {VALID_RATINGS} SELECT rated_at, rating, userid, movieid FROM valid_ratings"
+    return rows_of(run_sql(input_dir, query))
+
+
 def titles_in(input_dir: str) -> dict[int, str]:
     return dict(rows_of(run_sql(input_dir, "SELECT movieid, title FROM movies")))
 
@@ -66,15 +71,14 @@ def test_matrix_recommender_beats_the_mean(spark, sample_dir, output_dir):
 def test_fitted_user_vectors_cannot_be_improved(spark, awkward_dir, output_dir):
     factors = training.fit_rating_factors(spark, awkward_dir, output_dir).collect()
     ratings = [(*pair, rating) for pair, rating in ratings_in(awkward_dir).items()]
-    counts = Counter(key for user, movie, _ in ratings for key in [("user", user), ("movie", movie)])
+    counts = Counter(key for row in ratings for key in zip(["user", "movie"], row))
     assert {(row.side, row.entity_id): row.n_ratings for row in factors} == counts
     assert all(len(row.factors) == 10 and min(row.factors) >= 0 for row in factors)
 
     users, movies = saved_vectors(spark, output_dir)
     user_of, movie_of, given = map(np.array, zip(*ratings))
-    batches = solver.batch_histories(
-        np.searchsorted(sorted(users), user_of), np.searchsorted(sorted(movies), movie_of), given, 10
-    )
+    positions = np.searchsorted(sorted(users), user_of), np.searchsorted(sorted(movies), movie_of)
+    batches = solver.batch_histories(*positions, given, 10)
     best = solver.solve_owners(batches, np.array([movies[key] for key in sorted(movies)]), 0.1)
     lowest = loss_of(ratings, dict(zip(sorted(users), best)), movies)
     assert loss_of(ratings, users, movies) == pytest.approx(lowest, rel=1e-4)
@@ -234,15 +238,10 @@ def test_model_error_stream_keeps_its_model_and_counts_once(spark, tmp_path, out
     assert_same_rows(months, expected)
 
 
-def valid_rows(input_dir: str) -> list[tuple]:
-    query = f"WITH {VALID_RATINGS} SELECT rated_at, rating, userid, movieid FROM valid_ratings"
-    return rows_of(run_sql(input_dir, query))
-
-
 def test_refreshing_folds_in_newcomers_and_retrains_when_due(spark, tmp_path, output_dir):
     def arrive(year: int, pairs: list[tuple[int, int]]) -> list[tuple]:
         moment = datetime(year, 1, 1)
-        rows = [dict(userid=u, movieid=m, rating=1.0 + u * m % 5, rated_at=moment) for u, m in pairs]
+        rows = [dict(userid=u, movieid=m, rating=1 + u * m % 5, rated_at=moment) for u, m in pairs]
         made_up.write_tables(tmp_path, {"ratings": rows})
         lists = streams.stream_refresh_recommender(spark, str(tmp_path), output_dir, settings=QUICK)
         return rows_of(lists.drop("title"))

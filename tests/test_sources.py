@@ -101,6 +101,7 @@ def test_small_upserts_leave_a_large_part_alone(spark, output_dir, order_by, win
 
 
 def test_upsert_with_other_columns_is_refused(spark, output_dir):
-    with pytest.raises(ValueError, match="x:int"), OutputFolder(spark, output_dir).edition() as draft:
+    with OutputFolder(spark, output_dir).edition() as draft:
         draft.write("rows", values(spark, "int", 1))
-        draft.append("rows", values(spark, "string", "a"))
+        with pytest.raises(ValueError, match="x:int"):
+            draft.append("rows", values(spark, "string", "a"))
