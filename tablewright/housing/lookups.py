@@ -4,16 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.numeric import finite
-from tablewright.operators.joins import COORDINATES, join_prior_year, numeric_coordinates
+from tablewright.operators import joins
 
 
 def best_walk_scores(walk_scores: DataFrame) -> DataFrame:
     """One row per location with its highest score, so that a join cannot multiply listings."""
-    return (
-        numeric_coordinates(walk_scores)
-        .groupBy(*COORDINATES)
-        .agg(F.max("walkscore").alias("walkscore"))
-    )
+    scores = joins.numeric_coordinates(walk_scores)
+    return joins.group_lookup(scores, joins.COORDINATES, F.max("walkscore").alias("walkscore"))
 
 
 def with_prior_median(listings: DataFrame, median_prices: DataFrame) -> DataFrame:
@@ -21,4 +18,4 @@ def with_prior_median(listings: DataFrame, median_prices: DataFrame) -> DataFram
     figures = median_prices.select(
         "city", "price_year", finite("medianhomevalue").alias("medianhomevalue")
     )
-    return join_prior_year(listings, figures, ["city"], "listdate", "price_year")
+    return joins.join_prior_year(listings, figures, ["city"], "listdate", "price_year")

@@ -1,4 +1,7 @@
-"""The numbers behind distribution plots, computed from every row rather than from a sample."""
+"""The numbers behind distribution plots, computed from every row rather than from a sample.
+
+A first pass lays out each column's bins or points in one row, which the second pass broadcasts.
+"""
 
 import math
 from collections.abc import Sequence
@@ -39,7 +42,7 @@ def histograms(df: DataFrame, columns: Sequence[str], bins: int = 20) -> DataFra
     bin_of_value = F.least(F.floor(F.try_divide(bins * (F.col("x") - low), span)), last_bin)
     counts = (
         _values(df, columns)
-        .join(layout, "column_name")
+        .join(F.broadcast(layout), "column_name")
         .groupBy("column_name", bin_of_value.cast("int").alias("bin"))
         .count()
     )
@@ -91,7 +94,7 @@ def density_curves(
         _values(df, columns)
         .groupBy("column_name", "x")
         .count()
-        .join(layout, "column_name")
+        .join(F.broadcast(layout), "column_name")
         .withColumn("point_no", F.explode(points_in_reach))
         .groupBy("column_name", "point_no")
         .agg(F.sum(F.col("count") * F.exp(-z * z / 2)).alias("height"))

@@ -14,6 +14,7 @@ from tablewright.functions.names import col, require_new_names
 from tablewright.functions.numeric import finite, round_to, to_double
 from tablewright.functions.statistics import total
 from tablewright.operators.reshaping import union_labelled
+from tablewright.sources.scratch import materialize
 from tablewright.sources.tables import register_views, small_table
 
 COORDINATES = ("latitude", "longitude")
@@ -21,6 +22,15 @@ COORDINATES = ("latitude", "longitude")
 COORDINATE_DIGITS = 5
 
 
+def group_lookup(df: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
+    """Aggregate figures per key, in a form that is safe to join back to skewed rows.
+
+    Joined directly, an aggregate lends its partitioning to the join, and adaptive execution can
+    then no longer split a hot key. Written out, it can; and a small one is broadcast right away.
+    """
+    return materialize(df.groupBy(*map(col, keys)).agg(*figures))
+
+
 def left_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], hot_right_keys: bool = False
 ) -> DataFrame:
@@ -32,7 +42,7 @@ def left_join(
     added = right.drop(*on).columns
     require_new_names(left, added)
     if hot_right_keys:
-        misses = left.join(right.select(*map(col, on)).distinct(), list(on), "left_anti")
+        misses = left.join(group_lookup(right, on, F.count("*")), list(on), "left_anti")
         joined = left.join(right, list(on)).unionByName(misses, allowMissingColumns=True)
     else:
         joined = left.join(right, list(on), "left")

@@ -15,7 +15,7 @@ from tablewright.functions.names import ColumnOrName, col, require_new_names
 from tablewright.functions.vectors import constant_array
 from tablewright.sources.scratch import materialize
 
-ROWS_PER_LAG_CHUNK = 50_000
+ROWS_PER_LAG_CHUNK = 4_096
 
 
 class Numbered(NamedTuple):

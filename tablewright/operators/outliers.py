@@ -8,10 +8,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.names import ColumnOrName, col, require_new_names
+from tablewright.functions.names import ColumnOrName, require_new_names
 from tablewright.functions.numeric import finite
 from tablewright.functions.statistics import std_dev
 from tablewright.operators.filters import filter_open_range, is_strictly_between
+from tablewright.operators.joins import group_lookup
 from tablewright.sources.scratch import cached
 
 SIGMAS = 3.0
@@ -101,13 +102,9 @@ def group_outliers(
     """
     require_new_names(df, ["n_group", "z_score"])
     rows = df.withColumn("_x", finite(value))
-    groups = (
-        rows.groupBy(*map(col, keys))
-        .agg(F.count("_x").alias("n_group"), F.avg("_x").alias("_mean"), std_dev("_x").alias("_sd"))
-        .where(F.col("_sd") > 0)
-    )
+    figures = F.count("_x").alias("n_group"), F.avg("_x").alias("_mean"), std_dev("_x").alias("_sd")
     return (
-        rows.join(groups, list(keys))
+        rows.join(group_lookup(rows, keys, *figures), list(keys))
         .withColumn("z_score", F.try_divide(F.col("_x") - F.col("_mean"), F.col("_sd")))
         .where(F.abs("z_score") >= sigmas)
         .drop("_x", "_mean", "_sd")

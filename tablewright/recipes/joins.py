@@ -47,7 +47,7 @@ def join_lookups(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give every row of the rating log its movie's title and its user's number of rows."""
     log = load_table(spark, input_dir, "ratings")
     titles = load_table(spark, input_dir, "movies").select("movieid", "title")
-    activity = log.groupBy("userid").agg(F.count("*").alias("n_user_rows"))
+    activity = joins.group_lookup(log, ["userid"], F.count("*").alias("n_user_rows"))
     return joins.join_lookups(log, (titles, "movieid"), (activity, "userid"))
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.operators.joins import group_lookup
 from tablewright.recommender.ratings import load_current_ratings
 from tablewright.sources import scratch, tables
 
@@ -33,5 +34,5 @@ def register_views(spark: SparkSession, input_dir: str) -> DataFrame:
 def materialize(spark: SparkSession, input_dir: str) -> DataFrame:
     """Centre the current ratings on each user's mean, computing them once for both readings."""
     ratings = scratch.materialize(load_current_ratings(spark, input_dir))
-    means = ratings.groupBy("userid").agg(F.avg("rating").alias("user_mean"))
+    means = group_lookup(ratings, ["userid"], F.avg("rating").alias("user_mean"))
     return ratings.join(means, "userid").withColumn("centred", F.col("rating") - F.col("user_mean"))

@@ -1,14 +1,14 @@
 """A baseline that explains a rating by the user's generosity and the movie's quality."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.operators.reshaping import union_labelled
 from tablewright.recommender.evaluation import mean_rating
 from tablewright.sources.scratch import cached, materialize
 
-# Up to this many movies, their offsets take under 20 MB and no user has more ratings than this.
-SMALL_CATALOGUE = 1_000_000
+# Up to this many movies, their offsets are safe to broadcast and no user has more ratings.
+SMALL_CATALOGUE = 500_000
 # Longer chains of joins take more time to plan than a write takes.
 _ITERATIONS_PER_PLAN = 4
 
@@ -23,37 +23,46 @@ def fit_biases(
 
     From offsets of 0, each iteration sets the movies' and then the users' to the mean of what the
     other side leaves unexplained, shrunk by ``reg_param`` per rating. Nothing is random.
-
-    If the movies are counted to be few, the ratings stay partitioned by user and only the movies'
-    offsets and sums travel. Otherwise each half of an iteration is a join and an aggregate.
     """
     if iterations < 1:
         raise ValueError("Offsets need at least one iteration")
     global_mean = F.lit(mean_rating(ratings)).cast("double")
-    unexplained = (F.col("rating") - global_mean - F.col("offset")) / (1 + reg_param)
-
-    def offsets(key: str, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(key).agg(
-            F.count("*").alias("n_ratings"), F.avg(unexplained).alias("offset")
-        )
-
-    def by_joins(movies: DataFrame) -> DataFrame:
-        return ratings.join(offsets("userid", ratings.join(movies, "movieid")), "userid")
+    new_offset = F.avg((F.col("rating") - global_mean - F.col("offset")) / (1 + reg_param))
 
-    def in_place(movies: DataFrame) -> DataFrame:
-        user_offset = F.avg(unexplained).over(Window.partitionBy("userid"))
-        return by_user.join(F.broadcast(movies), "movieid").withColumn("offset", user_offset)
-
-    movies = materialize(offsets("movieid", ratings.withColumn("offset", F.lit(0.0))))
-    with_user_offsets = in_place if movies.count() <= small_catalogue else by_joins
-    with cached(ratings.repartition("userid").sortWithinPartitions("userid")) as by_user:
-        for remaining in reversed(range(iterations - 1)):
-            movies = offsets("movieid", with_user_offsets(movies))
-            if remaining % _ITERATIONS_PER_PLAN == 0:
-                movies = materialize(movies)
-    users = offsets("userid", ratings.join(movies, "movieid"))
+    movies = materialize(_offsets(ratings.withColumn("offset", F.lit(0.0)), "movieid", new_offset))
+    alternate = _alternate_in_place if movies.count() <= small_catalogue else _alternate_by_joins
+    movies = alternate(ratings, movies, new_offset, iterations - 1)
+    users = _offsets(ratings.join(movies, "movieid"), "userid", new_offset)
     sides = {
         "user": users.withColumnRenamed("userid", "entity_id"),
         "movie": movies.withColumnRenamed("movieid", "entity_id"),
     }
     return union_labelled("side", sides).withColumn("global_mean", global_mean)
+
+
+def _alternate_in_place(
+    ratings: DataFrame, movies: DataFrame, new_offset: Column, times: int
+) -> DataFrame:
+    """Keep the ratings partitioned by user, so that only the movies' offsets and sums travel."""
+    user_offset = new_offset.over(Window.partitionBy("userid"))
+    with cached(ratings.repartition("userid").sortWithinPartitions("userid")) as by_user:
+        for remaining in reversed(range(times)):
+            rows = by_user.join(F.broadcast(movies), "movieid").withColumn("offset", user_offset)
+            movies = _offsets(rows, "movieid", new_offset)
+            if remaining % _ITERATIONS_PER_PLAN == 0:
+                movies = materialize(movies)
+    return movies
+
+
+def _alternate_by_joins(
+    ratings: DataFrame, movies: DataFrame, new_offset: Column, times: int
+) -> DataFrame:
+    """Join and aggregate for each side in turn, which holds for any sizes and any skew."""
+    for _ in range(times):
+        users = materialize(_offsets(ratings.join(movies, "movieid"), "userid", new_offset))
+        movies = materialize(_offsets(ratings.join(users, "userid"), "movieid", new_offset))
+    return movies
+
+
+def _offsets(rows: DataFrame, key: str, new_offset: Column) -> DataFrame:
+    return rows.groupBy(key).agg(F.count("*").alias("n_ratings"), new_offset.alias("offset"))

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.statistics import rmse, total
+from tablewright.operators.joins import group_lookup
 from tablewright.operators.reshaping import aggregate_rows
 from tablewright.recommender.ratings import N_FOLDS, PAIR, by_side
-from tablewright.sources.scratch import materialize
 from tablewright.sources.tables import small_table
 
 # Whether the user and the movie of a test pair occur in training.
@@ -26,7 +26,7 @@ def mean_rating(ratings: DataFrame) -> float | None:
 def with_training_means(test: DataFrame, train: DataFrame) -> DataFrame:
     """Add ``user_mean`` and ``movie_mean``, each null for an id without training ratings."""
     for key, mean in (("userid", "user_mean"), ("movieid", "movie_mean")):
-        test = test.join(train.groupBy(key).agg(F.avg("rating").alias(mean)), key, "left")
+        test = test.join(group_lookup(train, [key], F.avg("rating").alias(mean)), key, "left")
     return test
 
 
@@ -77,11 +77,8 @@ def fold_sizes(train: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
     An id is missing from a fit exactly when all of its ratings lie in the held-out fold, so one
     aggregate answers for every fold and the ratings are not repeated per fold.
     """
-    ids = materialize(
-        by_side(train, "fold")
-        .groupBy("side", "entity_id")
-        .agg(F.when(F.min("fold") == F.max("fold"), F.min("fold")).alias("only_fold"))
-    )
+    only_fold = F.when(F.min("fold") == F.max("fold"), F.min("fold")).alias("only_fold")
+    ids = group_lookup(by_side(train, "fold"), ["side", "entity_id"], only_fold)
     pairs = train
     for side in ("user", "movie"):
         confined = ids.where((F.col("side") == side) & F.col("only_fold").isNotNull()).select(

@@ -4,9 +4,12 @@ import pytest
 
 from tablewright.catalog import all_jobs, sql_for
 from tablewright.operators.columns import sparse_columns
+from tablewright.operators.encoding import assign_dense_ids
+from tablewright.operators.outliers import group_outliers
 from tablewright.operators.profiling import describe_columns
 from tablewright.operators.scaling import fit_ranges
 from tablewright.plans import pricing
+from tablewright.recommender.evaluation import with_training_means
 from tablewright.recommender.model import Settings
 from tablewright.recommender.ratings import load_current_ratings
 from tablewright.recommender.stepwise import RatingBlocks
@@ -61,3 +64,29 @@ def test_results_hold_without_broadcasts_adaptivity_or_ansi_mode(spark, awkward_
     }
     with settings(spark, plain):
         assert_same_rows(job(spark, awkward_dir), run_sql(awkward_dir, sql_for(job)))
+
+
+@pytest.mark.parametrize(
+    "join_back",
+    [
+        lambda rows: group_outliers(rows, ["movieid"], "rating"),
+        lambda rows: with_training_means(rows, rows),
+        lambda rows: assign_dense_ids(rows, "movieid", "number").encode(rows),
+    ],
+)
+def test_key_with_a_third_of_the_rows_is_split_in_joins(spark, join_back):
+    rows = spark.range(0, 30_000, numPartitions=6).selectExpr(
+        "id AS userid", "if(id % 3 = 0, 0, id % 500) AS movieid", "double(hash(id)) AS rating"
+    )
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "10",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    }
+    with settings(spark, scaled_down):
+        joined = join_back(rows)
+        joined.toArrow()
+        assert "skew=true" in executed_plan(joined)
