@@ -9,6 +9,7 @@ from tablewright.functions.dates import midnight
 from tablewright.functions.statistics import rmse
 from tablewright.operators.sampling import is_sampled
 from tablewright.recommender.biases import fit_biases
+from tablewright.recommender.blocks import RatingBlocks
 from tablewright.recommender.matrix import encode_matrix
 from tablewright.recommender.model import FactorModel, Settings
 from tablewright.recommender.ratings import (
@@ -19,7 +20,7 @@ from tablewright.recommender.ratings import (
     train_and_test,
     with_split,
 )
-from tablewright.recommender.stepwise import RatingBlocks, loss_history, train_resumably
+from tablewright.recommender.stepwise import loss_history, train_resumably
 from tablewright.recommender.training import fit_als
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.scratch import materialize, scratch_scope

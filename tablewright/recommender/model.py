@@ -87,3 +87,8 @@ class FactorModel:
             edition.read("movie_factors"),
             edition.get("id_dictionary"),
         )
+
+
+def factor_table(vectors: DataFrame, key: str) -> DataFrame:
+    """Solved vectors in the shape and precision that a model keeps."""
+    return vectors.select(key, "n_ratings", F.col("factors").cast("array<float>"))

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.merging import newer_than_stored, replace_keys
-from tablewright.recommender.model import FactorModel, Settings
+from tablewright.recommender.blocks import RatingBlocks
+from tablewright.recommender.model import FactorModel, Settings, factor_table
 from tablewright.recommender.ranking import recommend
 from tablewright.recommender.ratings import PAIR, RECENCY, current_ratings
-from tablewright.recommender.stepwise import RatingBlocks, movie_factors
 from tablewright.recommender.training import fit_als
 from tablewright.sources.outputs import Draft
 from tablewright.sources.scratch import materialize
@@ -69,8 +69,10 @@ def fold_in(model: FactorModel, histories: DataFrame) -> tuple[DataFrame, DataFr
         if not histories.join(known, "movieid", "left_anti").isEmpty():
             for _ in range(NEW_MOVIE_ITERATIONS):
                 solved = blocks.next_movies(known.unionByName(new_movies), settings)
-                new_movies = materialize(movie_factors(solved).join(known, "movieid", "left_anti"))
-        return materialize(blocks.best_users(known.unionByName(new_movies), settings)), new_movies
+                unknown = solved.join(known, "movieid", "left_anti")
+                new_movies = materialize(factor_table(unknown, "movieid"))
+        users = blocks.best_users(known.unionByName(new_movies), settings)
+        return materialize(factor_table(users, "userid")), new_movies
 
 
 def _suggestions(model: FactorModel, ratings: DataFrame, catalogue: DataFrame, k: int) -> DataFrame:

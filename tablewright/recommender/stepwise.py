@@ -1,123 +1,21 @@
-"""Alternating least squares, one Spark job per iteration.
-
-MLlib's ALS cannot continue from saved vectors, and it gathers all ratings of a movie in one task.
-This trainer covers those two cases. The ratings are laid out once in blocks of users and never
-move again. In an iteration, each block receives the vectors of its movies, solves its users and
-sends one row of sums per movie; the rows are added up and the movies solved from them. A movie
-with a third of all ratings thus costs one row per block, like any other. A user cannot outgrow
-the catalogue, since each pair has one rating.
-"""
+"""Training that can be stopped and resumed, which MLlib's ALS does not offer."""
 
 import logging
-import math
-import pickle
-import sys
-from collections.abc import Callable
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.hashing import block_of, fingerprint
 from tablewright.functions.statistics import total
-from tablewright.recommender import solver
-from tablewright.recommender.model import FactorModel, Settings
+from tablewright.recommender.blocks import RatingBlocks
+from tablewright.recommender.model import FactorModel, Settings, factor_table
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.tables import small_table
 
-# Send this module along with the tasks, so that executors need not have the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 log = logging.getLogger(__name__)
 
-MIN_RATINGS_PER_BLOCK = 20_000
-MAX_RATINGS_PER_BLOCK = 1_000_000
-MAX_SUMS_PER_BLOCK = 25_000_000
-# The most rows of one movie that a task adds up; more blocks than this are added in levels.
-FAN_IN = 256
-
-_LAYOUTS = "_block int, movie_ids array<bigint>, layout binary"
-_SUMS = "movieid bigint, _sender int, n_ratings bigint, sums array<double>"
-_USERS = "userid bigint, n_ratings bigint, factors array<float>"
-_MOVIES = "movieid bigint, n_ratings bigint, factors array<double>, error double, penalty double"
 _LOSS_PARTS = ("n_ratings", "error", "penalty")
 
 
-class RatingBlocks:
-    """Ratings laid out by user for fits up to ``rank``, and cached during a ``with`` block.
-
-    The methods take a table of ``movieid`` and ``factors``. A movie that it lacks, or every movie
-    if it is ``None``, stands at its seeded start.
-    """
-
-    def __init__(
-        self, ratings: DataFrame, rank: int, n_blocks: int | None = None, fan_in: int = FAN_IN
-    ):
-        ratings = ratings.selectExpr("bigint(userid)", "bigint(movieid)", "double(rating)")
-        n_ratings, n_movies, self.fingerprint = ratings.agg(
-            F.count("*"), F.approx_count_distinct("movieid"), fingerprint(ratings.columns)
-        ).first()
-        cores = ratings.sparkSession.sparkContext.defaultParallelism
-        self._n_blocks = n_blocks or _count_blocks(n_ratings, n_movies, rank, cores)
-        self._fan_in = fan_in
-        self._layouts = (
-            ratings.withColumn("_block", block_of("userid", self._n_blocks))
-            .repartitionById(self._n_blocks, "_block")
-            .groupBy("_block")
-            .applyInArrow(partial(_lay_out, rank), _LAYOUTS)
-            .repartitionById(self._n_blocks, "_block")
-        )
-
-    def __enter__(self) -> "RatingBlocks":
-        self._layouts.persist()
-        return self
-
-    def __exit__(self, *error) -> None:
-        self._layouts.unpersist()
-
-    def best_users(self, movies: DataFrame | None, settings: Settings) -> DataFrame:
-        """The user vectors that minimise the loss for these movie vectors."""
-        return self._in_every_block(_report_users, movies, settings, _USERS)
-
-    def next_movies(self, movies: DataFrame | None, settings: Settings) -> DataFrame:
-        """Run one iteration. Each new movie vector comes with its ratings' share of the loss."""
-        sums = self._in_every_block(_report_sums, movies, settings, _SUMS)
-        n_senders = self._n_blocks
-        while n_senders > self._fan_in:
-            n_senders = math.ceil(n_senders / self._fan_in)
-            sums = (
-                sums.withColumn("_sender", F.col("_sender") % n_senders)
-                .groupBy("_sender", block_of("movieid", self._fan_in))
-                .applyInArrow(_add_up, _SUMS)
-            )
-        return sums.groupBy(block_of("movieid", self._n_blocks)).applyInArrow(
-            partial(_solve_movies, settings.rank, settings.reg_param), _MOVIES
-        )
-
-    def _in_every_block(
-        self, task: Callable, movies: DataFrame | None, settings: Settings, schema: str
-    ) -> DataFrame:
-        if movies is None:
-            movies = small_table(self._layouts.sparkSession, [], _MOVIES)
-        delivered = self._layouts.select(
-            F.col("_block").alias("_receiver"), F.explode("movie_ids").alias("movieid")
-        ).join(movies.select("movieid", "factors"), "movieid", "left")
-        return (
-            self._layouts.drop("movie_ids")
-            .groupBy("_block")
-            .cogroup(delivered.groupBy("_receiver"))
-            .applyInArrow(partial(task, settings.rank, settings.reg_param, settings.seed), schema)
-        )
-
-
-def movie_factors(movies: DataFrame) -> DataFrame:
-    """The result of an iteration in the shape that a model keeps."""
-    return movies.select("movieid", "n_ratings", F.col("factors").cast("array<float>"))
-
-
 def train_resumably(blocks: RatingBlocks, settings: Settings, output: OutputFolder) -> FactorModel:
     """Train up to ``settings.max_iter``, saving every iteration, and save the model at the end.
 
@@ -142,9 +40,10 @@ def train_resumably(blocks: RatingBlocks, settings: Settings, output: OutputFold
             losses = [*losses, dict(zip(_LOSS_PARTS, sums))]
             draft.note(run=run, losses=losses, iteration=len(losses), has_model=False)
     with output.edition() as draft:
-        users = blocks.best_users(draft.get("earlier_movies"), settings)
+        users = factor_table(blocks.best_users(draft.get("earlier_movies"), settings), "userid")
+        movies = factor_table(draft.read("latest_movies"), "movieid")
         draft.note(has_model=True)
-        return FactorModel(settings, users, movie_factors(draft.read("latest_movies"))).save(draft)
+        return FactorModel(settings, users, movies).save(draft)
 
 
 def loss_history(output: OutputFolder) -> DataFrame:

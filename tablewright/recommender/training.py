@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.encoding import MAX_INDEX
 from tablewright.operators.ordering import number_rows
+from tablewright.recommender.blocks import RatingBlocks
 from tablewright.recommender.model import FactorModel, Settings
 from tablewright.recommender.ratings import rating_counts
-from tablewright.recommender.stepwise import RatingBlocks, train_resumably
+from tablewright.recommender.stepwise import train_resumably
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.scratch import scratch_folder
 
@@ -24,8 +25,8 @@ def fit_als(ratings: DataFrame, settings: Settings = Settings()) -> FactorModel:
     """Fit non-negative factors to one rating per pair; ids may use all 64 bits.
 
     MLlib does the work unless the ratings of one id alone would overfill a task, or there are more
-    ids than it can number. The stepwise trainer, which spreads a popular movie over all its tasks,
-    then fits the same model. ``ratings`` is read several times, so pass a written table.
+    ids than it can number. The stepwise trainer, which spreads such an id over many tasks, then
+    fits the same model. ``ratings`` is read several times, so pass a written table.
     """
     ratings = ratings.select("userid", "movieid", "rating")
     ids, n_ids = number_rows(rating_counts(ratings), ["side", "entity_id"], "entity_index")

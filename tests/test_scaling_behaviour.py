@@ -9,10 +9,10 @@ from tablewright.operators.outliers import group_outliers
 from tablewright.operators.profiling import describe_columns
 from tablewright.operators.scaling import fit_ranges
 from tablewright.plans import pricing
+from tablewright.recommender.blocks import RatingBlocks
 from tablewright.recommender.evaluation import with_training_means
 from tablewright.recommender.model import Settings
 from tablewright.recommender.ratings import load_current_ratings
-from tablewright.recommender.stepwise import RatingBlocks
 from tablewright.sources.scratch import materialize
 from tests.helpers import assert_same_rows, executed_plan, run_sql, settings
 
@@ -46,7 +46,7 @@ def test_filters_and_column_choice_reach_the_scan(spark, small_dir):
 
 def test_an_iteration_does_not_shuffle_the_ratings(spark, small_dir):
     ratings = materialize(load_current_ratings(spark, small_dir))
-    with RatingBlocks(ratings, Settings.rank, n_blocks=4) as blocks:
+    with RatingBlocks(ratings, Settings.rank, block_size=2000) as blocks:
         movies = materialize(blocks.next_movies(None, Settings()))
         plan = executed_plan(blocks.best_users(movies, Settings()))
     assert "Exchange" not in plan[: plan.index("InMemoryTableScan")]

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from tablewright.recommender import training, tuning
 from tablewright.recommender.biases import fit_biases
+from tablewright.recommender.blocks import RatingBlocks
 from tablewright.recommender.model import Settings
 from tablewright.recommender.ratings import load_current_ratings, train_and_test, with_folds
-from tablewright.recommender.stepwise import RatingBlocks, loss_history, train_resumably
+from tablewright.recommender.stepwise import loss_history, train_resumably
 from tablewright.sources.outputs import OutputFolder
 from tests.helpers import Stop, assert_same_rows, loss_of, rows_of, stopping, vectors_of
 
@@ -23,16 +24,19 @@ def ratings(spark, awkward_dir):
     return train
 
 
-def test_blocks_and_levels_of_sums_do_not_change_an_iteration(ratings):
-    with RatingBlocks(ratings, QUICK.rank, n_blocks=1) as whole:
-        expected = rows_of(whole.next_movies(None, QUICK))
-    with RatingBlocks(ratings, QUICK.rank, n_blocks=7, fan_in=2) as blocks:
-        assert_same_rows(blocks.next_movies(None, QUICK), expected, tolerance=1e-7)
+def test_blocks_split_users_and_levels_of_sums_do_not_change_an_iteration(ratings):
+    with RatingBlocks(ratings, QUICK.rank) as whole:
+        users = rows_of(whole.best_users(None, QUICK))
+        movies = rows_of(whole.next_movies(None, QUICK))
+    block_size = max(n_ratings for _, n_ratings, _ in users) - 1
+    with RatingBlocks(ratings, QUICK.rank, block_size, fan_in=4) as blocks:
+        assert_same_rows(blocks.best_users(None, QUICK), users, tolerance=1e-7)
+        assert_same_rows(blocks.next_movies(None, QUICK), movies, tolerance=1e-7)
 
 
 def test_stopped_training_resumes_to_the_same_model(spark, ratings, output_dir):
     undisturbed = OutputFolder(spark)
-    with RatingBlocks(ratings, QUICK.rank, n_blocks=3) as blocks:
+    with RatingBlocks(ratings, QUICK.rank, block_size=200) as blocks:
         expected = train_resumably(blocks, QUICK, undisturbed)
         with stopping("after"), pytest.raises(Stop):
             train_resumably(blocks, QUICK, OutputFolder(spark, output_dir))
