@@ -1,10 +1,10 @@
-"""Enrichment joins, and audits that measure a join without building it.
+"""Joins that enrich a table and keep all of its rows.
 
 No join carries a broadcast hint. Spark broadcasts a side only when its measured size is under the
 session's threshold, and otherwise shuffles and lets adaptive execution split hot keys.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +12,8 @@ from pyspark.sql import functions as F
 from tablewright.functions.dates import parse_date
 from tablewright.functions.names import col, require_new_names
 from tablewright.functions.numeric import finite, round_to, to_double
-from tablewright.functions.statistics import total
-from tablewright.operators.reshaping import union_labelled
 from tablewright.sources.scratch import materialize
-from tablewright.sources.tables import register_views, small_table
+from tablewright.sources.tables import register_views
 
 COORDINATES = ("latitude", "longitude")
 # Five decimals of a degree are about one metre.
@@ -104,79 +102,3 @@ def sql_join(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
     """Name the tables and answer SQL text over them."""
     register_views(**tables)
     return spark.sql(query)
-
-
-def audit_join(
-    left: DataFrame,
-    right: DataFrame,
-    on: Sequence[str],
-    fetched: str | None = None,
-    by: Sequence[str] = (),
-) -> DataFrame:
-    """Describe a left join in one row, or in one per value of the keys named in ``by``.
-
-    Of the ``n_left`` rows, ``n_unmatched`` have no match, ``n_single`` one and ``n_multiplied``
-    several, up to ``max_matches``. Of the ``n_joined`` rows, ``n_with_value`` have a value in the
-    ``fetched`` column and ``n_null_value`` lack one, by a miss or a matched null.
-
-    Both sides are counted per key and the counts multiplied, so auditing a join that would
-    explode costs no more than auditing a good one.
-    """
-    keys = [col(name) for name in on]
-    left_counts = left.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    right_counts = right.groupBy(*keys).agg(
-        F.count("*").alias("_matches"), F.count(col(fetched) if fetched else "*").alias("_values")
-    )
-    rows, matches = F.col("_rows"), F.coalesce("_matches", F.lit(0))
-    n_joined = total(rows * F.greatest(matches, F.lit(1)))
-    n_with_value = total(rows * F.col("_values"))
-    return (
-        left_counts.join(right_counts, list(on), "left")
-        .groupBy(*map(col, by))
-        .agg(
-            total(rows).alias("n_left"),
-            total(F.when(matches == 0, rows)).alias("n_unmatched"),
-            total(F.when(matches == 1, rows)).alias("n_single"),
-            total(F.when(matches > 1, rows)).alias("n_multiplied"),
-            F.coalesce(F.max(matches), F.lit(0)).alias("max_matches"),
-            n_joined.alias("n_joined"),
-            n_with_value.alias("n_with_value"),
-            (n_joined - n_with_value).alias("n_null_value"),
-        )
-    )
-
-
-def audit_key_sets(
-    left: DataFrame, right: DataFrame, key_sets: Mapping[str, Sequence[str]]
-) -> DataFrame:
-    """Audit one join under several choices of key, labelled by ``key_set``."""
-    audits = {label: audit_join(left, right, on) for label, on in key_sets.items()}
-    return union_labelled("key_set", audits)
-
-
-def audit_precisions(
-    left: DataFrame,
-    right: DataFrame,
-    precisions: Sequence[int],
-    coordinates: Sequence[str] = COORDINATES,
-) -> DataFrame:
-    """Audit a coordinate join with both sides rounded to each ``n_digits``, in one scan."""
-    roundings = [
-        F.struct(
-            F.lit(digits).alias("n_digits"),
-            *[round_to(name, digits).alias(name) for name in coordinates],
-        )
-        for digits in precisions
-    ]
-
-    def at_every_precision(df: DataFrame) -> DataFrame:
-        return numeric_coordinates(df, None, coordinates).select(F.inline(F.array(*roundings)))
-
-    audits = audit_join(
-        at_every_precision(left),
-        at_every_precision(right),
-        ["n_digits", *coordinates],
-        by=["n_digits"],
-    )
-    asked = small_table(left.sparkSession, [(digits,) for digits in precisions], "n_digits int")
-    return asked.join(audits, "n_digits", "left").fillna(0)

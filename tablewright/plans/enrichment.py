@@ -5,12 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.operators.audits import audit_join, audit_key_sets, audit_precisions
 from tablewright.operators.joins import (
     COORDINATE_DIGITS,
     COORDINATES,
-    audit_join,
-    audit_key_sets,
-    audit_precisions,
     earlier_year,
     join_on_coordinates,
     left_join,
@@ -43,24 +41,21 @@ def enrich_walk_scores(
     """
     listings, scores = _load_with_numeric_coordinates(spark, input_dir)
     rounded = numeric_coordinates(listings, COORDINATE_DIGITS)
-    audits = {
-        "rounded": audit_join(rounded, scores, COORDINATES, "walkscore"),
-        "unrounded": audit_join(listings, scores, COORDINATES, "walkscore"),
-        "longitude": audit_join(rounded, scores, ["longitude"]),
-    }
-    found = {row.variant: row for row in union_labelled("variant", audits).collect()}
+    key_sets = {"both": COORDINATES, "longitude": ["longitude"]}
+    on_both, on_longitude = sorted(audit_key_sets(rounded, scores, key_sets, "walkscore").collect())
+    unrounded = audit_join(listings, scores, COORDINATES, "walkscore").first()
     enriched = join_on_coordinates(
         listings,
         scores.select(*COORDINATES, "walkscore", F.lit(True).alias("is_matched")),
-        hot_right_keys=found["rounded"].max_matches > CROWDED_LOCATION,
+        hot_right_keys=on_both.max_matches > CROWDED_LOCATION,
     ).fillna({"is_matched": False})
     with OutputFolder(spark, output_dir).edition() as draft:
         written = draft.write("enriched_listings", enriched)
         draft.report(
-            rows_with_score=found["rounded"].n_with_value,
-            rows_without_score=found["rounded"].n_null_value,
-            rows_without_score_if_unrounded=found["unrounded"].n_null_value,
-            rows_if_joined_on_longitude=found["longitude"].n_joined,
+            rows_with_score=on_both.n_with_value,
+            rows_without_score=on_both.n_null_value,
+            rows_without_score_if_unrounded=unrounded.n_null_value,
+            rows_if_joined_on_longitude=on_longitude.n_joined,
         )
     return written.select("listing_no", *COORDINATES, "walkscore", "is_matched")
 

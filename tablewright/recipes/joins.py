@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.housing.lookups import best_walk_scores
-from tablewright.operators import joins
+from tablewright.operators import audits, joins
 from tablewright.sources.tables import load_table
 
 
@@ -54,7 +54,7 @@ def join_lookups(spark: SparkSession, input_dir: str) -> DataFrame:
 def audit_join_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the ratings that would get no title, for want of a catalogue entry or of its title."""
     log, movies = load_table(spark, input_dir, "ratings"), load_table(spark, input_dir, "movies")
-    return joins.audit_join(log, movies, ["movieid"], fetched="title").select(
+    return audits.audit_join(log, movies, ["movieid"], fetched="title").select(
         "n_joined", "n_unmatched", "n_null_value", "n_with_value"
     )
 
@@ -62,7 +62,7 @@ def audit_join_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
 def audit_join_fanout(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the rows that the median-price join would give if it forgot the city or the year."""
     listings = load_table(spark, input_dir, "listings")
-    return joins.audit_key_sets(
+    return audits.audit_key_sets(
         listings.withColumn("price_year", joins.earlier_year("listdate")),
         load_table(spark, input_dir, "median_prices"),
         {"both": ["city", "price_year"], "city": ["city"], "year": ["price_year"]},

@@ -1,16 +1,18 @@
 """A baseline that explains a rating by the user's generosity and the movie's quality."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.reshaping import union_labelled
 from tablewright.recommender.evaluation import mean_rating
+from tablewright.session import count_partitions
 from tablewright.sources.scratch import cached, materialize
 
 # Up to this many movies, their offsets are safe to broadcast and no user has more ratings.
 SMALL_CATALOGUE = 500_000
+_RATINGS_PER_PARTITION = 2_000_000
 # Longer chains of joins take more time to plan than a write takes.
-_ITERATIONS_PER_PLAN = 4
+_ITERATIONS_PER_PLAN = 2
 
 
 def fit_biases(
@@ -44,11 +46,11 @@ def _alternate_in_place(
     ratings: DataFrame, movies: DataFrame, new_offset: Column, times: int
 ) -> DataFrame:
     """Keep the ratings partitioned by user, so that only the movies' offsets and sums travel."""
-    user_offset = new_offset.over(Window.partitionBy("userid"))
-    with cached(ratings.repartition("userid").sortWithinPartitions("userid")) as by_user:
+    n_parts = count_partitions(ratings.sparkSession, ratings.count(), _RATINGS_PER_PARTITION)
+    with cached(ratings.repartition(n_parts, "userid").sortWithinPartitions("userid")) as by_user:
         for remaining in reversed(range(times)):
-            rows = by_user.join(F.broadcast(movies), "movieid").withColumn("offset", user_offset)
-            movies = _offsets(rows, "movieid", new_offset)
+            users = _offsets(by_user.join(F.broadcast(movies), "movieid"), "userid", new_offset)
+            movies = _offsets(by_user.join(users.hint("merge"), "userid"), "movieid", new_offset)
             if remaining % _ITERATIONS_PER_PLAN == 0:
                 movies = materialize(movies)
     return movies

@@ -11,6 +11,7 @@ import math
 import pickle
 import sys
 from collections.abc import Callable
+from contextlib import ExitStack
 from functools import partial
 
 import numpy as np
@@ -23,12 +24,13 @@ from tablewright.functions.hashing import block_of, fingerprint
 from tablewright.operators.joins import group_lookup
 from tablewright.recommender import solver
 from tablewright.recommender.model import Settings
+from tablewright.session import count_partitions
+from tablewright.sources.scratch import cached
 from tablewright.sources.tables import small_table
 
 # Send this module along with the tasks, so that executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MIN_RATINGS_PER_BLOCK = 20_000
 MAX_RATINGS_PER_BLOCK = 1_000_000
 MAX_SUMS_PER_BLOCK = 25_000_000
 # The most rows of one id that a task adds up; more blocks than this are added in levels.
@@ -75,13 +77,14 @@ class RatingBlocks:
         self._whole_users = _Layout(ratings, n_ratings, "userid", block_size, rank)
 
     def __enter__(self) -> "RatingBlocks":
-        for layout in filter(None, [self._whole_users, self._split_users]):
-            layout.table.persist()
+        with ExitStack() as caches:
+            for layout in filter(None, [self._whole_users, self._split_users]):
+                caches.enter_context(cached(layout.table))
+            self._caches = caches.pop_all()
         return self
 
     def __exit__(self, *error) -> None:
-        for layout in filter(None, [self._whole_users, self._split_users]):
-            layout.table.unpersist()
+        self._caches.close()
 
     def best_users(self, movies: DataFrame | None, settings: Settings) -> DataFrame:
         """The user vectors that minimise the loss for these movie vectors."""
@@ -127,9 +130,7 @@ class _Layout:
     """Ratings cut into blocks by ``key``, each packed into one row of a partition of its own."""
 
     def __init__(self, ratings: DataFrame, n_ratings: int, key: str, block_size: int, rank: int):
-        cores = ratings.sparkSession.sparkContext.defaultParallelism
-        wave = max(1, min(cores, n_ratings // MIN_RATINGS_PER_BLOCK))
-        self.n_blocks = wave * max(1, math.ceil(n_ratings / block_size / wave))
+        self.n_blocks = count_partitions(ratings.sparkSession, n_ratings, block_size)
         self.table = (
             ratings.withColumn("_block", block_of(key, self.n_blocks))
             .repartitionById(self.n_blocks, "_block")

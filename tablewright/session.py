@@ -1,5 +1,7 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""Starting a Spark session, and fitting work to it."""
 
+import math
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -15,6 +17,7 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+_ROWS_WORTH_A_TASK = 20_000
 
 
 def build_session(
@@ -25,3 +28,18 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this machine's one JVM."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def count_partitions(spark: SparkSession, n_rows: int, most_rows: int) -> int:
+    """How many partitions to pin rows in for a loop, where adaptive execution cannot choose.
+
+    There are enough to hold about ``most_rows`` each at most, in whole waves over as many cores as
+    are worth waking.
+    """
+    wave = max(1, min(spark.sparkContext.defaultParallelism, n_rows // _ROWS_WORTH_A_TASK))
+    return wave * max(1, math.ceil(n_rows / most_rows / wave))

@@ -1,6 +1,5 @@
 """Intermediate tables, kept where losing an executor cannot lose them."""
 
-import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
@@ -8,6 +7,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.session import is_local
 from tablewright.sources.files import Location, write_parquet
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
@@ -21,7 +21,7 @@ def shared_folder(spark: SparkSession) -> Location:
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tablewright-"))
         path = context.getCheckpointDir()
@@ -62,6 +62,8 @@ def scratch_scope() -> Iterator[None]:
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep a table on the executors during a loop; Spark recomputes any part that is lost."""
     try:
-        yield df.persist()
+        # Until the cache is filled, Spark does not know its partitioning and would shuffle again.
+        df.persist().count()
+        yield df
     finally:
         df.unpersist()

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.session import is_local
 from tablewright.sources.outputs import Draft, OutputFolder
 from tablewright.sources.scratch import scratch_scope
 
@@ -75,7 +76,7 @@ def run_stream(
         .trigger(**trigger)
         .foreachBatch(publish)
     )
-    with _default_settings(output.spark, _STATE_ON_DISK):
+    with _stream_defaults(output.spark):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -108,8 +109,12 @@ def keep_table(
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply, within the block, those settings that the session has not chosen itself."""
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Give a stream that starts in the block those settings that the session has not chosen."""
+    settings = dict(_STATE_ON_DISK)
+    if is_local(spark):
+        # Every partition is a state store, and adaptive execution cannot merge them.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])

@@ -9,6 +9,7 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import functions as F
 
 from tablewright.operators import (
+    audits,
     columns,
     correlation,
     encoding,
@@ -138,7 +139,7 @@ def test_join_for_hot_right_keys_gives_the_same_rows(spark):
 
 def test_audit_counts_a_join_too_large_to_run(spark):
     one_key = spark.range(1_000_000).select(F.lit(1).alias("x"))
-    audit = joins.audit_join(one_key, one_key, ["x"]).first()
+    audit = audits.audit_join(one_key, one_key, ["x"]).first()
     assert (audit.n_joined, audit.n_multiplied, audit.max_matches) == (10**12, 10**6, 10**6)
 
 
