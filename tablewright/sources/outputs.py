@@ -19,7 +19,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tablewright.operators.merging import latest_per_key, replace_keys
+from tablewright.operators.merging import latest_per_key
 from tablewright.sources.files import Location, OwnFolder, write_parquet
 from tablewright.sources.scratch import shared_folder
 
@@ -56,9 +56,10 @@ class Edition:
             return reader.parquet(*paths)
         if table["order_by"]:
             return latest_per_key(reader.parquet(*paths), table["key"], table["order_by"])
-        rows = reader.parquet(paths.pop())
-        while paths:
-            rows = replace_keys(reader.parquet(paths.pop()), rows, table["key"])
+        rows = reader.parquet(paths[-1])
+        for position, path in enumerate(paths[:-1], start=1):
+            newer = reader.parquet(*paths[position:])
+            rows = rows.unionByName(reader.parquet(path).join(newer, table["key"], "left_anti"))
         return rows
 
 
@@ -72,7 +73,8 @@ class Draft(Edition):
 
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table, and return the written copy."""
-        self._record(name, df, [self._write_part(name, df, partition_by)])
+        part = self._write_part(name, df, partition_by)
+        self.tables[name] = {**_table_entry(df), "parts": [part]}
         return self.read(name)
 
     def append(self, name: str, df: DataFrame) -> None:
@@ -99,10 +101,10 @@ class Draft(Edition):
         newest = [self._write_part(name, df)]
         while parts and parts[-1]["bytes"] <= 2 * sum(part["bytes"] for part in newest):
             newest.insert(0, parts.pop())
-        table = self._record(name, df, parts, key, order_by)
+        table = _table_entry(df, key, order_by)
         if len(newest) > 1:
             newest = [self._write_part(name, self._combine(table, newest))]
-        parts.extend(newest)
+        self.tables[name] = {**table, "parts": parts + newest}
 
     def rename(self, name: str, new_name: str) -> None:
         """List a table under another name from this edition on; its files stay where they are."""
@@ -134,22 +136,6 @@ class Draft(Edition):
         write_parquet(df, folder.path, partition_by)
         return {"folder": f"{name}/{folder.name}", "bytes": folder.size()}
 
-    def _record(
-        self,
-        name: str,
-        df: DataFrame,
-        parts: list[dict],
-        key: Sequence[str] = (),
-        order_by: Sequence[str] = (),
-    ) -> dict:
-        self.tables[name] = {
-            "parts": parts,
-            "key": list(key),
-            "order_by": list(order_by),
-            "schema": df.schema.jsonValue(),
-        }
-        return self.tables[name]
-
 
 class OutputFolder(Edition):
     """The newest edition of a job's output. Without a path, a new folder in the shared one."""
@@ -183,7 +169,8 @@ class OutputFolder(Edition):
         job can delete them while nothing writes to this output.
         """
         used = {part["folder"] for table in self.tables.values() for part in table["parts"]}
-        found = (f"{name}/{part}" for name in self.tables for part in (self.root / name).names())
+        names = self.root.names()
+        found = (f"{name}/{part}" for name in names for part in (self.root / name).names())
         ours = (folder for folder in found if "/edition-" in folder)
         return [f"{self.root.path}/{folder}" for folder in ours if folder not in used]
 
@@ -199,3 +186,7 @@ class OutputFolder(Edition):
             else:
                 stride //= 2
         return newest
+
+
+def _table_entry(df: DataFrame, key: Sequence[str] = (), order_by: Sequence[str] = ()) -> dict:
+    return {"schema": df.schema.jsonValue(), "key": list(key), "order_by": list(order_by)}

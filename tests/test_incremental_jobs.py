@@ -1,6 +1,7 @@
 """Merges and streams reach the same table however their input is cut, repeated or interrupted."""
 
 from datetime import datetime
+from math import nan
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,9 +10,9 @@ from tablewright.catalog import sql_for
 from tablewright.plans import loading
 from tablewright.sources.outputs import OutputFolder
 from tablewright.streaming import housing, ratings
-from tablewright.streaming.runner import Pace
+from tablewright.streaming.runner import Pace, drop_copies
 from tests import made_up
-from tests.helpers import Stop, assert_same_rows, rows_of, run_sql, stopping
+from tests.helpers import Stop, assert_same_rows, executed_plan, rows_of, run_sql, stopping
 
 MERGES = [
     (loading.merge_listing_updates, "listing_updates"),
@@ -94,3 +95,11 @@ def test_stream_can_start_before_any_file_has_arrived(spark, tmp_path, output_di
     assert ratings.stream_monthly_movie_ratings(spark, str(tmp_path), output_dir).isEmpty()
     made_up.write_tables(tmp_path, {"ratings": made_up.constant_tables()["ratings"]})
     assert ratings.stream_monthly_movie_ratings(spark, str(tmp_path), output_dir).count() == 1
+
+
+def test_copies_are_thinned_before_they_are_shuffled(spark):
+    rows = spark.range(3000).selectExpr("id % 2 AS key", "if(id % 2 = 0, double('nan'), null) AS x")
+    once = drop_copies(rows, ["key"])
+    assert_same_rows(once, [(0, nan), (1, None)])
+    plan = executed_plan(once)
+    assert "MapInArrow" in plan[plan.index("Exchange") :]

@@ -265,26 +265,37 @@ def test_refreshing_folds_in_newcomers_and_retrains_when_due(spark, tmp_path, ou
     assert_same_rows(third, fresh_lists())
 
 
-def test_panel_recipes(spark, small_dir, output_dir):
-    cells = rows_of(run_sql(small_dir, rating_data_sql.ENCODE_RATING_MATRIX))
+def test_panel_recipes(spark, awkward_dir, output_dir):
+    cells = rows_of(run_sql(awkward_dir, rating_data_sql.ENCODE_RATING_MATRIX))
     lengths = Counter(name for name, *_ in cells)
-    tastes = models.fit_als(spark, small_dir, QUICK).collect()
+    tastes = models.fit_als(spark, awkward_dir, QUICK).collect()
     assert {row.user_name: row.n_ratings for row in tastes} == lengths
 
-    lists = models.recommend(spark, small_dir, k=3, settings=QUICK).collect()
+    lists = models.recommend(spark, awkward_dir, k=3, settings=QUICK).collect()
     assert not {(row.user_name, row.movie) for row in lists} & {cell[:2] for cell in cells}
     n_movies = len({cell[1] for cell in cells})
     assert len(lists) == sum(min(3, n_movies - length) for length in lengths.values())
 
-    scored = models.predict_ratings(spark, small_dir).dropna().toPandas()
-    assert rms(scored.prediction - scored.rating) < scored.rating.std()
-
-    folds = models.cross_validate_als(spark, small_dir, output_dir).toPandas()
+    folds = models.cross_validate_als(spark, awkward_dir, output_dir).toPandas()
     means = folds.groupby(["factor_rank", "max_iter", "reg_param"]).fold_rmse.mean()
-    winner = models.best_parameters(spark, small_dir, output_dir).first()
+    winner = models.best_parameters(spark, awkward_dir, output_dir).first()
     assert winner == pytest.approx((*means.idxmin(), means.min()))
 
 
+@pytest.mark.parametrize("job", [models.predict_ratings, training.train_recommender_from_matrix])
+def test_planted_tastes_are_recovered_from_a_matrix(spark, tmp_path, job):
+    movies = list(enumerate(made_up.MATRIX_MOVIES))
+    members = [
+        {"user_name": f"u{user}", **{movie: 1 + user % 3 * (i % 3) for i, movie in movies}}
+        for user in range(90)
+    ]
+    passers_by = [{"user_name": " " * n, "zebra": 1, "Apple": np.nan} for n in range(20)]
+    input_dir = made_up.write_tables(tmp_path, {"ratings_wide": members + passers_by})
+    scored = job(spark, input_dir).toPandas().dropna(subset="prediction")
+    assert scored.user_name.str.startswith("u").all()
+    assert rms(scored.prediction - scored.rating) < 0.5 * scored.rating.std()
+
+
 TRAINING_JOBS = {
     name: job
     for name, job in all_jobs().items()

@@ -8,7 +8,7 @@ import pytest
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.scratch import materialize, scratch_scope, shared_folder
 from tablewright.sources.tables import SchemaError, load_table, require_schema, stream_table
-from tests.helpers import rows_of, table, values
+from tests.helpers import executed_plan, rows_of, table, values
 
 
 @pytest.mark.parametrize("read", [load_table, stream_table])
@@ -105,3 +105,13 @@ def test_upsert_with_other_columns_is_refused(spark, output_dir):
         draft.write("rows", values(spark, "int", 1))
         with pytest.raises(ValueError, match="x:int"):
             draft.append("rows", values(spark, "string", "a"))
+
+
+def test_newest_of_many_parts_wins_with_one_join_per_older_part(spark, output_dir):
+    sizes = [64_000, 16_000, 4_000, 500]
+    with OutputFolder(spark, output_dir).edition() as draft:
+        for version, size in enumerate(sizes):
+            draft.upsert("rows", spark.range(size).selectExpr("id", f"{version} AS v"), ["id"])
+    assert executed_plan(draft.read("rows")).count("LeftAnti") == 3
+    counts = rows_of(draft.read("rows").groupBy("v").count())
+    assert counts == [(0, 48_000), (1, 12_000), (2, 3_500), (3, 500)]
