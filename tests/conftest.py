@@ -1,6 +1,7 @@
 """The Spark session and the folders of input tables that the tests share."""
 
 import os
+import sys
 from pathlib import Path
 
 import pytest
@@ -8,13 +9,22 @@ import pytest
 from tablewright.session import build_session
 from tests import made_up
 
+# With tables this small, the time goes into compiling code and starting processes.
+SMALL_JOB_SETTINGS = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        + (" -Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else "")
+    ),
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
-        # The tables are too small for the JVM's optimising compiler to earn back its time.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        **SMALL_JOB_SETTINGS,
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.default.parallelism": "2",
