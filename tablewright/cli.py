@@ -4,6 +4,7 @@ import argparse
 import inspect
 import json
 import logging
+import sys
 from collections.abc import Sequence
 from dataclasses import is_dataclass, replace
 from typing import Any
@@ -109,10 +110,12 @@ def _option_defaults(job: Job) -> dict[str, Any]:
 
 
 def _list_jobs() -> None:
+    lines = []
     for module in JOB_MODULES:
-        print(module.__doc__.splitlines()[0])
+        lines.append(module.__doc__.splitlines()[0])
         for name, job in jobs_in(module).items():
-            print(f"  {name:32}{job.__doc__.splitlines()[0]}")
+            lines.append(f"  {name:32}{job.__doc__.splitlines()[0]}")
+    sys.stdout.write("\n".join(lines) + "\n")
 
 
 def _describe(job: Job) -> None:

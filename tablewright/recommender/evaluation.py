@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.dates import month_start
 from tablewright.functions.statistics import rmse, total
 from tablewright.operators.joins import group_lookup
 from tablewright.operators.reshaping import aggregate_rows
@@ -100,6 +101,32 @@ def fold_sizes(train: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
     return small_table(train.sparkSession, rows, schema)
 
 
+def monthly_errors(
+    scored: DataFrame, training_mean: float | None, so_far: DataFrame | None = None
+) -> DataFrame:
+    """Per month, the ratings with and without a prediction, and the errors of model and mean.
+
+    The result keeps its sums of squares, so it can be passed back as ``so_far`` with more ratings.
+    """
+    is_scored = F.col("prediction").isNotNull()
+    baseline = F.when(is_scored, F.lit(training_mean).cast("double"))
+    terms = {
+        "n_scored": is_scored.cast("long"),
+        "n_cold": (~is_scored).cast("long"),
+        "baseline_squares": F.pow(baseline - F.col("rating"), 2),
+        "model_squares": F.pow(F.col("prediction") - F.col("rating"), 2),
+    }
+    rows = scored.withColumns(terms).select(month_start("rated_at").alias("month_start"), *terms)
+    if so_far is not None:
+        rows = rows.unionByName(so_far.select(*rows.columns))
+    return (
+        rows.groupBy("month_start")
+        .agg(*[F.sum(name).alias(name) for name in terms])
+        .withColumn("baseline_rmse", F.sqrt(F.try_divide("baseline_squares", "n_scored")))
+        .withColumn("model_rmse", F.sqrt(F.try_divide("model_squares", "n_scored")))
+    )
+
+
 def hit_rate(lists: DataFrame, liked: DataFrame) -> DataFrame:
     """In one row, how many liked pairs the lists foresaw, and for what share of the users."""
     per_user = (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.dates import midnight, month_start
 from tablewright.functions.statistics import std_dev
-from tablewright.recommender.evaluation import mean_rating
+from tablewright.recommender.evaluation import mean_rating, monthly_errors
 from tablewright.recommender.model import FactorModel, Settings
 from tablewright.recommender.ratings import PAIR, RECENCY, current_ratings, valid_ratings
 from tablewright.recommender.refreshing import refresh, retrain
@@ -59,7 +59,7 @@ def stream_model_error(
     """Watch a frozen recommender age: its monthly error, and the ratings it cannot score.
 
     The first run trains on the ratings before ``train_before`` and saves the model; restarts keep
-    it. ``monthly_errors`` holds sums, to which each batch adds its own exactly once.
+    it. ``monthly_errors`` also holds the squared errors, to which each batch adds its own once.
     """
     output = OutputFolder(spark, output_dir)
     if "train_before" not in output.notes:
@@ -67,33 +67,16 @@ def stream_model_error(
             training = materialize(_ratings_before(spark, input_dir, train_before))
             fit_als(training, settings).save(draft)
             draft.note(train_before=train_before, training_mean=mean_rating(training))
-    model = FactorModel.load(output)
-    is_scored = F.col("prediction").isNotNull()
-    baseline = F.when(is_scored, F.lit(output.notes["training_mean"]).cast("double"))
-    terms = {
-        "n_scored": is_scored.cast("long"),
-        "n_cold": (~is_scored).cast("long"),
-        "baseline_squares": F.pow(baseline - F.col("rating"), 2),
-        "model_squares": F.pow(F.col("prediction") - F.col("rating"), 2),
-    }
-
-    def add_to_stored_sums(batch: DataFrame) -> DataFrame:
-        rows = model.predict(batch, cold_start="keep").withColumns(terms)
-        rows = rows.select(month_start("rated_at").alias("month_start"), *terms)
-        if "monthly_errors" in output:
-            rows = rows.unionByName(output.read("monthly_errors"))
-        return rows.groupBy("month_start").agg(*[F.sum(name).alias(name) for name in terms])
+    model, training_mean = FactorModel.load(output), output.notes["training_mean"]
+
+    def add_batch(batch: DataFrame) -> DataFrame:
+        scored = model.predict(batch, cold_start="keep")
+        return monthly_errors(scored, training_mean, output.get("monthly_errors"))
 
     log = stream_table(spark, input_dir, "ratings", pace.files_per_batch)
     later = valid_ratings(log).where(F.col("rated_at") >= midnight(output.notes["train_before"]))
-    sums = keep_table(later, output, "monthly_errors", ["month_start"], pace, add_to_stored_sums)
-    return sums.select(
-        "month_start",
-        "n_scored",
-        "n_cold",
-        F.sqrt(F.try_divide("baseline_squares", "n_scored")).alias("baseline_rmse"),
-        F.sqrt(F.try_divide("model_squares", "n_scored")).alias("model_rmse"),
-    )
+    months = keep_table(later, output, "monthly_errors", ["month_start"], pace, add_batch)
+    return months.drop("baseline_squares", "model_squares")
 
 
 def stream_refresh_recommender(
