@@ -1,6 +1,8 @@
 """Row filters whose treatment of nulls and bounds is easy to get wrong by hand."""
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +10,11 @@ from pyspark.sql import functions as F
 from tablewright.functions.names import ColumnOrName, col
 
 
+def all_present(names: Iterable[str]) -> Column:
+    """Whether none of the columns is null."""
+    return reduce(and_, [col(name).isNotNull() for name in names])
+
+
 def is_not_among(value: ColumnOrName, excluded: Iterable) -> Column:
     """Whether a value is outside a list. Unlike ``NOT IN``, this is true for null."""
     listed = [item for item in excluded if item is not None]

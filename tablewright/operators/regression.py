@@ -2,9 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations_with_replacement
-from operator import and_
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -13,6 +11,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.names import col
 from tablewright.functions.numeric import finite, linear_combination
 from tablewright.functions.statistics import rmse, varies
+from tablewright.operators.filters import all_present
 
 # An eigenvalue of the features' correlation matrix below this is rounding noise around zero.
 _COLLINEAR_BELOW = 1e-12
@@ -36,8 +35,7 @@ def fit_least_squares(df: DataFrame, features: Sequence[str], target: str) -> Li
     not used because it answers collinear features with an arbitrary solution.
     """
     names = [*features, target]
-    rows = df.select(*[finite(name).alias(name) for name in names])
-    rows = rows.where(reduce(and_, [col(name).isNotNull() for name in names]))
+    rows = df.select(*[finite(name).alias(name) for name in names]).where(all_present(names))
     pairs = combinations_with_replacement(map(col, names), 2)
     n_rows, is_varying, means, upper_triangle = rows.agg(
         F.count("*"),

@@ -2,8 +2,6 @@
 
 import math
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +9,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.names import ColumnOrName, col, quoted
 from tablewright.functions.numeric import finite
 from tablewright.functions.statistics import total
+from tablewright.operators.filters import all_present
 from tablewright.operators.reshaping import aggregate_rows
 from tablewright.sources.tables import small_table
 
@@ -20,6 +19,8 @@ _THETA_LOG_ENTRIES = 14
 _QUANTILE_ACCURACY = 2_000
 # Counters kept per possible heavy key. Counts are then off by under a tenth of the heavy share.
 _COUNTERS_PER_HEAVY_KEY = 30
+# One task merges a group's sketches, one per partition, so huge inputs are read in fewer of those.
+_MOST_PARTITIONS = 10_000
 
 
 def approx_distinct(
@@ -33,8 +34,7 @@ def approx_distinct(
     """
     sketches = []
     for name, parts in keys.items():
-        is_complete = reduce(and_, [col(part).isNotNull() for part in parts])
-        key = F.when(is_complete, F.xxhash64(*map(col, parts)))
+        key = F.when(all_present(parts), F.xxhash64(*map(col, parts)))
         sketches.append(F.theta_sketch_agg(key, _THETA_LOG_ENTRIES).alias(name))
     estimates = [
         F.theta_sketch_estimate(F.theta_union_agg(col(name), _THETA_LOG_ENTRIES)).alias(name)
@@ -42,7 +42,8 @@ def approx_distinct(
     ]
     overall_row = small_table(df.sparkSession, [(overall,)], f"{quoted(group)} string")
     return (
-        df.groupBy(col(group))
+        df.coalesce(_MOST_PARTITIONS)
+        .groupBy(col(group))
         .agg(F.count("*").alias("n_rows"), *sketches)
         .withColumn(group, F.explode(F.array(col(group).cast("string"), F.lit(overall))))
         .unionByName(overall_row, allowMissingColumns=True)
@@ -69,7 +70,7 @@ def heavy_keys(df: DataFrame, columns: Sequence[str], share: float = 0.01) -> Da
         for name in columns
     ]
     return (
-        aggregate_rows(df, summaries)
+        aggregate_rows(df.coalesce(_MOST_PARTITIONS), summaries)
         .select("column_name", "n_total", F.inline("frequent").alias("key", "approx_rows"))
         .where(F.col("key").isNotNull() & (F.col("approx_rows") >= 0.75 * share * F.col("n_total")))
     )
@@ -81,7 +82,8 @@ def approx_percentiles(
     """One row per group and ``pct``, with the group's ``n_values`` and one of its own values."""
     shares = [percent / 100 for percent in percents]
     return (
-        df.groupBy(*map(col, keys))
+        df.coalesce(_MOST_PARTITIONS)
+        .groupBy(*map(col, keys))
         .agg(
             F.count(finite(value)).alias("n_values"),
             F.percentile_approx(finite(value), shares, _QUANTILE_ACCURACY).alias("approx_value"),
@@ -94,4 +96,5 @@ def approx_percentiles(
 def equal_frequency_splits(df: DataFrame, value: ColumnOrName, n_buckets: int) -> list[float]:
     """The values that cut a column into buckets of about equal size; none if it has no values."""
     shares = [i / n_buckets for i in range(1, n_buckets)]
-    return df.agg(F.percentile_approx(finite(value), shares, _QUANTILE_ACCURACY)).first()[0] or []
+    splits = F.percentile_approx(finite(value), shares, _QUANTILE_ACCURACY)
+    return df.coalesce(_MOST_PARTITIONS).agg(splits).first()[0] or []

@@ -56,90 +56,3 @@ def loss_history(output: OutputFolder) -> DataFrame:
         (F.col("error") + F.col("penalty")).alias("loss"),
         F.sqrt(F.try_divide("error", "n_ratings")).alias("train_rmse"),
     )
-
-
-def _count_blocks(n_ratings: int, n_movies: int, rank: int, cores: int) -> int:
-    """Enough blocks to bound a task's input and output, in whole waves if the cores have work."""
-    movies_per_block = MAX_SUMS_PER_BLOCK // math.comb(rank + 2, 2)
-    block_size = MAX_RATINGS_PER_BLOCK
-    if n_movies > movies_per_block:
-        block_size = min(block_size, movies_per_block)
-    wave = max(1, min(cores, n_ratings // MIN_RATINGS_PER_BLOCK))
-    return wave * max(1, math.ceil(n_ratings / block_size / wave))
-
-
-def _lay_out(rank, rows):
-    user_ids, users = np.unique(rows["userid"].to_numpy(), return_inverse=True)
-    movie_ids, movies = np.unique(rows["movieid"].to_numpy(), return_inverse=True)
-    # Rows arrive in any order; a fixed one makes every sum, and so the whole run, repeatable.
-    order = np.argsort(users * len(movie_ids) + movies)
-    users, movies, ratings = users[order], movies[order], rows["rating"].to_numpy()[order]
-    layout = {
-        "user_ids": user_ids,
-        "movie_ids": movie_ids,
-        "by_user": solver.batch_histories(users, movies, ratings, rank),
-        "by_movie": solver.batch_histories(movies, users, ratings, rank),
-    }
-    return pa.table(
-        {"_block": rows["_block"][:1], "movie_ids": [movie_ids], "layout": [pickle.dumps(layout)]}
-    )
-
-
-def _solve_users(rank, reg, seed, block, delivered):
-    layout = pickle.loads(block["layout"][0].as_buffer())
-    known = delivered.drop_null()
-    movie_vectors = solver.start_vectors(layout["movie_ids"], rank, seed)
-    positions = np.searchsorted(layout["movie_ids"], known["movieid"].to_numpy())
-    movie_vectors[positions] = solver.to_matrix(known["factors"], rank)
-    return layout, solver.solve_owners(layout["by_user"], movie_vectors, reg)
-
-
-def _report_users(rank, reg, seed, block, delivered):
-    layout, user_vectors = _solve_users(rank, reg, seed, block, delivered)
-    return pa.table(
-        {
-            "userid": layout["user_ids"],
-            "n_ratings": solver.history_lengths(layout["by_user"]),
-            "factors": solver.to_lists(user_vectors.astype(np.float32)),
-        }
-    )
-
-
-def _report_sums(rank, reg, seed, block, delivered):
-    layout, user_vectors = _solve_users(rank, reg, seed, block, delivered)
-    return pa.table(
-        {
-            "movieid": layout["movie_ids"],
-            "_sender": pa.repeat(block["_block"][0], len(layout["movie_ids"])),
-            "n_ratings": solver.history_lengths(layout["by_movie"]),
-            "sums": solver.to_lists(solver.product_sums(layout["by_movie"], user_vectors)),
-        }
-    )
-
-
-def _add_up(rows):
-    rows = rows.sort_by([("movieid", "ascending"), ("_sender", "ascending")])
-    movie_ids, firsts = np.unique(rows["movieid"].to_numpy(), return_index=True)
-    return pa.table(
-        {
-            "movieid": movie_ids,
-            "_sender": rows["_sender"].take(firsts),
-            "n_ratings": np.add.reduceat(rows["n_ratings"].to_numpy(), firsts),
-            "sums": solver.to_lists(np.add.reduceat(solver.to_matrix(rows["sums"], -1), firsts)),
-        }
-    )
-
-
-def _solve_movies(rank, reg, rows):
-    movies = _add_up(rows)
-    sums, counts = solver.to_matrix(movies["sums"], -1), movies["n_ratings"].to_numpy()
-    vectors, error, penalty = solver.solve_from_sums(sums, counts, rank, reg)
-    return pa.table(
-        {
-            "movieid": movies["movieid"],
-            "n_ratings": counts,
-            "factors": solver.to_lists(vectors),
-            "error": error,
-            "penalty": penalty,
-        }
-    )
