@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.names import col
 from tablewright.functions.numeric import first_present, is_missing
 from tablewright.functions.statistics import total
 from tablewright.housing.rules import has_ordinary_mortgage, is_sold, log_price, typical_sales
 from tablewright.operators import columns
 from tablewright.operators.outliers import clip_until_stable, fit_bounds, group_outliers
 from tablewright.operators.profiling import SPARSE_ABOVE, describe_columns, null_profile
-from tablewright.operators.reshaping import aggregate_rows, union_labelled
+from tablewright.operators.reshaping import aggregate_rows
 from tablewright.operators.scaling import ValueRange
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.tables import load_table, small_table
@@ -117,16 +118,16 @@ def drop_sparse_columns(
 
     Writes each copy under its table's name.
     """
-    profiles = {}
+    remaining = []
     with OutputFolder(spark, output_dir).edition() as draft:
         for name in tables:
             table = load_table(spark, input_dir, name, check_schema=False)
-            profiles[name] = null_profile(
-                draft.write(name, columns.drop_sparse_columns(table, threshold))
-            )
-    return union_labelled("table_name", profiles).select(
-        "table_name", "column_name", "column_no", "n_rows", "n_filled"
-    )
+            kept = sorted(null_profile(table, threshold).where("NOT is_sparse").collect())
+            draft.write(name, table.select(*[col(row.column_name) for row in kept]))
+            for number, row in enumerate(kept, start=1):
+                remaining.append((name, row.column_name, number, row.n_rows, row.n_filled))
+    schema = "table_name string, column_name string, column_no int, n_rows bigint, n_filled bigint"
+    return small_table(spark, remaining, schema)
 
 
 def fill_missing_numbers(spark: SparkSession, input_dir: str) -> DataFrame:

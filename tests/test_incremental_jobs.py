@@ -1,5 +1,7 @@
 """Merges and streams reach the same table however their input is cut, repeated or interrupted."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from math import nan
 
@@ -97,6 +99,31 @@ def test_stream_can_start_before_any_file_has_arrived(spark, tmp_path, output_di
     assert ratings.stream_monthly_movie_ratings(spark, str(tmp_path), output_dir).count() == 1
 
 
+def test_running_stream_takes_in_files_until_it_is_stopped(spark, tmp_path, output_dir):
+    def deliver(user: int) -> None:
+        row = {"userid": user, "movieid": 1, "rating": 3, "rated_at": datetime(2024, 1, 1)}
+        staged = made_up.write_tables(tmp_path / f"staged{user}", {"ratings": [row]})
+        (folder / f"{user}.parquet").hardlink_to(f"{staged}/ratings.parquet/part-0.parquet")
+        deadline = time.monotonic() + 120
+        while OutputFolder(spark, output_dir).number < user:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    folder = tmp_path / "ratings.parquet"
+    folder.mkdir()
+    arguments = spark, str(tmp_path), output_dir, Pace(interval="200 milliseconds")
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(ratings.stream_current_ratings, *arguments)
+        try:
+            deliver(1)
+            deliver(2)
+            spark.streams.active[0].processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert running.result().count() == 2
+
+
 def test_copies_are_thinned_before_they_are_shuffled(spark):
     rows = spark.range(3000).selectExpr("id % 2 AS key", "if(id % 2 = 0, double('nan'), null) AS x")
     once = drop_copies(rows, ["key"])
