@@ -116,6 +116,13 @@ def test_saved_model_scores_later_ratings(spark, awkward_dir, output_dir):
     assert_same_rows(scored, expected)
 
 
+def test_models_of_the_past_beat_the_mean_on_later_ratings(spark, sample_dir):
+    scored = training.score_with_saved_model(spark, sample_dir).dropna().toPandas()
+    assert rms(scored.prediction - scored.rating) < scored.rating.std(ddof=0)
+    months = streams.stream_model_error(spark, sample_dir).toPandas()
+    assert months.n_scored @ months.model_rmse**2 < months.n_scored @ months.baseline_rmse**2
+
+
 def test_loss_falls_through_the_pause(spark, small_dir, output_dir):
     history = training.resumable_factor_training(spark, small_dir, output_dir).collect()
     assert [row.iteration_no for row in history] == list(range(1, 16))
