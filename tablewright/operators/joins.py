@@ -1,7 +1,7 @@
 """Joins that enrich a table and keep all of its rows.
 
-No join carries a broadcast hint. Spark broadcasts a side only when its measured size is under the
-session's threshold, and otherwise shuffles and lets adaptive execution split hot keys.
+A side is broadcast only when it has been measured to be small. Otherwise the join shuffles, and
+adaptive execution splits hot keys.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.dates import parse_date
-from tablewright.functions.names import col, require_new_names
+from tablewright.functions.names import col, distinct_names, require_new_names
 from tablewright.functions.numeric import finite, round_to, to_double
 from tablewright.sources.scratch import materialize
 from tablewright.sources.tables import register_views
@@ -18,6 +18,7 @@ from tablewright.sources.tables import register_views
 COORDINATES = ("latitude", "longitude")
 # Five decimals of a degree are about one metre.
 COORDINATE_DIGITS = 5
+MAX_BROADCAST_BYTES = 16 << 20
 
 
 def group_lookup(df: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
@@ -29,6 +30,20 @@ def group_lookup(df: DataFrame, keys: Sequence[str], *figures: Column) -> DataFr
     return materialize(df.groupBy(*map(col, keys)).agg(*figures))
 
 
+def broadcast_if_small(df: DataFrame, row_bytes: Column | int) -> DataFrame:
+    """Mark a written table for broadcast if the given sizes of its rows add up to little."""
+    size = df.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
+    return F.broadcast(df) if size <= MAX_BROADCAST_BYTES else df
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join rows to their group's figures, where a null key is a group like any other."""
+    aliases = distinct_names(keys, "_key_", [*rows.columns, *groups.columns])
+    same_group = [col(key).eqNullSafe(F.col(alias)) for key, alias in zip(keys, aliases)]
+    renamed = groups.withColumnsRenamed(dict(zip(keys, aliases)))
+    return rows.join(renamed, same_group, how).drop(*aliases)
+
+
 def left_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], hot_right_keys: bool = False
 ) -> DataFrame:

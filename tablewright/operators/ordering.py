@@ -1,4 +1,4 @@
-"""Row numbers, lags, medians and top lists that never sort a whole group in one task.
+"""Row numbers, running totals, lags, medians and top lists that never sort a group in one task.
 
 A plain window sends each group to a single task, and a window without groups sends everything.
 These operators cut the sort order into ranges of even size instead, so a group that holds a third
@@ -6,6 +6,7 @@ of the rows simply spans a third of the ranges.
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.names import ColumnOrName, col, require_new_names
 from tablewright.functions.vectors import constant_array
+from tablewright.operators.joins import join_groups
 from tablewright.sources.scratch import materialize
 
 ROWS_PER_LAG_CHUNK = 4_096
@@ -50,6 +52,28 @@ def number_rows(
     return Numbered(ranges.withColumn(out, col(out) + shift).drop("_range"), size)
 
 
+def running_totals(
+    df: DataFrame, order_by: Sequence[ColumnOrName], totals: Mapping[str, ColumnOrName]
+) -> DataFrame:
+    """Add sums of whole numbers over all rows up to and including each, in one global order.
+
+    ``totals`` maps each new name to what it adds up. Each range of the order is summed by itself
+    and shifted by the sum of the ranges before it; only those sums are collected.
+    """
+    require_new_names(df, totals)
+    order = [col(term) for term in order_by]
+    ranges = materialize(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    sums = {out: F.sum(F.coalesce(col(value), F.lit(0))) for out, value in totals.items()}
+    by_range = {row[0]: row[1:] for row in ranges.groupBy("_range").agg(*sums.values()).collect()}
+    numbers = range(max(by_range, default=0) + 1)
+    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    columns = {}
+    for i, (out, value) in enumerate(sums.items()):
+        before = accumulate((by_range[n][i] if n in by_range else 0 for n in numbers), initial=0)
+        columns[out] = value.over(so_far) + F.get(constant_array(list(before), "bigint"), "_range")
+    return ranges.repartitionById(len(numbers), "_range").withColumns(columns).drop("_range")
+
+
 def lag_columns(
     df: DataFrame,
     lags: Mapping[str, tuple[str, int]],
@@ -100,7 +124,7 @@ def day_gaps(
     days = lag_columns(days, {"_day_before": (day, 1)}, [day], partition_by)
     opens_day = col(tie_break) == F.col("_opener")
     return (
-        _join_groups(df, days, [*partition_by, day], "left")
+        join_groups(df, days, [*partition_by, day], "left")
         .withColumn("previous_day", F.when(opens_day, F.col("_day_before")).otherwise(col(day)))
         .withColumn(out, F.datediff(col(day), "previous_day"))
         .drop("_opener", "_day_before")
@@ -137,7 +161,7 @@ def group_medians(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     one_range = Window.partitionBy(*group, "_range").orderBy("_value")
     copies = F.col("_copies")
     return (
-        _join_groups(tallies, middle_ranges, [*keys, "_range"], "inner")
+        join_groups(tallies, middle_ranges, [*keys, "_range"], "inner")
         .withColumn("_before", F.col("_before") + F.sum(copies).over(one_range) - copies)
         .where(holds_middle(F.col("_before"), copies))
         .groupBy(*group, "n_values")
@@ -166,10 +190,3 @@ def top_per_group(
         salt = F.pmod(F.xxhash64(*map(col, df.columns)), F.lit(n_salts))
         df = first_rows(df, *group, salt)
     return first_rows(df, *group)
-
-
-def _join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join rows to their group's figures, where a null key is a group like any other."""
-    renamed = {key: f"_key_{i}" for i, key in enumerate(keys)}
-    same_group = [col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(groups.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())

@@ -24,6 +24,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The path with its file system spelled out."""
+        return self._system.makeQualified(self._hadoop_path).toUri().toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._hadoop_path)
 
@@ -47,12 +51,12 @@ class Location:
         finally:
             stream.close()
 
-    def create(self, text: str) -> None:
-        """Make a new file appear with all of its text at once; an existing file is an error."""
+    def create(self, content: str | bytes) -> None:
+        """Make a new file appear with all of its content at once; an existing file is an error."""
         pending = Location(self._spark, f"{self.path}.{uuid4().hex}.pending")._hadoop_path
         stream = self._system.create(pending, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content.encode() if isinstance(content, str) else content))
         finally:
             stream.close()
         if self.exists() or not self._system.rename(pending, self._hadoop_path):

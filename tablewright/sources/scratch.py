@@ -1,7 +1,7 @@
 """Intermediate tables, kept where losing an executor cannot lose them."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -45,9 +45,14 @@ def materialize(df: DataFrame) -> DataFrame:
     This cuts the lineage and pins the rows. Unlike a checkpoint, the copy is columnar and has a
     known size, so later steps prune columns and Spark can tell whether it is safe to broadcast.
     """
-    path = scratch_folder(df.sparkSession)
-    write_parquet(df, path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _written(df, scratch_folder(df.sparkSession))
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Write the table that ``build`` returns, and remove the scratch tables that led to it."""
+    path = scratch_folder(spark)
+    with scratch_scope():
+        return _written(build(), path)
 
 
 @contextmanager
@@ -67,3 +72,8 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         yield df
     finally:
         df.unpersist()
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    write_parquet(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
