@@ -3,8 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm import bpe, language, mixing, quality
+from tablewright.llm import bpe, html_extraction, language, mixing, quality, toxicity
+from tablewright.llm.embedding_duplicates import find_similar_vectors
+from tablewright.llm.near_duplicates import find_near_duplicates
 from tablewright.llm.token_counts import count_tokens
+from tablewright.operators.joins import broadcast_if_small
 from tablewright.sources.tables import load_table
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -12,6 +15,13 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 SOURCE_WEIGHTS = (5, 2, 1)
 
 
+def extract_page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Deduce every host's template, and extract each page's article with it."""
+    pages = load_table(spark, input_dir, "pages")
+    texts = html_extraction.extract_main_text(pages, html_extraction.deduce_templates(pages))
+    return texts.select("page_id", "url", "text", "n_chars")
+
+
 def encode_documents(
     spark: SparkSession, input_dir: str, tokenizer: str = BYTE_TOKENIZER
 ) -> DataFrame:
@@ -26,6 +36,26 @@ def encode_documents(
     )
 
 
+def deduplicate_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Link the embeddings of each label from a cosine of 0.93, and keep one per component."""
+    return find_similar_vectors(load_table(spark, input_dir, "embeddings"))
+
+
+def score_document_toxicity(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Score every document for toxicity, holding a fifth of the labels out of the training.
+
+    ``predicted`` holds the score against 0.5, and ``flagged`` against its language's threshold.
+    """
+    docs = load_table(spark, input_dir, "documents").select("doc_id", "text", "lang")
+    held_out = _fold(5) == 0
+    labels = load_table(spark, input_dir, "labels").where(~held_out).select("doc_id", "toxic")
+    model = toxicity.fit_toxicity(docs.join(broadcast_if_small(labels, 32), "doc_id"))
+    predicted = (F.col("score") >= toxicity.DEFAULT_THRESHOLD).cast("int").alias("predicted")
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted, "threshold", "flagged"
+    )
+
+
 def mix_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     """Say how many words of each document a mix of 150% of the corpus takes, in two epochs."""
     docs = load_table(spark, input_dir, "documents")
@@ -49,6 +79,11 @@ def judge_document_quality(spark: SparkSession, input_dir: str) -> DataFrame:
     return verdicts.select("doc_id", *counts, "base_failed", "kept", *reasons)
 
 
+def deduplicate_documents(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Give every document the class of its exact and near copies, and keep one per class."""
+    return find_near_duplicates(load_table(spark, input_dir, "documents")).drop("digest")
+
+
 def predict_languages(spark: SparkSession, input_dir: str) -> DataFrame:
     """Predict every document's language, holding a third of them out of the training."""
     docs = load_table(spark, input_dir, "documents")

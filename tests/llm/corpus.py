@@ -1,6 +1,7 @@
 """Texts that are made up for the tests, and ways to read the sample tables."""
 
 import random
+from collections.abc import Iterable
 from pathlib import Path
 
 import pyarrow as pa
@@ -53,3 +54,13 @@ def by_id(rows: DataFrame | pa.Table, key: str = "doc_id") -> dict[int, dict]:
     keyed = {record[key]: record for record in records}
     assert len(keyed) == len(records)
     return keyed
+
+
+def brute_force_components(nodes: Iterable[int], links: Iterable[tuple]) -> dict[int, int]:
+    """The smallest node that each node can reach."""
+    groups = {node: {node} for node in nodes}
+    for one, other in links:
+        if groups[one] is not groups[other]:
+            joined = groups[one] | groups[other]
+            groups.update(dict.fromkeys(joined, joined))
+    return {node: min(group) for node, group in groups.items()}
