@@ -11,7 +11,7 @@ import pandas as pd
 import pyarrow as pa
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tablewright.llm.arrays import as_binary, bytes_of, offsets_of, owners_of, ranges, runs_of
+from tablewright.llm.arrays import as_binary, bytes_of, owners_of, ranges, runs_of
 
 # Longer words are rare; they stay out of the lexicon and are merged one by one.
 MAX_SHORT_WORD_BYTES = 64

@@ -57,7 +57,7 @@ def layer_sizes(n_nodes: int, n_neighbours: int) -> list[int]:
 
 
 def build_graph(vectors: np.ndarray, n_neighbours: int, beam: int) -> Graph:
-    """Build from the top: a layer starts as a copy of the one above and takes in its other nodes."""
+    """Build from the top: a layer starts as a copy of the one above and takes in further nodes."""
     layers = [np.full((1, 2 * n_neighbours), NO_NODE, np.int32)]
     for size in reversed(layer_sizes(len(vectors), n_neighbours)[:-1]):
         n_placed = len(layers[0])

@@ -121,7 +121,8 @@ class Page:
         if text := " ".join("".join(self._pieces).split()):
             parent = self._open[-1][1]
             link_chars = min(len(text), self._link_chars)
-            self.blocks.append(Block(_token(parent, text), parent, self._position(), text, link_chars))
+            token = _token(parent, text)
+            self.blocks.append(Block(token, parent, self._position(), text, link_chars))
         self._pieces, self._link_chars = [], 0
 
     def _start(self, tag: str, attributes: str) -> None:

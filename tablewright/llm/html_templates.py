@@ -59,7 +59,7 @@ def page_tokens(page: Page) -> Iterable[list]:
 
 
 def deduce_template(frequent: list[Token]) -> Template:
-    """Nest the classes of a host's frequent tokens, and sort its text into boilerplate and slots."""
+    """Nest the classes of a host's frequent tokens, and tell its boilerplate from its slots."""
     children = defaultdict(list)
     for each in sorted(frequent, key=lambda each: (each.position, each.token)):
         children[each.parent].append(each)
@@ -68,7 +68,8 @@ def deduce_template(frequent: list[Token]) -> Template:
         tokens += children[each.token]
     classes = _valid_classes(tokens)
 
-    elements, texts = [each for each in tokens if each.tag], [each for each in tokens if not each.tag]
+    elements = [each for each in tokens if each.tag]
+    texts = [each for each in tokens if not each.tag]
     total = sum(each.chars for each in elements)
     if sum(each.chars for each in texts) >= (1 - _MIN_OWN_SHARE) * total:
         return Template()
@@ -145,7 +146,8 @@ def _own_text_under(tokens: list[Token], boilerplate: set[int]) -> Counter:
     weights = Counter()
     for each in reversed(tokens):
         if each.tag:
-            weights[each.token] = 0 if each.token in boilerplate else weights[each.token] + each.chars
+            own = weights[each.token] + each.chars
+            weights[each.token] = 0 if each.token in boilerplate else own
             weights[each.parent] += weights[each.token]
         elif each.token in boilerplate:
             weights[each.parent] -= each.chars
@@ -183,7 +185,8 @@ def _furniture(page: Page, boilerplate: set[int] = frozenset()) -> set[Element]:
             # A wrapper named for the sidebar beside the article, or a form around the whole page.
             return element.is_furniture and 2 * chars[element] < chars[None]
         is_list = element.tag in ("ul", "ol", "div", "section")
-        return element.is_furniture or is_list and links[element] > _MENU_LINK_SHARE * chars[element]
+        is_menu = is_list and links[element] > _MENU_LINK_SHARE * chars[element]
+        return element.is_furniture or is_menu
 
     return _with_descendants(page, set(filter(is_furniture, page.elements)))
 

@@ -73,10 +73,11 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each class, with all its columns: the one that ``find_near_duplicates`` keeps."""
     grouped = find_near_duplicates(docs, settings, key, text).where(F.col("class_size") > 1)
-    digests = broadcast_if_small(materialize(grouped.select("digest").distinct()), _DIGEST_ROW_BYTES)
+    digests = materialize(grouped.select("digest").distinct())
+    digests = broadcast_if_small(digests, _DIGEST_ROW_BYTES)
     kept = broadcast_if_small(grouped.where("kept").select("digest", "doc_id"), _DIGEST_ROW_BYTES)
     rows = docs.select(F.struct("*"), col(key), _digest(text)).toDF("row", "doc_id", "digest")
-    survivors = join_groups(rows, kept, ["digest", "doc_id"], "left_semi").dropDuplicates(["digest"])
+    survivors = join_groups(rows, kept, kept.columns, "left_semi").dropDuplicates(["digest"])
     return rows.join(digests, "digest", "left_anti").unionByName(survivors).select("row.*")
 
 
@@ -92,7 +93,10 @@ def _classify(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
     )
     precedence = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest")
     copies = group_lookup(
-        rows, ["digest", "n_bytes"], F.min("doc_id").alias("doc_id"), F.sum("n_rows").alias("n_rows")
+        rows,
+        ["digest", "n_bytes"],
+        F.min("doc_id").alias("doc_id"),
+        F.sum("n_rows").alias("n_rows"),
     ).withColumn("first", precedence)
     repeated = broadcast_if_small(copies.where("n_rows > 1").select("digest"), _DIGEST_ROW_BYTES)
     texts = texts.select("digest", "text")

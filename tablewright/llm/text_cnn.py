@@ -159,7 +159,8 @@ def _new_network(
     filters = draws.normal(0, 0.1, (widths.max(), len(widths), _N_FEATURES + settings.n_learned))
     filters[:, :, :_N_FEATURES] = np.abs(filters[:, :, :_N_FEATURES]) / widths[:, None]
     filters[np.arange(widths.max())[:, None] >= widths] = 0
-    embeddings = np.pad(draws.normal(0, 0.001, (len(buckets), settings.n_learned)), ((0, 1), (0, 0)))
+    embeddings = draws.normal(0, 0.001, (len(buckets), settings.n_learned))
+    embeddings = np.pad(embeddings, ((0, 1), (0, 0)))
     head = np.zeros(len(widths)), np.full(len(widths), 0.1), np.log([rate / (1 - rate)])
     return Network(buckets, log_odds, *(x.astype(np.float32) for x in (embeddings, filters, *head)))
 

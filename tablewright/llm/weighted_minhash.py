@@ -11,7 +11,9 @@ _FEATURES_AT_ONCE = 512
 _N_UNIFORMS = 5
 
 
-def weighted_samples(keys: np.ndarray, weights: np.ndarray, n_samples: int, seed: int) -> np.ndarray:
+def weighted_samples(
+    keys: np.ndarray, weights: np.ndarray, n_samples: int, seed: int
+) -> np.ndarray:
     """Each sample of one vector, as a hash of the chosen feature and of its weight level."""
     keys, weights = keys[weights > 0].astype(np.uint64), weights[weights > 0]
     salts = scramble(np.arange(_N_UNIFORMS + n_samples) + (seed << 32))

@@ -38,7 +38,7 @@ def test_splitting_and_merging_match_the_library(library, vocabulary, texts):
     words, first_words = WordSplitter(vocabulary.added)(pa.array(texts))
     ids, counts = merge_words(vocabulary, words)
     merged = zip(words.to_pylist(), as_lists(ids, offsets_of(counts)).to_pylist())
-    by_word = [[vocabulary.added[word]] if word in vocabulary.added else own for word, own in merged]
+    by_word = [[vocabulary.added[w]] if w in vocabulary.added else own for w, own in merged]
     for text, start, stop in zip(texts, first_words, first_words[1:]):
         assert sum(by_word[start:stop], []) == ids_of(library, text)
 
@@ -71,7 +71,8 @@ def test_ids_do_not_depend_on_the_lexicon_and_decode_back(spark, library, n_word
     texts = [*ODD_TEXTS, *ODD_TEXTS, prose(1, 3_000)]
     docs = documents(spark, *texts)
     codec = fit_codec(docs, BYTE_TOKENIZER, n_words=n_words)
-    coded = by_id(docs.withColumn("ids", codec.encode("text")).withColumn("back", codec.decode("ids")))
+    encoded = docs.withColumn("ids", codec.encode("text"))
+    coded = by_id(encoded.withColumn("back", codec.decode("ids")))
     for number, text in enumerate(texts):
         assert coded[number]["ids"] == ids_of(library, text)
         assert coded[number]["back"] == (text or "")
@@ -80,7 +81,7 @@ def test_ids_do_not_depend_on_the_lexicon_and_decode_back(spark, library, n_word
 def test_a_text_longer_than_a_chunk_is_encoded_whole(spark, library):
     line = f" {prose(2, 100)}"
     docs = documents(spark, "first", line * 4_000, "last")
-    coded = by_id(docs.select("doc_id", fit_codec(docs, BYTE_TOKENIZER).encode("text").alias("ids")))
+    coded = by_id(docs.withColumn("ids", fit_codec(docs, BYTE_TOKENIZER).encode("text")))
     assert coded[1]["ids"] == ids_of(library, line) * 4_000
     assert coded[2]["ids"] == ids_of(library, "last")
 

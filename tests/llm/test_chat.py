@@ -35,7 +35,8 @@ def test_template_merges_adjacent_turns_and_masks_the_assistant(spark):
 @pytest.mark.parametrize("turns_per_segment", [4, 512])
 def test_hostile_turns_read_back_exactly(spark, turns_per_segment):
     draws = random.Random(1)
-    parts = [*"<|>\\\n$é🙂 ", "<|turn|>", "<|text|>", "<|part|>", "<|end|>\n", "[INST]", "</s>", "end"]
+    controls = ["<|turn|>", "<|text|>", "<|part|>", "<|end|>\n", "[INST]", "</s>"]
+    parts = [*"<|>\\\n$é🙂 ", *controls, "end"]
 
     def turn() -> tuple:
         role = draws.choice(["user", "assistant", "assistant", None, "<|text|>\n<"])

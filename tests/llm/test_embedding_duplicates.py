@@ -68,7 +68,8 @@ def test_the_audit_widens_a_beam_that_is_too_narrow(spark):
 def test_odd_rows(spark):
     lonely = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     rows = [(10 + i, vector, 1) for i, vector in enumerate(lonely * 2)]
-    rows += [(30, [1.0, 2.0], None), (31, [1.0, 2.0], None), (32, [1.0, 2.0, 0.0], 1), (33, [3.0], 2)]
+    rows += [(30, [1.0, 2.0], None), (31, [1.0, 2.0], None)]
+    rows += [(32, [1.0, 2.0, 0.0], 1), (33, [3.0], 2)]
     alike = [(2, [1.0, 2.0], 1)] * 2 + [(3, [1e300, 2e300], 1), (None, [1e-300, 2e-300], 1)]
     embeddings = table(spark, f"{EMBEDDINGS}, node string", *[(*r, "x") for r in rows + alike])
     expected = [(key, 0, key, True) for key, *_ in rows] + [(k, 3, 2, k == 2) for k, *_ in alike]

@@ -18,7 +18,8 @@ PAGES = "page_id long, url string, html string"
 
 
 def extracted(spark, *pages: tuple[str, str]) -> list[str]:
-    rows = table(spark, PAGES, *[(i, f"https://{h}/{i}", html) for i, (h, html) in enumerate(pages)])
+    numbered = [(i, f"https://{host}/{i}", html) for i, (host, html) in enumerate(pages)]
+    rows = table(spark, PAGES, *numbered)
     found = by_id(extract_main_text(rows, deduce_templates(rows)), "page_id")
     return [found[i]["text"] for i in range(len(pages))]
 

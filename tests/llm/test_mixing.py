@@ -50,7 +50,8 @@ def test_every_prefix_is_fair_and_reruns_agree(spark):
 
 
 def test_odd_rows_and_a_budget_beyond_all_limits(spark):
-    taken = [(1, "a b", "x", "s", 0)] * 2 + [(1, "c", "x", "s", 0), (None, "d " * 50_000, "x", "", 0)]
+    taken = [(1, "a b", "x", "s", 0)] * 2
+    taken += [(1, "c", "x", "s", 0), (None, "d " * 50_000, "x", "", 0)]
     left = [(2, None, "x", "s", 0), (3, " ", "blank", "s", 0), (4, "e", "unweighted", "s", 0)]
     docs = table(spark, f"{DOCS}, size string, position int", *taken, *left)
     mix = mix_sources(docs, table(spark, WEIGHTS, ("x", 1.0), ("blank", 1.0)), budget_share=9)

@@ -17,10 +17,12 @@ DOCS = "doc_id long, text string, lang string, source string, n_chars long, scor
 def test_each_stage_acts_on_what_the_last_one_kept(spark):
     clean = [(key, prose(seed, 80)) for seed, key in enumerate([None, 0, *range(20)])]
     clean.append((20, prose(99, 20_000)))
-    no_language, poor = [(30, None), (31, ""), (32, "1 2 3 " * 9)], [(40, "short"), (41, "a b " * 50)]
+    no_language = [(30, None), (31, ""), (32, "1 2 3 " * 9)]
+    poor = [(40, "short"), (41, "a b " * 50)]
     copies = [clean[5], (50, clean[6][1]), (51, f"{clean[7][1]} more")]
     rows = [*clean, *no_language, *poor, *copies]
-    docs = table(spark, DOCS, *[(k, t, "xx" if k else None, "s" if k else None, 0, 1, 2) for k, t in rows])
+    labelled = [(key, text, *(("xx", "s") if key else (None, None)), 0, 1, 2) for key, text in rows]
+    docs = table(spark, DOCS, *labelled)
     results = []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         columns, docs = docs.dtypes, materialize(stage(spark, docs, ""))

@@ -83,7 +83,7 @@ def test_filter_handles_null_and_repeated_ids_clashing_columns_and_empty_tables(
 
 
 def test_hosts_of_addresses(spark):
-    urls = {"https://me@Blog.Example.org:80/a?b": "blog.example.org", "plain words": None, None: None}
+    urls = {"https://me@Blog.Example.org:80/a?b": "blog.example.org", "words": None, None: None}
     assert dict(values(spark, "string", *urls).select("x", host_of("x")).collect()) == urls
 
 

@@ -16,7 +16,8 @@ LABELLED = "text string, toxic int, lang string"
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(prose(i, 30) + " Snarfblat!" * (i % 4 == 0), int(i % 4 == 0), "xx") for i in range(400)]
+    labels = [int(i % 4 == 0) for i in range(400)]
+    rows = [(prose(i, 30) + " Snarfblat!" * label, label, "xx") for i, label in enumerate(labels)]
     odd = [(None, 0, None), ("snarfblat", None, "xx"), ("snarfblat", 7, "xx"), rows[0]]
     return fit_toxicity(table(spark, LABELLED, *rows, *odd), sample=Sample(n_texts=50))
 
@@ -84,5 +85,6 @@ def test_job_is_accurate_on_held_out_labels(spark, sample_dir):
     assert len(scored) == len(sample_table(sample_dir, "documents"))
     assert all(row["predicted"] == (row["score"] >= 0.5) for row in scored.values())
     labels = by_id(sample_table(sample_dir, "labels"))
-    pairs = [(r["toxic"], scored[k]["predicted"]) for k, r in labels.items() if scored[k]["held_out"]]
+    held_out = [key for key in labels if scored[key]["held_out"]]
+    pairs = [(labels[key]["toxic"], scored[key]["predicted"]) for key in held_out]
     assert 2 * pairs.count((1, 1)) / np.sum(pairs) >= 0.85
