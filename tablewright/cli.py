@@ -28,6 +28,12 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     if arguments.command == "show":
         return _show(arguments)
+    if arguments.command == "export":
+        output = OutputFolder(build_session(arguments.master), arguments.output)
+        if arguments.table not in output:
+            parser.error(f"{arguments.output} has no table {arguments.table!r}; 'show' lists them")
+        output.export(arguments.table, arguments.target)
+        return 0
 
     job = all_jobs().get(arguments.job)
     if job is None:
@@ -139,7 +145,12 @@ def _parser() -> argparse.ArgumentParser:
     show = commands.add_parser("show", help="print what an output folder holds, or one table")
     show.add_argument("output")
     show.add_argument("table", nargs="?")
-    for command in (run, show):
+    export = commands.add_parser("export", help="copy a table's current rows to plain Parquet")
+    export.add_argument("output")
+    export.add_argument("table")
+    export.add_argument("target", help="a folder that does not exist yet")
+    for command in (run, show, export):
         command.add_argument("--master", help="Spark master, if spark-submit does not supply one")
+    for command in (run, show):
         command.add_argument("--rows", type=int, default=20, help="rows to print")
     return parser

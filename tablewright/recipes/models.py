@@ -73,7 +73,7 @@ def cross_validate_als(
     """Give the error of a few ranks and iteration counts on each of the panel's five folds."""
     scores = _score_ranks(spark, input_dir, output_dir, ranks)
     schema = f"{_SETTING}, seed int, fold int, n_scored bigint, fold_rmse double"
-    return small_table(spark, scores, schema).drop("seed")
+    return small_table(spark, scores, f"{schema}, nonnegative boolean").drop("seed", "nonnegative")
 
 
 def best_parameters(

@@ -1,26 +1,14 @@
 """A baseline that explains a rating by the user's generosity and the movie's quality."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.reshaping import union_labelled
 from tablewright.recommender.evaluation import mean_rating
-from tablewright.session import count_partitions
-from tablewright.sources.scratch import cached, materialize
+from tablewright.sources.scratch import materialize, materialize_result
 
-# Up to this many movies, their offsets are safe to broadcast and no user has more ratings.
-SMALL_CATALOGUE = 500_000
-_RATINGS_PER_PARTITION = 2_000_000
-# Longer chains of joins take more time to plan than a write takes.
-_ITERATIONS_PER_PLAN = 2
 
-
-def fit_biases(
-    ratings: DataFrame,
-    iterations: int = 15,
-    reg_param: float = 0.1,
-    small_catalogue: int = SMALL_CATALOGUE,
-) -> DataFrame:
+def fit_biases(ratings: DataFrame, iterations: int = 15, reg_param: float = 0.1) -> DataFrame:
     """Fit one ``offset`` from the ``global_mean`` per ``side`` and ``entity_id``.
 
     From offsets of 0, each iteration sets the movies' and then the users' to the mean of what the
@@ -31,40 +19,21 @@ def fit_biases(
     global_mean = F.lit(mean_rating(ratings)).cast("double")
     new_offset = F.avg((F.col("rating") - global_mean - F.col("offset")) / (1 + reg_param))
 
-    movies = materialize(_offsets(ratings.withColumn("offset", F.lit(0.0)), "movieid", new_offset))
-    alternate = _alternate_in_place if movies.count() <= small_catalogue else _alternate_by_joins
-    movies = alternate(ratings, movies, new_offset, iterations - 1)
-    users = _offsets(ratings.join(movies, "movieid"), "userid", new_offset)
+    def offsets(key: str, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(key).agg(F.count("*").alias("n_ratings"), new_offset.alias("offset"))
+
+    def alternate() -> DataFrame:
+        # Offsets are written before they are joined, so that a dominant id can be split.
+        movies = offsets("movieid", ratings.withColumn("offset", F.lit(0.0)))
+        for _ in range(iterations - 1):
+            users = offsets("userid", ratings.join(materialize(movies), "movieid"))
+            movies = offsets("movieid", ratings.join(materialize(users), "userid"))
+        return movies
+
+    movies = materialize_result(ratings.sparkSession, alternate)
+    users = offsets("userid", ratings.join(movies, "movieid"))
     sides = {
         "user": users.withColumnRenamed("userid", "entity_id"),
         "movie": movies.withColumnRenamed("movieid", "entity_id"),
     }
     return union_labelled("side", sides).withColumn("global_mean", global_mean)
-
-
-def _alternate_in_place(
-    ratings: DataFrame, movies: DataFrame, new_offset: Column, times: int
-) -> DataFrame:
-    """Keep the ratings partitioned by user, so that only the movies' offsets and sums travel."""
-    n_parts = count_partitions(ratings.sparkSession, ratings.count(), _RATINGS_PER_PARTITION)
-    with cached(ratings.repartition(n_parts, "userid").sortWithinPartitions("userid")) as by_user:
-        for remaining in reversed(range(times)):
-            users = _offsets(by_user.join(F.broadcast(movies), "movieid"), "userid", new_offset)
-            movies = _offsets(by_user.join(users.hint("merge"), "userid"), "movieid", new_offset)
-            if remaining % _ITERATIONS_PER_PLAN == 0:
-                movies = materialize(movies)
-    return movies
-
-
-def _alternate_by_joins(
-    ratings: DataFrame, movies: DataFrame, new_offset: Column, times: int
-) -> DataFrame:
-    """Join and aggregate for each side in turn, which holds for any sizes and any skew."""
-    for _ in range(times):
-        users = materialize(_offsets(ratings.join(movies, "movieid"), "userid", new_offset))
-        movies = materialize(_offsets(ratings.join(users, "userid"), "movieid", new_offset))
-    return movies
-
-
-def _offsets(rows: DataFrame, key: str, new_offset: Column) -> DataFrame:
-    return rows.groupBy(key).agg(F.count("*").alias("n_ratings"), new_offset.alias("offset"))

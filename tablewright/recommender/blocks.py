@@ -1,51 +1,56 @@
-"""One iteration of alternating least squares over ratings that stay where they are.
+"""Alternating least squares over ratings that stay where they are.
 
-The ratings are laid out once, in blocks of users. In an iteration, each block receives the vectors
-of its movies, solves its users and sends one row of sums per movie; the rows are added up and the
-movies solved from them. A movie with a third of all ratings thus costs one row per block, like any
-other. A user with too many ratings for one block is spread out and solved from sums in the same
-way.
+The ratings are laid out once, in blocks of users and in blocks of movies, together with the routes
+that each block's vectors have to take. Half an iteration is then one shuffle of packed vectors,
+for a whole team of fits at once, and any number of iterations chain into one Spark job.
+
+An id with very many ratings is *spread*: each block of its partners sends it one row of sums, and
+those are added in levels. A movie with a third of all ratings thus costs no more than any other.
 """
 
 import math
-import pickle
-import sys
-from collections.abc import Callable
+from collections.abc import Container, Iterator
 from contextlib import ExitStack
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tablewright.functions.hashing import block_of, fingerprint
-from tablewright.operators.joins import group_lookup
-from tablewright.recommender import solver
+from tablewright.functions.vectors import constant_array
+from tablewright.recommender import block_tasks
+from tablewright.recommender.block_tasks import FIGURES, Fit, Step, Team
 from tablewright.recommender.model import Settings
-from tablewright.session import count_partitions
-from tablewright.sources.scratch import cached
-from tablewright.sources.tables import small_table
-
-# Send this module along with the tasks, so that executors need not have the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from tablewright.recommender.ratings import rating_counts
+from tablewright.session import defaults_within
+from tablewright.sources.scratch import cached, materialize
 
 MAX_RATINGS_PER_BLOCK = 1_000_000
-MAX_SUMS_PER_BLOCK = 25_000_000
+# A block receives at most one vector per rating and fit.
+MAX_VALUES_PER_BLOCK = 64_000_000
 # The most rows of one id that a task adds up; more blocks than this are added in levels.
-FAN_IN = 256
+FAN_IN = 128
+# Smaller inputs are still cut into 2 to 8 blocks, if each gets enough to do.
+_SMALL_INPUT_BLOCKS, _SMALLEST_BLOCK = 8, 20_000
+# A row of sums costs about as much as this many vectors per unit of rank.
+_VECTORS_PER_SUM = 16
+_MAIL = from_arrow_schema(block_tasks.MAIL)
+_NO_LEFTOVER_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
-_LAYOUTS = "_block int, userid array<bigint>, movieid array<bigint>, layout binary"
-_SUMS = "id bigint, _sender int, n_ratings bigint, sums array<double>"
-_VECTORS = "id bigint, n_ratings bigint, factors array<double>"
+def single_fit(settings: Settings) -> Team:
+    """A team of one, which fits all the ratings."""
+    return Team(settings.rank, settings.seed, settings.nonnegative, (Fit(settings.reg_param),))
 
 
 class RatingBlocks:
     """Ratings laid out for fits up to ``rank``, and cached during a ``with`` block.
 
-    The methods take a table of ``movieid`` and ``factors``. A movie that it lacks, or every movie
-    if it is ``None``, stands at its seeded start.
+    ``team_width`` is the most factors per id that the fits of one team have together. The ratings
+    may have a ``fold``, for fits that leave one out. The *state* of a team is a table that the
+    caller writes now and then, and can take up again with blocks of the same ``fingerprint``.
     """
 
     def __init__(
@@ -54,175 +59,137 @@ class RatingBlocks:
         rank: int,
         block_size: int = MAX_RATINGS_PER_BLOCK,
         fan_in: int = FAN_IN,
+        team_width: int | None = None,
     ):
-        ratings = ratings.selectExpr("bigint(userid)", "bigint(movieid)", "double(rating)")
-        n_ratings, n_movies, self.fingerprint = ratings.agg(
-            F.count("*"), F.approx_count_distinct("movieid"), fingerprint(ratings.columns)
-        ).first()
-        most_ids = MAX_SUMS_PER_BLOCK // math.comb(rank + 2, 2)
-        if n_movies > most_ids:
-            block_size = min(block_size, most_ids)
-
-        self._fan_in = fan_in
-        self._split_users = None
-        # A user rates a movie once, so only a catalogue larger than a block lets one outgrow it.
-        if n_movies > block_size:
-            lengths = group_lookup(ratings, ["userid"], F.count("*").alias("length"))
-            heavy = lengths.where(F.col("length") > block_size)
-            if n_split := heavy.agg(F.sum("length")).first()[0]:
-                theirs = ratings.join(heavy, "userid", "left_semi")
-                self._split_users = _Layout(theirs, n_split, "movieid", block_size, rank)
-                ratings = ratings.join(heavy, "userid", "left_anti")
-                n_ratings -= n_split
-        self._whole_users = _Layout(ratings, n_ratings, "userid", block_size, rank)
+        fold = "smallint(fold)" if "fold" in ratings.columns else "smallint(0) AS fold"
+        ratings = ratings.selectExpr("bigint(userid)", "bigint(movieid)", "double(rating)", fold)
+        n_ratings, content = ratings.agg(F.count("*"), fingerprint(ratings.columns)).first()
+        block_size = min(block_size, MAX_VALUES_PER_BLOCK // (team_width or rank))
+        self._spark, self._fan_in = ratings.sparkSession, fan_in
+        self.n_blocks = max(
+            2,
+            math.ceil(n_ratings / block_size),
+            min(_SMALL_INPUT_BLOCKS, math.ceil(n_ratings / _SMALLEST_BLOCK)),
+        )
+        most_ratings = min(block_size // 4, self.n_blocks * rank * _VECTORS_PER_SUM)
+        self.fingerprint = f"{content}-{self.n_blocks}-{most_ratings}"
+
+        # Blocks go by numbers that Spark hashes to a partition each.
+        candidates = self._spark.range(40 * self.n_blocks, numPartitions=1)
+        firsts = candidates.groupBy(F.pmod(F.hash("id"), self.n_blocks)).agg(F.min("id")).collect()
+        self._addresses = sorted(address for _, address in firsts)
+        spread = materialize(rating_counts(ratings).where(F.col("n_ratings") > most_ratings))
+        for side in ("user", "movie"):
+            ids = spread.where(F.col("side") == side).select("entity_id", F.lit(True))
+            ratings = ratings.join(ids.toDF(f"{side}id", f"{side}_is_spread"), f"{side}id", "left")
+        ratings = ratings.fillna(False)
+        self._layouts = {
+            "user": self._lay_out(ratings, "user", "movie"),
+            "movie": self._lay_out(ratings, "movie", "user"),
+        }
 
     def __enter__(self) -> "RatingBlocks":
-        with ExitStack() as caches:
-            for layout in filter(None, [self._whole_users, self._split_users]):
-                caches.enter_context(cached(layout.table))
-            self._caches = caches.pop_all()
+        with ExitStack() as held:
+            for layout in self._layouts.values():
+                held.enter_context(cached(layout))
+            held.enter_context(defaults_within(self._spark, _NO_LEFTOVER_SHUFFLES))
+            self._held = held.pop_all()
         return self
 
     def __exit__(self, *error) -> None:
-        self._caches.close()
+        self._held.close()
+
+    def start(self, team: Team, movies: DataFrame | None = None) -> DataFrame:
+        """The state at these ``factors`` per ``movieid``; other movies have their seeded start."""
+        mail = None
+        if movies is not None:
+            given = movies.select(self._home("movieid"), F.lit("start"), "movieid", "factors")
+            mail = given.toDF("address", "kind", "id", "numbers").to(_MAIL)
+        return self._run(team, Step("movie", 0), mail)
+
+    def advance(
+        self,
+        state: DataFrame,
+        team: Team,
+        iterations: range,
+        measured: Container[int] = (),
+        publish: bool = False,
+    ) -> DataFrame:
+        """The state after further iterations, each of which solves the users and then the movies.
+
+        It holds the ``figures`` of the ``measured`` iterations and, with ``publish``, the last
+        ``vectors`` of the team's first fit.
+        """
+        state = state.where(~F.col("kind").isin("figures", "user", "movie"))
+        for number in iterations:
+            publishes = publish and number == iterations[-1]
+            state = self._run(team, Step("user", number, False, publishes), state)
+            state = self._run(team, Step("movie", number, number in measured, publishes), state)
+        return state
 
     def best_users(self, movies: DataFrame | None, settings: Settings) -> DataFrame:
         """The user vectors that minimise the loss for these movie vectors."""
-        task = partial(_solved_users, settings.reg_param)
-        users = self._whole_users.run(task, "movieid", movies, settings, _VECTORS)
-        if self._split_users:
-            users = users.union(self._best_split_users(movies, settings).drop("error", "penalty"))
-        return users.withColumnRenamed("id", "userid")
+        team = single_fit(settings)
+        state = self._run(team, Step("user", 1, publishes=True), self.start(team, movies))
+        return vectors(state, "user")
 
     def next_movies(self, movies: DataFrame | None, settings: Settings) -> DataFrame:
-        """Run one iteration. Each new vector comes with its ratings' ``error`` and ``penalty``."""
-        task = partial(_sums_of_solved_users, settings.reg_param)
-        sums = self._whole_users.run(task, "movieid", movies, settings, _SUMS)
-        n_senders = self._whole_users.n_blocks
-        if self._split_users:
-            users = self._best_split_users(movies, settings)
-            task = partial(_sums, "movieid")
-            more = self._split_users.run(task, "userid", users, settings, _SUMS)
-            sums = sums.union(more.withColumn("_sender", F.col("_sender") + n_senders))
-            n_senders += self._split_users.n_blocks
-        return self._solve(sums, n_senders, settings).withColumnRenamed("id", "movieid")
-
-    def _best_split_users(self, movies: DataFrame | None, settings: Settings) -> DataFrame:
-        sums = self._split_users.run(partial(_sums, "userid"), "movieid", movies, settings, _SUMS)
-        users = self._solve(sums, self._split_users.n_blocks, settings)
-        return users.withColumnRenamed("id", "userid")
-
-    def _solve(self, sums: DataFrame, n_senders: int, settings: Settings) -> DataFrame:
-        n_groups = n_senders
-        while n_senders > self._fan_in:
-            n_senders = math.ceil(n_senders / self._fan_in)
-            sums = (
-                sums.withColumn("_sender", F.col("_sender") % n_senders)
-                .groupBy("_sender", block_of("id", self._fan_in))
-                .applyInArrow(_add_up, _SUMS)
-            )
-        task = partial(_solve_from_sums, settings.rank, settings.reg_param)
-        schema = f"{_VECTORS}, error double, penalty double"
-        return sums.groupBy(block_of("id", n_groups)).applyInArrow(task, schema)
-
-
-class _Layout:
-    """Ratings cut into blocks by ``key``, each packed into one row of a partition of its own."""
-
-    def __init__(self, ratings: DataFrame, n_ratings: int, key: str, block_size: int, rank: int):
-        self.n_blocks = count_partitions(ratings.sparkSession, n_ratings, block_size)
-        self.table = (
-            ratings.withColumn("_block", block_of(key, self.n_blocks))
-            .repartitionById(self.n_blocks, "_block")
-            .groupBy("_block")
-            .applyInArrow(partial(_pack, rank), _LAYOUTS)
-            .repartitionById(self.n_blocks, "_block")
+        """The movie vectors one iteration on."""
+        team = single_fit(settings)
+        state = self.advance(self.start(team, movies), team, range(1, 2), publish=True)
+        return vectors(state, "movie")
+
+    def _home(self, key: str) -> Column:
+        return F.get(constant_array(self._addresses, "bigint"), block_of(key, len(self._addresses)))
+
+    def _lay_out(self, ratings: DataFrame, side: str, other: str) -> DataFrame:
+        rows = ratings.select(
+            self._home(f"{side}id").alias("address"),
+            F.col(f"{side}id").alias("owner"),
+            F.col(f"{side}_is_spread").alias("owner_is_spread"),
+            self._home(f"{other}id").alias("partner_home"),
+            F.col(f"{other}_is_spread").alias("partner_is_spread"),
+            F.col(f"{other}id").alias("partner"),
+            "rating",
+            "fold",
         )
-
-    def run(
-        self, task: Callable, key: str, vectors: DataFrame | None, settings: Settings, schema: str
-    ) -> DataFrame:
-        """Bring every block the vectors of the ``key`` ids that it holds, and run a task on it."""
-        if vectors is None:
-            vectors = small_table(self.table.sparkSession, [], f"{key} long, factors array<double>")
-        needed = self.table.select(F.col("_block").alias("_receiver"), F.explode(key).alias(key))
-        delivered = needed.join(vectors.select(key, "factors"), key, "left")
+        lies_elsewhere = F.col("owner_is_spread") & ~F.col("partner_is_spread")
+        routes = rows.where(lies_elsewhere).drop("partner", "rating", "fold").distinct()
         return (
-            self.table.select("_block", "layout")
-            .groupBy("_block")
-            .cogroup(delivered.groupBy("_receiver"))
-            .applyInArrow(partial(_unpack_and_run, task, key, settings.rank, settings.seed), schema)
+            rows.where(~lies_elsewhere)
+            .unionByName(routes, allowMissingColumns=True)
+            .repartition(self.n_blocks, "address")
+            .groupBy("address")
+            .applyInArrow(block_tasks.pack_block, _MAIL)
+            .repartition(self.n_blocks, "address")
         )
 
+    def _run(self, team: Team, step: Step, mail: DataFrame | None) -> DataFrame:
+        def run_step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return block_tasks.run_step(team, step, batches)
 
-def _pack(rank, rows):
-    user_ids, users = np.unique(rows["userid"].to_numpy(), return_inverse=True)
-    movie_ids, movies = np.unique(rows["movieid"].to_numpy(), return_inverse=True)
-    # Rows arrive in any order; a fixed one makes every sum, and so the whole run, repeatable.
-    order = np.argsort(users * len(movie_ids) + movies)
-    users, movies, ratings = users[order], movies[order], rows["rating"].to_numpy()[order]
-    layout = {
-        "number": rows["_block"][0],
-        "userid": (user_ids, solver.batch_histories(users, movies, ratings, rank)),
-        "movieid": (movie_ids, solver.batch_histories(movies, users, ratings, rank)),
-    }
-    packed = {"userid": [user_ids], "movieid": [movie_ids], "layout": [pickle.dumps(layout)]}
-    return pa.table({"_block": rows["_block"][:1], **packed})
-
-
-def _unpack_and_run(task, key, rank, seed, block, delivered):
-    layout = pickle.loads(block["layout"][0].as_buffer())
-    ids, known = layout[key][0], delivered.drop_null()
-    vectors = solver.start_vectors(ids, rank, seed)
-    vectors[np.searchsorted(ids, known[key].to_numpy())] = solver.to_matrix(known["factors"], rank)
-    return task(layout, vectors)
-
-
-def _solved_users(reg, layout, movie_vectors):
-    ids, batches = layout["userid"]
-    factors = solver.to_lists(solver.solve_owners(batches, movie_vectors, reg))
-    return pa.table({"id": ids, "n_ratings": solver.history_lengths(batches), "factors": factors})
-
-
-def _sums_of_solved_users(reg, layout, movie_vectors):
-    return _sums("movieid", layout, solver.solve_owners(layout["userid"][1], movie_vectors, reg))
-
-
-def _sums(key, layout, partner_vectors):
-    ids, batches = layout[key]
-    return pa.table(
-        {
-            "id": ids,
-            "_sender": pa.repeat(layout["number"], len(ids)),
-            "n_ratings": solver.history_lengths(batches),
-            "sums": solver.to_lists(solver.product_sums(batches, partner_vectors)),
-        }
-    )
-
-
-def _add_up(rows):
-    rows = rows.sort_by([("id", "ascending"), ("_sender", "ascending")])
-    ids, firsts = np.unique(rows["id"].to_numpy(), return_index=True)
-    return pa.table(
-        {
-            "id": ids,
-            "_sender": rows["_sender"].take(firsts),
-            "n_ratings": np.add.reduceat(rows["n_ratings"].to_numpy(), firsts),
-            "sums": solver.to_lists(np.add.reduceat(solver.to_matrix(rows["sums"], -1), firsts)),
-        }
-    )
-
-
-def _solve_from_sums(rank, reg, rows):
-    totals = _add_up(rows)
-    sums, counts = solver.to_matrix(totals["sums"], -1), totals["n_ratings"].to_numpy()
-    vectors, error, penalty = solver.solve_from_sums(sums, counts, rank, reg)
-    return pa.table(
-        {
-            "id": totals["id"],
-            "n_ratings": counts,
-            "factors": solver.to_lists(vectors),
-            "error": error,
-            "penalty": penalty,
-        }
-    )
+        rows, n_senders = self._layouts[step.side], self.n_blocks
+        while step.iteration and n_senders > self._fan_in:
+            n_senders = math.ceil(n_senders / self._fan_in)
+            mail = mail.withColumn("sender", F.col("sender") % n_senders)
+            mail = mail.groupBy("address", "sender").applyInArrow(block_tasks.relay, _MAIL)
+        if mail is not None:
+            # The sides are partitioned alike, so Spark pairs their partitions without a shuffle.
+            rows = rows.union(mail.repartition(self.n_blocks, "address"))
+        return rows.groupBy("address").applyInArrow(run_step, _MAIL)
+
+
+def vectors(state: DataFrame, side: str) -> DataFrame:
+    """The published ``factors`` and ``n_ratings`` of the ``user`` or the ``movie`` side."""
+    rows = state.where(F.col("kind") == side).select("id", "n_ratings", "numbers")
+    return rows.toDF(f"{side}id", "n_ratings", "factors")
+
+
+def figures(state: DataFrame) -> dict[int, list[dict[str, float]]]:
+    """For each measured iteration and each fit, its counts, squared errors and penalty."""
+    # One row per block and iteration; a fixed order makes their sum repeatable to the last digit.
+    rows = sorted(state.where("kind = 'figures'").select("id", "address", "numbers").collect())
+    totals = {}
+    for iteration, _, numbers in rows:
+        totals[iteration] = totals.get(iteration, 0) + np.reshape(numbers, (-1, len(FIGURES)))
+    return {n: [dict(zip(FIGURES, fit)) for fit in fits.tolist()] for n, fits in totals.items()}

@@ -1,11 +1,12 @@
 """A fitted factor model: its settings, its vectors, and how it is saved and applied."""
 
 from dataclasses import asdict, dataclass
-from typing import Literal
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.names import col
 from tablewright.functions.vectors import dot
 from tablewright.operators.reshaping import union_labelled
 from tablewright.sources.outputs import Draft, Edition
@@ -13,20 +14,37 @@ from tablewright.sources.outputs import Draft, Edition
 
 @dataclass(frozen=True, order=True)
 class Settings:
-    """How to fit non-negative factors to explicit ratings by alternating least squares.
+    """How to fit factors to explicit ratings by alternating least squares.
 
     The loss sums, over all ratings, the squared error of the dot product plus ``reg_param`` times
-    the squared lengths of both vectors.
+    the squared lengths of both vectors. With ``nonnegative``, no factor goes below 0.
+
+    ``trainer`` chooses how ``fit_als`` works. ``"mllib"`` takes ids of any type, but holds all
+    ratings of an id in one task and numbers at most 2^31 ids. Ask for ``"blocks"``, which needs
+    integer ids, once a single id has tens of millions of ratings. The two minimise the same loss
+    from different starts, so their vectors differ. Tuning and resumable training always use blocks.
     """
 
     rank: int = 10
     max_iter: int = 15
     reg_param: float = 0.1
     seed: int = 42
+    nonnegative: bool = True
+    trainer: Literal["mllib", "blocks"] = "mllib"
 
     def __post_init__(self):
         if self.rank < 1 or self.max_iter < 1 or not self.reg_param > 0:
             raise ValueError(f"Rank, iterations and regularisation must be positive: {self}")
+        if self.trainer not in ("mllib", "blocks"):
+            raise ValueError(f"trainer must be 'mllib' or 'blocks', not {self.trainer!r}")
+
+
+class RatingColumns(NamedTuple):
+    """What a table of ratings calls its user, its item and its rating."""
+
+    user: str = "userid"
+    item: str = "movieid"
+    rating: str = "rating"
 
 
 @dataclass(frozen=True)
@@ -34,13 +52,14 @@ class FactorModel:
     """Tables of ``n_ratings`` and ``factors``, keyed by the original ``userid`` and ``movieid``.
 
     ``id_dictionary`` lists the 32-bit numbers that stood for the ids during training, if the
-    trainer needed any.
+    trainer needed any. ``columns`` names the ids in the tables that the model is applied to.
     """
 
     settings: Settings
     users: DataFrame
     movies: DataFrame
     id_dictionary: DataFrame | None = None
+    columns: RatingColumns = RatingColumns()
 
     def predict(self, pairs: DataFrame, cold_start: Literal["drop", "keep"] = "drop") -> DataFrame:
         """Add ``prediction``, the unclipped product of ``user_factors`` and ``movie_factors``.
@@ -50,13 +69,14 @@ class FactorModel:
         if cold_start not in ("drop", "keep"):
             raise ValueError(f"cold_start must be 'drop' or 'keep', not {cold_start!r}")
         how = "inner" if cold_start == "drop" else "left"
-        users = self.users.select("userid", F.col("factors").alias("user_factors"))
-        movies = self.movies.select("movieid", F.col("factors").alias("movie_factors"))
-        prediction = dot("user_factors", "movie_factors", self.settings.rank)
+        user, item, _ = self.columns
+        users = self.users.select("userid", "factors").toDF(user, "user_factors")
+        movies = self.movies.select("movieid", "factors").toDF(item, "movie_factors")
+        prediction = dot("user_factors", "movie_factors", self.settings.rank).alias("prediction")
         return (
-            pairs.join(users, "userid", how)
-            .join(movies, "movieid", how)
-            .select(*pairs.columns, prediction.alias("prediction"), "user_factors", "movie_factors")
+            pairs.join(users, user, how)
+            .join(movies, item, how)
+            .select(*map(col, pairs.columns), prediction, "user_factors", "movie_factors")
         )
 
     def all_factors(self) -> DataFrame:
@@ -75,7 +95,7 @@ class FactorModel:
             draft.drop("id_dictionary")
         else:
             draft.write("id_dictionary", self.id_dictionary)
-        draft.note(model_settings=asdict(self.settings))
+        draft.note(model_settings=asdict(self.settings), model_columns=self.columns)
         return self.load(draft)
 
     @classmethod
@@ -86,6 +106,7 @@ class FactorModel:
             edition.read("user_factors"),
             edition.read("movie_factors"),
             edition.get("id_dictionary"),
+            RatingColumns(*edition.notes.get("model_columns", ())),
         )
 
 

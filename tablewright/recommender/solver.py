@@ -1,8 +1,8 @@
-"""The arithmetic that a task does for one block of ratings: many small non-negative fits at once.
+"""The arithmetic that a task does for one block of ratings: many small least-squares fits at once.
 
-With the *partners'* vectors held still, each *owner* (a user, or a movie) gets the vector x >= 0
-that minimises ``|A x - y|^2 + ridge * |x|^2``, where the rows of A are the vectors of the partners
-it shares ratings y with. The method is block principal pivoting (Kim and Park, 2011).
+With the *partners'* vectors held still, each *owner* (a user, or a movie) gets the vector x that
+minimises ``|A x - y|^2 + ridge * |x|^2``, where the rows of A are the vectors of the partners it
+shares ratings y with. For x >= 0, the method is block principal pivoting (Kim and Park, 2011).
 """
 
 import sys
@@ -71,20 +71,26 @@ def history_lengths(batches: list[Batch]) -> np.ndarray:
 
 
 def solve_owners(
-    batches: list[Batch], partner_vectors: np.ndarray, reg: float, guess: np.ndarray | None = None
+    batches: list[Batch],
+    partner_vectors: np.ndarray,
+    reg: float | np.ndarray,
+    guess: np.ndarray | None = None,
+    nonnegative: bool = True,
 ) -> np.ndarray:
     """Each owner's best vector. A ``guess`` makes the search shorter without changing its end."""
     rank = partner_vectors.shape[1]
     padded = np.pad(partner_vectors, ((0, 1), (0, 0)))
+    search = _pivot if nonnegative else _solve_unconstrained
     solved = []
     for owners, counts, partners, ratings in batches:
         design = padded.take(partners, axis=0)
+        ridge = counts * (reg[owners] if np.ndim(reg) else reg)
         free = np.ones((len(owners), rank), bool) if guess is None else guess[owners] > 0
         if partners.shape[1] < rank:
-            solved.append(_pivot(_solve_by_rating, design, ratings, reg * counts, free))
+            solved.append(search(_solve_by_rating, design, ratings, ridge, free))
         else:
             gram, moment = design.mT @ design, np.vecmat(ratings, design)
-            solved.append(_pivot(_solve_by_factor, gram, moment, reg * counts, free))
+            solved.append(search(_solve_by_factor, gram, moment, ridge, free))
     return _in_owner_order(batches, solved)
 
 
@@ -101,17 +107,33 @@ def product_sums(batches: list[Batch], partner_vectors: np.ndarray) -> np.ndarra
 
 
 def solve_from_sums(
-    sums: np.ndarray, counts: np.ndarray, rank: int, reg: float
+    sums: np.ndarray,
+    counts: np.ndarray,
+    rank: int,
+    reg: float | np.ndarray,
+    nonnegative: bool = True,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each owner's best vector, and the squared error and penalty of its ratings with it."""
+    products = _symmetric(sums, rank)
+    gram, moment = products[:, :-1, :-1], products[:, -1, :-1]
+    search = _pivot if nonnegative else _solve_unconstrained
+    vectors = search(_solve_by_factor, gram, moment, reg * counts, np.ones(moment.shape, bool))
+    penalty = reg * (np.linalg.trace(gram) + counts * np.vecdot(vectors, vectors))
+    return vectors, error_from_sums(sums, vectors), penalty
+
+
+def error_from_sums(sums: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """The squared error of each owner's vector on the ratings that went into its sums."""
+    extended = np.pad(vectors, ((0, 0), (0, 1)), constant_values=-1)
+    products = _symmetric(sums, vectors.shape[1])
+    return np.maximum(np.vecdot(extended, np.matvec(products, extended)), 0)
+
+
+def _symmetric(sums: np.ndarray, rank: int) -> np.ndarray:
     rows, columns = np.triu_indices(rank + 1)
     products = np.empty((len(sums), rank + 1, rank + 1))
     products[:, rows, columns] = products[:, columns, rows] = sums
-    gram, moment, squares = products[:, :-1, :-1], products[:, -1, :-1], products[:, -1, -1]
-    vectors = _pivot(_solve_by_factor, gram, moment, reg * counts, np.ones(moment.shape, bool))
-    squared_error = squares + np.vecdot(vectors, np.matvec(gram, vectors) - 2 * moment)
-    penalty = reg * (np.linalg.trace(gram) + counts * np.vecdot(vectors, vectors))
-    return vectors, np.maximum(squared_error, 0), penalty
+    return products
 
 
 def _in_owner_order(batches: list[Batch], results: list[np.ndarray]) -> np.ndarray:
@@ -151,6 +173,10 @@ def _pivot(
     return best
 
 
+def _solve_unconstrained(solve, matrix, target, ridge, free) -> np.ndarray:
+    return solve(matrix, target, ridge, np.ones_like(free))
+
+
 def _solve_by_factor(gram, moment, ridge, free) -> np.ndarray:
     """The normal equations, with one unknown per factor."""
     return _solve_with_ridge(gram * free[:, None, :].astype(gram.dtype), moment, ridge)

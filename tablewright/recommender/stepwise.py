@@ -5,8 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.statistics import total
-from tablewright.recommender.blocks import RatingBlocks
+from tablewright.recommender.blocks import RatingBlocks, figures, single_fit, vectors
 from tablewright.recommender.model import FactorModel, Settings, factor_table
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.tables import small_table
@@ -16,13 +15,16 @@ log = logging.getLogger(__name__)
 _LOSS_PARTS = ("n_ratings", "error", "penalty")
 
 
-def train_resumably(blocks: RatingBlocks, settings: Settings, output: OutputFolder) -> FactorModel:
-    """Train up to ``settings.max_iter``, saving every iteration, and save the model at the end.
+def train_resumably(
+    blocks: RatingBlocks, settings: Settings, output: OutputFolder, save_every: int = 5
+) -> FactorModel:
+    """Train up to ``settings.max_iter``, saving progress every few iterations, and save the model.
 
-    Progress found in ``output`` is continued if it was made on the same ratings with the same
-    rank, regularisation and seed, and has not gone further than asked.
+    Progress found in ``output`` is continued if it was made on the same ratings with otherwise
+    equal settings, and has not gone further than asked.
     """
-    run = [blocks.fingerprint, settings.rank, settings.reg_param, settings.seed]
+    team = single_fit(settings)
+    run = f"{blocks.fingerprint} {team}"
     losses = output.notes["losses"] if output.notes.get("run") == run else []
     if len(losses) > settings.max_iter:
         losses = []
@@ -30,29 +32,28 @@ def train_resumably(blocks: RatingBlocks, settings: Settings, output: OutputFold
         return FactorModel.load(output)
 
     log.info("Training %s from iteration %d", settings, len(losses))
-    while len(losses) < settings.max_iter:
+    while leg := range(1, settings.max_iter + 1)[len(losses) :][:save_every]:
         with output.edition() as draft:
-            draft.drop("earlier_movies")
-            if losses:
-                draft.rename("latest_movies", "earlier_movies")
-            solved = blocks.next_movies(draft.get("earlier_movies"), settings)
-            sums = draft.write("latest_movies", solved).agg(*map(total, _LOSS_PARTS)).first()
-            losses = [*losses, dict(zip(_LOSS_PARTS, sums))]
+            state = draft.read("training_state") if losses else blocks.start(team)
+            state = blocks.advance(state, team, leg, measured=leg, publish=True)
+            measured = figures(draft.write("training_state", state))
+            for (parts,) in (measured.get(number, [{}]) for number in leg):
+                losses = [*losses, {name: parts.get(name, 0) for name in _LOSS_PARTS}]
             draft.note(run=run, losses=losses, iteration=len(losses), has_model=False)
     with output.edition() as draft:
-        users = factor_table(blocks.best_users(draft.get("earlier_movies"), settings), "userid")
-        movies = factor_table(draft.read("latest_movies"), "movieid")
+        state = draft.read("training_state")
+        sides = [factor_table(vectors(state, side), f"{side}id") for side in ("user", "movie")]
         draft.note(has_model=True)
-        return FactorModel(settings, users, movies).save(draft)
+        return FactorModel(settings, *sides).save(draft)
 
 
 def loss_history(output: OutputFolder) -> DataFrame:
     """The loss and the training error after each saved iteration."""
     rows = [(number, *parts.values()) for number, parts in enumerate(output.notes["losses"], 1)]
-    schema = "iteration_no int, n_ratings bigint, error double, penalty double"
+    schema = "iteration_no int, n_ratings double, error double, penalty double"
     return small_table(output.spark, rows, schema).select(
         "iteration_no",
-        "n_ratings",
+        F.col("n_ratings").cast("long"),
         (F.col("error") + F.col("penalty")).alias("loss"),
         F.sqrt(F.try_divide("error", "n_ratings")).alias("train_rmse"),
     )

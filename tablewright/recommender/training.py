@@ -1,40 +1,53 @@
 """Fitting the factor model in one go."""
 
 import math
+from dataclasses import replace
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.encoding import MAX_INDEX
-from tablewright.operators.ordering import number_rows
+from tablewright.functions.names import col
+from tablewright.operators.encoding import number_entries
 from tablewright.recommender.blocks import RatingBlocks
-from tablewright.recommender.model import FactorModel, Settings
+from tablewright.recommender.model import FactorModel, RatingColumns, Settings
 from tablewright.recommender.ratings import rating_counts
 from tablewright.recommender.stepwise import train_resumably
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.scratch import scratch_folder
+from tablewright.sources.tables import small_table
 
 # MLlib holds a block's ratings in one task's memory, and cannot split those of a single id.
 RATINGS_PER_BLOCK = 2_000_000
 # Smaller inputs are still cut into up to this many blocks, if each gets enough to do.
 _SMALL_INPUT_BLOCKS, _SMALLEST_BLOCK = 8, 12_000
+_ENTITY = ["side", "entity_id"]
 
 
-def fit_als(ratings: DataFrame, settings: Settings = Settings()) -> FactorModel:
-    """Fit non-negative factors to one rating per pair; ids may use all 64 bits.
+def fit_als(
+    ratings: DataFrame, settings: Settings = Settings(), columns: RatingColumns = RatingColumns()
+) -> FactorModel:
+    """Fit factors to one rating per pair, with the trainer that ``settings`` names.
 
-    MLlib does the work unless the ratings of one id alone would overfill a task, or there are more
-    ids than it can number. The stepwise trainer, which spreads such an id over many tasks, then
-    fits the same model. ``ratings`` is read several times, so pass a written table.
+    ``ratings`` is read several times, so pass a written table.
     """
-    ratings = ratings.select("userid", "movieid", "rating")
-    ids, n_ids = number_rows(rating_counts(ratings), ["side", "entity_id"], "entity_index")
-    n_ratings, heaviest = ids.agg(F.sum("n_ratings") / 2, F.max("n_ratings")).first()
-    if not 0 < n_ids <= MAX_INDEX or heaviest > RATINGS_PER_BLOCK:
-        progress = OutputFolder(ratings.sparkSession, scratch_folder(ratings.sparkSession))
-        with RatingBlocks(ratings, settings.rank) as blocks:
-            return train_resumably(blocks, settings, progress)
+    ratings = ratings.select(*map(col, columns)).toDF(*RatingColumns())
+    train = _fit_with_mllib if settings.trainer == "mllib" else _fit_in_blocks
+    return replace(train(ratings, settings), columns=columns)
+
+
+def _fit_in_blocks(ratings: DataFrame, settings: Settings) -> FactorModel:
+    progress = OutputFolder(ratings.sparkSession, scratch_folder(ratings.sparkSession))
+    with RatingBlocks(ratings, settings.rank) as blocks:
+        return train_resumably(blocks, settings, progress)
+
+
+def _fit_with_mllib(ratings: DataFrame, settings: Settings) -> FactorModel:
+    id_types = dict(ratings.drop("rating").dtypes)
+    if id_types["userid"] != id_types["movieid"]:
+        ratings = ratings.withColumns({key: F.col(key).cast("string") for key in id_types})
+    entries = number_entries(rating_counts(ratings), "entity_id", "entity_index", _ENTITY)
+    ids = entries.table
 
     def numbered(side: str) -> DataFrame:
         return ids.where(F.col("side") == side).select(
@@ -45,9 +58,18 @@ def fit_als(ratings: DataFrame, settings: Settings = Settings()) -> FactorModel:
         return (
             vectors.toDF(side, "factors")
             .join(numbered(side), side)
-            .select(f"{side}id", "n_ratings", "factors")
+            .select(F.col(f"{side}id").cast(id_types[f"{side}id"]), "n_ratings", "factors")
         )
 
+    def model_of(users: DataFrame, movies: DataFrame) -> FactorModel:
+        sides = under_original_ids(users, "user"), under_original_ids(movies, "movie")
+        return FactorModel(settings, *sides, ids.drop("n_ratings"))
+
+    if not entries.size:
+        nobody = small_table(ratings.sparkSession, [], "id int, features array<float>")
+        return model_of(nobody, nobody)
+
+    n_ratings = ids.agg(F.sum("n_ratings") / 2).first()[0]
     # MLlib's seeded start depends on the block count, so that follows the data, not the cluster.
     n_blocks = max(
         math.ceil(n_ratings / RATINGS_PER_BLOCK),
@@ -61,13 +83,8 @@ def fit_als(ratings: DataFrame, settings: Settings = Settings()) -> FactorModel:
         maxIter=settings.max_iter,
         regParam=settings.reg_param,
         seed=settings.seed,
-        nonnegative=True,
+        nonnegative=settings.nonnegative,
         numUserBlocks=n_blocks,
         numItemBlocks=n_blocks,
     ).fit(ratings.join(numbered("user"), "userid").join(numbered("movie"), "movieid"))
-    return FactorModel(
-        settings,
-        under_original_ids(fitted.userFactors, "user"),
-        under_original_ids(fitted.itemFactors, "movie"),
-        ids.drop("n_ratings"),
-    )
+    return model_of(fitted.userFactors, fitted.itemFactors)

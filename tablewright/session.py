@@ -1,8 +1,8 @@
 """Starting a Spark session, and fitting work to it."""
 
-import math
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,7 +17,6 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
-_ROWS_WORTH_A_TASK = 20_000
 
 
 def build_session(
@@ -35,11 +34,14 @@ def is_local(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
-def count_partitions(spark: SparkSession, n_rows: int, most_rows: int) -> int:
-    """How many partitions to pin rows in for a loop, where adaptive execution cannot choose.
-
-    There are enough to hold about ``most_rows`` each at most, in whole waves over as many cores as
-    are worth waking.
-    """
-    wave = max(1, min(spark.sparkContext.defaultParallelism, n_rows // _ROWS_WORTH_A_TASK))
-    return wave * max(1, math.ceil(n_rows / most_rows / wave))
+@contextmanager
+def defaults_within(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, within the block, those settings that the session has not chosen itself."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -6,7 +6,8 @@ a new folder, and an *edition*, a small JSON file that names the current folders
     <output>/_editions/7.json
     <output>/<table>/edition-7-<token>/part-....parquet
 
-Readers follow the newest edition. An output folder takes one writing job at a time.
+Readers follow the newest edition, or get a plain Parquet copy from ``export``. An output folder
+takes one writing job at a time, which removes its own folders once they are two editions old.
 """
 
 import json
@@ -49,6 +50,14 @@ class Edition:
         """The table's rows, or ``None`` if this edition has no such table."""
         return self.read(name) if name in self else None
 
+    def folders(self) -> set[str]:
+        """The folders, below the root, that hold this edition's tables."""
+        return {part["folder"] for table in self.tables.values() for part in table["parts"]}
+
+    def export(self, name: str, path: str) -> None:
+        """Write the table's current rows to a new folder of plain Parquet, for any reader."""
+        self.read(name).write.mode("errorifexists").parquet(path)
+
     def _combine(self, table: dict, parts: Sequence[dict]) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
         paths = [f"{self.root.path}/{part['folder']}" for part in parts]
@@ -69,7 +78,7 @@ class Draft(Edition):
     def __init__(self, current: Edition):
         tables, notes = deepcopy(current.tables), deepcopy(current.notes)
         super().__init__(current.spark, current.root, current.number + 1, tables, notes)
-        self._folders: list[OwnFolder] = []
+        self.own_folders: list[OwnFolder] = []
 
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table, and return the written copy."""
@@ -106,10 +115,6 @@ class Draft(Edition):
             newest = [self._write_part(name, self._combine(table, newest))]
         self.tables[name] = {**table, "parts": parts + newest}
 
-    def rename(self, name: str, new_name: str) -> None:
-        """List a table under another name from this edition on; its files stay where they are."""
-        self.tables[new_name] = self.tables.pop(name)
-
     def drop(self, *names: str) -> None:
         """Leave tables out from this edition on; their files stay for readers of older ones."""
         for name in names:
@@ -127,12 +132,12 @@ class Draft(Edition):
 
     def discard(self) -> None:
         """Remove the folders that this draft made."""
-        for folder in self._folders:
+        for folder in self.own_folders:
             folder.remove()
 
     def _write_part(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> dict:
         folder = (self.root / name).new_folder(f"edition-{self.number}")
-        self._folders.append(folder)
+        self.own_folders.append(folder)
         write_parquet(df, folder.path, partition_by)
         return {"folder": f"{name}/{folder.name}", "bytes": folder.size()}
 
@@ -143,6 +148,7 @@ class OutputFolder(Edition):
     def __init__(self, spark: SparkSession, path: str | None = None):
         root = Location(spark, path) if path else shared_folder(spark).new_folder("output")
         super().__init__(spark, root, 0, {}, {})
+        self._own_folders: list[OwnFolder] = []
         self.number = self._newest_number()
         if self.number:
             published = json.loads(self._edition_file(self.number).read_text())
@@ -159,17 +165,22 @@ class OutputFolder(Edition):
             draft.discard()
             raise
         self._edition_file(draft.number).create(text)
+        in_use = {f"{self.root.path}/{name}" for each in (self, draft) for name in each.folders()}
+        made = [*self._own_folders, *draft.own_folders]
+        self._own_folders = [folder for folder in made if folder.path in in_use]
         published = json.loads(text)
         self.number, self.tables, self.notes = draft.number, published["tables"], published["notes"]
+        for folder in made:
+            if folder.path not in in_use:
+                folder.remove()
 
     def unused_folders(self) -> list[str]:
         """The table folders that the newest edition does not name.
 
-        The library leaves them in place, since older editions may still have readers. A retention
-        job can delete them while nothing writes to this output.
+        They belong to the edition before it, which may still have readers, or to earlier runs. A
+        retention job can delete them while nothing writes to this output.
         """
-        used = {part["folder"] for table in self.tables.values() for part in table["parts"]}
-        names = self.root.names()
+        used, names = self.folders(), self.root.names()
         found = (f"{name}/{part}" for name in names for part in (self.root / name).names())
         ours = (folder for folder in found if "/edition-" in folder)
         return [f"{self.root.path}/{folder}" for folder in ours if folder not in used]

@@ -1,13 +1,12 @@
 """Running a stream into an output folder, with one edition per batch."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.session import is_local
+from tablewright.session import defaults_within, is_local
 from tablewright.sources.outputs import Draft, OutputFolder
 from tablewright.sources.scratch import scratch_scope
 
@@ -76,7 +75,7 @@ def run_stream(
         .trigger(**trigger)
         .foreachBatch(publish)
     )
-    with _stream_defaults(output.spark):
+    with defaults_within(output.spark, _stream_defaults(output.spark)):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -108,18 +107,9 @@ def keep_table(
     return output.read(name)
 
 
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Give a stream that starts in the block those settings that the session has not chosen."""
+def _stream_defaults(spark: SparkSession) -> dict[str, str]:
     settings = dict(_STATE_ON_DISK)
     if is_local(spark):
         # Every partition is a state store, and adaptive execution cannot merge them.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    return settings

@@ -47,6 +47,8 @@ def test_result_of_a_report_can_be_published(spark, small_dir, output_dir):
     assert OutputFolder(spark, output_dir).read("preview_listings").count() == 3
     assert cli.main(["show", output_dir, "preview_listings"]) == 0
     assert cli.main(["show", output_dir, "another_table"]) == 1
+    assert cli.main(["export", output_dir, "preview_listings", f"{output_dir}-plain"]) == 0
+    assert spark.read.parquet(f"{output_dir}-plain").count() == 3
 
 
 def test_missing_input_fails_with_a_message(spark, tmp_path, caplog):

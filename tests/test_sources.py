@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.scratch import materialize, scratch_scope, shared_folder
@@ -56,7 +57,7 @@ def test_failed_edition_leaves_the_earlier_one_and_no_files(spark, output_dir):
     assert output.unused_folders() == []
 
 
-def test_new_edition_deletes_nothing(spark, tmp_path):
+def test_new_edition_keeps_the_one_before_it(spark, tmp_path):
     (tmp_path / "mine.txt").write_text("not the library's")
     output = OutputFolder(spark, str(tmp_path))
     with output.edition() as draft:
@@ -115,3 +116,18 @@ def test_newest_of_many_parts_wins_with_one_join_per_older_part(spark, output_di
     assert executed_plan(draft.read("rows")).count("LeftAnti") == 3
     counts = rows_of(draft.read("rows").groupBy("v").count())
     assert counts == [(0, 48_000), (1, 12_000), (2, 3_500), (3, 500)]
+
+
+def test_a_run_removes_only_its_own_superseded_folders(spark, output_dir, tmp_path):
+    with OutputFolder(spark, output_dir).edition() as draft:
+        of_earlier_run = draft.write("rows", table(spark, "id int, batch int", (0, -1)))
+    output = OutputFolder(spark, output_dir)
+    for batch in range(50):
+        with output.edition() as draft:
+            draft.upsert("rows", table(spark, "id int, batch int", (batch % 3, batch)), ["id"])
+        assert len(list(Path(output_dir, "rows").iterdir())) <= 4
+    assert rows_of(of_earlier_run) == [(0, -1)]
+    output.export("rows", plain := str(tmp_path / "plain"))
+    assert rows_of(spark.read.parquet(plain)) == [(0, 48), (1, 49), (2, 47)]
+    with pytest.raises(AnalysisException, match="already exists"):
+        output.export("rows", plain)

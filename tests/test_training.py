@@ -1,19 +1,27 @@
-"""The trainers and the search: agreement between their routes, and resuming after a stop."""
+"""The trainers and the search: agreement with a plain loop, and resuming after a stop."""
 
 from dataclasses import replace
+from functools import partial
 from math import nan
+from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.recommender import training, tuning
-from tablewright.recommender.biases import fit_biases
+from tablewright.functions.statistics import rmse
+from tablewright.recommender import solver, training, tuning
 from tablewright.recommender.blocks import RatingBlocks
-from tablewright.recommender.model import Settings
-from tablewright.recommender.ratings import load_current_ratings, train_and_test, with_folds
+from tablewright.recommender.model import FactorModel, RatingColumns, Settings
+from tablewright.recommender.ratings import (
+    load_current_ratings,
+    train_and_test,
+    with_folds,
+    with_split,
+)
 from tablewright.recommender.stepwise import loss_history, train_resumably
 from tablewright.sources.outputs import OutputFolder
-from tests.helpers import Stop, assert_same_rows, loss_of, rows_of, stopping, vectors_of
+from tests.helpers import Stop, assert_same_rows, loss_of, rows_of, stopping, table, vectors_of
 
 QUICK = Settings(rank=3, max_iter=3)
 
@@ -24,6 +32,23 @@ def ratings(spark, awkward_dir):
     return train
 
 
+def plain_fit(rows: list[tuple], settings: Settings) -> tuple[dict, dict]:
+    """Alternating least squares in one piece, without blocks, teams or sums."""
+    user_of, movie_of, given = map(np.array, zip(*rows))
+    user_ids, users = np.unique(user_of, return_inverse=True)
+    movie_ids, movies = np.unique(movie_of, return_inverse=True)
+
+    def solve(owners: np.ndarray, partners: np.ndarray, fixed: np.ndarray) -> np.ndarray:
+        batches = solver.batch_histories(owners, partners, given, settings.rank)
+        return solver.solve_owners(batches, fixed, settings.reg_param, None, settings.nonnegative)
+
+    movie_vectors = solver.start_vectors(movie_ids, settings.rank, settings.seed)
+    for _ in range(settings.max_iter):
+        user_vectors = solve(users, movies, movie_vectors)
+        movie_vectors = solve(movies, users, user_vectors)
+    return dict(zip(user_ids, user_vectors)), dict(zip(movie_ids, movie_vectors))
+
+
 def test_blocks_split_users_and_levels_of_sums_do_not_change_an_iteration(ratings):
     with RatingBlocks(ratings, QUICK.rank) as whole:
         users = rows_of(whole.best_users(None, QUICK))
@@ -39,12 +64,13 @@ def test_stopped_training_resumes_to_the_same_model(spark, ratings, output_dir):
     with RatingBlocks(ratings, QUICK.rank, block_size=200) as blocks:
         expected = train_resumably(blocks, QUICK, undisturbed)
         with stopping("after"), pytest.raises(Stop):
-            train_resumably(blocks, QUICK, OutputFolder(spark, output_dir))
+            train_resumably(blocks, QUICK, OutputFolder(spark, output_dir), save_every=1)
         with stopping("before"), pytest.raises(Stop):
-            train_resumably(blocks, QUICK, OutputFolder(spark, output_dir))
+            train_resumably(blocks, QUICK, OutputFolder(spark, output_dir), save_every=1)
         output = OutputFolder(spark, output_dir)
-        model = train_resumably(blocks, QUICK, output)
-    assert output.number == undisturbed.number
+        assert output.notes["iteration"] == 1
+        model = train_resumably(blocks, QUICK, output, save_every=1)
+    assert output.number == QUICK.max_iter + 1
     assert rows_of(model.all_factors()) == rows_of(expected.all_factors())
     assert rows_of(loss_history(output)) == rows_of(loss_history(undisturbed))
     measured = loss_of(rows_of(ratings.drop("fold")), *vectors_of(model))
@@ -59,38 +85,73 @@ def test_progress_on_other_ratings_is_not_continued(spark, ratings):
     assert model.users.count() == 1
 
 
-def test_dominant_movie_is_trained_without_mllib(ratings, monkeypatch):
-    monkeypatch.setattr(training, "RATINGS_PER_BLOCK", 5)
-    monkeypatch.delattr(training, "ALS")
-    model = training.fit_als(ratings, replace(QUICK, max_iter=1))
-    assert model.predict(ratings).count() == ratings.count()
-
-
-def test_offsets_are_the_same_without_broadcasting(ratings):
-    assert_same_rows(fit_biases(ratings, 3, small_catalogue=0), fit_biases(ratings, 3))
+def test_both_trainers_learn_tastes_beside_a_dominant_movie(spark):
+    draws = np.random.default_rng(1)
+    tastes, traits = draws.uniform(0.3, 1.5, (1_500, 2)), draws.uniform(0.3, 1.5, (12, 2))
+    pairs = [(u, m) for u in range(1_500) for m in range(12) if m == 0 or draws.random() < 0.18]
+    rows = [(u, m, float(tastes[u] @ traits[m])) for u, m in pairs]
+    log = table(spark, "userid long, movieid long, rating double", *rows)
+    train, test = train_and_test(with_split(log))
+    models = [training.fit_als(train, Settings(2, 10, trainer=t)) for t in ("mllib", "blocks")]
+    by_mllib, by_blocks = (model.predict(test).agg(rmse()).first()[0] for model in models)
+    assert by_blocks == pytest.approx(by_mllib, rel=0.1)
+    assert by_blocks < 0.5 * np.std([row[2] for row in rows])
+
+
+def test_a_high_rank_and_a_large_catalogue_need_no_more_blocks(spark):
+    rows = [(movie * n % 301, movie, 1.0 + movie % 5) for movie in range(5_200) for n in (1, 2)]
+    rows, settings = sorted(set(rows)), Settings(rank=100, max_iter=1)
+    log = table(spark, "userid long, movieid long, rating double", *rows)
+    with RatingBlocks(log, settings.rank) as blocks:
+        assert blocks.n_blocks == 2
+        solved = rows_of(blocks.next_movies(None, settings))
+    _, expected = plain_fit(rows, settings)
+    assert len(solved) == len(expected)
+    for movie, _, vector in solved:
+        np.testing.assert_allclose(vector, expected[movie], atol=1e-9)
+
+
+@pytest.mark.parametrize(("trainer", "id_type"), [("mllib", "string"), ("blocks", "long")])
+def test_columns_and_the_constraint_can_be_chosen(spark, ratings, output_dir, trainer, id_type):
+    columns = RatingColumns("the.member", "film", "stars")
+    centred = ratings.select(F.col("userid").cast(id_type), "movieid", F.col("rating") - 3)
+    named = centred.toDF(*columns)
+    with OutputFolder(spark, output_dir).edition() as draft:
+        settings = replace(QUICK, nonnegative=False, trainer=trainer)
+        training.fit_als(named, settings, columns).save(draft)
+    scored = FactorModel.load(OutputFolder(spark, output_dir)).predict(named).toPandas()
+    assert len(scored) == ratings.count() and scored.prediction.min() < -0.5
+    assert (scored.prediction - scored.stars).std() < 0.9 * scored.stars.std()
 
 
 def test_full_grid_has_64_settings():
     assert len(tuning.parameter_grid()) == 64
 
 
-def test_spreading_the_fits_or_the_ratings_gives_the_same_scores(spark, ratings):
-    halves = ratings.withColumn("fold", F.col("fold") % 2)
-    grid = tuning.parameter_grid([3], [1, 2], [0.1])
-    in_tasks = tuning.cross_validate(halves, grid, OutputFolder(spark), 2)
-    in_blocks = tuning.cross_validate(halves, grid, OutputFolder(spark), 2, max_ratings_per_task=0)
-    assert len(in_tasks) == 4
-    assert_same_rows(in_tasks, in_blocks, tolerance=1e-4)
+@pytest.mark.parametrize("block_size", [1_000_000, 100])
+def test_fold_scores_equal_those_of_separate_plain_fits(spark, ratings, monkeypatch, block_size):
+    monkeypatch.setattr(tuning, "RatingBlocks", partial(RatingBlocks, block_size=block_size))
+    grid = [*tuning.parameter_grid([3], [1, 2], [0.05, 0.1]), Settings(2, 1, nonnegative=False)]
+    scores, rows = tuning.cross_validate(ratings, grid, OutputFolder(spark)), rows_of(ratings)
+    assert len(scores) == 25
+    for score in scores:
+        users, movies = plain_fit([row[:3] for row in rows if row[3] != score.fold], score.settings)
+        held_out = [row for row in rows if row[3] == score.fold]
+        misses = [users[u] @ movies[m] - r for u, m, r, _ in held_out if u in users and m in movies]
+        assert score.n_scored == len(misses)
+        assert score.fold_rmse == pytest.approx(np.sqrt(np.mean(np.square(misses))), rel=1e-4)
 
 
 def test_stopped_search_repeats_no_finished_fit(spark, ratings, output_dir):
+    def n_saves() -> int:
+        return len(list(Path(output_dir).glob("_fits/*/_editions/*.json")))
+
     grid = tuning.parameter_grid([2], [1, 3], [0.05, 0.1, 0.15])
     with stopping("after"), pytest.raises(Stop):
         tuning.cross_validate(ratings, grid, OutputFolder(spark, output_dir))
-    output = OutputFolder(spark, output_dir)
-    assert len(output.notes["fold_scores"]) == 10
-    resumed = tuning.cross_validate(ratings, grid, output)
-    assert output.number == 3
+    assert n_saves() == 1
+    resumed = tuning.cross_validate(ratings, grid, OutputFolder(spark, output_dir))
+    assert n_saves() == 2
     assert resumed == tuning.cross_validate(ratings, grid, OutputFolder(spark))
 
 
