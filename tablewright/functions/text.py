@@ -11,9 +11,9 @@ from tablewright.functions.names import ColumnOrName, col
 _ELLIPSIS = "..."
 
 
-def split_tokens(text: ColumnOrName, separator: str = ", ") -> Column:
-    """Split at every occurrence of a literal separator, keeping empty tokens."""
-    return F.split(col(text), re.escape(separator))
+def split_tokens(text: ColumnOrName, separator: str = ", ", regex: bool = False) -> Column:
+    """Split at every separator, literal or a Java regular expression, keeping empty tokens."""
+    return F.split(col(text), separator if regex else re.escape(separator))
 
 
 def distinct_tokens(text: ColumnOrName, separator: str = ", ") -> Column:

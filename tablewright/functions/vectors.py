@@ -34,13 +34,18 @@ def one_hot_vector(index: ColumnOrName, size: int) -> Column:
     the plan. Reading the vector from its stored form has none of these limits.
     """
     position = col(index).cast("int")
-    is_hot = position < size
+    hot = F.when(position < size, F.array(position)).when(position >= size, F.array())
+    return indicator_vector(hot, size)
+
+
+def indicator_vector(positions: ColumnOrName, size: int) -> Column:
+    """A sparse MLlib vector with 1 at each of the ascending ``positions``; null for null."""
     stored_form = F.struct(
         F.lit(_SPARSE_VECTOR_TAG).alias("type"),
         F.lit(size).alias("size"),
-        F.when(is_hot, F.array(position)).otherwise(F.array()).alias("indices"),
-        F.when(is_hot, F.array(F.lit(1.0))).otherwise(F.array()).alias("values"),
+        col(positions).alias("indices"),
+        F.array_repeat(F.lit(1.0), F.array_size(col(positions))).alias("values"),
     )
     text = F.to_json(F.struct(stored_form.alias("vector")))
     vector = F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]
-    return F.when(position.isNotNull(), vector)
+    return F.when(col(positions).isNotNull(), vector)

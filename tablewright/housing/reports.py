@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.dates import parse_date
 from tablewright.functions.numeric import finite
+from tablewright.operators.joins import group_lookup
+from tablewright.operators.ordering import lag_columns
 
 
 def with_report_day(reports: DataFrame) -> DataFrame:
@@ -19,3 +21,28 @@ def lender_series(reports: DataFrame) -> DataFrame:
         .where(F.col("lender_id").isNotNull() & F.col("report_day").isNotNull())
         .select("report_id", "lender_id", "report_day", finite("rate").alias("rate"))
     )
+
+
+def daily_market(reports: DataFrame, valid_days: int) -> DataFrame:
+    """For each ``day``, the ``n_lenders`` with a standing rate, and their mean and lowest rates.
+
+    A rate stands from the day after its report, until the lender's next one takes over or for
+    ``valid_days``. Of a lender's reports on one day, the last to arrive counts. Rates are summed
+    per span of days first, so only the distinct spans are spelled out day by day.
+    """
+    daily = lender_series(reports).dropna(subset="rate").groupBy("lender_id", "report_day")
+    latest = daily.agg(F.max_by("rate", "report_id").alias("rate"))
+    spans = (
+        lag_columns(latest, {"next_day": ("report_day", 1)}, [F.desc("report_day")], ["lender_id"])
+        .withColumn("n_days", F.least(F.datediff("next_day", "report_day"), F.lit(valid_days)))
+        .groupBy("report_day", "n_days")
+        .agg(F.count("*").alias("n"), F.sum("rate").alias("total"), F.min("rate").alias("lowest"))
+        .withColumn("age", F.explode(F.sequence(F.lit(1), "n_days")))
+    )
+    return group_lookup(
+        spans.withColumn("day", F.date_add("report_day", "age")),
+        ["day"],
+        F.sum("n").alias("n_lenders"),
+        (F.sum("total") / F.sum("n")).alias("market_rate"),
+        F.min("lowest").alias("lowest_rate"),
+    )

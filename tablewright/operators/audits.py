@@ -50,25 +50,45 @@ def audit_precisions(
     return _audit(left, right, "n_digits", variants, None)
 
 
+def audit_rounding(
+    left: DataFrame, right: DataFrame, digits: int, fetched: str | None = None
+) -> DataFrame:
+    """Audit a coordinate join and two careless forms of it, one row per ``variant``, in one scan.
+
+    The left side is ``rounded`` to the right side's digits, left ``unrounded``, or rounded but
+    joined on its ``longitude`` alone.
+    """
+    exact = {name: col(name) for name in COORDINATES}
+    rounded = {name: round_to(name, digits) for name in COORDINATES}
+
+    def variants(keys: Mapping[str, Column]) -> dict:
+        return {"rounded": keys, "unrounded": exact, "longitude": {"longitude": keys["longitude"]}}
+
+    return _audit(left, right, "variant", variants(rounded), fetched, variants(exact))
+
+
 def _audit(
     left: DataFrame,
     right: DataFrame,
     label: str,
     variants: Mapping[str | int, Mapping[str, Column]],
     fetched: str | None,
+    right_variants: Mapping[str | int, Mapping[str, Column]] | None = None,
 ) -> DataFrame:
     """Audit every variant, which names the key expressions that both sides must agree in."""
     names = sorted({name for keys in variants.values() for name in keys})
-    keyed = [
-        F.struct(F.lit(i).alias("_variant"), *[keys.get(n, F.lit(None)).alias(n) for n in names])
-        for i, keys in enumerate(variants.values())
-    ]
-    every_key = F.inline(F.array(*keyed))
+
+    def every_key(of_side: Mapping[str | int, Mapping[str, Column]]) -> Column:
+        keys = [[own.get(n, F.lit(None)).alias(n) for n in names] for own in of_side.values()]
+        numbered = [F.struct(F.lit(i).alias("_variant"), *key) for i, key in enumerate(keys)]
+        return F.inline(F.array(*numbered))
+
     has_value = col(fetched).isNotNull() if fetched else F.lit(True)
     every_variant = small_table(left.sparkSession, zip(range(len(variants))), "_variant int")
+    right_keys = right.select(every_key(right_variants or variants), has_value.alias("_filled"))
     per_key = (
-        left.select(every_key, F.lit(True).alias("_is_left"))
-        .unionByName(right.select(every_key, has_value.alias("_filled")), allowMissingColumns=True)
+        left.select(every_key(variants), F.lit(True).alias("_is_left"))
+        .unionByName(right_keys, allowMissingColumns=True)
         .unionByName(every_variant, allowMissingColumns=True)
         .groupBy("_variant", *map(col, names))
         .agg(

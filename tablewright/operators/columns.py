@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.names import col
 from tablewright.functions.numeric import is_missing
-from tablewright.operators.profiling import SPARSE_ABOVE, null_profile
+from tablewright.operators.profiling import SPARSE_ABOVE
 
 
 def derive_columns(df: DataFrame, *steps: Mapping[str, Column]) -> DataFrame:
@@ -28,9 +28,15 @@ def fill_nulls(df: DataFrame, columns: Sequence[str], value: float = 0) -> DataF
     return df.withColumns({name: filled(name) for name in columns})
 
 
+def sparse_among(names: Sequence[str], threshold: float = SPARSE_ABOVE) -> Column:
+    """An aggregate that lists the columns whose share of nulls is strictly above the threshold."""
+    shares = {name: F.try_divide(F.count("*") - F.count(col(name)), F.count("*")) for name in names}
+    return F.array_compact(F.array(*[F.when(shares[name] > threshold, name) for name in names]))
+
+
 def sparse_columns(df: DataFrame, threshold: float = SPARSE_ABOVE) -> list[str]:
-    """Name the columns whose share of nulls is strictly above the threshold, in one pass."""
-    return [row.column_name for row in null_profile(df, threshold).collect() if row.is_sparse]
+    """Name the sparse columns of a table, in one pass."""
+    return df.agg(sparse_among(df.columns, threshold)).first()[0]
 
 
 def drop_sparse_columns(df: DataFrame, threshold: float = SPARSE_ABOVE) -> DataFrame:

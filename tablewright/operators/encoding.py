@@ -7,9 +7,9 @@ from typing import Literal, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.names import ColumnOrName, col, distinct_names
+from tablewright.functions.names import ColumnOrName, col, distinct_names, require_new_names
 from tablewright.functions.text import distinct_tokens, split_tokens
-from tablewright.functions.vectors import one_hot_vector
+from tablewright.functions.vectors import indicator_vector, one_hot_vector
 from tablewright.operators.joins import join_lookups
 from tablewright.operators.ordering import number_rows
 
@@ -108,15 +108,29 @@ def token_counts(df: DataFrame, text: str, separator: str = ", ") -> DataFrame:
 def fit_vocabulary(df: DataFrame, text: str, separator: str = ", ") -> list[str]:
     """Every distinct token, in code point order.
 
-    Each token is to become a column, so more than ``spark.sql.pivotMaxValues`` is an error, as it
-    is for a pivot. ``token_counts`` handles vocabularies of any size.
+    Each token is to become a column, so the list is no larger than the schema that it leads to.
+    For an open-ended vocabulary, use ``encode_token_sets``.
     """
-    most = int(df.sparkSession.conf.get("spark.sql.pivotMaxValues"))
     tokens = df.select(F.explode(distinct_tokens(text, separator)).alias("token")).distinct()
-    vocabulary = [row.token for row in tokens.orderBy("token").take(most + 1)]
-    if len(vocabulary) > most:
-        raise ValueError(f"{text} has more tokens than spark.sql.pivotMaxValues allows ({most})")
-    return vocabulary
+    return sorted(row.token for row in tokens.collect())
+
+
+def encode_token_sets(
+    df: DataFrame, key: str, tokens: str, out: str
+) -> tuple[DataFrame, Dictionary]:
+    """Add, as ``out``, a sparse 0/1 vector of the array column ``tokens``; ``key`` must be unique.
+
+    Also returns the tokens, numbered by falling number of rows. They stay a table, so there may be
+    any number of them.
+    """
+    require_new_names(df, [out])
+    mentions = df.select(col(key), F.explode(F.array_distinct(col(tokens)))).toDF("_key", "token")
+    dictionary = index_strings(mentions, "token", "position")
+    hot = dictionary.encode(mentions).groupBy("_key").agg(F.sort_array(F.collect_list("position")))
+    vector = indicator_vector(F.coalesce("_hot", F.array()), dictionary.size)
+    vector = vector.alias(out, metadata={"ml_attr": {"num_attrs": dictionary.size}})
+    encoded = join_lookups(df, (hot.toDF(key, "_hot"), key))
+    return encoded.select(*map(col, df.columns), vector), dictionary
 
 
 def multi_hot(

@@ -1,22 +1,26 @@
-"""Samples, splits and folds that depend only on a row's key and a seed.
+"""Samples, splits and folds.
+
+With a key, a row's draw depends only on that key and a seed. Without one, every row has a draw of
+its own, even among equal rows, which repeats for the same files and settings.
 
 Use different seeds for a sample, a split and folds over the same keys, or they will coincide.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate, pairwise
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.hashing import draw_of, draws_below, key_digest
+from tablewright.functions.names import require_new_names
+from tablewright.sources.scratch import materialize
 
 
 def is_sampled(keys: Sequence[str], fraction: float, seed: int) -> Column:
     """True for about ``fraction`` of all keys, each chosen independently."""
-    if not 0 <= fraction <= 1:
-        raise ValueError(f"A fraction lies from 0 to 1, unlike {fraction}")
-    return draws_below(key_digest(keys, seed), fraction)
+    return draws_below(key_digest(keys, seed), _checked(fraction))
 
 
 def fold_number(keys: Sequence[str], n_folds: int, seed: int) -> Column:
@@ -27,8 +31,10 @@ def fold_number(keys: Sequence[str], n_folds: int, seed: int) -> Column:
 def sample_rows(
     df: DataFrame, fraction: float = 0.5, seed: int = 42, keys: Sequence[str] | None = None
 ) -> DataFrame:
-    """Sample without replacement. Without ``keys``, the whole row is its own key."""
-    return df.where(is_sampled(keys or df.columns, fraction, seed))
+    """Sample without replacement. Rows that share the ``keys`` stay together."""
+    if not keys:
+        return df.sample(fraction=_checked(fraction), seed=seed)
+    return df.where(is_sampled(keys, fraction, seed))
 
 
 def split_rows(
@@ -40,7 +46,29 @@ def split_rows(
     """Split into disjoint tables that cover every row. Rows that share a key stay together."""
     if min(weights) < 0 or sum(weights) <= 0:
         raise ValueError("Weights must not be negative, and at least one must be positive")
-    digest = key_digest(keys or df.columns, seed)
+    if not keys:
+        # Each part is computed by itself, and all must see the rows in the same partitions.
+        return materialize(df).randomSplit(list(map(float, weights)), seed)
+    digest = key_digest(keys, seed)
     edges = list(accumulate(weights, initial=0.0))
     below = [draws_below(digest, edge / edges[-1]) for edge in edges]
     return [df.where(below_end & ~below_start) for below_start, below_end in pairwise(below)]
+
+
+def flag_at_random(df: DataFrame, flags: Mapping[str, tuple[float, int]]) -> DataFrame:
+    """Add independent flags, each named with its ``(fraction, seed)``, to a table without a key.
+
+    The result is written, so that everything made from it agrees on the flags.
+    """
+    require_new_names(df, flags)
+    draws = {
+        name: F.rand(crc32(f"{name}:{seed}".encode()) << 24) < _checked(fraction)
+        for name, (fraction, seed) in flags.items()
+    }
+    return materialize(df.withColumns(draws))
+
+
+def _checked(fraction: float) -> float:
+    if not 0 <= fraction <= 1:
+        raise ValueError(f"A fraction lies from 0 to 1, unlike {fraction}")
+    return float(fraction)

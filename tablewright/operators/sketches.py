@@ -3,14 +3,13 @@
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.names import ColumnOrName, col, quoted
 from tablewright.functions.numeric import finite
 from tablewright.functions.statistics import total
 from tablewright.operators.filters import all_present
-from tablewright.operators.reshaping import aggregate_rows
 from tablewright.sources.tables import small_table
 
 # A theta sketch of 2^14 entries is exact up to that count, with a standard error of 0.8% beyond.
@@ -19,8 +18,7 @@ _THETA_LOG_ENTRIES = 14
 _QUANTILE_ACCURACY = 2_000
 # Counters kept per possible heavy key. Counts are then off by under a tenth of the heavy share.
 _COUNTERS_PER_HEAVY_KEY = 30
-# One task merges a group's sketches, one per partition, so huge inputs are read in fewer of those.
-_MOST_PARTITIONS = 10_000
+_SKETCHES_PER_MERGE = 1_000
 
 
 def approx_distinct(
@@ -42,9 +40,7 @@ def approx_distinct(
     ]
     overall_row = small_table(df.sparkSession, [(overall,)], f"{quoted(group)} string")
     return (
-        df.coalesce(_MOST_PARTITIONS)
-        .groupBy(col(group))
-        .agg(F.count("*").alias("n_rows"), *sketches)
+        _merge_in_two_levels(df, [group], F.count("*").alias("n_rows"), *sketches)
         .withColumn(group, F.explode(F.array(col(group).cast("string"), F.lit(overall))))
         .unionByName(overall_row, allowMissingColumns=True)
         .groupBy(col(group))
@@ -61,16 +57,17 @@ def heavy_keys(df: DataFrame, columns: Sequence[str], share: float = 0.01) -> Da
     most = math.ceil(2 / share)
     counters = math.ceil(_COUNTERS_PER_HEAVY_KEY / share)
     summaries = [
-        {
-            "column_name": name,
-            "n_total": F.count(col(name)),
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(col(name)).alias("n_total"),
             # Null is tallied beside the sketch, and may take one of the places in its answer.
-            "frequent": F.expr(f"approx_top_k({quoted(name)}, {most + 1}, {counters})"),
-        }
+            F.expr(f"approx_top_k({quoted(name)}, {most + 1}, {counters})").alias("frequent"),
+        )
         for name in columns
     ]
     return (
-        aggregate_rows(df.coalesce(_MOST_PARTITIONS), summaries)
+        _merge_in_two_levels(df, [], F.array(*summaries).alias("summaries"))
+        .select(F.inline("summaries"))
         .select("column_name", "n_total", F.inline("frequent").alias("key", "approx_rows"))
         .where(F.col("key").isNotNull() & (F.col("approx_rows") >= 0.75 * share * F.col("n_total")))
     )
@@ -81,13 +78,10 @@ def approx_percentiles(
 ) -> DataFrame:
     """One row per group and ``pct``, with the group's ``n_values`` and one of its own values."""
     shares = [percent / 100 for percent in percents]
+    count = F.count(finite(value)).alias("n_values")
+    quantiles = F.percentile_approx(finite(value), shares, _QUANTILE_ACCURACY).alias("approx_value")
     return (
-        df.coalesce(_MOST_PARTITIONS)
-        .groupBy(*map(col, keys))
-        .agg(
-            F.count(finite(value)).alias("n_values"),
-            F.percentile_approx(finite(value), shares, _QUANTILE_ACCURACY).alias("approx_value"),
-        )
+        _merge_in_two_levels(df, keys, count, quantiles)
         .withColumn("pct", F.lit(list(percents)))
         .select(*map(col, keys), "n_values", F.inline(F.arrays_zip("pct", "approx_value")))
     )
@@ -97,4 +91,20 @@ def equal_frequency_splits(df: DataFrame, value: ColumnOrName, n_buckets: int) -
     """The values that cut a column into buckets of about equal size; none if it has no values."""
     shares = [i / n_buckets for i in range(1, n_buckets)]
     splits = F.percentile_approx(finite(value), shares, _QUANTILE_ACCURACY)
-    return df.coalesce(_MOST_PARTITIONS).agg(splits).first()[0] or []
+    return _merge_in_two_levels(df, [], splits).first()[0] or []
+
+
+def _merge_in_two_levels(df: DataFrame, keys: Sequence[str], *sketches: Column) -> DataFrame:
+    """Aggregate without sending one task a group's sketch from every partition.
+
+    Beside a distinct count, Spark first merges the other aggregates per distinct value. Counting
+    batches of partitions thus merges each batch's sketches before it merges the batches.
+    """
+    batch = F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE)
+    return (
+        df.withColumn("_batch", batch)
+        .groupBy(*map(col, keys))
+        .agg(*sketches, F.count_distinct("_batch").alias("_n_batches"))
+        .where(F.col("_n_batches") >= 0)
+        .drop("_n_batches")
+    )

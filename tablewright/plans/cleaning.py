@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.names import col
-from tablewright.functions.numeric import first_present, is_missing
-from tablewright.functions.statistics import total
+from tablewright.functions.numeric import finite, first_present, is_missing
+from tablewright.functions.statistics import skewness, total
 from tablewright.housing.rules import has_ordinary_mortgage, is_sold, log_price, typical_sales
 from tablewright.operators import columns
 from tablewright.operators.outliers import clip_until_stable, fit_bounds, group_outliers
-from tablewright.operators.profiling import SPARSE_ABOVE, describe_columns, null_profile
+from tablewright.operators.profiling import SPARSE_ABOVE, null_profile
 from tablewright.operators.reshaping import aggregate_rows
 from tablewright.operators.scaling import ValueRange
 from tablewright.sources.outputs import OutputFolder
@@ -30,9 +30,13 @@ def clean_listings(spark: SparkSession, input_dir: str, output_dir: str | None =
     """
     listings = load_table(spark, input_dir, "listings")
     sales = typical_sales(listings)
-    day_stats, year_stats = sorted(describe_columns(sales, ["daysonmarket", "yearbuilt"]).collect())
-    days = ValueRange(day_stats.min_value, day_stats.max_value)
-    years = ValueRange(year_stats.min_value, year_stats.max_value)
+    profile = sales.agg(
+        columns.sparse_among(sales.columns).alias("sparse"),
+        F.array(F.min(finite("daysonmarket")), F.max(finite("daysonmarket"))).alias("days"),
+        F.array(F.min(finite("yearbuilt")), F.max(finite("yearbuilt"))).alias("years"),
+        skewness("yearbuilt").alias("skew"),
+    ).first()
+    days, years = ValueRange(*profile.days), ValueRange(*profile.years)
     added = {
         "log_salescloseprice": log_price(),
         "scaled_daysonmarket": days.scale("daysonmarket"),
@@ -42,19 +46,20 @@ def clean_listings(spark: SparkSession, input_dir: str, output_dir: str | None =
         "adj_yearbuilt": years.reflect_inverse_log("yearbuilt"),
     }
     cleaned = sales.withColumns(added)
-    sparse = columns.sparse_columns(cleaned)
     with OutputFolder(spark, output_dir).edition() as draft:
-        draft.write("clean_listings", cleaned.drop(*sparse))
+        written = draft.write("clean_listings", cleaned.drop(*profile.sparse))
+        if sparse_added := written.agg(columns.sparse_among(list(added))).first()[0]:
+            draft.write("clean_listings", written.drop(*sparse_added))
         terms = draft.write("mortgage_values", listings.groupBy("assumablemortgage").count())
         if_ordinary = F.when(has_ordinary_mortgage(), F.col("count"))
         n_listings, n_ordinary = terms.agg(total("count"), total(if_ordinary)).first()
         draft.report(
             rows_before_mortgage_filter=n_listings,
             rows_after_mortgage_filter=n_ordinary,
-            yearbuilt_skewness=year_stats.skew,
-            dropped_columns=sparse,
+            yearbuilt_skewness=profile.skew,
+            dropped_columns=profile.sparse + sparse_added,
         )
-    return cleaned.select("listing_no", *added)
+    return (cleaned if sparse_added else written).select("listing_no", *added)
 
 
 def cleaning_row_counts(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -5,29 +5,37 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators.audits import audit_join, audit_key_sets, audit_precisions
+from tablewright.operators.audits import (
+    audit_join,
+    audit_key_sets,
+    audit_precisions,
+    audit_rounding,
+)
 from tablewright.operators.joins import (
     COORDINATE_DIGITS,
     COORDINATES,
     earlier_year,
+    group_lookup,
     join_on_coordinates,
     left_join,
     numeric_coordinates,
     sql_join,
 )
+from tablewright.operators.nearest import join_nearest
 from tablewright.operators.reshaping import union_labelled
 from tablewright.sources.outputs import OutputFolder
+from tablewright.sources.scratch import scratch_scope
 from tablewright.sources.tables import load_table
 
-# A location with more score rows than this should not be read by a single task.
-CROWDED_LOCATION = 100_000
-
+# A left join in two parts, since Spark can split a crowded right side only in an inner join.
 WALK_SCORE_QUERY = """
     SELECT home.listing_no, home.latitude, home.longitude,
            walk.latitude AS walk_latitude, walk.longitude AS walk_longitude, walk.walkscore
     FROM rounded_listings AS home
-    LEFT JOIN walk_locations AS walk
-        ON walk.latitude = home.latitude AND walk.longitude = home.longitude
+    JOIN walk_locations AS walk ON walk.latitude = home.latitude AND walk.longitude = home.longitude
+    UNION ALL
+    SELECT listing_no, latitude, longitude, NULL, NULL, NULL
+    FROM rounded_listings LEFT ANTI JOIN surveyed_locations USING (latitude, longitude)
 """
 
 
@@ -40,14 +48,12 @@ def enrich_walk_scores(
     mistakes would give: leaving the coordinates unrounded, and joining on longitude alone.
     """
     listings, scores = _load_with_numeric_coordinates(spark, input_dir)
-    rounded = numeric_coordinates(listings, COORDINATE_DIGITS)
-    key_sets = {"both": COORDINATES, "longitude": ["longitude"]}
-    on_both, on_longitude = sorted(audit_key_sets(rounded, scores, key_sets, "walkscore").collect())
-    unrounded = audit_join(listings, scores, COORDINATES, "walkscore").first()
+    audits = audit_rounding(listings, scores, COORDINATE_DIGITS, "walkscore")
+    on_longitude, on_both, unrounded = sorted(audits.collect())
     enriched = join_on_coordinates(
         listings,
         scores.select(*COORDINATES, "walkscore", F.lit(True).alias("is_matched")),
-        hot_right_keys=on_both.max_matches > CROWDED_LOCATION,
+        hot_right_keys=True,
     ).fillna({"is_matched": False})
     with OutputFolder(spark, output_dir).edition() as draft:
         written = draft.write("enriched_listings", enriched)
@@ -65,10 +71,30 @@ def walk_scores_by_sql(
 ) -> DataFrame:
     """Answer SQL text over the views ``rounded_listings`` and ``walk_locations``.
 
-    Their coordinates are ready to be compared. The default query shows those of both sides.
+    Their coordinates are ready to be compared, and ``surveyed_locations`` has those of each scored
+    place once. The default query shows every listing with the coordinates of both sides.
     """
     listings, scores = _load_with_numeric_coordinates(spark, input_dir, COORDINATE_DIGITS)
-    return sql_join(spark, query, rounded_listings=listings, walk_locations=scores)
+    surveyed = group_lookup(scores, COORDINATES, F.count("*").alias("n_rows"))
+    views = {"rounded_listings": listings, "walk_locations": scores, "surveyed_locations": surveyed}
+    return sql_join(spark, query, **views)
+
+
+def nearest_walk_scores(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, max_distance_m: int = 1_000
+) -> DataFrame:
+    """Give every listing the score of the nearest surveyed place, filling the exact join's gaps.
+
+    Writes ``scored_listings``, which has the listings' columns as they are plus the score and its
+    distance from their rounded coordinates.
+    """
+    listings = load_table(spark, input_dir, "listings")
+    located = numeric_coordinates(listings.withColumn("_row", F.struct("*")), COORDINATE_DIGITS)
+    scores = numeric_coordinates(load_table(spark, input_dir, "walk_scores"))
+    with scratch_scope(), OutputFolder(spark, output_dir).edition() as draft:
+        scored = join_nearest(located, scores, "walkscore", max_distance_m)
+        written = draft.write("scored_listings", scored.select("_row.*", "walkscore", "distance_m"))
+    return written.select("listing_no", "walkscore", "distance_m")
 
 
 def join_coverage_audit(spark: SparkSession, input_dir: str) -> DataFrame:

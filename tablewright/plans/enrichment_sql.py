@@ -74,3 +74,19 @@ FROM (
     FROM repeated LEFT JOIN homes USING (latitude, longitude) GROUP BY ALL
 )
 """
+
+NEAREST_WALK_SCORES = f"""
+WITH {HOMES}, {WALKS}, pairs AS (
+    SELECT listing_no, walkscore, round(2 * 6371000 * asin(least(1, sqrt(
+        sin(radians(w.latitude - h.latitude) / 2) ** 2 + cos(radians(w.latitude))
+        * cos(radians(h.latitude)) * sin(radians(w.longitude - h.longitude) / 2) ** 2
+    ))))::INT AS distance_m
+    FROM homes AS h JOIN walks AS w ON w.latitude BETWEEN h.latitude - 0.01 AND h.latitude + 0.01
+    WHERE walkscore IS NOT NULL AND abs(h.latitude) <= 90 AND abs(w.latitude) <= 90
+        AND abs(h.longitude) <= 180 AND abs(w.longitude) <= 180
+), nearest AS (
+    FROM pairs WHERE distance_m <= 1000
+    QUALIFY row_number() OVER (PARTITION BY listing_no ORDER BY distance_m, walkscore DESC) = 1
+)
+SELECT listing_no, walkscore, distance_m FROM homes LEFT JOIN nearest USING (listing_no)
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.numeric import bucketize, finite
+from tablewright.functions.text import split_tokens
 from tablewright.functions.vectors import constant_array
 from tablewright.housing.features import MEASURES, with_row_features, with_size_features
 from tablewright.housing.lookups import best_walk_scores, with_prior_median
@@ -121,6 +122,30 @@ def one_hot_school_districts(
     ).drop("school_vector")
 
 
+def encode_remark_phrases(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    text: str = "remarks",
+    separator: str = r"[.;!?]+[ \t\r\n]*",
+) -> DataFrame:
+    """Break free text into phrases at a regular expression, and give each phrase an indicator.
+
+    Writes the numbered ``phrases``, and the ``listings`` with a sparse ``phrase_vector``. Returns
+    each listing's phrases beside its vector's hot positions and size.
+    """
+    phrases = F.filter(split_tokens(text, separator, regex=True), lambda piece: F.trim(piece) != "")
+    listings = load_table(spark, input_dir, "listings")
+    split = listings.withColumn("phrases", F.coalesce(phrases, F.array()))
+    with scratch_scope(), OutputFolder(spark, output_dir).edition() as draft:
+        encoded, found = encoding.encode_token_sets(split, "listing_no", "phrases", "phrase_vector")
+        draft.write("phrases", found.table.withColumnRenamed("token", "phrase"))
+        written = draft.write("listings", encoded)
+    vector = F.unwrap_udt("phrase_vector")
+    parts = vector["indices"].alias("hot_positions"), vector["size"].alias("vector_size")
+    return written.select("listing_no", "phrases", *parts)
+
+
 def equal_frequency_price_buckets(
     spark: SparkSession, input_dir: str, n_buckets: int = 10
 ) -> DataFrame:

@@ -97,3 +97,23 @@ SELECT DISTINCT update_id, listing_no,
     schooldistrictnumber IS NOT NULL AND d.school_index IS NULL AS unseen_district
 FROM listing_updates LEFT JOIN districts AS d USING (schooldistrictnumber)
 """
+
+ENCODE_REMARK_PHRASES = r"""
+WITH split AS (
+    SELECT listing_no, [piece FOR piece IN string_split_regex(
+        coalesce(remarks, ''), '[.;!?]+[ \t\r\n]*') IF trim(piece, ' ') != ''] AS phrases
+    FROM listings
+),
+mentions AS (SELECT DISTINCT listing_no, unnest(phrases) AS phrase FROM split),
+numbered AS (
+    SELECT phrase, (row_number() OVER (ORDER BY count(*) DESC, phrase) - 1)::INT AS number
+    FROM mentions GROUP BY 1
+),
+hot AS (
+    SELECT listing_no, list(number ORDER BY number) AS numbers
+    FROM mentions JOIN numbered USING (phrase) GROUP BY 1
+)
+SELECT listing_no, phrases, coalesce(numbers, []) AS hot_positions,
+    (SELECT count(*) FROM numbered)::INT AS vector_size
+FROM split LEFT JOIN hot USING (listing_no)
+"""

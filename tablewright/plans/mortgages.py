@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.housing.reports import lender_series, with_report_day
+from tablewright.functions.dates import parse_date
+from tablewright.housing.reports import daily_market, lender_series, with_report_day
+from tablewright.operators.joins import join_lookups
 from tablewright.operators.ordering import day_gaps, lag_columns
 from tablewright.operators.reshaping import pivot_first
 from tablewright.sources.outputs import OutputFolder
@@ -56,3 +58,23 @@ def pivot_lender_rates(spark: SparkSession, input_dir: str) -> DataFrame:
         order_by=["report_day", "report_id"],
         headings=["q1", "q2", "q3", "q4"],
     )
+
+
+def listing_market_rates(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, valid_days: int = 28
+) -> DataFrame:
+    """Give every listing the mortgage market of its listing day, and the mean rate a week before.
+
+    Only reports dated before the listing count, so a model learns nothing from the future. Writes
+    ``listings_with_rates``, which also has the listings' own columns.
+    """
+    listings = load_table(spark, input_dir, "listings")
+    dated = listings.withColumn("list_date", parse_date("listdate"))
+    with scratch_scope(), OutputFolder(spark, output_dir).edition() as draft:
+        market = daily_market(load_table(spark, input_dir, "mortgage_reports"), valid_days)
+        today = market.withColumnRenamed("day", "list_date")
+        before = market.select(F.date_add("day", 7), "market_rate")
+        before = before.toDF("list_date", "week_before_rate")
+        rated = join_lookups(dated, (today, "list_date"), (before, "list_date"))
+        written = draft.write("listings_with_rates", rated.fillna({"n_lenders": 0}))
+    return written.select("listing_no", *today.columns, "week_before_rate")

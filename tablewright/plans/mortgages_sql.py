@@ -1,6 +1,6 @@
 """The results of the mortgage jobs, in DuckDB's SQL."""
 
-from tablewright.plans.sql_terms import REPORTS
+from tablewright.plans.sql_terms import FEATURES, REPORTS
 
 MORTGAGE_REPORT_GAPS = f"""
 WITH {REPORTS}
@@ -29,3 +29,19 @@ SELECT lender_id, year(report_day)::INT AS report_year,
 FROM reports WHERE lender_id IS NOT NULL AND report_day IS NOT NULL AND rate IS NOT NULL
 GROUP BY 1, 2
 """
+
+LISTING_MARKET_RATES = f"""
+WITH {REPORTS}, {FEATURES},
+days AS (SELECT DISTINCT unnest([list_date, list_date - 7]) AS day FROM features),
+standing AS (
+    SELECT day, rate FROM days JOIN reports ON report_day BETWEEN day - 28 AND day - 1
+    WHERE lender_id IS NOT NULL AND rate IS NOT NULL
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY day, lender_id ORDER BY report_day DESC, report_id DESC)
+),
+market AS (SELECT day, count(*) AS n, avg(rate) AS mean, min(rate) AS low FROM standing GROUP BY 1)
+SELECT listing_no, list_date, coalesce(now.n, 0) AS n_lenders, now.mean AS market_rate,
+    now.low AS lowest_rate, earlier.mean AS week_before_rate
+FROM features LEFT JOIN market AS now ON now.day = list_date
+LEFT JOIN market AS earlier ON earlier.day = list_date - 7
+"""

@@ -14,13 +14,16 @@ from tablewright.housing.features import (
 )
 from tablewright.housing.lookups import with_prior_median
 from tablewright.housing.rules import is_sold, log_price, typical_sales
+from tablewright.housing.valuation import PriceModel, valuation_inputs
 from tablewright.operators import correlation
 from tablewright.operators.joins import left_join
 from tablewright.operators.ordering import group_medians
+from tablewright.operators.outliers import fit_bounds
 from tablewright.operators.regression import fit_least_squares
 from tablewright.operators.reshaping import union_labelled
 from tablewright.operators.sampling import sample_rows
 from tablewright.sources.outputs import OutputFolder
+from tablewright.sources.scratch import materialize, scratch_scope
 from tablewright.sources.tables import load_table, small_table
 
 SCREENED_FEATURES = (
@@ -120,3 +123,34 @@ def city_year_medians(
     )
     with OutputFolder(spark, output_dir).edition() as draft:
         return draft.write("city_year_medians", left_join(medians, published, city_year))
+
+
+def predict_sale_prices(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, test_from: int = 2024
+) -> DataFrame:
+    """Value every listing with a model of the sales before ``test_from``, tested on later ones.
+
+    Price outliers do not train. Writes the model and the ``valuations``, and reports the median
+    absolute error in log price on the test sales, beside that of predicting the training mean.
+    """
+    tables = [load_table(spark, input_dir, n) for n in ("listings", "walk_scores", "median_prices")]
+    year, price = F.year("list_date"), F.col("log_price")
+    with scratch_scope(), OutputFolder(spark, output_dir).edition() as draft:
+        homes = materialize(valuation_inputs(*tables))
+        bounds = fit_bounds(homes.where(year < test_from), price)
+        is_train = (year < test_from) & bounds.contain(price)
+        is_test = (year >= test_from) & price.isNotNull()
+        model = PriceModel.fit(homes.where(is_train)).save(draft)
+        mean = F.lit(homes.where(is_train).agg(F.avg(price)).first()[0]).cast("double")
+        valued = model.predict(homes).select(
+            "listing_no",
+            F.when(is_train, "train").when(is_test, "test").otherwise("other").alias("role"),
+            "predicted_price",
+            F.when(is_test, F.log("predicted_price") - price).alias("log_error"),
+            F.when(is_test, mean - price).alias("mean_log_error"),
+        )
+        written = draft.write("valuations", valued)
+        medians = [F.percentile_approx(F.abs(name), 0.5) for name in valued.columns[-2:]]
+        error, error_of_mean = written.agg(*medians).first()
+        draft.report(median_test_error=error, median_test_error_of_mean=error_of_mean)
+    return written.drop("mean_log_error")

@@ -8,6 +8,7 @@ from tablewright.functions.text import distinct_tokens
 from tablewright.operators.encoding import assign_dense_ids
 from tablewright.operators.joins import join_lookups
 from tablewright.operators.ordering import group_medians
+from tablewright.operators.sampling import flag_at_random
 from tablewright.operators.sketches import approx_distinct, heavy_keys
 from tablewright.recommender.matrix import encode_matrix
 from tablewright.recommender.ratings import (
@@ -59,6 +60,28 @@ def split_ratings(spark: SparkSession, input_dir: str, output_dir: str | None =
         return draft.write("split_ratings", split, ["is_train"]).select(*split.columns)
 
 
+def sample_and_split_rating_log(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    table: str = "ratings",
+    sample_share: float = 0.5,
+    sample_seed: int = 42,
+    train_share: float = 0.8,
+    split_seed: int = 1234,
+) -> DataFrame:
+    """Sample and split a table that has no key, drawing every row by itself, equal ones too.
+
+    Writes ``sample``, ``train`` and ``test``. Returns all rows with their two independent flags.
+    """
+    flags = {"in_sample": (sample_share, sample_seed), "is_train": (train_share, split_seed)}
+    with scratch_scope(), OutputFolder(spark, output_dir).edition() as draft:
+        rows = flag_at_random(load_table(spark, input_dir, table), flags)
+        draft.write("sample", rows.where("in_sample"))
+        train = draft.write("train", rows.where("is_train"))
+        return train.union(draft.write("test", rows.where("NOT is_train")))
+
+
 def top_rated_per_user(spark: SparkSession, input_dir: str, n: int = 20) -> DataFrame:
     """List every user's best-rated movies with their titles."""
     titles = load_table(spark, input_dir, "movies").select("movieid", "title")

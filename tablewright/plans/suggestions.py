@@ -1,7 +1,7 @@
 """Suggesting movies to users and users to movies.
 
-Each job trains on all current ratings and saves the model, so every score can be traced to the
-two vectors behind it.
+A job that needs a model trains it on all current ratings and saves it, so every score can be traced
+to the two vectors behind it.
 """
 
 from collections.abc import Sequence
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tablewright.operators.joins import join_lookups
 from tablewright.operators.reshaping import union_labelled
 from tablewright.recommender.model import FactorModel, Settings
+from tablewright.recommender.neighbours import most_similar_movies
 from tablewright.recommender.ranking import audiences, recommend
 from tablewright.recommender.ratings import PAIR, load_current_ratings, top_rated
 from tablewright.recommender.training import fit_als
@@ -93,6 +94,26 @@ def audience_for_each_movie(
     return audiences(model, k, exclude=ratings)
 
 
+def similar_movies(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    k: int = 10,
+    min_common: int = 5,
+) -> DataFrame:
+    """List for every movie those that users rate most alike, for "more like this" suggestions.
+
+    This needs no model. Writes the lists as ``similar_movies``.
+    """
+    titles = _load_titles(spark, input_dir).withColumnRenamed("movieid", "similar_movieid")
+    columns = ["movieid", "place", "similar_movieid", "title", "n_common", "similarity"]
+    with scratch_scope(), OutputFolder(spark, output_dir).edition() as draft:
+        ratings = materialize(load_current_ratings(spark, input_dir))
+        lists = most_similar_movies(ratings, k, min_common)
+        named = join_lookups(lists, (titles, "similar_movieid"))
+        return draft.write("similar_movies", named.select(*columns))
+
+
 def _load_titles(spark: SparkSession, input_dir: str) -> DataFrame:
     return load_table(spark, input_dir, "movies").select("movieid", "title")
 

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.dates import midnight
 from tablewright.functions.statistics import rmse
+from tablewright.operators.reshaping import wide_to_long
 from tablewright.operators.sampling import is_sampled
 from tablewright.recommender.biases import fit_biases
 from tablewright.recommender.blocks import RatingBlocks
 from tablewright.recommender.matrix import encode_matrix
-from tablewright.recommender.model import FactorModel, Settings
+from tablewright.recommender.model import FactorModel, RatingColumns, Settings
 from tablewright.recommender.ratings import (
     PAIR,
     TRAIN_SHARE,
@@ -54,6 +55,39 @@ def train_recommender_from_matrix(
     )
 
 
+def compare_factor_constraints(
+    spark: SparkSession,
+    input_dir: str,
+    user: str = "member",
+    item: str = "film",
+    rating: str = "stars",
+    settings: Settings = Settings(),
+) -> DataFrame:
+    """Show what non-negative factors cost in test error, by fitting the matrix with and without.
+
+    The matrix is reshaped into columns of the given names, which also label the two sides. Returns
+    the vectors of both fits under their original names, each beside its fit's test error.
+    """
+    columns = RatingColumns(user, item, rating)
+    cells = wide_to_long(load_table(spark, input_dir, "ratings_wide"), ["user_name"], item, rating)
+    is_train = is_sampled([user, item], TRAIN_SHARE, settings.seed)
+    train, test = train_and_test(cells.toDF(*columns).withColumn("is_train", is_train))
+
+    def fitted(nonnegative: bool) -> DataFrame:
+        model = fit_als(train, replace(settings, nonnegative=nonnegative), columns)
+        error = model.predict(test).agg(rmse(rating)).first()[0]
+        return model.all_factors().select(
+            F.lit(nonnegative).alias("nonnegative"),
+            F.when(F.col("side") == "user", user).otherwise(item).alias("side"),
+            F.col("entity_id").alias("entity"),
+            "n_ratings",
+            "factors",
+            F.lit(error).cast("double").alias("test_rmse"),
+        )
+
+    return fitted(True).union(fitted(False))
+
+
 def fit_rating_factors(
     spark: SparkSession,
     input_dir: str,
@@ -110,7 +144,7 @@ def resumable_factor_training(
     pause_after: int = 5,
     settings: Settings = Settings(),
 ) -> DataFrame:
-    """Train with every iteration saved, and show how the loss falls.
+    """Train with saved progress, and show how the loss falls.
 
     Training stops after ``pause_after`` iterations to publish an early model, and resumes from
     what was saved. A run that is interrupted anywhere resumes the same way.

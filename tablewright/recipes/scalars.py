@@ -73,9 +73,10 @@ def year_of(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def days_between(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Count the days from a home's listing to each change in the feed."""
+    """Count the days from a home's listing to each change in the feed, however often it came."""
     days = F.datediff("changed_at", dates.parse_date("listdate")).alias("days_since_listing")
-    return load_table(spark, input_dir, "listing_updates").select("update_id", "listing_no", days)
+    feed = load_table(spark, input_dir, "listing_updates")
+    return feed.select("update_id", "listing_no", days).distinct()
 
 
 def matches_like(spark: SparkSession, input_dir: str, pattern: str = "%Heated%") -> DataFrame:

@@ -52,7 +52,7 @@ SELECT listing_no, list_year, list_year::BIGINT - yearbuilt AS age_when_listed F
 
 DAYS_BETWEEN = f"""
 SELECT update_id, listing_no, (changed_at::DATE - {day("listdate")})::INT AS days_since_listing
-FROM listing_updates
+FROM (SELECT DISTINCT * FROM listing_updates)
 """
 
 MATCHES_LIKE = """

@@ -23,8 +23,17 @@ def lag_column(spark: SparkSession, input_dir: str) -> DataFrame:
 def report_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the distinct numbers of days that lenders leave between their reports."""
     reports = lender_series(load_table(spark, input_dir, "mortgage_reports"))
-    gaps = ordering.day_gaps(reports, "report_day", "report_id", "gap_days", ["lender_id"])
-    return gaps.dropna(subset="gap_days").groupBy("gap_days").agg(F.count("*").alias("n_reports"))
+    days = reports.groupBy("lender_id", "report_day").count()
+    days = ordering.lag_columns(days, {"before": ("report_day", 1)}, ["report_day"], ["lender_id"])
+    # A day's first report follows the day before it, and the others follow at once.
+    gaps = F.array(F.datediff("report_day", "before"), F.lit(0))
+    counts = F.array(F.lit(1), F.col("count") - 1)
+    return (
+        days.select(F.inline(F.arrays_zip(gaps, counts)).alias("gap_days", "n_reports"))
+        .where(F.col("gap_days").isNotNull() & (F.col("n_reports") > 0))
+        .groupBy("gap_days")
+        .agg(F.sum("n_reports").alias("n_reports"))
+    )
 
 
 def assign_dense_ids(spark: SparkSession, input_dir: str) -> DataFrame:

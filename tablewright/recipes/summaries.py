@@ -65,7 +65,7 @@ def pivot_first(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show, per city and year, the first price asked for a home with each number of bedrooms."""
     listings = with_row_features(load_table(spark, input_dir, "listings"))
     return reshaping.pivot_first(
-        listings.where(F.col("list_date").isNotNull()),
+        listings.where(F.col("list_date").isNotNull() & finite("listprice").isNotNull()),
         keys=["city", "list_year"],
         heading=F.concat(F.lit("bedrooms_"), "bedroom_bucket"),
         value="listprice",

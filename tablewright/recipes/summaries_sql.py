@@ -69,7 +69,7 @@ PIVOT_FIRST = f"""
 WITH {FEATURES}
 SELECT city, list_year, {_FIRST_PRICES}
 FROM (SELECT *, if(bedrooms > 5, 5, bedrooms) AS bucket FROM features)
-WHERE list_date IS NOT NULL GROUP BY 1, 2
+WHERE list_date IS NOT NULL AND isfinite(listprice) GROUP BY 1, 2
 """
 
 WIDE_TO_LONG = f"WITH {MATRIX_CELLS} FROM cells"

@@ -38,7 +38,8 @@ def reflect_inverse_log(spark: SparkSession, input_dir: str) -> DataFrame:
 def multi_hot(spark: SparkSession, input_dir: str) -> DataFrame:
     """Flag garage types in the change feed by a fixed vocabulary, so its columns never change."""
     feed = load_table(spark, input_dir, "listing_updates").select("update_id", "garagedescription")
-    return encoding.multi_hot(feed, "garagedescription", "has_", vocabulary=GARAGE_TYPES).table
+    changes = feed.distinct()
+    return encoding.multi_hot(changes, "garagedescription", "has_", vocabulary=GARAGE_TYPES).table
 
 
 def binarize(spark: SparkSession, input_dir: str, threshold: float = 3.5) -> DataFrame:

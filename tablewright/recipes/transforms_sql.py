@@ -23,7 +23,7 @@ SELECT update_id, garagedescription,
     if(list_contains(own, 'Attached Garage'), 1, 0) AS has_attached_garage,
     if(list_contains(own, 'Detached Garage'), 1, 0) AS has_detached_garage,
     if(list_contains(own, 'Carport'), 1, 0) AS has_carport
-FROM (SELECT *, string_split(garagedescription, ', ') AS own FROM listing_updates)
+FROM (SELECT DISTINCT *, string_split(garagedescription, ', ') AS own FROM listing_updates)
 """
 
 BINARIZE = f"""

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.hashing import block_of
-from tablewright.operators.ordering import top_per_group
+from tablewright.operators.ordering import number_rows, top_per_group
 from tablewright.recommender import solver
 from tablewright.recommender.model import FactorModel
 
@@ -58,10 +58,23 @@ def audiences(model: FactorModel, k: int = 10, exclude: DataFrame | None = None)
 
 
 def most_rated_unseen(ratings: DataFrame, users: DataFrame, k: int = 10) -> DataFrame:
-    """For each of ``users``, the ``k`` most-rated movies that they have not rated themselves."""
-    seekers = users.select("userid", F.array(F.lit(1.0)).alias("factors"))
-    popularity = ratings.groupBy("movieid").agg(F.array(F.count("*")).alias("factors"))
-    return best_matches(seekers, "userid", popularity, "movieid", k, ratings)
+    """For each of ``users``, the ``k`` most-rated movies that they have not rated themselves.
+
+    The movies are put in order once. A user's list lies within its first ``k`` places plus one for
+    each movie that they have rated.
+    """
+    counts = ratings.groupBy("movieid").agg(F.count("*").cast("double").alias("score"))
+    chart = number_rows(counts, [F.desc("score"), "movieid"], "position").rows
+    seen = ratings.join(users, "userid", "left_semi").join(chart, "movieid")
+    seen = materialize(seen.select("userid", "position"))
+    last = F.coalesce("count", F.lit(0)) + k - 1
+    unseen = (
+        users.join(seen.groupBy("userid").count(), "userid", "left")
+        .select("userid", F.explode(F.sequence(F.lit(0), last)).alias("position"))
+        .join(seen, ["userid", "position"], "left_anti")
+    )
+    lists = top_per_group(unseen, ["userid"], ["position"], k).join(chart, "position")
+    return lists.select("userid", "place", "movieid", "score")
 
 
 def best_matches(
@@ -138,22 +151,26 @@ def _rank_tile(k, vectors, ruled_out):
         banned_cells = np.sort(cells.drop_null().to_numpy())
 
     rows, columns = _contenders(seeker_vectors, candidate_vectors, banned_cells, k)
-    scores = sum(seeker_vectors[rows, i] * candidate_vectors[columns, i] for i in range(rank))
+    scores = _dot(seeker_vectors, rows, candidate_vectors, columns)
     order = np.lexsort((columns, -scores, rows))
     places = np.arange(1, len(rows) + 1) - np.searchsorted(rows, rows)
-    listed = order[places <= k]
     return pa.table(
         {
-            "seeker": seekers["id"].take(rows[listed]),
-            "place": places[places <= k].astype(np.int32),
-            "candidate": candidates["id"].take(columns[listed]),
-            "score": scores[listed],
+            "seeker": seekers["id"].take(rows),
+            "place": places.astype(np.int32),
+            "candidate": candidates["id"].take(columns[order]),
+            "score": scores[order],
         }
     )
 
 
+def _dot(seekers: np.ndarray, rows: np.ndarray, candidates: np.ndarray, columns: np.ndarray):
+    """Scores that are added up in one fixed order, so that equal vectors score exactly alike."""
+    return sum(own[rows] * other[columns] for own, other in zip(seekers.T, candidates.T))
+
+
 def _contenders(seekers: np.ndarray, candidates: np.ndarray, banned_cells: np.ndarray, k: int):
-    """The rows and columns, row by row, of the allowed scores that reach their row's k-th best."""
+    """The rows and columns, row by row, of each row's ``k`` best allowed scores."""
     width = len(candidates)
     found = [np.empty(0, np.int64)]
     if not width:
@@ -167,5 +184,14 @@ def _contenders(seekers: np.ndarray, candidates: np.ndarray, banned_cells: np.nd
         scores.put(banned_cells[begin:end] - first_cell, -np.inf)
         bar = np.partition(scores, -last_place, axis=1)[:, [-last_place]]
         bar = np.maximum(bar - _ROUNDING_MARGIN * np.abs(bar), np.finfo(float).min)
-        found.append(first_cell + np.flatnonzero(scores >= bar))
+        listed = scores >= bar
+        crowded = np.flatnonzero(listed.sum(axis=1) > k)
+        if crowded.size:
+            scores = _dot(seekers, first_row + crowded[:, None], candidates, np.arange(width))
+            scores[~listed[crowded]] = -np.inf
+            bar = np.partition(scores, -k, axis=1)[:, [-k]]
+            above, tied = scores > bar, scores == bar
+            places_left = k - above.sum(axis=1, keepdims=True)
+            listed[crowded] = above | tied & (tied.cumsum(axis=1, dtype=np.int32) <= places_left)
+        found.append(first_cell + np.flatnonzero(listed))
     return np.divmod(np.concatenate(found), width)

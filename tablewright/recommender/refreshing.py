@@ -4,10 +4,11 @@ An edition holds ``current_ratings``, the model's tables and ``suggestions``, wh
 per user with the array of their suggested ``movies``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.merging import newer_than_stored, replace_keys
+from tablewright.operators.ordering import top_per_group
 from tablewright.recommender.blocks import RatingBlocks
 from tablewright.recommender.model import FactorModel, Settings, factor_table
 from tablewright.recommender.ranking import recommend
@@ -53,7 +54,12 @@ def refresh(
     draft.upsert("current_ratings", changes, PAIR)
     draft.upsert("user_factors", users, ["userid"])
     draft.append("movie_factors", new_movies)
-    draft.upsert("suggestions", _suggestions(renewed, histories, catalogue, k), ["userid"])
+    lists = _suggestions(renewed, histories, catalogue, k)
+    if not new_movies.isEmpty():
+        idle = model.users.join(users, "userid", "left_anti")
+        offers = recommend(FactorModel(model.settings, idle, new_movies), k, movies=catalogue)
+        lists = lists.union(_lists_with_offers(draft.read("suggestions"), offers, k))
+    draft.upsert("suggestions", lists, ["userid"])
     draft.report(n_changes_since=n_changes)
 
 
@@ -77,9 +83,19 @@ def fold_in(model: FactorModel, histories: DataFrame) -> tuple[DataFrame, DataFr
 
 def _suggestions(model: FactorModel, ratings: DataFrame, catalogue: DataFrame, k: int) -> DataFrame:
     """One row for every user, so that a user with nothing left to see loses their old list."""
-    lists = (
-        recommend(model, k, movies=catalogue, exclude=ratings)
-        .groupBy("userid")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "movieid", "score"))).alias("movies"))
-    )
+    best = recommend(model, k, movies=catalogue, exclude=ratings)
+    lists = best.groupBy("userid").agg(_as_list())
     return model.users.select("userid").join(lists, "userid", "left")
+
+
+def _lists_with_offers(stored: DataFrame, offers: DataFrame, k: int) -> DataFrame:
+    """The lists that a new movie enters. Their other scores still hold and are not recomputed."""
+    entries = stored.select("userid", F.inline("movies")).withColumn("is_new", F.lit(False))
+    entries = entries.unionByName(offers.withColumn("is_new", F.lit(True))).drop("place")
+    best = top_per_group(entries, ["userid"], [F.desc("score"), "movieid"], k)
+    lists = best.groupBy("userid").agg(_as_list(), F.max("is_new").alias("has_changed"))
+    return lists.where("has_changed").drop("has_changed")
+
+
+def _as_list() -> Column:
+    return F.sort_array(F.collect_list(F.struct("place", "movieid", "score"))).alias("movies")

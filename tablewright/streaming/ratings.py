@@ -92,9 +92,9 @@ def stream_refresh_recommender(
     """Keep a model and every user's unseen ``suggestions`` fresh as ratings arrive.
 
     The first run trains on the ratings before ``train_before``. Each batch then refits the users
-    whose ratings changed, gives new users and movies their first vectors and renews those users'
-    lists. Once the changes exceed ``retrain_share`` of what the model was trained on, it is
-    trained afresh. Ratings, vectors and lists change together in one edition.
+    whose ratings changed, gives new users and movies their first vectors and offers the new movies
+    to everyone. Once the changes exceed ``retrain_share`` of what the model was trained on, it is
+    trained afresh. In every edition, each list is exactly what the vectors beside it give.
     """
     output = OutputFolder(spark, output_dir)
     catalogue = load_table(spark, input_dir, "movies").select("movieid", "title")

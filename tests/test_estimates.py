@@ -7,10 +7,11 @@ from math import isfinite
 import numpy as np
 import pytest
 
+from tablewright.operators import sketches
 from tablewright.operators.sketches import approx_distinct, heavy_keys
 from tablewright.plans import exploration, features, pricing, rating_data
 from tablewright.plans.sql_terms import FEATURES
-from tests.helpers import assert_same_rows, rows_of, run_sql
+from tests.helpers import assert_same_rows, executed_plan, rows_of, run_sql
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir", "constant_dir", "empty_dir"])
@@ -102,3 +103,22 @@ def test_price_regression_equals_least_squares(spark, input_dir):
         fit = (len(rows), error**0.5, 1 - error / target.var())
         expected = [(term, weight, *fit) for term, weight in zip(terms, weights / sizes)]
     assert_same_rows(pricing.price_regression(spark, input_dir), expected, tolerance=1e-7)
+
+
+def test_sketches_are_merged_per_batch_of_partitions_first(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "_SKETCHES_PER_MERGE", 3)
+    keys = spark.range(0, 9_000, numPartitions=9).selectExpr("if(id % 3 = 0, -1, id % 900) AS key")
+    found = heavy_keys(keys, ["key"])
+    assert rows_of(found) == [("key", 9_000, -1, 3_000)]
+    assert "hashpartitioning(_batch" in executed_plan(found)
+
+
+def test_sample_takes_half_of_every_large_city_and_of_every_tenth(spark, sample_dir):
+    kept = {row.listing_no for row in exploration.sample_listings(spark, sample_dir).collect()}
+    query = "SELECT listing_no, city, ntile(10) OVER (ORDER BY listing_no) FROM listings"
+    groups = defaultdict(set)
+    for number, city, tenth in rows_of(run_sql(sample_dir, query)):
+        groups[city].add(number)
+        groups[tenth].add(number)
+    for group in (group for group in groups.values() if len(group) >= 100):
+        assert abs(len(group & kept) - len(group) / 2) <= 2.5 * len(group) ** 0.5

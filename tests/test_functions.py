@@ -138,3 +138,10 @@ def test_constant_has_no_spread_however_it_is_partitioned(spark):
         statistics.std_dev("x"), statistics.skewness("x"), statistics.correlation("x", "y")
     )
     assert tuple(measured.first()) == (0.0, None, None)
+
+
+def test_a_separator_is_a_pattern_only_if_asked(evaluate):
+    assert evaluate(text.split_tokens("x", "[.;] ?", regex=True), "string", ["a. b;"]) == [
+        ["a", "b", ""]
+    ]
+    assert evaluate(text.split_tokens("x", "."), "string", ["a.b"]) == [["a", "b"]]

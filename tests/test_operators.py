@@ -1,11 +1,13 @@
 """Table operators on small tables, at the edges of their definitions."""
 
+from collections import Counter
 from math import inf, nan
 
 import numpy as np
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from tablewright.operators import (
@@ -20,6 +22,7 @@ from tablewright.operators import (
     sampling,
     scaling,
 )
+from tablewright.operators.nearest import join_nearest
 from tablewright.operators.regression import fit_least_squares
 from tablewright.sources.tables import SchemaError
 from tests.helpers import assert_same_rows, rows_of, settings, table, values
@@ -76,11 +79,27 @@ def test_new_columns_never_replace_old_ones(spark):
 
 def test_splits_cover_every_row_once_in_any_layout(spark):
     ids = spark.range(3000)
-    parts = [rows_of(part) for part in sampling.split_rows(ids, [6, 0, 3, 1])]
+    parts = [rows_of(part) for part in sampling.split_rows(ids, [6, 0, 3, 1], keys=["id"])]
     assert rows_of(sum(parts, [])) == rows_of(ids)
     assert [len(part) for part in parts] == pytest.approx([1800, 0, 900, 300], abs=90)
-    assert rows_of(sampling.sample_rows(ids.repartition(5), 0.6)) == parts[0]
-    assert rows_of(sampling.sample_rows(ids, 0.6, seed=1)) != parts[0]
+    assert rows_of(sampling.sample_rows(ids.repartition(5), 0.6, keys=["id"])) == parts[0]
+    assert rows_of(sampling.sample_rows(ids, 0.6, seed=1, keys=["id"])) != parts[0]
+
+
+def test_without_a_key_equal_rows_are_drawn_independently(spark):
+    bedrooms = spark.range(9_000).selectExpr("id % 3 AS bedrooms")
+
+    def counts(part) -> np.ndarray:
+        return np.bincount([value for (value,) in rows_of(part)])
+
+    assert counts(sampling.sample_rows(bedrooms)) == pytest.approx([1_500] * 3, abs=140)
+    train, test = map(counts, sampling.split_rows(bedrooms))
+    assert train == pytest.approx([2_400] * 3, abs=110)
+    assert list(train + test) == [3_000] * 3
+    flags = {"one": (0.5, 1), "other": (0.5, 1)}
+    flagged = rows_of(sampling.flag_at_random(bedrooms, flags))
+    assert list(Counter(flagged).values()) == pytest.approx([750] * 12, abs=120)
+    assert rows_of(sampling.flag_at_random(bedrooms, flags)) == flagged
 
 
 def test_matrix_with_a_text_cell_is_refused(spark):
@@ -97,9 +116,30 @@ def test_multi_hot_equals_exploding_and_pivoting(spark):
     assert_same_rows(encoded.table, columns.fill_nulls(pivoted, ["a.b", "z"]))
 
 
-def test_vocabulary_too_large_for_columns_is_an_error(spark):
-    with settings(spark, {"spark.sql.pivotMaxValues": "2"}), pytest.raises(ValueError):
-        encoding.fit_vocabulary(values(spark, "string", "a, b, c"), "x")
+def test_vocabulary_may_exceed_the_limit_of_a_pivot(spark):
+    with settings(spark, {"spark.sql.pivotMaxValues": "2"}):
+        encoded = encoding.multi_hot(values(spark, "string", "c, a", "b"), "x", "has_")
+    assert rows_of(encoded.table) == [("b", 0, 1, 0), ("c, a", 1, 0, 1)]
+
+
+def test_token_sets_of_any_size_become_vectors(spark):
+    rows = spark.range(12_000).selectExpr("id", "array('all', string(id), 'all') AS tokens")
+    encoded, tokens = encoding.encode_token_sets(rows, "id", "tokens", "vector")
+    assert tokens.size == 12_001
+    assert encoded.where("id = 10").first().vector == SparseVector(12_001, {0: 1, 3: 1})
+
+
+def test_nearest_place_across_the_date_line_and_the_pole(spark):
+    seekers = [(1, 0.0, 179.999), (2, 89.999, 0.0), (3, 10.0, 10.0), (4, 20.0, 20.0), (5, 91.0, 0)]
+    places = [(0.0, -179.999, 1), (89.999, 180.0, 2), (91.0, 0.0, 9), (20.01, 20.0, 9)]
+    places += [(10.0, 10.0, None), (10.001, 10.0, 3), (9.999, 10.0, 4), (10.002, 10.0, 9)]
+    found = join_nearest(
+        table(spark, "id int, latitude double, longitude double", *seekers),
+        table(spark, "latitude double, longitude double, score int", *places),
+        "score",
+    )
+    expected = [(1, 1, 222), (2, 2, 222), (3, 4, 111), (4, None, None), (5, None, None)]
+    assert rows_of(found.select("id", "score", "distance_m")) == expected
 
 
 def test_category_encoding_equals_that_of_mllib(spark):

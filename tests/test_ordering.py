@@ -67,3 +67,11 @@ def test_large_top_lists_are_salted_to_the_same_result(spark, skewed):
         salted = ordering.top_per_group(skewed, ["g"], order, 9)
         assert "xxhash64" in executed_plan(salted)
         assert_same_rows(salted, expected)
+
+
+def test_running_totals_equal_one_global_window(skewed):
+    so_far = Window.orderBy("g", F.desc("id"))
+    expected = {"sum": F.sum(F.coalesce("v", F.lit(0))), "n": F.count("*")}
+    actual = ordering.running_totals(skewed, ["g", F.desc("id")], {"sum": "v", "n": F.lit(1)})
+    assert_same_rows(actual, skewed.withColumns({k: v.over(so_far) for k, v in expected.items()}))
+    assert "SinglePartition" not in executed_plan(actual)

@@ -10,11 +10,23 @@ from pyspark.errors import StreamingQueryException
 
 from tablewright.catalog import all_jobs, sql_for
 from tablewright.plans import evaluation, evaluation_sql, rating_data_sql, suggestions, training
-from tablewright.plans.sql_terms import CURRENT_RATINGS, TRAIN_AND_TEST, VALID_RATINGS
+from tablewright.plans.sql_terms import (
+    CURRENT_RATINGS,
+    MATRIX_CELLS,
+    TRAIN_AND_TEST,
+    VALID_RATINGS,
+    draw,
+)
 from tablewright.recipes import models
 from tablewright.recommender import solver
+from tablewright.recommender.matrix import encode_matrix
 from tablewright.recommender.model import FactorModel, Settings
+from tablewright.recommender.neighbours import most_similar_movies
+from tablewright.recommender.ratings import load_current_ratings
+from tablewright.recommender.training import fit_als
 from tablewright.sources.outputs import OutputFolder
+from tablewright.sources.scratch import materialize
+from tablewright.sources.tables import load_table
 from tablewright.streaming import ratings as streams
 from tablewright.streaming.runner import Pace
 from tests import made_up
@@ -223,6 +235,37 @@ def test_tuning_publishes_its_winner(spark, awkward_dir, output_dir):
     assert winner.test_rmse == pytest.approx(rms(misses))
 
 
+def test_tuning_high_ranks_beats_the_training_mean(spark, sample_dir):
+    rows = evaluation.tune_recommender(spark, sample_dir, None, [10, 100], [5], [0.1]).collect()
+    train, test = (np.array([*ratings_in(sample_dir, part).values()]) for part in ("train", "test"))
+    (winner,) = (row for row in rows if row.is_best)
+    assert max(winner.test_rmse, *(row.cv_rmse for row in rows)) < 0.8 * rms(test - train.mean())
+
+
+def test_factors_beat_the_mean_with_and_without_the_constraint(spark, sample_dir):
+    rows = training.compare_factor_constraints(spark, sample_dir).collect()
+    query = f"WITH {MATRIX_CELLS} SELECT *, {draw(42, 'user_name', 'movie')} < 0.8 FROM cells"
+    cells = rows_of(run_sql(sample_dir, query))
+    train, test = ([cell[:3] for cell in cells if cell[3] == part] for part in (True, False))
+    counts = Counter(key for cell in train for key in zip(["member", "film"], cell))
+    for nonnegative in (True, False):
+        own = {(row.side, row.entity): row for row in rows if row.nonnegative == nonnegative}
+        assert {key: row.n_ratings for key, row in own.items()} == counts
+        assert (min(min(row.factors) for row in own.values()) >= 0) == nonnegative
+        known = [(own["member", u], own["film", m], r) for u, m, r in test if ("member", u) in own]
+        error = rms([np.dot(u.factors, m.factors) - r for u, m, r in known])
+        assert known[0][0].test_rmse == pytest.approx(error)
+        assert error < 0.8 * np.std([cell[2] for cell in test])
+
+
+def test_tiles_do_not_change_the_similar_movies(spark, small_dir):
+    ratings = materialize(load_current_ratings(spark, small_dir))
+    tiled = most_similar_movies(ratings, movies_per_block=60, ratings_per_tile=500)
+    expected = run_sql(small_dir, sql_for(suggestions.similar_movies)).drop_columns("title")
+    assert len(expected) > 100
+    assert_same_rows(tiled.select(expected.column_names), expected)
+
+
 def test_model_error_stream_keeps_its_model_and_counts_once(spark, tmp_path, output_dir):
     log = made_up.awkward_tables()["ratings"]
     input_dir = made_up.write_tables(tmp_path / "input", {"ratings": log[::2]})
@@ -263,9 +306,9 @@ def test_refreshing_folds_in_newcomers_and_retrains_when_due(spark, tmp_path, ou
     # User 0 rates everything, user 50 is new, and user 51 rates only a movie that is new too.
     second = arrive(2025, [*[(0, movie) for movie in range(11)], (50, 1), (51, 10)])
     assert OutputFolder(spark, output_dir).notes["n_changes_since"] == 13
-    untouched = [row for row in first if row[0] != 0]
-    assert_same_rows(second, untouched + [row for row in fresh_lists() if row[0] >= 50])
-    assert any(row[0] == 50 and row[2] == 10 and row[3] > 0 for row in second)
+    assert_same_rows(second, fresh_lists())
+    for user in (7, 50):
+        assert any(row[0] == user and row[2] == 10 and row[3] > 0 for row in second)
 
     third = arrive(2026, [(user, movie) for user in range(60, 70) for movie in range(8, 12)])
     assert OutputFolder(spark, output_dir).notes["n_changes_since"] == 0
@@ -283,6 +326,13 @@ def test_panel_recipes(spark, awkward_dir, output_dir):
     n_movies = len({cell[1] for cell in cells})
     assert len(lists) == sum(min(3, n_movies - length) for length in lengths.values())
 
+    members = {row.user_name: row.factors for row in tastes}
+    panel = encode_matrix(load_table(spark, awkward_dir, "ratings_wide"))
+    users, movies = vectors_of(fit_als(materialize(panel.ratings), QUICK))
+    assert_same_rows(members.items(), [(n, users[key]) for n, key in rows_of(panel.users)], 1e-4)
+    named = {name: movies[key] for name, key in rows_of(panel.movies)}
+    assert_same_rows(lists, brute_force_lists(members, named, 3, {c[:2] for c in cells}), 1e-4)
+
     folds = models.cross_validate_als(spark, awkward_dir, output_dir).toPandas()
     means = folds.groupby(["factor_rank", "max_iter", "reg_param"]).fold_rmse.mean()
     winner = models.best_parameters(spark, awkward_dir, output_dir).first()
