@@ -34,10 +34,15 @@ class MinHashSettings:
     """What counts as a near duplicate, and how finely the work is cut.
 
     With 25 bands of 5 samples, a pair right at 0.8 shares no band once in 20,000 times.
+
+    A shingle loses much weight only once it is in more than ``idf_smoothing`` of the texts. With
+    plain IDF, what a large group of near copies has in common would count for less than the edits
+    that set its members apart.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
+    idf_smoothing: float = 0.01
     n_bands: int = 25
     band_size: int = 5
     seed: int = 42
@@ -107,6 +112,7 @@ def _classify(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
             ),
             *copies.agg(F.count("*"), F.coalesce(F.sum("n_bytes"), F.lit(0))).first(),
             settings.shingle_words,
+            settings.idf_smoothing,
             # A text that shares less than this of its weight cannot be that similar to any other.
             settings.threshold,
             partial(_add_bands, settings),

@@ -72,6 +72,7 @@ def shingle_vectors(
     n_texts: int,
     n_bytes: int,
     shingle_words: int,
+    idf_smoothing: float,
     min_shared: float,
     finish: Callable[[pa.Table], pa.Table] = lambda vectors: vectors,
     schema: str = VECTOR_COLUMNS,
@@ -80,10 +81,12 @@ def shingle_vectors(
     """The vectors of those texts that have at least ``min_shared`` of their weight in common.
 
     ``texts`` holds each distinct ``text`` once, with its ``digest``. A weight is the shingle's
-    count in the text times ``1 + ln((1 + n_texts) / (1 + texts that have it))``. The last feature
-    of a vector is its lump, and ``node`` numbers the text for this run. ``finish`` may add columns
-    to each block's vectors, as ``schema`` declares them.
+    count in the text times ``1 + ln((s + n_texts) / (s + texts that have it))``, where ``s`` is
+    ``1 + idf_smoothing * n_texts``. The last feature of a vector is its lump, and ``node`` numbers
+    the text for this run. ``finish`` may add columns to each block's vectors, as ``schema``
+    declares them.
     """
+    assemble = partial(_assemble, n_texts, 1 + idf_smoothing * n_texts, min_shared)
     n_partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_buckets = min(_MAX_BUCKETS, max(n_partitions, math.ceil(n_bytes / block_bytes)))
     return (
@@ -93,7 +96,7 @@ def shingle_vectors(
         .groupBy("bucket")
         .applyInArrow(_answer_shared, _PARCELS)
         .groupBy("block")
-        .applyInArrow(lambda parcels: finish(_assemble(n_texts, min_shared, parcels)), schema)
+        .applyInArrow(lambda parcels: finish(assemble(parcels)), schema)
     )
 
 
@@ -149,7 +152,7 @@ def _answer_shared(parcels):
     return pa.concat_tables([answers, parcels.filter(parcels["manifest"].is_valid())])
 
 
-def _assemble(n_texts: int, min_shared: float, parcels: pa.Table) -> pa.Table:
+def _assemble(n_texts: int, smoothing: float, min_shared: float, parcels: pa.Table) -> pa.Table:
     """Turn a block's answers into its texts' vectors."""
     digests, n_shingles, pooled = pickle.loads(parcels["manifest"].drop_null()[0].as_buffer())
     answers, pooled = _unpack(parcels), _Postings(*pooled)
@@ -158,7 +161,8 @@ def _assemble(n_texts: int, min_shared: float, parcels: pa.Table) -> pa.Table:
     shared = answers.take(answers.texts != _POOL).followed_by(pooled)
 
     def idf(holders: np.ndarray | int) -> np.ndarray:
-        return np.rint((1 + np.log((1 + n_texts) / (1.0 + holders))) / WEIGHT_UNIT)
+        rarity = (smoothing + n_texts) / (np.float64(smoothing) + holders)
+        return np.rint((1 + np.log(rarity)) / WEIGHT_UNIT)
 
     weights = shared.counts * idf(shared.holders)
     in_common = np.bincount(shared.texts, weights, len(digests))

@@ -26,7 +26,8 @@ def brute_force_classes(texts: dict[int, str | None], threshold: float = 0.8) ->
 
     counts = {text or "": shingles(text or "") for text in texts.values()}
     holders = Counter(shingle for own in counts.values() for shingle in own)
-    idf = {shingle: 1 + math.log((1 + len(counts)) / (1 + n)) for shingle, n in holders.items()}
+    s = 1 + 0.01 * len(counts)
+    idf = {shingle: 1 + math.log((s + len(counts)) / (s + n)) for shingle, n in holders.items()}
     totals = {text: sum(n * idf[each] for each, n in own.items()) for text, own in counts.items()}
 
     def similar(one: str, other: str) -> bool:
