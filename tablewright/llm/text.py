@@ -6,7 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.names import ColumnOrName, col
@@ -16,6 +16,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Working arrays take some tens of times the size of a chunk.
 CHUNK_BYTES = 2 << 20
 _ROW_BYTES = 64
+# Spark's own limit of 64 MB is held several times over, outside the heap, by every running task.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "3800k"}
 
 ChunkFunction = Callable[[pa.Array], pa.Array]
 
@@ -28,6 +30,12 @@ class Words(NamedTuple):
     counts: np.ndarray
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """From now on send rows to Python in small batches, unless the session has its own limit."""
+    for name, value in SMALL_BATCHES.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+
+
 def text_of(column: ColumnOrName) -> Column:
     """A text column with null as empty text and U+FFFD for bytes that are not UTF-8."""
     return F.coalesce(F.make_valid_utf8(col(column).cast("string")), F.lit(""))
