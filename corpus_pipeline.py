@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tablewright.llm import bpe, language, mixing, near_duplicates, quality
 from tablewright.llm.queries import BYTE_TOKENIZER, SOURCE_WEIGHTS
+from tablewright.llm.text import prefer_small_batches
 from tablewright.sources.scratch import materialize_result
 from tablewright.sources.tables import load_table
 
@@ -21,16 +22,19 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
     The languages are learned from the documents that have a ``lang``. If none has, all stay.
     """
+    prefer_small_batches(spark)
     return language.drop_unidentified(docs, language.fit_language_model(docs))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop null, short and repetitive texts, and everything from a source that mostly fails."""
+    prefer_small_batches(spark)
     return quality.drop_low_quality(docs)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the row with the smallest id of each class of repeated rows, copies and near copies."""
+    prefer_small_batches(spark)
     return near_duplicates.drop_near_duplicates(docs)
 
 
@@ -41,6 +45,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each whole text by its ``token_ids``, and say whether they decode back to it."""
+    prefer_small_batches(spark)
     coded = bpe.fit_codec(docs, BYTE_TOKENIZER).encode_and_decode("text")
     columns = {
         "token_ids": coded["ids"],
