@@ -25,6 +25,8 @@ UNDETERMINED = "und"
 # Texts are parsed in windows of this many bytes, thousands of which advance side by side.
 WINDOW_BYTES = 256
 _EXCERPT_CHARS = 250
+# Copies are weeded out of a shortlist, which is long enough even if nearly all rows are copies.
+_SHORTLIST_PER_EXCERPT = 200
 # No UTF-8 text holds this byte.
 _PADDING = 0xFF
 
@@ -69,11 +71,13 @@ def fit_language_model(
     n_excerpts = F.least("n_texts", F.lit(quota // _EXCERPT_CHARS))
     length = F.floor(quota / n_excerpts).cast("int")
     start = F.greatest(F.lit(0), F.shiftright(F.length("text") - length, 1)) + 1
+    one_in = F.ceil(F.col("n_texts") / n_excerpts / _SHORTLIST_PER_EXCERPT)
     # The check above bounds the number of languages, and so the broadcast.
     excerpts = (
-        labelled.where(F.col("text").rlike(r"\p{L}"))
-        .join(F.broadcast(sizes), "lang")
+        labelled.join(F.broadcast(sizes), "lang")
+        .where((F.xxhash64("text") % one_in == 0) & F.col("text").rlike(r"\p{L}"))
         .select("lang", F.substring("text", start, length).alias("excerpt"))
+        .distinct()
     )
     order = [F.xxhash64("excerpt"), "excerpt"]
     chosen = top_per_group(excerpts, ["lang"], order, quota // _EXCERPT_CHARS)

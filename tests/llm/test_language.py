@@ -53,6 +53,14 @@ def test_only_labelled_texts_with_letters_teach(model):
     assert model.languages == list(ALPHABETS)
 
 
+def test_copies_do_not_crowd_other_texts_out_of_the_sample(spark):
+    texts = [prose(1, 40, letters) for letters in ("abc", "def", "ghi")]
+    rows = [(0, text, "zz") for text in texts] * 50 + [(0, prose(2, 40, "xyz"), "aa")]
+    model = fit_language_model(table(spark, DOCS, *rows), sample_chars=2_000)
+    found = identify_languages(documents(spark, *texts), model).collect()
+    assert [(row.lang_pred, round(row.score)) for row in found] == [("zz", 1)] * 3
+
+
 def test_the_whole_text_decides(spark, model):
     texts = [prose(99, 30, letters).upper() for letters in ALPHABETS.values()]
     texts.append(prose(1, 5_000, ALPHABETS["aa"]) + f" {prose(2, 500, ALPHABETS['bb'])}" * 1_000)
