@@ -1,7 +1,7 @@
 """Reading a page into block elements and the blocks of text inside them.
 
 Broken markup is read the way browsers mostly do: open elements end with their parent, a paragraph
-ends at the next block, and end tags without a start are ignored.
+ends at the next block, and an end tag without a start closes nothing.
 """
 
 import re
@@ -132,7 +132,9 @@ class Page:
         while is_block and ((last := self._open[-1][1].tag) == "p" or last in _CLOSES.get(tag, ())):
             self._close(last)
         _, element, in_link = self._open[-1]
-        name, is_furniture = _describe(tag, attributes, element.in_article)
+        # Names in code and on headings describe the text, as "comment" or "related-work" do.
+        describes_text = tag in HEADINGS or self._n_open.get("pre") or self._n_open.get("code")
+        name, is_furniture = _describe(tag, attributes, element.in_article, bool(describes_text))
         if is_block or is_furniture:
             self._end_block()
             parent, in_article = element, element.in_article or tag == "article"
@@ -155,20 +157,25 @@ class Page:
             self._n_open[last] -= 1
             if last == tag:
                 return
+        if crosses_blocks:
+            self._pieces.append(" ")
 
 
 def _token(parent: Element, text: str) -> int:
     return xxh3_64_intdigest(text.encode(), parent.token) >> 1
 
 
-def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, bool]:
+def _describe(
+    tag: str, attributes: str, in_article: bool, describes_text: bool
+) -> tuple[str, bool]:
     """An element's name without serial numbers, and whether the page marks it as furniture."""
     marks, name = {tag} & _FURNITURE_TAGS, ""
     if attributes and _MAY_DESCRIBE.search(attributes):
         values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
         names = " ".join(values.get(key, "") for key in ("class", "id", "role"))
         name = re.sub(r"[-_]\d+", "", next(iter(names.split()), ""))
-        marks |= set(map(str.lower, _NAME_WORD.findall(names))) & _FURNITURE_WORDS
+        if not describes_text:
+            marks |= set(map(str.lower, _NAME_WORD.findall(names))) & _FURNITURE_WORDS
         if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
             marks.add("hidden")
     # An article's own header holds its title.

@@ -105,6 +105,8 @@ def main_text(page: Page, template: Template = Template()) -> str:
             boilerplate.difference_update(members)
     unwanted = _furniture(page, boilerplate)
     blocks = [b for b in page.blocks if b.parent not in unwanted and b.token not in boilerplate]
+    appendices = _appendices(page, blocks, boilerplate)
+    blocks = [block for block in blocks if block.parent not in appendices]
     article = _with_descendants(page, _article_parts(page, blocks, dict(template.slots)))
     return " ".join(block.text for block in blocks if block.parent in article)
 
@@ -128,14 +130,16 @@ def _valid_classes(tokens: list[Token]) -> list[list[Token]]:
 
 
 def _is_record(members: list[Token], children: dict[int, list[Token]]) -> bool:
-    """Whether a class repeats within pages, with a short field beside other text each time."""
+    """Whether a class repeats within pages, with a short field beside other text and no title."""
     head, fields = members[0], [each for each in members if each.tag and each.chars]
     if head.n_times == head.n_pages or head.tag not in ("article", "div", "li", "section"):
         return False
     inside = [head]
     for each in inside:
         inside += [child for child in children[each.token] if child.tag]
-    return sum(each.chars > 0 for each in inside) > 1 and any(
+    if sum(each.chars > 0 for each in inside) < 2 or any(each.tag == "h1" for each in inside):
+        return False
+    return any(
         each in inside and each.tag not in HEADINGS and each.chars < _FIELD_CHARS * each.n_times
         for each in fields
     )
@@ -176,7 +180,8 @@ def _furniture(page: Page, boilerplate: set[int] = frozenset()) -> set[Element]:
     chars = _sum_upwards(page, ((b.parent, len(b.text)) for b in page.blocks))
     links = _sum_upwards(page, ((b.parent, b.link_chars) for b in page.blocks if b.link_chars))
     titles = _sum_upwards(page, ((e, 1) for e in page.elements if e.tag in ("h1", "main")))
-    paragraphs = _sum_upwards(page, ((b.parent, 1) for b in page.blocks if b.parent.tag == "p"))
+    plain = [b for b in page.blocks if b.parent.tag == "p" and 2 * b.link_chars < len(b.text)]
+    paragraphs = _sum_upwards(page, ((b.parent, 1) for b in plain))
 
     def is_furniture(element: Element) -> bool:
         if element.token in boilerplate:
@@ -184,13 +189,24 @@ def _furniture(page: Page, boilerplate: set[int] = frozenset()) -> set[Element]:
         if element in titles and element in paragraphs and element.tag not in ("header", "nav"):
             # A wrapper named for the sidebar beside the article, or a form around the whole page.
             return element.is_furniture and 2 * chars[element] < chars[None]
-        is_list = element.tag in ("ul", "ol", "div", "section")
+        is_list = element.tag in ("ul", "ol", "div", "section") and element not in paragraphs
         is_menu = is_list and links[element] > _MENU_LINK_SHARE * chars[element]
         return element.is_furniture or is_menu
 
     return _with_descendants(page, set(filter(is_furniture, page.elements)))
 
 
+def _appendices(page: Page, blocks: list[Block], boilerplate: set[int]) -> set[Element]:
+    """Lists of entries that follow the article's start, under a fixed heading or beside a form."""
+    labels = [b.parent for b in page.blocks if b.token in boilerplate and b.parent.tag in HEADINGS]
+    found = {each.parent for each in labels + [e for e in page.elements if e.tag == "form"]}
+    title = max((block.position for block in blocks if block.parent.tag == "h1"), default=-1)
+    body = [b for b in blocks if b.position > title and b.parent.tag not in HEADINGS]
+    with_prose = {b.parent.parent if b.parent.tag in PROSE else b.parent for b in body}
+    later = {each for each in found - with_prose if body and each.position > body[0].position}
+    return _with_descendants(page, later)
+
+
 def _article_parts(page: Page, blocks: list[Block], usual: dict[int, float]) -> set[Element]:
     """Descend to the slot that holds the article, keeping any title that is passed on the way."""
     chars = _sum_upwards(page, ((b.parent, len(b.text) - b.link_chars) for b in blocks))
@@ -200,19 +216,19 @@ def _article_parts(page: Page, blocks: list[Block], usual: dict[int, float]) ->
     slot, passed = page.elements[0], set()
     while slot.tag != "article":
         children = [child for child in slot.children if child in chars]
-        weights, n_alike = Counter(), Counter(child.token for child in children)
-        for child in children:
-            weights[child.token] = usual.get(child.token, weights[child.token] + chars[child])
-        total = weights.total() + chars[slot] - sum(chars[child] for child in children)
+        n_alike = Counter(child.token for child in children)
+        alone = {child for child in children if n_alike[child.token] == 1}
+        weights = {c: usual.get(c.token, chars[c]) if c in alone else chars[c] for c in children}
+        total = sum(weights.values()) + chars[slot] - sum(chars[child] for child in children)
+        titled = [child for child in children if child in titles and child in body]
         has_lead = slot in titles and any(c.tag in PROSE and c in body for c in children)
 
         def claim(child: Element) -> tuple:
-            share = weights[child.token] / max(1, total)
-            is_titled, is_alone = child in titles and child in body, n_alike[child.token] == 1
+            share = weights[child] / max(1, total)
             return (
                 child in titles and child in declared,
-                (is_titled and is_alone or child in declared) and share >= _TITLED_SHARE,
-                is_alone and share > _UNTITLED_SHARE and not has_lead,
+                (titled == [child] or child in declared) and share >= _TITLED_SHARE,
+                child in alone and share > _UNTITLED_SHARE and not has_lead,
             )
 
         claimants = [child for child in children if child.tag not in PROSE and any(claim(child))]

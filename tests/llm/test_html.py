@@ -40,9 +40,15 @@ def extracted(spark, *pages: tuple[str, str]) -> list[str]:
             "Title One link. Two.",
         ),
         ("<form><div class=with-sidebar><h1>Title</h1><p>Text</p></div></form>", "Title Text"),
+        ("<h2 id=related-work>a</h2>b</p>c<pre><span class=comment># d</span></pre>", "a b c # d"),
+        (
+            "<table><tr><td>Side<td><h1>Title</h1><p>Text</p>"
+            "<div><div><p>First!</p></div><div><p>Second</p></div><form></form></div></table>",
+            "Title Text",
+        ),
         ("<div>" * 5_000 + "deep", "deep"),
     ],
-    ids=range(8),
+    ids=range(10),
 )
 def test_a_page_by_itself(html, expected):
     assert main_text(Page(html)) == expected
