@@ -118,3 +118,12 @@ def test_dictionaries_lead_back_to_the_ids(spark, awkward_dir, output_dir):
     )
     log = load_table(spark, awkward_dir, "ratings")
     assert_same_rows(decoded.select(log.columns), log)
+
+
+def test_keyless_parts_agree_with_the_flags_and_lose_no_row(spark, awkward_dir, output_dir):
+    flagged = rating_data.sample_and_split_rating_log(spark, awkward_dir, output_dir)
+    assert_same_rows(flagged.drop("in_sample", "is_train"), run_sql(awkward_dir, "FROM ratings"))
+    output = OutputFolder(spark, output_dir)
+    for name, flag in {"sample": "in_sample", "train": "is_train", "test": "NOT is_train"}.items():
+        assert 0 < output.read(name).count() < flagged.count()
+        assert_same_rows(output.read(name), flagged.where(flag))
