@@ -2,9 +2,10 @@
 
 import random
 
+import numpy as np
 import pytest
 
-from tablewright.recommender.ranking import best_matches
+from tablewright.recommender.ranking import _contenders, best_matches
 from tests.helpers import assert_same_rows, brute_force_lists, table
 
 
@@ -36,3 +37,9 @@ def test_no_lists_when_either_side_is_empty(spark):
     assert best_matches(nobody, "a", somebody, "b", 3, exclude=somebody).isEmpty()
     assert best_matches(somebody, "a", nobody, "b", 3).isEmpty()
     assert best_matches(nobody, "a", nobody, "b", 3, exclude=somebody).isEmpty()
+
+
+def test_a_fully_tied_tile_keeps_only_the_lowest_ids():
+    rows, columns = _contenders(np.ones((900, 4)), np.ones((900, 4)), np.array([1]), k=3)
+    assert len(rows) == 900 * 3
+    assert columns[:6].tolist() == [0, 2, 3, 0, 1, 2]
