@@ -197,7 +197,8 @@ def _stacked_batches(
     stride = max(1, _RATINGS_AT_ONCE // max(1, len(histories.owners)))
     for first in range(0, len(folds), stride):
         in_fold = folds[first : first + stride, None] == histories.folds
-        fits, rows = np.nonzero(in_fold == held_out)
+        is_seen = partners[first : first + stride, histories.partners, 0] != _UNSEEN
+        fits, rows = np.nonzero((in_fold == held_out) & is_seen)
         if rows.size:
             fits, owners = fits + first, histories.owners[rows]
             is_new = np.diff(fits << 32 | owners, prepend=-1) > 0

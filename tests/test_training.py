@@ -132,6 +132,8 @@ def test_full_grid_has_64_settings():
 def test_fold_scores_equal_those_of_separate_plain_fits(spark, ratings, monkeypatch, block_size):
     monkeypatch.setattr(tuning, "RatingBlocks", partial(RatingBlocks, block_size=block_size))
     grid = [*tuning.parameter_grid([3], [1, 2], [0.05, 0.1]), Settings(2, 1, nonnegative=False)]
+    # A movie that many rate who rate nothing else, and whom one fit therefore never sees.
+    ratings = ratings.union(spark.range(60).selectExpr("id + 900", "-9", "3D", "int(id % 5)"))
     scores, rows = tuning.cross_validate(ratings, grid, OutputFolder(spark)), rows_of(ratings)
     assert len(scores) == 25
     for score in scores:
