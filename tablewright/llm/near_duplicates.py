@@ -128,19 +128,19 @@ def _classify(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
     classes = group_lookup(
         members, ["component"], F.min("first").alias("head"), F.sum("n_rows").alias("class_size")
     )
-    head = F.coalesce("head", "first")
-    return (
-        rows.select("doc_id", "digest")
-        .join(copies.select("digest", "first", "n_rows"), "digest")
-        .join(members.select("digest", "component").join(classes, "component"), "digest", "left")
-        .select(
-            "doc_id",
-            head["doc_id"].alias("class_id"),
-            precedence.eqNullSafe(head).alias("kept"),
-            F.coalesce("class_size", "n_rows").alias("class_size"),
+    linked = members.select("digest", "component").join(classes, "component")
+    # A row per text is written first, so that the join with a text's many copies can be split.
+    verdicts = materialize(
+        copies.join(linked, "digest", "left").select(
             "digest",
+            F.coalesce("head", "first").alias("head"),
+            F.coalesce("class_size", "n_rows").alias("class_size"),
         )
     )
+    class_id, kept = F.col("head.doc_id"), precedence.eqNullSafe(F.col("head"))
+    return rows.join(verdicts, "digest").select(
+        "doc_id", class_id.alias("class_id"), kept.alias("kept"), "class_size", "digest"
+    )
 
 
 def _add_bands(settings: MinHashSettings, vectors: pa.Table) -> pa.Table:
