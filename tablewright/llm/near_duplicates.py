@@ -204,7 +204,8 @@ def _verified_links(places: DataFrame, vectors: DataFrame, settings: MinHashSett
     row_end, column = row_start + n_columns - 1, F.pmod(F.xxhash64("node"), n_columns)
     tiles = F.sequence(column, n_rows * n_columns - 1, n_columns)
     probe_tiles = F.array_union(tiles, F.sequence(row_start, row_end))
-    return (
+    # Written at once: a further Python step in this stage would take a second worker per core.
+    return materialize(
         places.join(grids, "group")
         .join(vectors.select("node", "keys", "weights"), "node")
         .withColumn("tile", F.explode(F.when(F.col("is_probe"), probe_tiles).otherwise(tiles)))
