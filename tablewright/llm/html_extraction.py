@@ -55,7 +55,8 @@ def deduce_templates(
             F.xxhash64("html").alias("page"),
             map_texts("html", lambda: _tokens_of_pages, _PAGE_TOKENS).alias("tokens"),
         )
-        .select("host", "page", F.inline("tokens"))
+        # For a plain inline, Spark would parse every page a second time to see if it has tokens.
+        .select("host", "page", F.inline_outer("tokens"))
         .groupBy("host", "token", "parent", "tag")
         .agg(
             F.xxhash64(*[F.sum(mark * F.col("n_times")) for mark in marks]).alias("vector"),
