@@ -5,6 +5,7 @@ sample's suffix automaton does in one step per byte. The number of phrases times
 the sample's length estimates the text's entropy under that language, and the lowest wins.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping
 from functools import partial
 
@@ -18,15 +19,14 @@ from pyspark.sql import functions as F
 from tablewright.functions.names import ColumnOrName, col
 from tablewright.llm.arrays import bytes_of, offsets_of, ranges
 from tablewright.llm.text import as_struct, map_texts, text_of
-from tablewright.operators.ordering import top_per_group
-from tablewright.sources.scratch import materialize
+from tablewright.operators.joins import group_lookup
 
 UNDETERMINED = "und"
 # Texts are parsed in windows of this many bytes, thousands of which advance side by side.
 WINDOW_BYTES = 256
 _EXCERPT_CHARS = 250
-# Copies are weeded out of a shortlist, which is long enough even if nearly all rows are copies.
-_SHORTLIST_PER_EXCERPT = 200
+# About this many texts are shortlisted per excerpt, since near copies may give equal excerpts.
+_SHORTLIST_PER_EXCERPT = 20
 # No UTF-8 text holds this byte.
 _PADDING = 0xFF
 
@@ -63,8 +63,8 @@ def fit_language_model(
     or without a letter teach nothing.
     """
     labelled = docs.select(col(language).cast("string").alias("lang"), text_of(text).alias("text"))
-    labelled = labelled.where(F.col("lang").isNotNull())
-    sizes = materialize(labelled.groupBy("lang").agg(F.count("*").alias("n_texts")))
+    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    sizes = group_lookup(labelled, ["lang"], F.approx_count_distinct("text").alias("n_texts"))
     quota = sample_chars // max(1, sizes.count())
     if quota < _EXCERPT_CHARS:
         raise ValueError(f"sample_chars must give each language at least {_EXCERPT_CHARS}")
@@ -75,14 +75,15 @@ def fit_language_model(
     # The check above bounds the number of languages, and so the broadcast.
     excerpts = (
         labelled.join(F.broadcast(sizes), "lang")
-        .where((F.xxhash64("text") % one_in == 0) & F.col("text").rlike(r"\p{L}"))
+        .where(F.xxhash64("text") % one_in == 0)
         .select("lang", F.substring("text", start, length).alias("excerpt"))
         .distinct()
     )
-    order = [F.xxhash64("excerpt"), "excerpt"]
-    chosen = top_per_group(excerpts, ["lang"], order, quota // _EXCERPT_CHARS)
-    samples = chosen.groupBy("lang").agg(F.array_join(F.sort_array(F.collect_set("excerpt")), " "))
-    return LanguageModel(docs.sparkSession, dict(samples.collect()))
+    shortlists = defaultdict(list)
+    for _, name, excerpt in sorted(excerpts.select(F.xxhash64("excerpt"), "*").collect()):
+        shortlists[name].append(excerpt)
+    samples = {name: " ".join(own[: quota // _EXCERPT_CHARS]) for name, own in shortlists.items()}
+    return LanguageModel(docs.sparkSession, samples)
 
 
 def identify_languages(
