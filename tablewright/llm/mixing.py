@@ -45,9 +45,10 @@ class Mix(NamedTuple):
     def documents(self) -> DataFrame:
         """The input's rows in the order of the mix, each as often as it is taken."""
         keys = [value.alias(name) for name, value in self.identity.items()]
-        rows = self.docs.select(F.struct("*").alias("row"), *keys).dropDuplicates([*self.identity])
-        mixed = join_groups(self.schedule(), rows, list(self.identity), "inner")
-        return mixed.orderBy("position").select("row.*")
+        rows = self.docs.select(F.to_json(F.struct(*keys)), F.struct("*")).toDF("key", "row")
+        places = self.schedule().withColumn("key", F.to_json(F.struct(*self.identity)))
+        # With one plain key that is never null, removing repeated rows and joining share a shuffle.
+        return rows.dropDuplicates(["key"]).join(places, "key").orderBy("position").select("row.*")
 
 
 def mix_sources(
