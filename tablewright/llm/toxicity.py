@@ -8,18 +8,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.names import ColumnOrName, col, distinct_names
 from tablewright.llm.text import map_texts, text_of
 from tablewright.llm.text_cnn import Network, NetworkSettings, train_network
 from tablewright.operators.joins import broadcast_if_small
-from tablewright.operators.ordering import top_per_group
 from tablewright.sources.scratch import materialize
 
 DEFAULT_THRESHOLD = 0.5
 _N_THRESHOLDS = 100
+# The sample is sorted out of a shortlist, which leaves room for copies.
+_SHORTLIST_PER_TEXT = 50
 
 
 class Sample(NamedTuple):
@@ -57,13 +58,13 @@ def fit_toxicity(
         .withColumn("draw", F.xxhash64(F.lit(settings.seed), "text"))
         .withColumn("n_bytes", F.octet_length("text"))
     )
-    drawn = _draw_sample(rows, sample)
+    totals = {0: 0, 1: 0} | dict(rows.groupBy("label").count().collect())
+    drawn = _draw_sample(rows, totals, sample)
     texts, labels = drawn["text"].combine_chunks(), drawn["label"].to_numpy().astype(np.int64)
     network = train_network(texts, labels, settings)
 
     # The sample may hold the labels in other proportions than the table does.
-    totals = dict(rows.groupBy("label").count().collect())
-    shares = [((labels == each).sum() + 1) / (totals.get(each, 0) + 1) for each in (0, 1)]
+    shares = [((labels == each).sum() + 1) / (totals[each] + 1) for each in (0, 1)]
     network = network._replace(intercept=network.intercept + math.log(shares[0] / shares[1]))
 
     trained_on = F.broadcast(rows.sparkSession.createDataFrame(drawn.select(["draw"])))
@@ -126,14 +127,17 @@ def calibrate_thresholds(scored: DataFrame, min_examples: int = 10) -> DataFrame
     )
 
 
-def _draw_sample(rows: DataFrame, sample: Sample) -> pa.Table:
-    keys = ["label", "draw"]
+def _draw_sample(rows: DataFrame, totals: dict[int, int], sample: Sample) -> pa.Table:
+    keys, chosen = ["label", "draw"], []
     eligible = rows.where((F.col("draw") % 10 != 0) & (F.col("n_bytes") <= sample.n_bytes))
-    sizes = eligible.select(*keys, "n_bytes").distinct()
-    first = top_per_group(sizes, ["label"], ["draw"], sample.n_texts)
-    so_far = F.sum("n_bytes").over(Window.partitionBy("label").orderBy("draw"))
-    chosen = first.withColumn("so_far", so_far).where(F.col("so_far") <= sample.n_bytes)
-    texts = rows.join(F.broadcast(chosen), keys, "left_semi").select(*keys, "text").distinct()
+    for label, n_rows in totals.items():
+        one_in = 1 + n_rows // (_SHORTLIST_PER_TEXT * sample.n_texts)
+        shortlist = eligible.where((F.col("label") == label) & (F.xxhash64("draw") % one_in == 0))
+        sizes = shortlist.select(*keys, "n_bytes").distinct()
+        first = sizes.orderBy("draw").limit(sample.n_texts).toArrow()
+        chosen.append(first.filter(first["n_bytes"].to_numpy().cumsum() <= sample.n_bytes))
+    wanted = F.broadcast(rows.sparkSession.createDataFrame(pa.concat_tables(chosen)))
+    texts = rows.join(wanted, keys, "left_semi").select(*keys, "text").distinct()
     return texts.toArrow().sort_by([(name, "ascending") for name in keys])
 
 
