@@ -6,6 +6,7 @@ to the tokenizer in batches of about equal bytes, of which only the lengths are
 """
 
 import json
+import os
 from collections.abc import Callable
 from functools import partial
 
@@ -105,6 +106,8 @@ class _PieceCounter:
 
 
 def _start_counter(load: Callable, content: Broadcast, batch_bytes: int) -> ChunkFunction:
+    # Spark gives a task one core; the library would start a thread for each of the machine's.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     _, piece_lengths, opener = load(content.value)
     return _PieceCounter(piece_lengths, opener, batch_bytes)
 
