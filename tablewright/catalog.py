@@ -1,7 +1,7 @@
 """The jobs that can be run by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib import import_module
 from importlib.util import find_spec
 from types import ModuleType
@@ -60,9 +60,9 @@ def jobs_in(module: ModuleType) -> dict[str, Job]:
     }
 
 
-def all_jobs() -> dict[str, Job]:
-    """Every job by its name."""
-    return {name: job for module in JOB_MODULES for name, job in jobs_in(module).items()}
+def all_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Job]:
+    """Every job of the modules by its name."""
+    return {name: job for module in modules for name, job in jobs_in(module).items()}
 
 
 def sql_for(job: Job) -> str | None:

@@ -7,6 +7,7 @@ import logging
 import sys
 from collections.abc import Sequence
 from dataclasses import is_dataclass, replace
+from types import ModuleType
 from typing import Any
 
 from pyspark.errors import AnalysisException
@@ -19,12 +20,12 @@ from tablewright.sources.tables import SchemaError
 log = logging.getLogger("tablewright")
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Carry out a command line and return the exit status."""
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> int:
+    """Carry out a command line over the jobs of ``modules``, and return the exit status."""
     parser = _parser()
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
-        _list_jobs()
+        _list_jobs(modules)
         return 0
     if arguments.command == "show":
         return _show(arguments)
@@ -35,7 +36,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         output.export(arguments.table, arguments.target)
         return 0
 
-    job = all_jobs().get(arguments.job)
+    job = all_jobs(modules).get(arguments.job)
     if job is None:
         parser.error(f"there is no job named {arguments.job!r}; 'list' shows them")
     if arguments.command == "describe":
@@ -115,9 +116,9 @@ def _option_defaults(job: Job) -> dict[str, Any]:
     }
 
 
-def _list_jobs() -> None:
+def _list_jobs(modules: Sequence[ModuleType]) -> None:
     lines = []
-    for module in JOB_MODULES:
+    for module in modules:
         lines.append(module.__doc__.splitlines()[0])
         for name, job in jobs_in(module).items():
             lines.append(f"  {name:32}{job.__doc__.splitlines()[0]}")
