@@ -18,7 +18,7 @@ from tablewright.sources.tables import load_table
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null texts, texts without letters, and texts that fit no one language best.
+    """Drop texts that are null, have no letters, use an unknown script or fit no language best.
 
     The languages are learned from the documents that have a ``lang``. If none has, all stay.
     """

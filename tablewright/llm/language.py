@@ -27,6 +27,8 @@ WINDOW_BYTES = 256
 _EXCERPT_CHARS = 250
 # About this many texts are shortlisted per excerpt, since near copies may give equal excerpts.
 _SHORTLIST_PER_EXCERPT = 20
+# A script that no sample has takes a phrase for every byte; a known one takes at most half as many.
+_MIN_PHRASE_BYTES = 1.5
 # No UTF-8 text holds this byte.
 _PADDING = 0xFF
 
@@ -92,8 +94,9 @@ def identify_languages(
     """Add ``lang_pred`` and its ``score`` from 0 to 1, replacing columns of those names.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model
-    learned no language. Long texts are parsed whole. A tie goes to the language that sorts first.
-    Every row stays, repeated or not.
+    learned no language. A text in a script that no learned language uses gets the nearest of them
+    with score 0. Long texts are parsed whole. A tie goes to the language that sorts first. Every
+    row stays, repeated or not.
     """
     prediction = model.predict(text)
     return docs.withColumns({"lang_pred": prediction["lang_pred"], "score": prediction["score"]})
@@ -185,9 +188,11 @@ def _classify(
 ) -> pa.StructArray:
     if not languages:
         return as_struct(lang_pred=pa.repeat(UNDETERMINED, len(texts)), score=np.zeros(len(texts)))
-    phrases = count_phrases(*_letters_and_spaces(texts), parsers.value)
+    data, offsets = _letters_and_spaces(texts)
+    phrases = count_phrases(data, offsets, parsers.value)
     normalised = phrases * (phrase_costs / phrase_costs.mean())
     score = 1 / np.exp(normalised.min(axis=1, keepdims=True) - normalised).sum(axis=1)
+    score[phrases.min(axis=1) * _MIN_PHRASE_BYTES > np.diff(offsets)] = 0
     winners = pa.array(languages).take(normalised.argmin(axis=1))
     has_letter = pc.match_substring_regex(texts, r"\pL")
     return as_struct(

@@ -78,6 +78,18 @@ def test_texts_without_letters_are_undetermined_and_rejected(spark, model):
     assert rows_of(drop_unidentified(docs, model)) == [(4, clear)]
 
 
+@pytest.mark.parametrize("languages", [["aa"], ["aa", "bb"]])
+def test_long_texts_in_an_unknown_script_are_rejected(spark, languages):
+    sizes = {"aa": 900, "bb": 100}
+    samples = {name: prose(1, sizes[name], ALPHABETS[name]) for name in languages}
+    model = LanguageModel(spark, samples)
+    known, foreign = prose(2, 200, ALPHABETS["aa"]), prose(3, 2_000, "жзиклмн")
+    docs = documents(spark, foreign, "東京は晴れです。" * 900, known, f"{known} {foreign[:200]}")
+    found = by_id(identify_languages(docs, model))
+    assert all(found[i]["lang_pred"] in languages and found[i]["score"] == 0 for i in (0, 1))
+    assert by_id(drop_unidentified(docs, model)).keys() == {2, 3}
+
+
 def test_ties_repeated_rows_and_clashing_columns(spark):
     twins = LanguageModel(spark, {"yy": "same words", "xx": "same words"})
     docs = table(spark, "doc_id long, text string, score string", *[(None, "words", "old")] * 2)
