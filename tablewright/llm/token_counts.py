@@ -27,11 +27,16 @@ from tablewright.llm.tokenizer_files import read_tokenizer_file
 BATCH_BYTES = 64 << 10
 _REMEMBERED_BYTES = 64 << 20
 _ENTRY_BYTES = 100
-# The first bytes of U+1000 to U+3FFF, which hold the wide spaces and the word marker U+2581.
-_WIDE_SPACE_LEADS = (0xE1, 0xE2, 0xE3)
-# The first byte of U+0080 to U+00BF, which hold the next-line and no-break spaces.
-_LATIN_SPACE_LEAD = 0xC2
-_PROBE = "It's one of the 2,024 tests; in the end  so\nwe'll see: naïve 東京 (a) -- to be done. "
+# White space and zero-width marks beyond ASCII, and the marker that SentencePiece puts for a space.
+_WIDE_BLANKS = (
+    *(0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x2010), 0x2028, 0x2029, 0x202F, 0x205F),
+    *(0x2581, 0x3000, 0xFEFF),
+)
+_PROBES = [
+    "It's one of the 2,024 tests; in the end  so we'll see: naïve 東京 (a) -- to be done. ",
+    "one\nword\n2024\na\nline",
+    "It ends.\nDoes it?\n晴れ。\n(a)\n's",
+]
 
 Lengths = Callable[[list[str]], list[int]]
 
@@ -42,7 +47,8 @@ def count_tokens(
     """Add each text's ``n_bytes`` in UTF-8 and its ``n_tokens``, without begin or end tokens.
 
     ``tokenizer`` is a ``.json`` file of the tokenizers library or a SentencePiece ``.model``. One
-    whose tokens can span a space between two words is refused.
+    whose tokens can span a space between two words is refused. Where its tokens also end at line
+    breaks, texts are cut there too, which splits lists and scripts that have no spaces.
 
     A null or empty text counts 0. A long text is counted whole, whatever truncation or padding the
     file asks for. Every row stays, repeated or not; columns of the two names are replaced.
@@ -50,37 +56,48 @@ def count_tokens(
     load = _load_sentencepiece if tokenizer.endswith(".model") else _load_tokenizers
     content = read_tokenizer_file(tokenizer)
     whole_lengths, piece_lengths, opener = load(content)
-    probed = _PieceCounter(piece_lengths, opener, batch_bytes)(pa.array([_PROBE]))
-    if probed.to_pylist() != whole_lengths([_PROBE]):
+
+    def pieces_add_up(at_line_breaks: bool) -> bool:
+        count = _PieceCounter(piece_lengths, opener, at_line_breaks, batch_bytes)
+        return count(pa.array(_PROBES)).to_pylist() == whole_lengths(_PROBES)
+
+    if not pieces_add_up(at_line_breaks=False):
         raise ValueError(f"The tokens of {tokenizer} do not end at the spaces between words")
     shared = docs.sparkSession.sparkContext.broadcast(content)
-    n_tokens = map_texts(text, partial(_start_counter, load, shared, batch_bytes), "long")
+    # A tokenizer that opens every text with a space needs every piece to start with one.
+    at_line_breaks = not opener and pieces_add_up(at_line_breaks=True)
+    start = partial(_start_counter, load, shared, at_line_breaks, batch_bytes)
     n_bytes = F.octet_length(text_of(text)).cast("long")
-    return docs.withColumns({"n_bytes": n_bytes, "n_tokens": n_tokens})
+    return docs.withColumns({"n_bytes": n_bytes, "n_tokens": map_texts(text, start, "long")})
 
 
-def safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The offsets of pieces: those of the texts, and each lone space between two non-spaces."""
+def safe_cuts(data: np.ndarray, offsets: np.ndarray, at_line_breaks: bool) -> np.ndarray:
+    """The offsets of pieces: those of the texts, and each space or line break that stands alone."""
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[offsets] = True
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
-    after, before = data[spaces + 1], [data.take(spaces - n, mode="clip") for n in (1, 2, 3)]
-    is_cut[spaces] |= (
-        ~is_cut[spaces + 1]
-        & (after > ord(" "))
-        & ~np.isin(after, (_LATIN_SPACE_LEAD, *_WIDE_SPACE_LEADS))
-        & (before[0] > ord(" "))
-        & (before[1] != _LATIN_SPACE_LEAD)
-        & ~np.isin(before[2], _WIDE_SPACE_LEADS)
-    )
+    is_separator = (data == ord(" ")) | ((data == ord("\n")) & at_line_breaks)
+    is_blank = _blank_bytes(data)
+    is_cut[1:-2] |= is_separator[1:-1] & ~(is_blank[:-2] | is_blank[2:] | is_cut[2:-1])
     return np.flatnonzero(is_cut)
 
 
+def _blank_bytes(data: np.ndarray) -> np.ndarray:
+    """Which bytes belong to a control character or to any kind of white space."""
+    is_blank = data <= ord(" ")
+    leads = np.flatnonzero(data >= 0xC0)
+    following = [data.take(leads + place, mode="clip") for place in range(3)]
+    for blank in (chr(point).encode() for point in _WIDE_BLANKS):
+        starts = leads[np.all([seen == byte for seen, byte in zip(following, blank)], axis=0)]
+        is_blank[starts[:, None] + np.arange(len(blank))] = True
+    return is_blank
+
+
 class _PieceCounter:
     """Counts chunks of texts, remembering the counts of a bounded number of pieces."""
 
-    def __init__(self, lengths: Lengths, opener: str, batch_bytes: int):
-        self._lengths, self._opener, self._batch_bytes = lengths, opener, batch_bytes
+    def __init__(self, lengths: Lengths, opener: str, at_line_breaks: bool, batch_bytes: int):
+        self._lengths, self._opener = lengths, opener
+        self._at_line_breaks, self._batch_bytes = at_line_breaks, batch_bytes
         self._known: dict[bytes, int] = {}
         self._known_bytes = 0
 
@@ -88,7 +105,7 @@ class _PieceCounter:
         if self._opener:
             texts = pc.utf8_replace_slice(texts, 0, 0, self._opener)
         data, offsets = bytes_of(texts)
-        cuts = safe_cuts(data, offsets)
+        cuts = safe_cuts(data, offsets, self._at_line_breaks)
         pieces = as_binary(data, cuts).dictionary_encode()
         counts = self._count(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
         totals = offsets_of(counts[pieces.indices.to_numpy()])
@@ -105,11 +122,13 @@ class _PieceCounter:
         return np.fromiter(map(self._known.get, pieces), np.int64, len(pieces))
 
 
-def _start_counter(load: Callable, content: Broadcast, batch_bytes: int) -> ChunkFunction:
+def _start_counter(
+    load: Callable, content: Broadcast, at_line_breaks: bool, batch_bytes: int
+) -> ChunkFunction:
     # Spark gives a task one core; the library would start a thread for each of the machine's.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     _, piece_lengths, opener = load(content.value)
-    return _PieceCounter(piece_lengths, opener, batch_bytes)
+    return _PieceCounter(piece_lengths, opener, at_line_breaks, batch_bytes)
 
 
 def _load_tokenizers(content: bytes) -> tuple[Lengths, Lengths, str]:

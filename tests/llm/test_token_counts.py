@@ -3,12 +3,15 @@
 import json
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from tablewright.llm.arrays import bytes_of
 from tablewright.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, count_document_tokens
-from tablewright.llm.token_counts import count_tokens
+from tablewright.llm.token_counts import count_tokens, safe_cuts
 from tablewright.llm.tokenizer_files import read_tokenizer_file
 from tests.helpers import rows_of, table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, sample_table
@@ -45,6 +48,23 @@ def test_long_texts_are_counted_whole_even_if_the_file_truncates(spark, tmp_path
     assert counted.n_tokens == 5_000 * library_counts(WORD_TOKENIZER, [line])[0]
 
 
+@pytest.mark.parametrize("tokenizer", [WORD_TOKENIZER, BYTE_TOKENIZER])
+def test_long_texts_without_spaces_are_cut_at_line_breaks(spark, tokenizer):
+    texts = [prose(3, 5_000).replace(" ", "\n"), "きょうの東京は晴れ。\n" * 2_000]
+    assert np.diff(safe_cuts(*bytes_of(pa.array(texts)), at_line_breaks=True)).max() < 40
+    counted = by_id(count_tokens(documents(spark, *texts), tokenizer))
+    assert [counted[i]["n_tokens"] for i in (0, 1)] == library_counts(tokenizer, texts)
+
+
+def test_a_tokenizer_that_reads_across_line_breaks_is_cut_only_at_spaces(spark, tmp_path):
+    spec = json.loads(read_tokenizer_file(BYTE_TOKENIZER))
+    spec["normalizer"] = {"type": "Replace", "pattern": {"String": ".\n"}, "content": "."}
+    (path := tmp_path / "joining.json").write_text(json.dumps(spec))
+    text = "First line.\nSecond line.\nThird"
+    counted = count_tokens(documents(spark, text), str(path)).first()
+    assert [counted.n_tokens] == library_counts(str(path), [text])
+
+
 def test_a_tokenizer_that_reads_across_spaces_is_refused(spark, tmp_path):
     spec = json.loads(read_tokenizer_file(BYTE_TOKENIZER))
     spec["normalizer"] = {"type": "Prepend", "prepend": "start"}
