@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm import bpe, html_extraction, language, mixing, quality, toxicity
-from tablewright.llm.embedding_duplicates import find_similar_vectors
-from tablewright.llm.near_duplicates import find_near_duplicates
+from tablewright.llm.embedding_duplicates import GraphSettings, find_similar_vectors
+from tablewright.llm.near_duplicates import MinHashSettings, find_near_duplicates
 from tablewright.llm.token_counts import count_tokens
 from tablewright.operators.joins import broadcast_if_small
 from tablewright.sources.tables import load_table
@@ -36,9 +36,11 @@ def encode_documents(
     )
 
 
-def deduplicate_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Link the embeddings of each label from a cosine of 0.93, and keep one per component."""
-    return find_similar_vectors(load_table(spark, input_dir, "embeddings"))
+def deduplicate_embeddings(
+    spark: SparkSession, input_dir: str, settings: GraphSettings = GraphSettings()
+) -> DataFrame:
+    """Link the embeddings of each label whose cosine is high, and keep one per component."""
+    return find_similar_vectors(load_table(spark, input_dir, "embeddings"), settings)
 
 
 def score_document_toxicity(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -71,17 +73,21 @@ def count_document_tokens(
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit)
 
 
-def judge_document_quality(spark: SparkSession, input_dir: str) -> DataFrame:
+def judge_document_quality(
+    spark: SparkSession, input_dir: str, rules: quality.Rules = quality.Rules()
+) -> DataFrame:
     """Measure every document against the quality rules, taking its source as its host."""
-    verdicts = quality.judge_documents(load_table(spark, input_dir, "documents"))
+    verdicts = quality.judge_documents(load_table(spark, input_dir, "documents"), rules)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     reasons = ["rule_failed", "host", "host_failure_rate", "host_rejected"]
     return verdicts.select("doc_id", *counts, "base_failed", "kept", *reasons)
 
 
-def deduplicate_documents(spark: SparkSession, input_dir: str) -> DataFrame:
+def deduplicate_documents(
+    spark: SparkSession, input_dir: str, settings: MinHashSettings = MinHashSettings()
+) -> DataFrame:
     """Give every document the class of its exact and near copies, and keep one per class."""
-    return find_near_duplicates(load_table(spark, input_dir, "documents")).drop("digest")
+    return find_near_duplicates(load_table(spark, input_dir, "documents"), settings).drop("digest")
 
 
 def predict_languages(spark: SparkSession, input_dir: str) -> DataFrame:
