@@ -1,12 +1,16 @@
-"""The main text of web pages, found through the template that each host's pages share.
+"""The main text of web pages, found through the templates that each host's pages share.
 
 A token's occurrence vector has an entry for every page of its host and is never built. Its
 fingerprint is a sum over pages instead, so it adds up on each partition before the shuffle, however
 many pages a host has.
+
+Tokens are counted over the whole host, but gathered per *layout*, the set of elements on a page. A
+layout gets only tokens that are on each of its pages, so no template outgrows a single page.
 """
 
 import pickle
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,10 +18,17 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.names import ColumnOrName, col, distinct_names
 from tablewright.llm.html_pages import Page
-from tablewright.llm.html_templates import Template, Token, deduce_template, main_text, page_tokens
+from tablewright.llm.html_templates import (
+    Template,
+    Token,
+    deduce_template,
+    main_text,
+    page_layout,
+    page_tokens,
+)
 from tablewright.llm.text import host_of, map_texts, text_of
 from tablewright.operators.joins import broadcast_if_small, group_lookup
-from tablewright.sources.scratch import materialize
+from tablewright.sources.scratch import materialize, materialize_result
 
 _TOKEN_FIELDS = {
     "token": pa.int64(),
@@ -26,51 +37,31 @@ _TOKEN_FIELDS = {
     "n_times": pa.int64(),
     "position": pa.int64(),
     "chars": pa.int64(),
+    "page_chars": pa.int64(),
+    "layout": pa.int64(),
 }
 _PAGE_TOKENS = """
-    array<struct<token long, parent long, tag string, n_times long, position long, chars long>>
+    array<struct<
+        token long, parent long, tag string, n_times long, position long, chars long,
+        page_chars long, layout long
+    >>
 """
 
 
 def deduce_templates(
     pages: DataFrame,
     min_pages: int = 3,
-    min_share: float = 0.05,
     url: ColumnOrName = "url",
     html: ColumnOrName = "html",
 ) -> DataFrame:
-    """A written table with the ``template`` of each ``host`` that has at least ``min_pages``.
+    """A written table with the ``template`` of each ``host`` and ``layout``.
 
-    A token takes part if it is on ``min_pages`` and on ``min_share`` of the host's pages. A
-    template thus has at most 1 / ``min_share`` times the tokens of the host's average page.
+    A token takes part if it is on ``min_pages`` of the host's pages, whatever their layouts and
+    however many other pages the host has. A host with fewer pages gets no template.
     """
     hosted = pages.select(host_of(url).alias("host"), col(html).alias("html"))
     hosted = hosted.where(F.col("host").isNotNull())
-    sizes = group_lookup(hosted, ["host"], F.count("*").alias("host_pages"))
-    # Three independent sums of 20-bit page marks: wide enough together, and safe from overflow.
-    marks = [F.shiftright("page", 20 * i).bitwiseAND(2**20 - 1) for i in range(3)]
-    return (
-        hosted.select(
-            "host",
-            F.xxhash64("html").alias("page"),
-            map_texts("html", lambda: _tokens_of_pages, _PAGE_TOKENS).alias("tokens"),
-        )
-        # For a plain inline, Spark would parse every page a second time to see if it has tokens.
-        .select("host", "page", F.inline_outer("tokens"))
-        .groupBy("host", "token", "parent", "tag")
-        .agg(
-            F.xxhash64(*[F.sum(mark * F.col("n_times")) for mark in marks]).alias("vector"),
-            F.count("*").alias("n_pages"),
-            *[F.sum(name).alias(name) for name in ("n_times", "position", "chars")],
-        )
-        .where(F.col("n_pages") >= min_pages)
-        .join(sizes, "host")
-        .where(F.col("n_pages") >= min_share * F.col("host_pages"))
-        .groupBy("host")
-        .agg(F.collect_list(F.struct(*Token._fields)).alias("tokens"))
-        .mapInArrow(_templates_of_hosts, "host string, template binary")
-        .transform(materialize)
-    )
+    return materialize_result(pages.sparkSession, partial(_deduce, hosted, min_pages))
 
 
 def extract_main_text(
@@ -80,8 +71,8 @@ def extract_main_text(
 
     Character references are decoded, white space in a block becomes one space, and the blocks are
     joined by one space. A null or empty page gives empty text, and a long one is read whole. A page
-    whose address is null, or whose host has no template, is judged by its own structure. Of two
-    equally good slots the first wins. Every row stays, repeated or not.
+    whose address is null, or whose host and layout have no template, is judged by its own
+    structure. Of two equally good slots the first wins. Every row stays, repeated or not.
     """
 
     @F.arrow_udf("string")
@@ -92,24 +83,93 @@ def extract_main_text(
         texts = (main_text(Page(page.as_py()), known[n]) for page, n in zip(htmls, numbers))
         return pa.array(texts, pa.string())
 
-    row_bytes = F.octet_length("host") + F.octet_length("template") + 48
-    host, template = distinct_names(["host", "template"], "_", pages.columns)
-    templates = broadcast_if_small(templates.select("host", "template"), row_bytes)
+    row_bytes = F.octet_length("host") + F.octet_length("template") + 56
+    names = distinct_names(["host", "layout", "template", "own_layout"], "_", pages.columns)
+    host, layout, template, own_layout = names
+    templates = broadcast_if_small(templates.select("host", "layout", "template"), row_bytes)
+    fits = (host_of(url) == F.col(host)) & (F.col(own_layout) == F.col(layout))
     return (
-        pages.join(templates.toDF(host, template), host_of(url) == F.col(host), "left")
+        pages.withColumn(own_layout, map_texts(html, lambda: _layouts_of_pages, "long"))
+        .join(templates.toDF(host, layout, template), fits, "left")
         .withColumn("text", article(text_of(html), template))
         .withColumn("n_chars", F.length("text").cast("long"))
-        .drop(host, template)
+        .drop(*names)
+    )
+
+
+def _deduce(hosted: DataFrame, min_pages: int) -> DataFrame:
+    is_element, recurs = F.col("tag").isNotNull(), F.col("n_pages") >= min_pages
+    # Three independent sums of 20-bit page marks: wide enough together, and safe from overflow.
+    marks = {f"mark{i}": F.shiftright("page", 20 * i).bitwiseAND(2**20 - 1) for i in range(3)}
+    sums = [F.sum(name).alias(name) for name in ("n_times", "position", "chars", "page_chars")]
+    counts = materialize(
+        hosted.select(
+            "host",
+            F.xxhash64("html").alias("page"),
+            map_texts("html", lambda: _tokens_of_pages, _PAGE_TOKENS).alias("tokens"),
+        )
+        # For a plain inline, Spark would parse every page a second time to see if it has tokens.
+        .select("host", "page", F.inline_outer("tokens"))
+        # Elements are counted per layout at first, and texts over the whole host right away.
+        .withColumn("layout", F.when(is_element, F.col("layout")))
+        .groupBy("host", "layout", "token", "parent", "tag")
+        .agg(
+            *[F.sum(mark * F.col("n_times")).alias(name) for name, mark in marks.items()],
+            F.count("*").alias("n_pages"),
+            *sums,
+        )
+        .where(is_element | recurs)
+    )
+    vector = F.xxhash64(*map(F.sum, marks))
+    tokens = materialize(
+        counts.groupBy("host", "token", "parent", "tag")
+        .agg(vector.alias("vector"), F.sum("n_pages").alias("n_pages"), *sums)
+        .where(recurs)
     )
+    return (
+        counts.where(is_element)
+        .select("host", "layout", F.col("token").alias("anchor"))
+        .join(_anchored(tokens), ["host", "anchor"])
+        .groupBy("host", "layout")
+        .agg(F.collect_list(F.struct(*Token._fields)).alias("tokens"))
+        .mapInArrow(_templates_of_layouts, "host string, layout long, template binary")
+    )
+
+
+def _anchored(tokens: DataFrame) -> DataFrame:
+    """The tokens that can be in a class, each with an element of the same vector as ``anchor``.
+
+    A class needs markup, so any other text counts only through the figures of its element.
+    """
+    is_element, n_pages = F.col("tag").isNotNull(), F.col("n_pages")
+    elements, text_chars = tokens.where(is_element), F.when(~is_element, F.col("chars"))
+    anchors = group_lookup(elements, ["host", "vector"], F.min("token").alias("anchor"))
+    contents = tokens.groupBy("host", F.col("parent").alias("token")).agg(
+        F.sum(text_chars).alias("stock"),
+        F.sum(text_chars - text_chars / n_pages).alias("repeated"),
+        F.sum(text_chars * (n_pages - 1.0)).alias("overlap"),
+        F.max(F.when(is_element, n_pages)).alias("n_nested"),
+    )
+    anchored = tokens.join(anchors, ["host", "vector"])
+    return materialize(anchored.join(contents, ["host", "token"], "left").fillna(0))
 
 
 def _tokens_of_pages(htmls: pa.Array) -> pa.Array:
-    rows = [list(map(tuple, page_tokens(Page(html)))) for html in htmls.to_pylist()]
+    rows = []
+    for page in map(Page, htmls.to_pylist()):
+        tokens, layout = page_tokens(page), page_layout(page)
+        page_chars = sum(chars for _, _, tag, _, _, chars in tokens if tag)
+        rows.append([(*token, page_chars, layout) for token in tokens])
     return pa.array(rows, pa.list_(pa.struct(_TOKEN_FIELDS)))
 
 
-def _templates_of_hosts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _layouts_of_pages(htmls: pa.Array) -> pa.Array:
+    return pa.array([page_layout(Page(html)) for html in htmls.to_pylist()], pa.int64())
+
+
+def _templates_of_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        frequent = ([Token(**row) for row in tokens.as_py()] for tokens in batch["tokens"])
-        templates = [pickle.dumps(tuple(deduce_template(tokens))) for tokens in frequent]
-        yield pa.record_batch({"host": batch["host"], "template": pa.array(templates, pa.binary())})
+        recurring = ([Token(**row) for row in tokens.as_py()] for tokens in batch["tokens"])
+        templates = [pickle.dumps(tuple(deduce_template(tokens))) for tokens in recurring]
+        keys = batch.select(["host", "layout"])
+        yield keys.append_column("template", pa.array(templates, pa.binary()))

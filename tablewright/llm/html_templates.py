@@ -7,6 +7,8 @@ each page fills with its own text, and the slot that holds most of that text is
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable
+from functools import reduce
+from operator import xor
 from typing import NamedTuple
 
 from tablewright.llm.html_pages import HEADINGS, PROSE, Block, Element, Page
@@ -15,15 +17,21 @@ from tablewright.llm.html_pages import HEADINGS, PROSE, Block, Element, Page
 _FIELD_CHARS = 40
 # Pages with less than this share of text of their own are copies, which reveal no template.
 _MIN_OWN_SHARE = 0.2
-# A slot whose text recurs this much only rotates stock notices.
-_STOCK_SHARE = 0.9
+# A slot only rotates stock notices if this much of its text recurs, and so many times as often as
+# the articles do.
+_STOCK_SHARE, _STOCK_REPEATS = 0.9, 2
 _MENU_LINK_SHARE = 0.7
 # The share of the text that makes a part the article's, if it holds the title or if it does not.
 _TITLED_SHARE, _UNTITLED_SHARE = 0.1, 0.5
 
 
 class Token(NamedTuple):
-    """A token's figures, summed over the pages of a host. Text tokens have no ``tag``."""
+    """A token's figures, summed over the pages of a host. Text tokens have no ``tag``.
+
+    ``page_chars`` counts all the text of its pages. Of the text right inside an element, ``stock``
+    counts what recurs, ``repeated`` the same without each text's first page, and ``overlap`` the
+    same once for every other page that has it. ``n_nested`` pages have its commonest child element.
+    """
 
     token: int
     parent: int
@@ -33,6 +41,11 @@ class Token(NamedTuple):
     n_times: int
     position: int
     chars: int
+    page_chars: int
+    stock: int
+    repeated: float
+    overlap: float
+    n_nested: int
 
 
 class Template(NamedTuple):
@@ -43,6 +56,11 @@ class Template(NamedTuple):
     slots: list[tuple[int, float]] = []
 
 
+def page_layout(page: Page) -> int:
+    """A fingerprint of which elements a page has, however often and with whatever text."""
+    return reduce(xor, {each.token for each in page.elements})
+
+
 def page_tokens(page: Page) -> Iterable[list]:
     """Each token with its parent, tag, count, first position and characters outside furniture."""
     unwanted, rows = _furniture(page), {}
@@ -58,28 +76,27 @@ def page_tokens(page: Page) -> Iterable[list]:
     return rows.values()
 
 
-def deduce_template(frequent: list[Token]) -> Template:
-    """Nest the classes of a host's frequent tokens, and tell its boilerplate from its slots."""
+def deduce_template(recurring: list[Token]) -> Template:
+    """Nest the classes of a layout's recurring tokens, and tell its boilerplate from its slots."""
     children = defaultdict(list)
-    for each in sorted(frequent, key=lambda each: (each.position, each.token)):
+    for each in sorted(recurring, key=lambda each: (each.position, each.token)):
         children[each.parent].append(each)
     tokens = list(children[-1])
     for each in tokens:
         tokens += children[each.token]
-    classes = _valid_classes(tokens)
-
     elements = [each for each in tokens if each.tag]
-    texts = [each for each in tokens if not each.tag]
-    total = sum(each.chars for each in elements)
-    if sum(each.chars for each in texts) >= (1 - _MIN_OWN_SHARE) * total:
+    classes = [own for own in _valid_classes(tokens) if not _on_copies(own[0], elements, children)]
+    if not classes:
         return Template()
+
     boilerplate = {each.token for members in classes for each in members if not each.tag}
     placed = {each.token for members in classes for each in members}
+    richest = max(elements, key=lambda each: (each.chars - each.repeated) / each.n_pages)
     for each in elements:
-        stock = sum(child.chars for child in children[each.token] if not child.tag)
-        is_leaf = not any(child.tag for child in children[each.token])
-        if each.token in placed and each.tag not in PROSE and is_leaf:
-            if stock > _STOCK_SHARE * each.chars:
+        is_nest = 2 * each.n_nested > each.n_pages or any(c.tag for c in children[each.token])
+        if each.token in placed and each.tag not in PROSE and not is_nest:
+            outlasts_articles = _repeats(each) >= _STOCK_REPEATS * _repeats(richest)
+            if each.stock > _STOCK_SHARE * each.chars and outlasts_articles:
                 boilerplate.add(each.token)
 
     weights = _own_text_under(tokens, boilerplate)
@@ -90,7 +107,7 @@ def deduce_template(frequent: list[Token]) -> Template:
     return Template(
         [[each.token for each in members] for members in classes],
         sorted(boilerplate),
-        [(each.token, weights[each.token] / each.n_pages) for each in elements],
+        [(each.token, weights[each.token]) for each in elements],
     )
 
 
@@ -129,6 +146,22 @@ def _valid_classes(tokens: list[Token]) -> list[list[Token]]:
     return [sorted(own, key=lambda each: each.position) for own in valid]
 
 
+def _on_copies(head: Token, elements: list[Token], children: dict[int, list[Token]]) -> bool:
+    """Whether two of the pages that hold a class usually have nearly all their text in common."""
+    common = 0.0
+    for each in elements:
+        fixed = [c for c in children[each.token] if not c.tag and c.n_pages >= head.n_pages]
+        n_pages = max(each.n_pages, head.n_pages)
+        of_any_two = each.overlap / max(1, n_pages * (n_pages - 1))
+        common += max(of_any_two, sum(text.chars / text.n_pages for text in fixed))
+    return common >= (1 - _MIN_OWN_SHARE) * head.page_chars / head.n_pages
+
+
+def _repeats(element: Token) -> float:
+    """On how many pages a text right inside an element stands, on average."""
+    return element.chars / max(1, element.chars - element.repeated)
+
+
 def _is_record(members: list[Token], children: dict[int, list[Token]]) -> bool:
     """Whether a class repeats within pages, with a short field beside other text and no title."""
     head, fields = members[0], [each for each in members if each.tag and each.chars]
@@ -146,15 +179,15 @@ def _is_record(members: list[Token], children: dict[int, list[Token]]) -> bool:
 
 
 def _own_text_under(tokens: list[Token], boilerplate: set[int]) -> Counter:
-    """The characters under each element's token that are not boilerplate."""
-    weights = Counter()
+    """The characters per page under each element's token that are not boilerplate."""
+    weights, n_pages = Counter(), {each.token: each.n_pages for each in tokens if each.tag}
     for each in reversed(tokens):
         if each.tag:
-            own = weights[each.token] + each.chars
+            own = weights[each.token] + each.chars / each.n_pages
             weights[each.token] = 0 if each.token in boilerplate else own
             weights[each.parent] += weights[each.token]
         elif each.token in boilerplate:
-            weights[each.parent] -= each.chars
+            weights[each.parent] -= each.chars / n_pages[each.parent]
     return weights
 
 

@@ -1,5 +1,6 @@
 """Template deduction and main-text extraction. The pages built here are made up for the test."""
 
+import pickle
 import re
 from html import unescape
 
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 
 from tablewright.llm.html_extraction import deduce_templates, extract_main_text
 from tablewright.llm.html_pages import Page
-from tablewright.llm.html_templates import main_text
+from tablewright.llm.html_templates import Template, main_text, page_tokens
 from tablewright.llm.queries import extract_page_texts
 from tests.helpers import rows_of, table
 from tests.llm.corpus import by_id, prose, sample_table
@@ -61,7 +62,8 @@ def test_any_tag_soup_gives_tidy_text(parts):
     assert text == " ".join(text.split())
 
 
-def test_the_template_removes_what_no_markup_gives_away(spark):
+def news_site() -> tuple[list[tuple[str, str]], list[str]]:
+    """Pages whose notices, comments and sidebar have meaningless names, and their articles."""
     pages, articles = [], []
     for i in range(24):
         blocks = [prose(100 * i + j, 3 + 20 * (i % 4)) for j in range(1 + i % 5)]
@@ -79,10 +81,68 @@ def test_the_template_removes_what_no_markup_gives_away(spark):
         )
         pages.append(("news.test", html))
         articles.append(" ".join([f"Title {i}", *blocks]))
+    return pages, articles
+
+
+def plain_site(n_pages: int) -> tuple[list[tuple[str, str]], list[str]]:
+    """Pages of the same host in a second layout, left open at the end, and their articles."""
+    parts = [(f"Story {i}", prose(10_000 + i, 60)) for i in range(n_pages)]
+    pages = [("news.test", "<div class=z><h1>{}</h1><p>{}</p>".format(*each)) for each in parts]
+    return pages, [" ".join(each) for each in parts]
+
+
+def test_the_template_removes_what_no_markup_gives_away(spark):
+    pages, articles = news_site()
     assert extracted(spark, *pages) == articles
     assert all(main_text(Page(html)) != text for (_, html), text in zip(pages, articles))
 
 
+@pytest.mark.parametrize(
+    "frame", ["", f"<div class=w><div class=x>{prose(-2, 40)}</div>"], ids=["apart", "in one frame"]
+)
+def test_a_rare_layout_of_a_large_host_gets_its_template(spark, frame):
+    (rare, rare_articles), (usual, usual_articles) = news_site(), plain_site(1_000)
+    pages = [(host, frame + html) for host, html in rare + usual]
+    assert extracted(spark, *pages) == rare_articles + usual_articles
+
+
+def test_a_notice_on_three_pages_of_a_large_host_is_removed(spark):
+    pages, articles = plain_site(500)
+    for i, (host, html) in enumerate(pages[:3]):
+        pages[i] = host, f"{html}<div class=e>Members read on for free.</div><div id=only{i}></div>"
+    assert extracted(spark, *pages) == articles
+
+
+def test_a_slot_that_rotates_many_rare_notices_is_removed(spark):
+    pages, articles = plain_site(300)
+    for i, (host, html) in enumerate(pages):
+        pages[i] = host, f"{html}<div class=e>{prose(i % 50, 12)}</div>"
+    assert extracted(spark, *pages) == articles
+
+
+def test_copies_in_a_rare_layout_keep_their_article(spark):
+    pages, articles = plain_site(200)
+    pages += [("news.test", f"<div class=y><h1>About</h1><p>{prose(1, 80)}</p></div>")] * 4
+    assert extracted(spark, *pages) == articles + [f"About {prose(1, 80)}"] * 4
+
+
+def test_a_host_that_repeats_every_article_keeps_them_and_its_template(spark):
+    html = "<article><div class=t>{}</div><div class=u>{}</div><div class=e>{}</div><p>Tell us!"
+    parts = [(f"Story {i}", prose(100 + i, 60), prose(i % 4, 9)) for i in range(100)] * 3
+    texts = extracted(spark, *[("news.test", html.format(*each)) for each in parts])
+    assert texts == [f"{title} {body}" for title, body, _ in parts]
+
+
+def test_no_template_outgrows_a_page_however_many_layouts_a_host_has(spark):
+    html = "<div class=s{0}><h1>Story {1}</h1><p>{2}</p><div class=e>Desk {0}</div></div>"
+    htmls = [html.format(i // 3, i, prose(i, 30)) for i in range(300)]
+    pages = table(spark, PAGES, *[(i, "https://news.test", each) for i, each in enumerate(htmls)])
+    templates = [Template(*pickle.loads(row.template)) for row in deduce_templates(pages).collect()]
+    assert len(templates) == 100
+    n_tokens = len(page_tokens(Page(htmls[0])))
+    assert all(each.boilerplate and sum(map(len, each.classes)) <= n_tokens for each in templates)
+
+
 def test_copies_of_an_article_are_not_taken_for_the_template(spark):
     copy = ["Shared heading", prose(1, 40), prose(2, 40)]
     html = "<article><h2>{}</h2><p>{}</p><p>{}</p></article>".format(*copy)
