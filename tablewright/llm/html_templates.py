@@ -18,7 +18,7 @@ _FIELD_CHARS = 40
 # Pages with less than this share of text of their own are copies, which reveal no template.
 _MIN_OWN_SHARE = 0.2
 # A slot only rotates stock notices if this much of its text recurs, and so many times as often as
-# the articles do.
+# the articles do, if they recur too.
 _STOCK_SHARE, _STOCK_REPEATS = 0.9, 2
 _MENU_LINK_SHARE = 0.7
 # The share of the text that makes a part the article's, if it holds the title or if it does not.
@@ -91,13 +91,7 @@ def deduce_template(recurring: list[Token]) -> Template:
 
     boilerplate = {each.token for members in classes for each in members if not each.tag}
     placed = {each.token for members in classes for each in members}
-    richest = max(elements, key=lambda each: (each.chars - each.repeated) / each.n_pages)
-    for each in elements:
-        is_nest = 2 * each.n_nested > each.n_pages or any(c.tag for c in children[each.token])
-        if each.token in placed and each.tag not in PROSE and not is_nest:
-            outlasts_articles = _repeats(each) >= _STOCK_REPEATS * _repeats(richest)
-            if each.stock > _STOCK_SHARE * each.chars and outlasts_articles:
-                boilerplate.add(each.token)
+    boilerplate |= placed & _stock_slots(elements, children)
 
     weights = _own_text_under(tokens, boilerplate)
     records = {members[0].token for members in classes if _is_record(members, children)}
@@ -151,12 +145,33 @@ def _on_copies(head: Token, elements: list[Token], children: dict[int, list[Toke
     common = 0.0
     for each in elements:
         fixed = [c for c in children[each.token] if not c.tag and c.n_pages >= head.n_pages]
-        n_pages = max(each.n_pages, head.n_pages)
-        of_any_two = each.overlap / max(1, n_pages * (n_pages - 1))
+        of_any_two = _in_common(each, max(each.n_pages, head.n_pages))
         common += max(of_any_two, sum(text.chars / text.n_pages for text in fixed))
     return common >= (1 - _MIN_OWN_SHARE) * head.page_chars / head.n_pages
 
 
+def _stock_slots(elements: list[Token], children: dict[int, list[Token]]) -> set[int]:
+    """The slots that only rotate notices, as opposed to holding articles that were copied."""
+    richest = max(elements, key=lambda e: e.chars / e.n_pages - _in_common(e, e.n_pages))
+    article = min([richest, *(e for e in elements if e.tag == "h1" and e.chars)], key=_repeats)
+    is_copied = article.stock >= (1 - _MIN_OWN_SHARE) * article.chars
+
+    def is_stock(each: Token) -> bool:
+        # Where a page's one wrapper lacks its usual elements, the article may stand right in it.
+        is_wrapper = 2 * each.n_nested > each.n_pages and each.n_times < 2 * each.n_pages
+        if each.tag in PROSE or is_wrapper or any(child.tag for child in children[each.token]):
+            return False
+        outlasts_articles = not is_copied or _repeats(each) >= _STOCK_REPEATS * _repeats(article)
+        return each.stock > _STOCK_SHARE * each.chars and outlasts_articles
+
+    return {each.token for each in elements if is_stock(each)}
+
+
+def _in_common(element: Token, n_pages: int) -> float:
+    """The characters right inside an element that two of so many pages share, on average."""
+    return element.overlap / max(1, n_pages * (n_pages - 1))
+
+
 def _repeats(element: Token) -> float:
     """On how many pages a text right inside an element stands, on average."""
     return element.chars / max(1, element.chars - element.repeated)

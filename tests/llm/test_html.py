@@ -133,6 +133,22 @@ def test_a_host_that_repeats_every_article_keeps_them_and_its_template(spark):
     assert texts == [f"{title} {body}" for title, body, _ in parts]
 
 
+def test_articles_repeated_beside_a_changing_sidebar_are_not_taken_for_notices(spark):
+    html = "<article><div class=t>{}</div><div class=u>{}</div></article><div class=g>{}</div>"
+    parts = [(f"Story {i % 30}", prose(i % 30, 100), prose(100 + i, 20)) for i in range(300)]
+    texts = extracted(spark, *[("news.test", html.format(*each)) for each in parts])
+    assert texts == [f"{title} {body}" for title, body, _ in parts]
+
+
+def test_a_notice_marked_up_like_comments_is_removed_from_pages_without_any(spark):
+    pages, articles = plain_site(40)
+    for i, (host, html) in enumerate(pages):
+        replies = [(prose(j, 2), prose(100 * i + j, 20)) for j in range(i % 5)]
+        comments = "".join("<div><div>{}</div><p>{}</p></div>".format(*each) for each in replies)
+        pages[i] = host, f"{html}<div>{prose(50 + i % 3, 12)}</div>{comments}"
+    assert extracted(spark, *pages) == articles
+
+
 def test_no_template_outgrows_a_page_however_many_layouts_a_host_has(spark):
     html = "<div class=s{0}><h1>Story {1}</h1><p>{2}</p><div class=e>Desk {0}</div></div>"
     htmls = [html.format(i // 3, i, prose(i, 30)) for i in range(300)]
