@@ -34,7 +34,8 @@ class GraphSettings:
 
     A search spreads on through vectors within ``slack`` of the threshold. Its ``beam`` is doubled
     until ``audit_size`` of the real queries, and as many made to lie right at the threshold from a
-    vector of the shard, each find ``min_recall`` of what brute force finds.
+    vector of the shard, each find ``min_recall`` of what brute force finds. That must hold over all
+    pairs and on average per query with a partner, so a dense cluster cannot hide missed lone pairs.
     """
 
     threshold: float = 0.93
@@ -207,25 +208,40 @@ def _search(
 
 
 def _audit(seekers: _Shard, shard: _Shard, settings: GraphSettings) -> tuple[int, float]:
-    """The first beam that passes the audit, and the recall that it had."""
+    """The first beam that passes the audit, and the lowest recall that it had."""
     draws, vectors = np.random.default_rng(settings.seed), shard.graph.vectors
-    real = draws.permutation(seekers.graph.vectors)[: settings.audit_size]
+    chosen = draws.permutation(len(seekers.nodes))[: settings.audit_size]
     sources = draws.permutation(vectors)[: settings.audit_size]
     aside = draws.normal(size=sources.shape)
     aside -= np.vecdot(aside, sources)[:, None] * sources
     aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
     angle = 0.99 * np.arccos(settings.threshold)
-    samples = real, _unit(np.cos(angle) * sources + np.sin(angle) * aside)
+    samples = seekers.graph.vectors[chosen], _unit(np.cos(angle) * sources + np.sin(angle) * aside)
     truths = [queries @ vectors.T >= settings.threshold for queries in samples]
+    partners = [truth.copy() for truth in truths]
+    if seekers is shard:
+        # A vector that only finds itself has no partner.
+        partners[0][np.arange(len(chosen)), chosen] = False
     beam = settings.beam
     while True:
-        hits = [_search(shard.graph, q, beam, settings)[truth] for q, truth in zip(samples, truths)]
-        recall = min(each.mean() if each.size else 1.0 for each in hits)
+        found = [_search(shard.graph, queries, beam, settings) for queries in samples]
+        recall = min(*map(_pair_recall, found, truths), *map(_query_recall, found, partners))
         if recall >= settings.min_recall or beam >= len(vectors):
             return beam, recall
         beam *= 2
 
 
+def _pair_recall(found: np.ndarray, truth: np.ndarray) -> float:
+    """The share of all true pairs that was found."""
+    return found[truth].mean() if truth.any() else 1.0
+
+
+def _query_recall(found: np.ndarray, truth: np.ndarray) -> float:
+    """The share of its partners that a query found, averaged over the queries that have any."""
+    shares = [own[partners].mean() for own, partners in zip(found, truth) if partners.any()]
+    return np.mean(shares) if shares else 1.0
+
+
 def _query(seekers: _Shard, shard: _Shard, beam: int, settings: GraphSettings) -> np.ndarray:
     """The verified matches of every seeker in a shard, as rows of bits."""
     lengths = [np.linalg.norm(side.exact, axis=1) for side in (seekers, shard)]

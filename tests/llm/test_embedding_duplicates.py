@@ -65,6 +65,19 @@ def test_the_audit_widens_a_beam_that_is_too_narrow(spark):
     assert sum(row.n_links for row in found) >= 0.95 * n_links
 
 
+def test_a_dense_cluster_does_not_hide_missed_lone_pairs_from_the_audit(spark):
+    draws = np.random.default_rng(3)
+    pairs = np.tile(draws.normal(size=(600, 32)), (2, 1)) + 0.15 * draws.normal(size=(1_200, 32))
+    cluster = draws.normal(size=32) + 0.01 * draws.normal(size=(600, 32))
+    vectors = np.vstack([pairs, cluster])
+    rows = table(spark, EMBEDDINGS, *[(i, vector, 0) for i, vector in enumerate(vectors.tolist())])
+    settings = GraphSettings(shard_size=900, n_neighbours=4, beam=2)
+    found = by_id(find_similar_vectors(rows, settings), "vec_id")
+    expected = brute_force(vectors, np.zeros(len(vectors)))[: len(pairs)]
+    n_found = sum(found[key]["n_links"] for key, *_ in expected)
+    assert n_found >= settings.min_recall * sum(n_links for _, n_links, *_ in expected)
+
+
 def test_odd_rows(spark):
     lonely = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     rows = [(10 + i, vector, 1) for i, vector in enumerate(lonely * 2)]
