@@ -89,6 +89,18 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def finished_stages(spark: SparkSession) -> Iterator[list]:
+    """A list that holds, once the block has ended, the metrics of the stages that ran in it."""
+    context, stages = spark._jsc.sc(), []
+    first = context.dagScheduler().nextStageId()
+    yield stages
+    context.listenerBus().waitUntilEmpty()
+    for stage in range(first, context.dagScheduler().nextStageId()):
+        if spark.sparkContext.statusTracker().getStageInfo(stage):
+            stages.append(context.statusStore().lastStageAttempt(stage))
+
+
 @contextmanager
 def stopping(moment: Literal["before", "after"], note: str = "") -> Iterator[None]:
     """Stop a job just before or after it publishes an edition that mentions ``note``."""
