@@ -1,5 +1,7 @@
 """How much the recommender's jobs shuffle, hold in a task and collect."""
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame
 
 from tablewright.recommender import tuning
@@ -29,3 +31,11 @@ def test_a_search_shuffles_less_than_one_copy_of_the_user_vectors(spark):
         scores = tuning.cross_validate(ratings, grid, OutputFolder(spark))
     vectors_in_three_iterations = 3 * len(scores) * 12_000
     assert 0 < shuffled_bytes(stages) < vectors_in_three_iterations * 10 * 4
+
+
+def test_teams_with_much_to_send_save_sooner_and_score_the_same(spark, output_dir, monkeypatch):
+    ratings, grid = crowd(spark, 300, 20, 6), tuning.parameter_grid([3], [3], [0.1])
+    expected = tuning.cross_validate(ratings, grid, OutputFolder(spark))
+    monkeypatch.setattr(tuning, "UNSAVED_VALUES_PER_BLOCK", 1_000, raising=False)
+    assert tuning.cross_validate(ratings, grid, OutputFolder(spark, output_dir)) == expected
+    assert len(list(Path(output_dir).glob("_fits/*/_editions/*.json"))) == 3
