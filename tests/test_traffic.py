@@ -5,6 +5,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from tablewright.recommender import tuning
+from tablewright.recommender.blocks import RatingBlocks
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.scratch import materialize
 from tests.helpers import finished_stages
@@ -39,3 +40,8 @@ def test_teams_with_much_to_send_save_sooner_and_score_the_same(spark, output_di
     monkeypatch.setattr(tuning, "UNSAVED_VALUES_PER_BLOCK", 1_000, raising=False)
     assert tuning.cross_validate(ratings, grid, OutputFolder(spark, output_dir)) == expected
     assert len(list(Path(output_dir).glob("_fits/*/_editions/*.json"))) == 3
+
+
+def test_short_histories_do_not_crowd_a_block_with_users(spark):
+    blocks = RatingBlocks(crowd(spark, 300_000, 30, 1), rank=10)
+    assert 300_000 / blocks.n_blocks <= 25_000
