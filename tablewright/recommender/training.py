@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.names import col
 from tablewright.operators.encoding import number_entries
-from tablewright.recommender.blocks import RatingBlocks
-from tablewright.recommender.model import FactorModel, RatingColumns, Settings
+from tablewright.recommender.blocks import RatingBlocks, single_fit, vectors
+from tablewright.recommender.model import FactorModel, RatingColumns, Settings, factor_table
 from tablewright.recommender.ratings import rating_counts
 from tablewright.recommender.stepwise import train_resumably
 from tablewright.sources.outputs import OutputFolder
-from tablewright.sources.scratch import scratch_folder
+from tablewright.sources.scratch import materialize, scratch_folder
 from tablewright.sources.tables import small_table
 
-# MLlib holds a block's ratings in one task's memory, and cannot split those of a single id.
+# In every iteration MLlib copies a vector to each block that holds one of its ratings. Beyond this
+# many ratings it only draws the start, and the same iterations run over blocks that send sums.
+MAX_RATINGS_IN_MLLIB = 1_000_000
+_ITERATIONS_PER_JOB = 5
 RATINGS_PER_BLOCK = 2_000_000
 # Smaller inputs are still cut into up to this many blocks, if each gets enough to do.
 _SMALL_INPUT_BLOCKS, _SMALLEST_BLOCK = 8, 12_000
@@ -75,7 +78,7 @@ def _fit_with_mllib(ratings: DataFrame, settings: Settings) -> FactorModel:
         math.ceil(n_ratings / RATINGS_PER_BLOCK),
         min(_SMALL_INPUT_BLOCKS, math.ceil(n_ratings / _SMALLEST_BLOCK)),
     )
-    fitted = ALS(
+    als = ALS(
         userCol="user",
         itemCol="movie",
         ratingCol="rating",
@@ -86,5 +89,30 @@ def _fit_with_mllib(ratings: DataFrame, settings: Settings) -> FactorModel:
         nonnegative=settings.nonnegative,
         numUserBlocks=n_blocks,
         numItemBlocks=n_blocks,
-    ).fit(ratings.join(numbered("user"), "userid").join(numbered("movie"), "movieid"))
-    return model_of(fitted.userFactors, fitted.itemFactors)
+    )
+    ratings = ratings.join(numbered("user"), "userid").join(numbered("movie"), "movieid")
+    if n_ratings <= MAX_RATINGS_IN_MLLIB:
+        fitted = als.fit(ratings)
+        return model_of(fitted.userFactors, fitted.itemFactors)
+    # The start depends on the users' numbers and not on their ratings, so one row each yields it.
+    users = numbered("user").dropna().selectExpr("user", "user AS movie", "0F AS rating")
+    start = als.setMaxIter(0).fit(users).userFactors
+    return model_of(*_iterate_from(start, ratings, settings))
+
+
+def _iterate_from(users: DataFrame, ratings: DataFrame, settings: Settings) -> list[DataFrame]:
+    """The user and the movie vectors that MLlib's iterations reach from these user vectors."""
+    rating = F.col("rating").cast("float")
+    rating = F.when(F.abs(rating) < math.inf, rating).otherwise(
+        F.raise_error("Ratings must be finite numbers")
+    )
+    # MLlib solves the movies first and blocks solve the users first, so the sides change places.
+    swapped = materialize(ratings.select("movie", "user", rating).toDF(*RatingColumns()))
+    team, iterations = single_fit(settings), range(1, settings.max_iter + 1)
+    with RatingBlocks(swapped, settings.rank) as blocks:
+        state = blocks.start(team, users.toDF("movieid", "factors"))
+        for done in range(0, settings.max_iter, _ITERATIONS_PER_JOB):
+            leg = iterations[done : done + _ITERATIONS_PER_JOB]
+            state = materialize(blocks.advance(state, team, leg, publish=settings.max_iter in leg))
+    sides = [factor_table(vectors(state, side), f"{side}id") for side in ("movie", "user")]
+    return [side.drop("n_ratings") for side in sides]

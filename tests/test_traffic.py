@@ -2,13 +2,16 @@
 
 from pathlib import Path
 
+import numpy as np
+import pytest
 from pyspark.sql import DataFrame
 
-from tablewright.recommender import tuning
+from tablewright.recommender import training, tuning
 from tablewright.recommender.blocks import RatingBlocks
+from tablewright.recommender.model import Settings
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.scratch import materialize
-from tests.helpers import finished_stages
+from tests.helpers import finished_stages, rows_of
 
 
 def crowd(spark, n_users: int, n_movies: int, each: int) -> DataFrame:
@@ -45,3 +48,25 @@ def test_teams_with_much_to_send_save_sooner_and_score_the_same(spark, output_di
 def test_short_histories_do_not_crowd_a_block_with_users(spark):
     blocks = RatingBlocks(crowd(spark, 300_000, 30, 1), rank=10)
     assert 300_000 / blocks.n_blocks <= 25_000
+
+
+@pytest.mark.parametrize(("nonnegative", "id_type"), [(True, "bigint"), (False, "string")])
+def test_many_ratings_get_the_same_vectors_with_less_traffic(
+    spark, monkeypatch, nonnegative, id_type
+):
+    ratings = crowd(spark, 8_000, 40, 6).selectExpr(
+        f"{id_type}(userid + 5000000000) AS userid", "movieid", "rating"
+    )
+
+    def fitted() -> tuple[list[tuple], int]:
+        with finished_stages(spark) as stages:
+            model = training.fit_als(ratings, Settings(max_iter=7, nonnegative=nonnegative))
+            rows = rows_of(model.all_factors())
+        return rows, shuffled_bytes(stages)
+
+    expected, by_copies = fitted()
+    monkeypatch.setattr(training, "MAX_RATINGS_IN_MLLIB", 1_000, raising=False)
+    rows, by_sums = fitted()
+    assert [row[:3] for row in rows] == [row[:3] for row in expected]
+    np.testing.assert_allclose([row[3] for row in rows], [row[3] for row in expected], atol=1e-4)
+    assert by_sums < 0.7 * by_copies
