@@ -14,6 +14,7 @@ from tablewright.recommender.matrix import encode_matrix
 from tablewright.recommender.ratings import (
     PAIR,
     load_current_ratings,
+    partition_by_user,
     rating_counts,
     top_rated,
     with_folds,
@@ -126,9 +127,10 @@ def user_genre_profiles(spark: SparkSession, input_dir: str) -> DataFrame:
     # Every rating also counts under a null genre, which yields the user's total in the same pass.
     genres_and_total = F.array_append(F.coalesce("genres", F.array()), F.lit(None).cast("string"))
     n_rated = F.max("n_movies").over(Window.partitionBy("userid"))
+    ratings = load_current_ratings(spark, input_dir).join(genres, "movieid", "left")
     return (
-        load_current_ratings(spark, input_dir)
-        .join(genres, "movieid", "left")
+        # Otherwise every task would hold a running total for nearly every user and genre.
+        partition_by_user(ratings, load_table(spark, input_dir, "ratings").count())
         .withColumn("genre", F.explode(genres_and_total))
         .groupBy("userid", "genre")
         .agg(F.count("*").alias("n_movies"), F.avg("rating").alias("mean_rating"))

@@ -1,16 +1,19 @@
 """How much the recommender's jobs shuffle, hold in a task and collect."""
 
+from datetime import datetime
 from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import DataFrame
 
+from tablewright.plans.rating_data import user_genre_profiles
 from tablewright.recommender import training, tuning
 from tablewright.recommender.blocks import RatingBlocks
 from tablewright.recommender.model import Settings
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.scratch import materialize
+from tests import made_up
 from tests.helpers import finished_stages, rows_of
 
 
@@ -70,3 +73,19 @@ def test_many_ratings_get_the_same_vectors_with_less_traffic(
     assert [row[:3] for row in rows] == [row[:3] for row in expected]
     np.testing.assert_allclose([row[3] for row in rows], [row[3] for row in expected], atol=1e-4)
     assert by_sums < 0.7 * by_copies
+
+
+def test_more_ratings_give_genre_profiles_more_tasks(spark, tmp_path, monkeypatch):
+    log = [
+        dict(userid=user, movieid=movie, rating=2 + movie, rated_at=datetime(2024, 1, 1))
+        for user in range(200)
+        for movie in range(4)
+    ]
+    movies = [dict(movieid=0, genres="Drama|War"), dict(movieid=1, genres="Drama")]
+    input_dir = made_up.write_tables(tmp_path, {"ratings": log, "movies": movies})
+    monkeypatch.setattr("tablewright.recommender.ratings.RATINGS_PER_TASK", 100, raising=False)
+    with finished_stages(spark) as stages:
+        profiles = rows_of(user_genre_profiles(spark, input_dir))
+    profile = [("Drama", 2, 2.5, 0.5), ("War", 1, 2.0, 0.25)]
+    assert profiles == rows_of((user, *row) for user in range(200) for row in profile)
+    assert max(stage.numTasks() for stage in stages) == 8
