@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.reshaping import union_labelled
 from tablewright.recommender.evaluation import mean_rating
-from tablewright.sources.scratch import materialize, materialize_result
+from tablewright.recommender.ratings import partition_by_user
+from tablewright.sources.scratch import cached, materialize, materialize_result
 
 
 def fit_biases(ratings: DataFrame, iterations: int = 15, reg_param: float = 0.1) -> DataFrame:
@@ -23,14 +24,16 @@ def fit_biases(ratings: DataFrame, iterations: int = 15, reg_param: float = 0.1)
         return rows.groupBy(key).agg(F.count("*").alias("n_ratings"), new_offset.alias("offset"))
 
     def alternate() -> DataFrame:
-        # Offsets are written before they are joined, so that a dominant id can be split.
-        movies = offsets("movieid", ratings.withColumn("offset", F.lit(0.0)))
+        movies = offsets("movieid", by_user.withColumn("offset", F.lit(0.0)))
         for _ in range(iterations - 1):
-            users = offsets("userid", ratings.join(materialize(movies), "movieid"))
-            movies = offsets("movieid", ratings.join(materialize(users), "userid"))
+            # Movie offsets are written before they are joined, so a dominant movie can be split.
+            users = offsets("userid", by_user.join(materialize(movies), "movieid"))
+            # User offsets lie beside their ratings; a broadcast would send them all around.
+            movies = offsets("movieid", by_user.join(users.hint("shuffle_hash"), "userid"))
         return movies
 
-    movies = materialize_result(ratings.sparkSession, alternate)
+    with cached(partition_by_user(ratings, ratings.count())) as by_user:
+        movies = materialize_result(ratings.sparkSession, alternate)
     users = offsets("userid", ratings.join(movies, "movieid"))
     sides = {
         "user": users.withColumnRenamed("userid", "entity_id"),

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from tablewright.plans.rating_data import user_genre_profiles
 from tablewright.recommender import training, tuning
+from tablewright.recommender.biases import fit_biases
 from tablewright.recommender.blocks import RatingBlocks
 from tablewright.recommender.model import Settings
 from tablewright.sources.outputs import OutputFolder
@@ -89,3 +90,10 @@ def test_more_ratings_give_genre_profiles_more_tasks(spark, tmp_path, monkeypatc
     profile = [("Drama", 2, 2.5, 0.5), ("War", 1, 2.0, 0.25)]
     assert profiles == rows_of((user, *row) for user in range(200) for row in profile)
     assert max(stage.numTasks() for stage in stages) == 8
+
+
+def test_user_offsets_are_never_collected(spark):
+    ratings = crowd(spark, 100_000, 50, 2)
+    with finished_stages(spark) as stages:
+        assert fit_biases(ratings, iterations=3).count() == 100_050
+    assert 0 < sum(stage.resultSize() for stage in stages) < 100_000 * 4
