@@ -4,11 +4,12 @@ from datetime import datetime
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
 from tablewright.plans.rating_data import user_genre_profiles
-from tablewright.recommender import training, tuning
+from tablewright.recommender import block_tasks, training, tuning
 from tablewright.recommender.biases import fit_biases
 from tablewright.recommender.blocks import RatingBlocks
 from tablewright.recommender.model import Settings
@@ -97,3 +98,28 @@ def test_user_offsets_are_never_collected(spark):
     with finished_stages(spark) as stages:
         assert fit_biases(ratings, iterations=3).count() == 100_050
     assert 0 < sum(stage.resultSize() for stage in stages) < 100_000 * 4
+
+
+def test_packing_a_block_keeps_no_copies_of_its_rows(monkeypatch):
+    numbers, held = np.arange(100_000)[::-1], []
+    rows = pa.table(
+        {
+            "address": numbers * 0,
+            "owner": numbers // 50,
+            "owner_is_spread": numbers < 0,
+            "partner_home": numbers % 8,
+            "partner_is_spread": numbers % 8 > 0,
+            "partner": numbers % 400,
+            "rating": numbers % 5 + 1.0,
+            "fold": (numbers % 5).astype(np.int16),
+        }
+    )
+    before, letter = pa.total_allocated_bytes(), block_tasks._letter
+
+    def measured_letter(*parts) -> pa.RecordBatch:
+        held.append(pa.total_allocated_bytes() - before)
+        return letter(*parts)
+
+    monkeypatch.setattr(block_tasks, "_letter", measured_letter)
+    assert block_tasks.pack_block(rows).num_rows == 1
+    assert max(held) < rows.nbytes
