@@ -16,7 +16,7 @@ from tablewright.recommender.model import Settings
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.scratch import materialize
 from tests import made_up
-from tests.helpers import finished_stages, rows_of
+from tests.helpers import assert_same_rows, finished_stages, rows_of
 
 
 def crowd(spark, n_users: int, n_movies: int, each: int) -> DataFrame:
@@ -123,3 +123,19 @@ def test_packing_a_block_keeps_no_copies_of_its_rows(monkeypatch):
     monkeypatch.setattr(block_tasks, "_letter", measured_letter)
     assert block_tasks.pack_block(rows).num_rows == 1
     assert max(held) < rows.nbytes
+
+
+def test_many_blocks_shuffle_light_sums_no_more_often_than_few(spark):
+    ratings, settings = crowd(spark, 260, 20, 5), Settings()
+
+    def iterated(block_size: int) -> tuple[int, list[tuple], int]:
+        with RatingBlocks(ratings, settings.rank, block_size) as blocks:
+            with finished_stages(spark) as stages:
+                rows = rows_of(blocks.next_movies(None, settings))
+        return blocks.n_blocks, rows, sum(stage.shuffleWriteBytes() > 0 for stage in stages)
+
+    few, expected, shuffles_of_few = iterated(1_000)
+    many, rows, shuffles_of_many = iterated(10)
+    assert (few, many) == (2, 130)
+    assert_same_rows(rows, expected, tolerance=1e-7)
+    assert 0 < shuffles_of_many == shuffles_of_few
