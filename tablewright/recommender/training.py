@@ -6,12 +6,13 @@ from dataclasses import replace
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tablewright.functions.names import col
 from tablewright.operators.encoding import number_entries
 from tablewright.recommender.blocks import RatingBlocks, single_fit, vectors
 from tablewright.recommender.model import FactorModel, RatingColumns, Settings, factor_table
-from tablewright.recommender.ratings import rating_counts
+from tablewright.recommender.ratings import PAIR, rating_counts
 from tablewright.recommender.stepwise import train_resumably
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.scratch import materialize, scratch_folder
@@ -52,21 +53,22 @@ def _fit_with_mllib(ratings: DataFrame, settings: Settings) -> FactorModel:
     entries = number_entries(rating_counts(ratings), "entity_id", "entity_index", _ENTITY)
     ids = entries.table
 
-    def numbered(side: str) -> DataFrame:
+    def numbered(side: str, number: str = "entity_index") -> DataFrame:
         return ids.where(F.col("side") == side).select(
-            F.col("entity_id").alias(f"{side}id"), F.col("entity_index").alias(side), "n_ratings"
+            F.col("entity_id").alias(f"{side}id"), F.col(number).alias(side), "n_ratings"
         )
 
-    def under_original_ids(vectors: DataFrame, side: str) -> DataFrame:
+    def under_original_ids(vectors: DataFrame, side: str, number: str) -> DataFrame:
         return (
             vectors.toDF(side, "factors")
-            .join(numbered(side), side)
+            .join(numbered(side, number), side)
             .select(F.col(f"{side}id").cast(id_types[f"{side}id"]), "n_ratings", "factors")
         )
 
-    def model_of(users: DataFrame, movies: DataFrame) -> FactorModel:
-        sides = under_original_ids(users, "user"), under_original_ids(movies, "movie")
-        return FactorModel(settings, *sides, ids.drop("n_ratings"))
+    def model_of(users: DataFrame, movies: DataFrame, number: str = "entity_index") -> FactorModel:
+        users = under_original_ids(users, "user", number)
+        movies = under_original_ids(movies, "movie", number)
+        return FactorModel(settings, users, movies, ids.drop("n_ratings"))
 
     if not entries.size:
         nobody = small_table(ratings.sparkSession, [], "id int, features array<float>")
@@ -90,14 +92,20 @@ def _fit_with_mllib(ratings: DataFrame, settings: Settings) -> FactorModel:
         numUserBlocks=n_blocks,
         numItemBlocks=n_blocks,
     )
-    ratings = ratings.join(numbered("user"), "userid").join(numbered("movie"), "movieid")
+    encoded = ratings.join(numbered("user"), "userid").join(numbered("movie"), "movieid")
     if n_ratings <= MAX_RATINGS_IN_MLLIB:
-        fitted = als.fit(ratings)
+        fitted = als.fit(encoded)
         return model_of(fitted.userFactors, fitted.itemFactors)
     # The start depends on the users' numbers and not on their ratings, so one row each yields it.
     users = numbered("user").dropna().selectExpr("user", "user AS movie", "0F AS rating")
     start = als.setMaxIter(0).fit(users).userFactors
-    return model_of(*_iterate_from(start, ratings, settings))
+    if not isinstance(ids.schema["entity_id"].dataType, IntegralType):
+        encoded = materialize(encoded.select("user", "movie", "rating"))
+        return model_of(*_iterate_from(start, encoded, settings))
+    # Blocks take integer ids as they are, which spares the ratings a shuffle and a written copy.
+    start = under_original_ids(start, "user", "entity_index").drop("n_ratings")
+    ratings = ratings.dropna(subset=PAIR).toDF("user", "movie", "rating")
+    return model_of(*_iterate_from(start, ratings, settings), number="entity_id")
 
 
 def _iterate_from(users: DataFrame, ratings: DataFrame, settings: Settings) -> list[DataFrame]:
@@ -107,7 +115,7 @@ def _iterate_from(users: DataFrame, ratings: DataFrame, settings: Settings) -> l
         F.raise_error("Ratings must be finite numbers")
     )
     # MLlib solves the movies first and blocks solve the users first, so the sides change places.
-    swapped = materialize(ratings.select("movie", "user", rating).toDF(*RatingColumns()))
+    swapped = ratings.select("movie", "user", rating).toDF(*RatingColumns())
     team, iterations = single_fit(settings), range(1, settings.max_iter + 1)
     with RatingBlocks(swapped, settings.rank) as blocks:
         state = blocks.start(team, users.toDF("movieid", "factors"))

@@ -139,3 +139,23 @@ def test_many_blocks_shuffle_light_sums_no_more_often_than_few(spark):
     assert (few, many) == (2, 130)
     assert_same_rows(rows, expected, tolerance=1e-7)
     assert 0 < shuffles_of_many == shuffles_of_few
+
+
+@pytest.mark.parametrize("id_type", ["int", "bigint"])
+def test_integer_ids_are_fitted_without_a_numbered_copy_of_the_ratings(spark, monkeypatch, id_type):
+    without_an_id = spark.sql("VALUES (NULL, 3L, 2D), (7L, NULL, 4D)")
+    rows = crowd(spark, 500, 40, 12).drop("fold").union(without_an_id)
+    ratings = rows.selectExpr(
+        f"{id_type}(userid * 7 - 900) AS userid", f"{id_type}(movieid) AS movieid", "rating"
+    )
+    settings = Settings(max_iter=2)
+    expected = training.fit_als(ratings, settings)
+    monkeypatch.setattr(training, "MAX_RATINGS_IN_MLLIB", 1_000)
+    with finished_stages(spark) as stages:
+        model = training.fit_als(ratings, settings)
+    found, wanted = rows_of(model.all_factors()), rows_of(expected.all_factors())
+    assert model.all_factors().dtypes == expected.all_factors().dtypes
+    assert rows_of(model.id_dictionary) == rows_of(expected.id_dictionary)
+    assert [row[:3] for row in found] == [row[:3] for row in wanted]
+    np.testing.assert_allclose([row[3] for row in found], [row[3] for row in wanted], atol=1e-4)
+    assert 0 < sum(stage.outputRecords() for stage in stages) < 500 * 12
