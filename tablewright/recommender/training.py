@@ -70,6 +70,9 @@ def _fit_with_mllib(ratings: DataFrame, settings: Settings) -> FactorModel:
         movies = under_original_ids(movies, "movie", number)
         return FactorModel(settings, users, movies, ids.drop("n_ratings"))
 
+    def counts_by(number: str) -> DataFrame:
+        return ids.dropna().select("side", F.col(number).alias("entity_id"), "n_ratings")
+
     if not entries.size:
         nobody = small_table(ratings.sparkSession, [], "id int, features array<float>")
         return model_of(nobody, nobody)
@@ -101,14 +104,16 @@ def _fit_with_mllib(ratings: DataFrame, settings: Settings) -> FactorModel:
     start = als.setMaxIter(0).fit(users).userFactors
     if not isinstance(ids.schema["entity_id"].dataType, IntegralType):
         encoded = materialize(encoded.select("user", "movie", "rating"))
-        return model_of(*_iterate_from(start, encoded, settings))
+        return model_of(*_iterate_from(start, encoded, counts_by("entity_index"), settings))
     # Blocks take integer ids as they are, which spares the ratings a shuffle and a written copy.
     start = under_original_ids(start, "user", "entity_index").drop("n_ratings")
     ratings = ratings.dropna(subset=PAIR).toDF("user", "movie", "rating")
-    return model_of(*_iterate_from(start, ratings, settings), number="entity_id")
+    return model_of(*_iterate_from(start, ratings, counts_by("entity_id"), settings), "entity_id")
 
 
-def _iterate_from(users: DataFrame, ratings: DataFrame, settings: Settings) -> list[DataFrame]:
+def _iterate_from(
+    users: DataFrame, ratings: DataFrame, counts: DataFrame, settings: Settings
+) -> list[DataFrame]:
     """The user and the movie vectors that MLlib's iterations reach from these user vectors."""
     rating = F.col("rating").cast("float")
     rating = F.when(F.abs(rating) < math.inf, rating).otherwise(
@@ -116,8 +121,9 @@ def _iterate_from(users: DataFrame, ratings: DataFrame, settings: Settings) -> l
     )
     # MLlib solves the movies first and blocks solve the users first, so the sides change places.
     swapped = ratings.select("movie", "user", rating).toDF(*RatingColumns())
+    counts = counts.replace({"user": "movie", "movie": "user"}, subset="side")
     team, iterations = single_fit(settings), range(1, settings.max_iter + 1)
-    with RatingBlocks(swapped, settings.rank) as blocks:
+    with RatingBlocks(swapped, settings.rank, counts=counts) as blocks:
         state = blocks.start(team, users.toDF("movieid", "factors"))
         for done in range(0, settings.max_iter, _ITERATIONS_PER_JOB):
             leg = iterations[done : done + _ITERATIONS_PER_JOB]

@@ -2,6 +2,7 @@
 
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from tablewright.recommender import block_tasks, training, tuning
 from tablewright.recommender.biases import fit_biases
 from tablewright.recommender.blocks import RatingBlocks
 from tablewright.recommender.model import Settings
+from tablewright.recommender.ratings import rating_counts
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.scratch import materialize
 from tests import made_up
@@ -159,3 +161,17 @@ def test_integer_ids_are_fitted_without_a_numbered_copy_of_the_ratings(spark, mo
     assert [row[:3] for row in found] == [row[:3] for row in wanted]
     np.testing.assert_allclose([row[3] for row in found], [row[3] for row in wanted], atol=1e-4)
     assert 0 < sum(stage.outputRecords() for stage in stages) < 500 * 12
+
+
+@pytest.mark.parametrize("id_type", ["bigint", "string"])
+def test_a_large_fit_counts_the_ratings_of_each_id_once(spark, monkeypatch, id_type):
+    ratings = crowd(spark, 500, 40, 6).selectExpr(f"{id_type}(userid)", "movieid", "rating")
+    counting, laying_out = Mock(wraps=rating_counts), Mock(wraps=RatingBlocks)
+    monkeypatch.setattr("tablewright.recommender.blocks.rating_counts", counting)
+    monkeypatch.setattr(training, "rating_counts", counting)
+    monkeypatch.setattr(training, "RatingBlocks", laying_out)
+    monkeypatch.setattr(training, "MAX_RATINGS_IN_MLLIB", 1_000)
+    training.fit_als(ratings, Settings(max_iter=1))
+    assert counting.call_count == 1
+    given = laying_out.call_args
+    assert rows_of(given.kwargs["counts"]) == rows_of(rating_counts(given.args[0]))
