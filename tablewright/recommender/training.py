@@ -21,7 +21,6 @@ from tablewright.sources.tables import small_table
 # In every iteration MLlib copies a vector to each block that holds one of its ratings. Beyond this
 # many ratings it only draws the start, and the same iterations run over blocks that send sums.
 MAX_RATINGS_IN_MLLIB = 1_000_000
-_ITERATIONS_PER_JOB = 5
 RATINGS_PER_BLOCK = 2_000_000
 # Smaller inputs are still cut into up to this many blocks, if each gets enough to do.
 _SMALL_INPUT_BLOCKS, _SMALLEST_BLOCK = 8, 12_000
@@ -122,11 +121,7 @@ def _iterate_from(
     # MLlib solves the movies first and blocks solve the users first, so the sides change places.
     swapped = ratings.select("movie", "user", rating).toDF(*RatingColumns())
     counts = counts.replace({"user": "movie", "movie": "user"}, subset="side")
-    team, iterations = single_fit(settings), range(1, settings.max_iter + 1)
     with RatingBlocks(swapped, settings.rank, counts=counts) as blocks:
-        state = blocks.start(team, users.toDF("movieid", "factors"))
-        for done in range(0, settings.max_iter, _ITERATIONS_PER_JOB):
-            leg = iterations[done : done + _ITERATIONS_PER_JOB]
-            state = materialize(blocks.advance(state, team, leg, publish=settings.max_iter in leg))
-    sides = [factor_table(vectors(state, side), f"{side}id") for side in ("movie", "user")]
+        fit = blocks.fit(single_fit(settings), users.toDF("movieid", "factors"), settings.max_iter)
+    sides = [factor_table(vectors(fit, side), f"{side}id") for side in ("movie", "user")]
     return [side.drop("n_ratings") for side in sides]

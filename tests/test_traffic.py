@@ -175,3 +175,12 @@ def test_a_large_fit_counts_the_ratings_of_each_id_once(spark, monkeypatch, id_t
     assert counting.call_count == 1
     given = laying_out.call_args
     assert rows_of(given.kwargs["counts"]) == rows_of(rating_counts(given.args[0]))
+
+
+def test_a_large_fit_writes_less_than_one_round_of_sums_beside_its_vectors(spark, monkeypatch):
+    ratings = crowd(spark, 4_000, 500, 40)
+    monkeypatch.setattr(training, "MAX_RATINGS_IN_MLLIB", 1_000)
+    with finished_stages(spark) as stages:
+        training.fit_als(ratings, Settings(max_iter=6))
+    vectors, sums_of_eight_blocks = 4_500 * 10 * 8, 8 * 500 * block_tasks.sum_width(10) * 8
+    assert 0 < sum(stage.outputBytes() for stage in stages) < vectors + sums_of_eight_blocks
