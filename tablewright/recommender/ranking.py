@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.hashing import block_of
+from tablewright.operators.joins import broadcast_if_small
 from tablewright.operators.ordering import number_rows, top_per_group
 from tablewright.recommender import solver
 from tablewright.recommender.model import FactorModel
@@ -62,17 +63,27 @@ def most_rated_unseen(ratings: DataFrame, users: DataFrame, k: int = 10) -> Data
     """For each of ``users``, the ``k`` most-rated movies that they have not rated themselves.
 
     The movies are put in order once. A user's list lies within its first ``k`` places plus one for
-    each movie that they have rated.
+    each movie that they have rated. Those places travel as bits, 64 to a ``word``, and not as a row
+    each.
     """
     counts = ratings.groupBy("movieid").agg(F.count("*").cast("double").alias("score"))
     chart = number_rows(counts, [F.desc("score"), "movieid"], "position").rows
-    seen = ratings.join(users, "userid", "left_semi").join(chart, "movieid")
-    seen = materialize(seen.select("userid", "position"))
-    last = F.coalesce("count", F.lit(0)) + k - 1
+    chart = broadcast_if_small(chart, row_bytes=32)
+    seen = materialize(
+        ratings.join(users, "userid", "left_semi")
+        .join(chart, "movieid")
+        .groupBy("userid", F.expr("position div 64").alias("word"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(position % 64)))").alias("bits"))
+    )
+    n_seen = seen.groupBy("userid").agg(F.sum(F.bit_count("bits")).alias("n_seen"))
+    last_word = F.floor((F.coalesce("n_seen", F.lit(0)) + k - 1) / 64)
+    free_bits = F.expr("filter(sequence(0, 63), bit -> getbit(coalesce(bits, 0L), bit) = 0)")
     unseen = (
-        users.join(seen.groupBy("userid").count(), "userid", "left")
-        .select("userid", F.explode(F.sequence(F.lit(0), last)).alias("position"))
-        .join(seen, ["userid", "position"], "left_anti")
+        users.join(n_seen, "userid", "left")
+        .select("userid", F.explode(F.sequence(F.lit(0), last_word)).alias("word"))
+        .join(seen, ["userid", "word"], "left")
+        .select("userid", "word", F.explode(F.slice(free_bits, 1, k)).alias("bit"))
+        .selectExpr("userid", "word * 64 + bit AS position")
     )
     lists = top_per_group(unseen, ["userid"], ["position"], k).join(chart, "position")
     return lists.select("userid", "place", "movieid", "score")

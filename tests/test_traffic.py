@@ -1,5 +1,6 @@
 """How much the recommender's jobs shuffle, hold in a task and collect."""
 
+from collections import Counter
 from datetime import datetime
 from pathlib import Path
 from unittest.mock import Mock
@@ -14,10 +15,11 @@ from tablewright.recommender import block_tasks, training, tuning
 from tablewright.recommender.biases import fit_biases
 from tablewright.recommender.blocks import RatingBlocks
 from tablewright.recommender.model import Settings
+from tablewright.recommender.ranking import most_rated_unseen
 from tablewright.recommender.ratings import rating_counts
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.scratch import materialize
-from tests import made_up
+from tests import helpers, made_up
 from tests.helpers import assert_same_rows, finished_stages, rows_of
 
 
@@ -36,6 +38,13 @@ def shuffled_bytes(stages: list) -> int:
     return sum(stage.shuffleWriteBytes() for stage in stages)
 
 
+@pytest.fixture
+def no_automatic_broadcasts(spark):
+    """Make Spark join small tables as it would join large ones."""
+    with helpers.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
 def test_a_search_shuffles_less_than_one_copy_of_the_user_vectors(spark):
     ratings, grid = crowd(spark, 12_000, 200, 6), tuning.parameter_grid([10], [3])
     with finished_stages(spark) as stages:
@@ -184,3 +193,18 @@ def test_a_large_fit_writes_less_than_one_round_of_sums_beside_its_vectors(spark
         training.fit_als(ratings, Settings(max_iter=6))
     vectors, sums_of_eight_blocks = 4_500 * 10 * 8, 8 * 500 * block_tasks.sum_width(10) * 8
     assert 0 < sum(stage.outputBytes() for stage in stages) < vectors + sums_of_eight_blocks
+
+
+def test_popular_lists_shuffle_the_ratings_only_once(spark, no_automatic_broadcasts):
+    nearly_all = spark.range(197).selectExpr("300L AS userid", "id AS movieid")
+    ratings = crowd(spark, 300, 200, 150).select("userid", "movieid").union(nearly_all)
+    with finished_stages(spark) as stages:
+        lists = rows_of(most_rated_unseen(ratings, spark.range(302).toDF("userid"), 5))
+    seen = set(rows_of(ratings))
+    chart = sorted(Counter(movie for _, movie in seen).items(), key=lambda e: (-e[1], e[0]))
+    assert lists == rows_of(
+        (user, place, movie, float(n))
+        for user in range(302)
+        for place, (movie, n) in enumerate([e for e in chart if (user, e[0]) not in seen][:5], 1)
+    )
+    assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < 1.5 * len(seen)
