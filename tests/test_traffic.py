@@ -1,6 +1,7 @@
 """How much the recommender's jobs shuffle, hold in a task and collect."""
 
 from collections import Counter
+from collections.abc import Callable
 from datetime import datetime
 from pathlib import Path
 from unittest.mock import Mock
@@ -10,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
+from tablewright.plans.evaluation import rmse_by_user_history
 from tablewright.plans.rating_data import user_genre_profiles
 from tablewright.recommender import block_tasks, training, tuning
 from tablewright.recommender.biases import fit_biases
@@ -208,3 +210,30 @@ def test_popular_lists_shuffle_the_ratings_only_once(spark, no_automatic_broadca
         for place, (movie, n) in enumerate([e for e in chart if (user, e[0]) not in seen][:5], 1)
     )
     assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < 1.5 * len(seen)
+
+
+@pytest.fixture
+def shuffles_of_scored_ratings(spark, tmp_path, no_automatic_broadcasts):
+    """Run a job on a made-up log, and count the shuffles of the fifth of it that is scored."""
+    log = [
+        dict(
+            userid=user,
+            movieid=movie,
+            rating=1 + hash((user, movie)) % 5,
+            rated_at=datetime(2023 if (user + movie) % 5 else 2024, 8, 1),
+        )
+        for user in range(200)
+        for movie in range(100)
+    ]
+    input_dir = made_up.write_tables(tmp_path, {"ratings": log})
+
+    def counted(job: Callable) -> int:
+        with finished_stages(spark) as stages:
+            assert rows_of(job(spark, input_dir, settings=Settings(max_iter=1)))
+        return sum(0.18 < stage.shuffleWriteRecords() / len(log) < 0.22 for stage in stages)
+
+    return counted
+
+
+def test_errors_by_history_shuffle_the_test_ratings_once(shuffles_of_scored_ratings):
+    assert shuffles_of_scored_ratings(rmse_by_user_history) == 1
