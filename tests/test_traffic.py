@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from tablewright.plans.evaluation import rmse_by_user_history
 from tablewright.plans.rating_data import user_genre_profiles
-from tablewright.plans.training import predict_held_out_ratings
+from tablewright.plans.training import predict_held_out_ratings, score_with_saved_model
 from tablewright.recommender import block_tasks, training, tuning
 from tablewright.recommender.biases import fit_biases
 from tablewright.recommender.blocks import RatingBlocks
@@ -242,3 +242,7 @@ def test_errors_by_history_shuffle_the_test_ratings_once(shuffles_of_scored_rati
 
 def test_held_out_predictions_shuffle_the_test_ratings_once(shuffles_of_scored_ratings):
     assert shuffles_of_scored_ratings(predict_held_out_ratings) == 1
+
+
+def test_a_saved_model_shuffles_the_later_ratings_once(shuffles_of_scored_ratings):
+    assert shuffles_of_scored_ratings(score_with_saved_model) == 1
