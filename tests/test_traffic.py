@@ -246,3 +246,26 @@ def test_held_out_predictions_shuffle_the_test_ratings_once(shuffles_of_scored_r
 
 def test_a_saved_model_shuffles_the_later_ratings_once(shuffles_of_scored_ratings):
     assert shuffles_of_scored_ratings(score_with_saved_model) == 1
+
+
+def test_a_packed_block_takes_few_bytes_per_rating():
+    numbers = np.arange(100_000)
+    rows = {
+        "address": numbers * 0,
+        "owner": numbers // 50,
+        "owner_is_spread": numbers < 0,
+        "partner_home": numbers % 8,
+        "partner_is_spread": numbers >= 0,
+        "partner": numbers % 400,
+        "rating": numbers % 10 / 2 + 0.5,
+        "fold": (numbers % 5).astype(np.int16),
+    }
+    assert block_tasks.pack_block(pa.table(rows)).nbytes < 16 * len(numbers)
+
+
+@pytest.mark.parametrize("rating", [4.5, 2049.0, 0.1, 1e300, np.nan])
+def test_packing_changes_no_number(rating):
+    ids = np.array([[0, 256], [255, 65_536]], np.int32)
+    given = block_tasks._Histories(*ids, np.array([1, rating]), np.array([-1, 4], np.int16))
+    for found, column in zip(block_tasks._unpacked(block_tasks._packed(given)), given):
+        np.testing.assert_array_equal(found, column, strict=True)
