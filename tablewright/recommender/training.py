@@ -10,6 +10,7 @@ from pyspark.sql.types import IntegralType
 
 from tablewright.functions.names import col
 from tablewright.operators.encoding import number_entries
+from tablewright.operators.joins import ROW_OVERHEAD_BYTES, broadcast_if_small
 from tablewright.recommender.blocks import RatingBlocks, single_fit, vectors
 from tablewright.recommender.model import FactorModel, RatingColumns, Settings, factor_table
 from tablewright.recommender.ratings import PAIR, rating_counts
@@ -94,14 +95,18 @@ def _fit_with_mllib(ratings: DataFrame, settings: Settings) -> FactorModel:
         numUserBlocks=n_blocks,
         numItemBlocks=n_blocks,
     )
-    encoded = ratings.join(numbered("user"), "userid").join(numbered("movie"), "movieid")
     if n_ratings <= MAX_RATINGS_IN_MLLIB:
+        encoded = ratings.join(numbered("user"), "userid").join(numbered("movie"), "movieid")
         fitted = als.fit(encoded)
         return model_of(fitted.userFactors, fitted.itemFactors)
     # The start depends on the users' numbers and not on their ratings, so one row each yields it.
     users = numbered("user").dropna().selectExpr("user", "user AS movie", "0F AS rating")
     start = als.setMaxIter(0).fit(users).userFactors
     if not isinstance(ids.schema["entity_id"].dataType, IntegralType):
+        # Spark takes the movies to be as large as the dictionary that they share with the users.
+        row_bytes = F.octet_length(F.col("movieid").cast("string")) + ROW_OVERHEAD_BYTES
+        movies = broadcast_if_small(numbered("movie"), row_bytes)
+        encoded = ratings.join(movies, "movieid").join(numbered("user"), "userid")
         encoded = materialize(encoded.select("user", "movie", "rating"))
         return model_of(*_iterate_from(start, encoded, counts_by("entity_index"), settings))
     # Blocks take integer ids as they are, which spares the ratings a shuffle and a written copy.

@@ -269,3 +269,12 @@ def test_packing_changes_no_number(rating):
     given = block_tasks._Histories(*ids, np.array([1, rating]), np.array([-1, 4], np.int16))
     for found, column in zip(block_tasks._unpacked(block_tasks._packed(given)), given):
         np.testing.assert_array_equal(found, column, strict=True)
+
+
+def test_text_ids_are_numbered_with_one_shuffle(spark, monkeypatch, no_automatic_broadcasts):
+    ratings = crowd(spark, 500, 40, 12).selectExpr("string(userid)", "string(movieid)", "rating")
+    monkeypatch.setattr(training, "MAX_RATINGS_IN_MLLIB", 1_000)
+    with finished_stages(spark) as stages:
+        training.fit_als(ratings, Settings(max_iter=1))
+    # The other one lays the ratings out in blocks.
+    assert sum(stage.shuffleWriteRecords() >= 500 * 12 for stage in stages) == 2
