@@ -22,6 +22,7 @@ from tablewright.recommender.ranking import most_rated_unseen
 from tablewright.recommender.ratings import rating_counts
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.scratch import materialize
+from tablewright.streaming.ratings import stream_model_error
 from tests import helpers, made_up
 from tests.helpers import assert_same_rows, finished_stages, rows_of
 
@@ -278,3 +279,7 @@ def test_text_ids_are_numbered_with_one_shuffle(spark, monkeypatch, no_automatic
         training.fit_als(ratings, Settings(max_iter=1))
     # The other one lays the ratings out in blocks.
     assert sum(stage.shuffleWriteRecords() >= 500 * 12 for stage in stages) == 2
+
+
+def test_monthly_errors_shuffle_a_batch_once(shuffles_of_scored_ratings):
+    assert shuffles_of_scored_ratings(stream_model_error) == 1
