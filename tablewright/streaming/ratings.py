stream_monthly_movie_ratings: drop copies batch by batch

Symptom: Working off 6 million ratings took over 1,000 CPU seconds a GB, for a count, a mean and a deviation.
Evidence: 52 of 62 CPU seconds were in the stage that drops copies, which makes one RocksDB lookup and one write for every rating.
Fix: Each batch is sorted, in tasks of bounded size, together with the stored rows of its months. Its new rows go to a table, distinct_ratings, published with the figures they change. Streams begun with an interval, and existing output folders, keep the state store.
Effect: at 1 GB of input CPU 986 -> 495 s, shuffle 1.41 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 1.36 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 101 -> 50 MB; at 6 GB of input CPU 5121 -> 1857 s, shuffle 7.40 -> 7.13 GB, spill 0.00 -> 0.00 GB, read 3.70 -> 8.17 GB, longest task 26 -> 17 s, peak JVM execution memory of a task 101 -> 403 MB; with hot keys, at 1 GB of input CPU 958 -> 525 s, shuffle 1.36 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 1.34 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 101 -> 50 MB.

@@ -2,17 +2,18 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.dates import midnight, month_start
 from tablewright.functions.statistics import std_dev
+from tablewright.operators.joins import MAX_BROADCAST_BYTES, ROW_OVERHEAD_BYTES, join_groups
 from tablewright.recommender.evaluation import mean_rating, monthly_errors
 from tablewright.recommender.model import FactorModel, Settings
 from tablewright.recommender.ratings import PAIR, RECENCY, current_ratings, valid_ratings
 from tablewright.recommender.refreshing import refresh, retrain
 from tablewright.recommender.training import fit_als
-from tablewright.sources.outputs import OutputFolder
+from tablewright.sources.outputs import Draft, OutputFolder
 from tablewright.sources.scratch import materialize, scratch_scope
 from tablewright.sources.tables import load_table, stream_table
 from tablewright.streaming.runner import Pace, drop_copies, keep_table, run_stream
@@ -34,18 +35,18 @@ def stream_current_ratings(
 def stream_monthly_movie_ratings(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep ``monthly_ratings``: each movie's count, mean and spread; exact copies count once."""
-    months = (
-        drop_copies(valid_ratings(stream_table(spark, input_dir, "ratings", pace.files_per_batch)))
-        .groupBy("movieid", month_start("rated_at").alias("month_start"))
-        .agg(
-            F.count("*").alias("n_ratings"),
-            F.avg("rating").alias("mean_rating"),
-            std_dev("rating").alias("std_dev"),
-        )
-    )
+    """Keep ``monthly_ratings``: each movie's count, mean and spread; exact copies count once.
+
+    Large batches are far cheaper to compare with a table, ``distinct_ratings``, than to look up row
+    by row in Spark's state store. The store suits the many small batches of a stream with an
+    ``interval``. An output folder keeps to the way in which it began.
+    """
+    log = valid_ratings(stream_table(spark, input_dir, "ratings", pace.files_per_batch))
     output = OutputFolder(spark, output_dir)
-    return keep_table(months, output, "monthly_ratings", ["movieid", "month_start"], pace)
+    name, key = "monthly_ratings", ["movieid", "month_start"]
+    if "distinct_ratings" not in output and (pace.interval or name in output):
+        return keep_table(_monthly_figures(_with_month(drop_copies(log))), output, name, key, pace)
+    return keep_table(log, output, name, key, pace, take_in=_add_distinct_ratings)
 
 
 def stream_model_error(
@@ -112,6 +113,44 @@ def stream_refresh_recommender(
     )
 
 
+def _with_month(ratings: DataFrame) -> DataFrame:
+    return ratings.withColumn("month_start", month_start("rated_at"))
+
+
+def _monthly_figures(ratings: DataFrame, *more: Column) -> DataFrame:
+    return ratings.groupBy("movieid", "month_start").agg(
+        F.count("*").alias("n_ratings"),
+        F.avg("rating").alias("mean_rating"),
+        std_dev("rating").alias("std_dev"),
+        *more,
+    )
+
+
+def _add_distinct_ratings(batch: DataFrame, draft: Draft) -> DataFrame:
+    """Append the batch's new rows to ``distinct_ratings``, and return the figures they change."""
+    month = F.col("month_start")
+    # Months are collected as day numbers, since Python has no dates beyond the year 9999.
+    sizes = _with_month(batch).groupBy(F.unix_date(month)).count().collect()
+    n_rows = sum(size for _, size in sizes)
+    in_months = month.isin([F.date_from_unix_date(F.lit(day)) for day, _ in sizes]) | month.isNull()
+    # The time comes first, so that files are sorted by it and reads can skip the other months.
+    row = ["rated_at", *PAIR, "rating"]
+    seen, n_seen = None, 0
+    if "distinct_ratings" in draft:
+        seen = draft.read("distinct_ratings").where(in_months)
+        # A small batch picks out its copies first, so that whole months are not shuffled. The
+        # broadcast holds each of its rows twice, as key and as value.
+        if 2 * n_rows * ROW_OVERHEAD_BYTES <= MAX_BROADCAST_BYTES:
+            seen, n_seen = join_groups(seen, F.broadcast(batch), row, "left_semi"), n_rows
+        else:
+            n_seen = seen.count()
+    new = drop_copies(batch, row, n_rows + n_seen, seen)
+    draft.append("distinct_ratings", _with_month(new).withColumn("edition", F.lit(draft.number)))
+    is_changed = (F.max("edition") == draft.number).alias("is_changed")
+    figures = _monthly_figures(draft.read("distinct_ratings").where(in_months), is_changed)
+    return figures.where("is_changed").drop("is_changed")
+
+
 def _ratings_before(spark: SparkSession, input_dir: str, day: str) -> DataFrame:
     """The ratings that were current when the day began."""
     log = load_table(spark, input_dir, "ratings")

@@ -1,15 +1,19 @@
 """Running a stream into an output folder, with one edition per batch."""
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tablewright.operators.ordering import top_per_group
 from tablewright.session import defaults_within, is_local
 from tablewright.sources.outputs import Draft, OutputFolder
 from tablewright.sources.scratch import scratch_scope
 
+ROWS_PER_SORT = 500_000
 # Without a watermark the state grows with the keys, so it belongs on disk and not on the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -32,11 +36,20 @@ class Pace:
     interval: str | None = None
 
 
-def drop_copies(rows: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
+def drop_copies(
+    rows: DataFrame,
+    key: Sequence[str] | None = None,
+    n_rows: int | None = None,
+    seen: DataFrame | None = None,
+) -> DataFrame:
     """Keep the first arrival of every row, or of every ``key``, however late its copies come.
 
     In a stream, ``dropDuplicates`` sends every copy to the task that holds its key. Thinning each
     Arrow batch first keeps a row that is repeated without end from swamping that task.
+
+    A table has no state, so its earlier arrivals are given as ``seen``. With ``n_rows``, the size
+    of both together, they are sorted by key in tasks of bounded size, which takes less memory than
+    a hash table or a join.
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -44,7 +57,18 @@ def drop_copies(rows: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
             groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
             yield from groups.aggregate([]).to_batches()
 
-    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(key)
+    thinned = rows.mapInArrow(thin_out, rows.schema)
+    if n_rows is None and seen is None:
+        return thinned.dropDuplicates(key)
+    key = key or rows.columns
+    marked = thinned.withColumn("_is_new", F.lit(True))
+    if seen is not None:
+        marked = marked.union(seen.select(*rows.columns, F.lit(False)))
+    # Spread by a floating-point key itself, the rows would be shuffled again for the window.
+    spread = F.hash(*key)
+    together = marked.repartition(math.ceil(n_rows / ROWS_PER_SORT) or 1, spread)
+    firsts = top_per_group(together, [*key, spread], ["_is_new"], 1)
+    return firsts.where("_is_new").select(*rows.columns)
 
 
 def run_stream(
@@ -91,14 +115,16 @@ def keep_table(
     pace: Pace = Pace(),
     per_batch: Callable[[DataFrame], DataFrame] = lambda batch: batch,
     order_by: Sequence[str] = (),
+    take_in: Callable[[DataFrame, Draft], DataFrame] = lambda batch, draft: batch,
 ) -> DataFrame:
     """Upsert a stream into a table by ``key``, or append if that is empty, and return the table.
 
-    ``per_batch`` shapes each batch with steps that a stream does not allow or cannot adapt.
+    ``per_batch`` shapes each batch with steps that a stream does not allow or cannot adapt. Before
+    that, ``take_in`` may update other tables of the same edition, and returns the rows to shape.
     """
 
     def store_batch(batch: DataFrame, draft: Draft) -> None:
-        draft.upsert(name, per_batch(batch), key, order_by)
+        draft.upsert(name, per_batch(take_in(batch, draft)), key, order_by)
 
     run_stream(rows, output, store_batch, pace)
     if name not in output:

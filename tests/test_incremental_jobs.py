@@ -4,17 +4,29 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from math import nan
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.catalog import sql_for
 from tablewright.plans import loading
 from tablewright.sources.outputs import OutputFolder
-from tablewright.streaming import housing, ratings
+from tablewright.streaming import housing, ratings, runner
 from tablewright.streaming.runner import Pace, drop_copies
 from tests import made_up
-from tests.helpers import Stop, assert_same_rows, executed_plan, rows_of, run_sql, stopping
+from tests.helpers import (
+    Stop,
+    assert_same_rows,
+    executed_plan,
+    finished_stages,
+    rows_of,
+    run_sql,
+    settings,
+    stopping,
+    table,
+)
 
 MERGES = [
     (loading.merge_listing_updates, "listing_updates"),
@@ -130,3 +142,81 @@ def test_copies_are_thinned_before_they_are_shuffled(spark):
     assert_same_rows(once, [(0, nan), (1, None)])
     plan = executed_plan(once)
     assert "MapInArrow" in plan[plan.index("Exchange") :]
+
+
+@pytest.mark.parametrize(
+    ("earlier", "expected"),
+    [([], [(0, nan), (1, None)]), ([(0, nan), (2, 1.0)], [(1, None)]), ([(1, None)], [(0, nan)])],
+)
+def test_a_counted_table_drops_its_copies_with_one_shuffle_into_bounded_tasks(
+    spark, monkeypatch, earlier, expected
+):
+    monkeypatch.setattr(runner, "ROWS_PER_SORT", 700, raising=False)
+    rows = spark.range(3000).selectExpr("id % 2 AS key", "if(id % 2 = 0, double('nan'), null) AS x")
+    seen = table(spark, "key bigint, x double", *earlier) if earlier else None
+    once = drop_copies(rows, n_rows=3000 + len(earlier), seen=seen)
+    plan = executed_plan(once)
+    assert plan.count("Exchange") == 1 and "HashAggregate" not in plan
+    assert "MapInArrow" in plan[plan.index("Exchange") :]
+    assert once.rdd.getNumPartitions() == 5
+    assert_same_rows(once, expected)
+
+
+def deliver_ratings(folder: Path, *rows: tuple) -> str:
+    """Add a file of ratings made up for the test."""
+    names = ["userid", "movieid", "rating", "rated_at"]
+    return made_up.write_tables(folder, {"ratings": [dict(zip(names, row)) for row in rows]})
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_monthly_ratings_count_odd_rows_and_late_copies_once_without_a_state_store(
+    spark, tmp_path, output_dir, monkeypatch, broadcast_bytes
+):
+    def take_in(*rows: tuple) -> list[tuple]:
+        input_dir = deliver_ratings(tmp_path, *rows)
+        months = ratings.stream_monthly_movie_ratings(spark, input_dir, output_dir)
+        return rows_of(months.withColumn("month_start", months.month_start.cast("string")))
+
+    monkeypatch.setattr(ratings, "MAX_BROADCAST_BYTES", broadcast_bytes, raising=False)
+    may, june, far_off = datetime(2024, 5, 31, 23, 59, 59), datetime(2024, 6, 1), 10**18
+    first = [(1, 7, 3, may), (1, 7, 3, may), (1, 7, 2, None), (2, 7, 2, None), (1, 7, 1, far_off)]
+    invalid = [(None, 7, 3, may), (1, None, 3, may), (1, 7, nan, may), (1, 7, None, may)]
+    assert take_in(*invalid) == []
+    before = take_in(*first, (1, 7, 4, june), (1, 8, 3.3, may))
+    assert take_in() == take_in(*first) == before
+    assert_same_rows(
+        take_in(*first, *invalid, (1, 7, 5, may), (2, 7, 2, None), (2, 8, 3.3, may)),
+        [
+            (7, "2024-05-01", 2, 4.0, 2**0.5),
+            (7, "2024-06-01", 1, 4.0, None),
+            (7, "+33658-09-01", 1, 1.0, None),
+            (7, None, 2, 2.0, 0.0),
+            (8, "2024-05-01", 2, 3.3, 0.0),
+        ],
+    )
+    assert not Path(output_dir, "_stream/state").exists()
+
+
+def test_a_small_batch_does_not_shuffle_the_stored_ratings(spark, tmp_path, output_dir):
+    log = [(user, 7, 3, datetime(2024, 1 + user % 2, 1)) for user in range(4000)]
+    ratings.stream_monthly_movie_ratings(spark, deliver_ratings(tmp_path, *log[1:]), output_dir)
+    no_automatic_broadcasts = settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with no_automatic_broadcasts, finished_stages(spark) as stages:
+        input_dir = deliver_ratings(tmp_path, log[0], log[2])
+        months = ratings.stream_monthly_movie_ratings(spark, input_dir, output_dir)
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 100
+    assert rows_of(months.select("n_ratings")) == [(2000,), (2000,)]
+
+
+@pytest.mark.parametrize("intervals", [("1 second", None), (None, "1 second")])
+def test_monthly_ratings_resume_at_another_pace(
+    spark, tmp_path, output_dir, monkeypatch, intervals
+):
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", StreamingQuery.processAllAvailable)
+    day = datetime(2024, 1, 1)
+    for user, interval in enumerate(intervals):
+        input_dir = deliver_ratings(tmp_path, (9, 7, 3, day), (user, 7, 3, day))
+        pace = Pace(interval=interval)
+        months = ratings.stream_monthly_movie_ratings(spark, input_dir, output_dir, pace)
+    assert rows_of(months) == [(7, day.date(), 3, 3.0, 0.0)]
+    assert Path(output_dir, "_stream/state").exists() == bool(intervals[0])
